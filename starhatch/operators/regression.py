@@ -1,0 +1,46 @@
+"""Ridge regressions of several columns on each other, all from one pass over the data."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MOST_SUMS = 2_000_000
+
+
+def fit_each_from_the_rest(rows: DataFrame, targets: int, width: int, penalty: float = 1.0) -> list[list[float]]:
+    """For each of the first ``targets`` entries of the array ``features``, weights that predict it from the others.
+
+    A null entry counts as 0 where it is an input, and keeps its row out of its own regression. Tasks add up
+    the normal equations, whose size depends on the ``width`` of the array and not on the number of rows.
+    """
+    shape = (targets, width, width)
+    if np.prod(shape) > MOST_SUMS:
+        raise ValueError(f"{targets} targets with {width} features are too many for the normal equations.")
+
+    def add_up(batches):
+        products = np.zeros(shape)
+        for batch in batches:
+            raw = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            for target in range(targets):
+                known = np.nan_to_num(raw[~np.isnan(raw[:, target])])
+                products[target] += known.T @ known
+        yield pa.record_batch({"cell": np.arange(products.size), "value": products.ravel()})
+
+    partial = rows.select("features").mapInArrow(add_up, "cell bigint, value double")
+    totals = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(shape)
+    sums.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
+
+    weights = np.zeros((targets, width))
+    for target, equations in enumerate(sums):
+        rest = np.arange(width) != target
+        left = equations[np.ix_(rest, rest)] + penalty * np.eye(width - 1)
+        weights[target, rest] = np.linalg.solve(left, equations[rest, target])
+    return weights.tolist()
+
+
+def predict(features: Column, weights: Column) -> Column:
+    """The weighted sum of an array in which null counts as 0."""
+    terms = F.array_compact(F.zip_with(features, weights, lambda feature, weight: feature * weight))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

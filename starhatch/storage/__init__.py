@@ -1,0 +1 @@
+"""Where jobs write: restartable tables in a lake folder, and scratch space for cutting lineage."""

@@ -1,0 +1,36 @@
+"""The log that a job of several stages keeps of itself."""
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import functions as F
+
+from starhatch.functions.basics import utc_now
+from starhatch.functions.loglines import format_line
+from starhatch.storage.lake import Lake
+
+logger = logging.getLogger(__name__)
+
+
+class Journal:
+    """Appends lines to ``logs/<name>`` in the lake. Each line is a write of its own, so none can be lost."""
+
+    def __init__(self, lake: Lake, name: str) -> None:
+        self.text = lake.text(f"logs/{name}")
+
+    def record(self, level: str, message: str) -> None:
+        logger.log(logging.getLevelName(level), message)
+        line = format_line(utc_now(), F.lit(level), F.lit(message))
+        self.text.append(self.text.spark.range(1, numPartitions=1).select(line.alias("line")))
+
+    @contextmanager
+    def stage(self, name: str) -> Iterator[None]:
+        """Record whether a block finished or failed. A failure is raised on."""
+        try:
+            yield
+        except Exception as error:
+            first_line = str(error).strip().partition("\n")[0]
+            self.record("ERROR", f"{name} failed: {type(error).__name__}: {first_line}")
+            raise
+        self.record("INFO", f"{name} finished")

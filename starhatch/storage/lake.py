@@ -1,0 +1,66 @@
+"""The output folder of a job, and the kinds of table in it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from starhatch.storage.scratch import fresh_folder
+from starhatch.storage.tables import KeyedTable, LineLog, Table
+
+# RFC 4180 quoting, with null written as an empty field and text kept exactly as it is.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Keeps a landed file small enough for a loader that reads it whole.
+LINES_PER_FILE = 20_000
+
+
+class Lake:
+    """Named tables under one root; without a root, under a fresh folder in ``spark.checkpoint.dir``."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else fresh_folder(spark, "lake")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def table(self, name: str, schema: str | None = None, split_by: str | None = None) -> Table:
+        """A Parquet table."""
+        return Table(self.spark, self.path(name), schema, split_by=split_by)
+
+    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        """A Parquet table that a stream upserts into."""
+        return KeyedTable(self.table(name, f"{schema}, {KeyedTable.BOOKKEEPING}"), key)
+
+    def text(self, name: str) -> Table:
+        """Text files, written from and read into the column ``line``."""
+        return Table(self.spark, self.path(name), "line string", "text", {"maxRecordsPerFile": str(LINES_PER_FILE)})
+
+    def line_log(self, name: str) -> LineLog:
+        """Text files to which each keyed line is appended once."""
+        return LineLog(self.text(name), self.table(f"ledgers/{name}"))
+
+    def csv(self, name: str) -> Table:
+        """CSV files with a header."""
+        return Table(self.spark, self.path(name), file_format="csv", options=CSV_OPTIONS)
+
+    def quarantine(self, name: str) -> Table:
+        """Rejected input, kept with the reason for someone to look at."""
+        return self.table(f"quarantine/{name}")
+
+    def publish(self, name: str, mart: DataFrame, order: Sequence[Column] = (), tag: str = "") -> DataFrame:
+        """Store a mart in place of its predecessor, and offer it as a view of that name in the given order."""
+        stored = self.table(f"marts/{name}").replace(mart, tag)
+        view = stored.orderBy(*order) if order else stored
+        view.createOrReplaceTempView(name)
+        return view

@@ -1,0 +1,39 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starhatch.storage import folders
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starhatch-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/starhatch-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, by writing it to the shared folder and reading it back."""
+    return materialize_measured(frame)[0]
+
+
+def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also tell the bytes written."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "scratch")
+    frame.write.parquet(path)
+    folders.expire_with_application(spark, path)
+    return spark.read.schema(frame.schema).parquet(path), folders.stored_bytes(spark, path)

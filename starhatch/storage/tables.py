@@ -1,0 +1,186 @@
+"""Tables that survive a stop at any moment.
+
+Every write goes to a new numbered subfolder and counts only once Spark has put its ``_SUCCESS`` marker
+there. Readers therefore see the old or the new content, never a mixture, and nothing is overwritten or
+deleted. A table has one writer at a time.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starhatch.operators.joins import lookup
+from starhatch.operators.keyed import latest
+from starhatch.storage import folders
+
+
+class Commit(NamedTuple):
+    """One write: ``full`` replaces everything before it, ``part`` adds to it."""
+
+    number: int
+    kind: str
+    tag: str
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> "Commit":
+        number, kind, *tag = path.rsplit("/", 1)[1].split("-", 2)
+        return cls(int(number), kind, "".join(tag), path)
+
+
+@dataclass
+class Table:
+    """A folder of commits. A declared schema is enforced on write; otherwise the written one is used.
+
+    A write may carry a tag that names its input, such as a batch number. Repeating it does nothing.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str | None = None
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    split_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if isinstance(self.schema, str):
+            self.schema = StructType.fromDDL(self.schema)
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        markers = folders.matching(self.spark, f"{self.path}/[0-9]*-*/_SUCCESS")
+        return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+
+    def live_commits(self) -> list[Commit]:
+        """The writes that make up the current content."""
+        commits = self.commits()
+        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
+        return [commit for commit in commits if commit.number >= start]
+
+    def is_current(self, tag: str) -> bool:
+        """Whether the content is exactly one write with this tag."""
+        return bool(tag) and [commit.tag for commit in self.live_commits()] == [tag]
+
+    def read(self, split: str | None = None) -> DataFrame:
+        """The current content, or only the rows written with one value in the ``split_by`` column."""
+        paths = [commit.path for commit in self.live_commits()]
+        if split is not None:
+            existing = folders.matching(self.spark, f"{self.path}/*/{self.split_by}={split}")
+            paths = sorted({f"{path}/{self.split_by}={split}" for path in paths} & set(existing))
+        return self.load(paths)
+
+    def load(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in some of the table's folders."""
+        schema = self.schema or schema
+        if not paths and schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+        reader = self.spark.read.format(self.file_format).options(recursiveFileLookup="true", **self.options)
+        return reader.load(list(paths), schema=schema)
+
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Make ``rows`` the whole content, and return them as stored."""
+        path = self.live_commits()[0].path if self.is_current(tag) else self._write(rows, "full", tag)
+        return self.load([path], rows.schema)
+
+    def append(self, rows: DataFrame, tag: str = "") -> None:
+        """Add rows, keeping the earlier ones."""
+        if not tag or all(commit.tag != tag for commit in self.commits()):
+            self._write(rows, "part", tag)
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key, which must not be null, the table does not hold yet."""
+        paths = [commit.path for commit in self.live_commits()]
+        if not paths:
+            return rows
+        seen = self.load(paths, rows.select(*key).schema).select(*key).distinct()
+        return lookup(rows, seen, key, "left_anti").select(rows.columns)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows with a new key, so that a rerun adds nothing twice."""
+        self.append(self.unseen(rows, key))
+
+    def _write(self, rows: DataFrame, kind: str, tag: str) -> str:
+        attempts = folders.matching(self.spark, f"{self.path}/[0-9]*-*")
+        number = max((Commit.at(path).number for path in attempts), default=0) + 1
+        path = f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        splits = [self.split_by] if self.split_by else []
+        if self.schema is not None:
+            rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema), *splits)
+        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*splits)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return path
+
+
+@dataclass
+class KeyedTable:
+    """A table with one row per key, kept current by the numbered batches of a stream.
+
+    A batch writes only the keys that it changes, and readers take each key from its newest batch. Writing
+    a batch again after a stop is therefore harmless. Every ``fold_after`` batches the pieces are folded
+    into one, which keeps reads cheap.
+    """
+
+    changes: Table
+    key: Sequence[str]
+    fold_after: int = 16
+
+    BOOKKEEPING = "_batch bigint, _removed boolean"
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        commits = self.changes.live_commits()
+        rows = self.changes.load([commit.path for commit in commits])
+        return self._visible(self._newest(rows) if len(commits) > 1 else rows)
+
+    def before(self, batch: int, touched: DataFrame | None = None) -> DataFrame:
+        """The rows as they stood before a batch; with ``touched``, only those that match it in its key columns."""
+        if batch == 0:
+            return self._visible(self.changes.load([]).limit(0))
+        rows = self.changes.read().where(F.col("_batch") < batch)
+        if touched is not None:
+            rows = lookup(rows, touched.distinct(), touched.columns, "left_semi").select(rows.columns)
+        return self._visible(self._newest(rows))
+
+    def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
+        """Store a batch's rows, at most one per key, and drop the keys in ``removed``."""
+        if len(self.changes.live_commits()) >= self.fold_after:
+            earlier = self._newest(self.changes.read().where(F.col("_batch") < batch))
+            self.changes.replace(earlier.where(~F.col("_removed")))
+        rows = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        self.changes.append(rows.withColumn("_batch", F.lit(batch)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, ["_batch"])
+
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_removed")).drop("_batch", "_removed")
+
+
+@dataclass
+class LineLog:
+    """Append-only text in which each keyed line is written exactly once.
+
+    Text cannot carry keys, so lines are first entered in a ledger. Each ledger commit is then copied to the
+    text under its own number, which also completes an append that an earlier run left half done.
+    """
+
+    text: Table
+    ledger: Table
+
+    def append_once(self, lines: DataFrame, key: Sequence[str]) -> None:
+        """Append the column ``line`` of the rows whose key has no line yet."""
+        lines = lines.select(*key, "line")
+        self.ledger.append_new(lines, key)
+        copied = {commit.tag for commit in self.text.commits()}
+        for commit in self.ledger.commits():
+            tag = f"ledger{commit.number}"
+            if tag not in copied:
+                entered = self.ledger.load([commit.path], lines.schema)
+                self.text.append(entered.sortWithinPartitions(*key).select("line"), tag)
