@@ -15,7 +15,7 @@ def _sql_files(package: str) -> dict[str, str]:
 
 def _views_used(sql: str, views: dict[str, str]) -> list[str]:
     """The shared views that a statement needs, each after those that it needs itself."""
-    direct = [name for name in sorted(views) if re.search(rf"\b{name}\b", sql)]
+    direct = [name for name in sorted(views) if re.search(rf"\b(FROM|JOIN) {name}\b", sql)]
     return list(dict.fromkeys(used for name in direct for used in [*_views_used(views[name], views), name]))
 
 
