@@ -40,9 +40,13 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     return F.call_function("div", end - start, F.lit(unit))
 
 
-def since_epoch(moment: Column, unit: timedelta) -> Column:
+def calendar_start() -> Column:
+    return F.lit("0001-01-01").cast("timestamp_ntz")
+
+
+def time_slot(moment: Column, unit: timedelta) -> Column:
     """The whole units from the start of the calendar to a zoneless timestamp."""
-    return elapsed(F.lit("0001-01-01").cast("timestamp_ntz"), moment, unit)
+    return elapsed(calendar_start(), moment, unit)
 
 
 def utc_now() -> Column:

@@ -1,7 +1,7 @@
-"""Strict about JSON syntax, lenient about its shape.
+"""Parsing that is strict about JSON syntax and lenient about its shape.
 
-Text is parsed into a variant and cast to the wanted shape. Unlike ``from_json``, that cast nulls only the
-value that does not fit, so one odd list element never costs its neighbours.
+``from_json`` reads a well-shaped text about twice as fast as a variant does, but one value of the wrong kind
+costs it the neighbouring values too. Such a text is read again as a variant, whose cast nulls only the misfit.
 """
 
 from collections.abc import Callable
@@ -15,35 +15,49 @@ from starhatch.functions.basics import bind
 KEYS_ONLY = "map<string,struct<>>"
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-_ZERO_ENDING = r"(?:\.0++|(?<![eE])-0)(?![0-9.eE])"
-_UP_TO_ZERO_ENDING = rf'\G((?:[^".-]++|{STRING_TOKEN}|(?!{_ZERO_ENDING})[.-])*+{_ZERO_ENDING})'
+_ZERO_FRACTION = r"\.0++(?![0-9eE])"
+_UP_TO_ZERO_FRACTION = rf'\G((?:[^".]++|{STRING_TOKEN}|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION})'
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-def _keep_fractions(text: Column) -> Column:
-    """Give ``12.0`` and ``-0`` an exponent, since a variant would otherwise print them as whole numbers."""
-    suspect = text.contains(".0") | text.contains("-0")
-    return F.when(suspect, F.regexp_replace(text, _UP_TO_ZERO_ENDING, "$1e0")).otherwise(text)
 
+def keep_fractions(text: Column) -> Column:
+    """Give numbers like ``12.0`` an exponent, since a variant would otherwise print them as whole numbers."""
+    return F.when(text.contains(".0"), F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$1e0")).otherwise(text)
 
-def _if_parsed_to_end(text: Column, read: Callable[[Column], Column]) -> Column:
-    """Apply ``read`` to a variant list whose first element is the text's value; null if the text is not JSON.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore followed by
-    its own hash, which the parser reaches only if nothing stands between.
+def _if_parsed_to_end(text: Column, shape: str, read: Callable[[Column], Column]) -> Column:
+    """Apply ``read`` to the text's value; null if the text is not exactly one JSON value.
+
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore put in an
+    envelope, followed by its own hash as a key, which a parser reaches only if nothing stands between.
     """
     end_mark = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), _keep_fractions(text), F.lit(',"'), end_mark, F.lit('"]')))
-    return bind(parsed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == end_mark, read(pair)))
+    envelope = F.concat(F.lit('{"members":{"value":'), text, F.lit(',"'), end_mark, F.lit('":null}}'))
+    quick = F.from_json(envelope, f"members map<string,{shape}>, misfit string", _STRICT)
+    tolerant = F.try_variant_get(F.try_parse_json(bind(envelope, keep_fractions)), "$.members", f"map<string,{shape}>")
+    members = bind(quick, lambda parsed: F.when(parsed["misfit"].isNull(), parsed["members"]).otherwise(tolerant))
+    return bind(members, lambda found: F.when(F.map_contains_key(found, end_mark), read(found["value"])))
 
 
 def parse_as(text: Column, shape: str) -> Column:
     """JSON text as a value of the given type; null if it does not parse to its end or is of another kind."""
-    return _if_parsed_to_end(text, lambda pair: F.try_variant_get(pair, "$[0]", shape))
+    return _if_parsed_to_end(text, shape, lambda value: value)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value."""
-    return _if_parsed_to_end(text, lambda pair: F.lit(True)).isNotNull()
+    return _if_parsed_to_end(text, "struct<>", lambda _: F.lit(True)).isNotNull()
+
+
+def object_keys(text: Column) -> Column:
+    """The top-level keys of a JSON object; null for any other text."""
+    return F.map_keys(parse_as(text, KEYS_ONLY))
+
+
+def parse_members(text: Column) -> Column:
+    """A JSON object as a map of variants, which print again as the values that they were."""
+    return bind(keep_fractions(text), lambda kept: parse_as(kept, "map<string,variant>"))
 
 
 def member_text(key: Column, value_json: Column) -> Column:

@@ -77,7 +77,7 @@ def _documents_of_json(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*+\["), in_outer_array).otherwise(bind(parse_as(text, KEYS_ONLY), single))
 
 
-def documents(content: Column) -> Column:
+def whole_file_documents(content: Column) -> Column:
     """A file's documents, each with its ``json_data`` and number of ``members``; null if the file is broken.
 
     An object is one document, an outer array of objects gives one per element, and a blank file is one
@@ -87,6 +87,6 @@ def documents(content: Column) -> Column:
 
 
 def line_documents(content: Column) -> Column:
-    """Like ``documents``, for a file with one JSON document per line."""
+    """Like ``whole_file_documents``, for a file with one JSON document per line."""
     lines = F.filter(F.split(content, "\n"), lambda line: ~is_blank(line))
     return F.flatten(F.transform(lines, _documents_of_json))

@@ -1,0 +1,16 @@
+"""Flattening JSON whose shape is not known in advance. Documents of a known shape are exploded as typed columns."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def flatten(rows: DataFrame, column: str, name: str, path: str = "$", outer: bool = False) -> DataFrame:
+    """One row per member or element of the object or list at ``path`` in a variant column.
+
+    Adds the variant ``<name>``, its ``<name>_pos`` from 0, and its ``<name>_key``, which is null in a list.
+    A row with nothing to flatten is dropped, or with ``outer`` kept with nulls. Chain calls to go deeper.
+    """
+    tvf = rows.sparkSession.tvf
+    explode = tvf.variant_explode_outer if outer else tvf.variant_explode
+    children = explode(F.variant_get(F.col(column).outer(), path, "variant"))
+    return rows.lateralJoin(children.toDF(f"{name}_pos", f"{name}_key", name))

@@ -1,6 +1,7 @@
 """Connected components and PageRank."""
 
 import itertools
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhatch.operators.joins import Lookup
-from starhatch.storage.scratch import materialize
+from starhatch.scratch import materialize
+from starhatch.session import together
 
 EDGES_IN_MEMORY = 2_000_000
-HOPS_PER_STORED_RESULT = 4
+ITERATIONS_PER_STORED_RESULT = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, moves = edges.toDF("node", "other"), []
     for step in itertools.count():
         edges = edges.where(F.col("node") != F.col("other")).distinct()
-        hashed = edges.select("node", "other", *(F.xxhash64(F.lit(step), end).alias(f"{end}_hash") for end in edges.columns))
+        hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(step), end) for end in edges.columns})
         stars = materialize(hashed.mapInArrow(_local_stars(EDGES_IN_MEMORY), "node bigint, other bigint"))
         if stars.isEmpty():
             return _follow(moves, stars.toDF("node", "component"))
@@ -87,21 +89,22 @@ def item_page_rank(holdings: DataFrame, iterations: int, damping: float) -> Data
     Scores are scaled to a mean of 1 over all nodes. An item's score depends only on the owners' previous
     scores and the other way about, so each iteration computes just the side that the last one needs.
     """
-    if iterations % 2:
-        raise ValueError("The number of iterations must be even.")
-
-    def damped(inflow: Column) -> Column:
-        return 1 - damping + damping * inflow
-
     edges = materialize(holdings.toDF("owner", "item"))
-    degree = F.count("*").alias("degree")
-    # The start carries a fraction per item, as later results do, so that its size stands for theirs.
-    shares = Lookup.of(edges.groupBy("item").agg(degree, (1 / F.count("*")).alias("share")), ["item"]).tuned_for(edges)
-    by_owner = edges.repartition("owner") if shares.is_small else edges
-    for hop in range(1, iterations // 2 + 1):
-        owners = shares.join(by_owner).groupBy("owner")
-        owners = owners.agg(F.collect_list("item").alias("items"), (damped(F.sum("share")) / F.count("*")).alias("gift"))
-        items = owners.select(F.explode("items").alias("item"), "gift").groupBy("item")
-        items = items.agg(degree, (damped(F.sum("gift")) / F.count("*")).alias("share"))
-        shares = shares.refreshed(items if hop % HOPS_PER_STORED_RESULT else materialize(items))
-    return shares.table.select("item", "degree", (F.col("share") * F.col("degree")).alias("score"))
+    degree = F.count("*")
+
+    def shares_of(rows: DataFrame, side: str, score: Column) -> DataFrame:
+        return rows.groupBy(side).agg(degree.alias("degree"), (score / degree).alias("share"))
+
+    def start(side: str) -> Lookup:
+        return Lookup.of(shares_of(edges, side, F.lit(1.0)), [side]).tuned_for(edges)
+
+    sides = dict(zip(edges.columns, together(edges.sparkSession, *(partial(start, side) for side in edges.columns))))
+    source, target = ("owner", "item") if iterations % 2 else ("item", "owner")
+    shares = sides[source].table
+    for iteration in range(1, iterations + 1):
+        inflow = sides[source].refreshed(shares).join(edges)
+        shares = shares_of(inflow, target, 1 - damping + damping * F.sum("share"))
+        if iteration % ITERATIONS_PER_STORED_RESULT == 0:
+            shares = materialize(shares)
+        source, target = target, source
+    return shares.select("item", "degree", (F.col("share") * F.col("degree")).alias("score"))

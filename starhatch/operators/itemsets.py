@@ -6,32 +6,32 @@ frequent are cut from the tails before each step, and equal branches merge. Bask
 first, so the most popular items have short tails that merge into a handful of rows.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhatch.operators.frames import stack
-from starhatch.operators.joins import Lookup, lookup
-from starhatch.storage.scratch import materialize
+from starhatch.operators.joins import lookup
+from starhatch.scratch import materialize
 
 ANCHORS_PER_TILE = 64
+GIANT_BASKET = 500
+
 
+def stored_holdings(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs as the ``owner`` and ``item`` rows that the functions here read several times."""
+    return materialize(pairs.toDF("owner", "item"))
 
-class Baskets(NamedTuple):
-    """``rows`` has each ``owner`` with its ``items`` as (holders, item), rarest first; ``items`` has one row each."""
 
-    rows: DataFrame
-    items: DataFrame
+def item_holders(holdings: DataFrame, min_holders: int = 1, *extras: Column) -> DataFrame:
+    """The number of ``holders`` of each ``item`` that has enough of them."""
+    counts = holdings.groupBy("item").agg(F.count("*").alias("holders"), *extras)
+    return counts.where(F.col("holders") >= min_holders).select("holders", *counts.drop("holders").columns)
 
 
-def baskets_by_rarity(holdings: DataFrame, min_holders: int = 1) -> Baskets:
-    """Baskets from distinct (owner, item) rows, which are read twice, without the items that too few hold."""
-    holdings = holdings.toDF("owner", "item")
-    counts = holdings.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
-    holders = Lookup.of(counts, ["item"])
-    items = F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("items")
-    return Baskets(holders.join(holdings).groupBy("owner").agg(items), holders.table)
+def baskets_by_rarity(holdings: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``owner`` with its ``items``, rarest first, each of them a struct of its row in ``item_holders``."""
+    held = lookup(holdings, items, ["item"]).repartition("owner")
+    return held.groupBy("owner").agg(F.sort_array(F.collect_list(F.struct(*items.columns))).alias("items"))
 
 
 def _anchored(branches: DataFrame) -> DataFrame:
@@ -51,16 +51,33 @@ def _roots(baskets: DataFrame, tail: str) -> DataFrame:
     return baskets.select(prefix, F.col(tail).alias("tail"), F.lit(1).alias("weight"))
 
 
-def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
-    """The pairs that at least ``min_count`` owners hold ``together``, each side as (holders, item).
+def _giant_bit(holdings: DataFrame, most: int, giant_basket: int) -> Column:
+    """A bit of its own for each of the few owners with the largest baskets, if these are giant; 0 for the others."""
+    sizes = holdings.groupBy("owner").count().where(F.col("count") >= giant_basket)
+    giants = sizes.orderBy(F.desc("count"), "owner").limit(min(most, 63)).collect()
+    bits = [F.when(F.col("owner") == giant.owner, 1 << place) for place, giant in enumerate(giants)]
+    return F.coalesce(*bits, F.lit(0))
+
+
+def frequent_pairs(holdings: DataFrame, min_count: int, giant_basket: int = GIANT_BASKET) -> DataFrame:
+    """The ``rarer`` and ``commoner`` (holders, item) that at least ``min_count`` owners hold ``together``.
+
+    Only items with enough holders are paired. Partners are summed in the task that finds them, and only the sums
+    are shuffled.
 
-    Partners are summed in the task that finds them; only the sums are shuffled.
+    Fewer than ``min_count`` owners cannot make a pair frequent alone. That many giant baskets are therefore never
+    collected or expanded: each marks its items with a bit, and counts for the pairs that other owners bring up.
     """
-    partners = _anchored(_roots(baskets, "items")).select("anchor.*", F.inline("tail").alias("count", "other"), "weight")
-    pairs = partners.groupBy("item", "other", "holders", "count").agg(F.sum("weight").alias("together"))
+    bit = _giant_bit(holdings, min_count - 1, giant_basket)
+    items = item_holders(holdings, min_count, F.bit_or(bit).alias("giants"))
+    branches = _anchored(_roots(baskets_by_rarity(holdings.where(bit == 0), items), "items"))
+    others = [f"other_{column}" for column in items.columns]
+    pairs = branches.select("anchor.*", F.inline("tail").alias(*others), "weight").groupBy(*items.columns, *others)
+    in_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("other_giants")))
+    pairs = pairs.agg((F.sum("weight") + in_giants).alias("together"))
     return pairs.where(F.col("together") >= min_count).select(
         F.struct("holders", "item").alias("rarer"),
-        F.struct(F.col("count").alias("holders"), F.col("other").alias("item")).alias("commoner"),
+        F.struct(F.col("other_holders").alias("holders"), F.col("other_item").alias("item")).alias("commoner"),
         "together",
     )
 

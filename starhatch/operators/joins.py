@@ -1,24 +1,35 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
 
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and picks a broadcast
+only after the large side has been shuffled. Measuring the small side first avoids both limits.
+"""
+
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.storage.scratch import materialize, materialize_measured
+from starhatch.scratch import materialize, materialize_measured
 
-BROADCAST_BYTES = 16 << 20
 ROWS_PER_SALT = 200_000
 MOST_HOT_KEYS = 100_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, ready to be joined to many rows per key.
 
-    The table is written and measured first. If it is small it is broadcast, and the other side is not
-    shuffled at all. Otherwise the join is a shuffle join in which hot keys are salted.
+    The table is written and measured first. Within the session's broadcast limit it is broadcast, and the other
+    side is not shuffled at all. Beyond it the join is a shuffle join in which hot keys are salted.
     """
 
     table: DataFrame
@@ -29,7 +40,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
         stored, size = materialize_measured(table)
-        return cls(stored, list(on), size <= BROADCAST_BYTES)
+        return cls(stored, list(on), size <= broadcast_limit(table.sparkSession))
 
     def tuned_for(self, rows: DataFrame) -> "Lookup":
         """Find the hot keys once, for rows that will be joined again and again."""
@@ -45,27 +56,31 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.on, how)
         return salted_join(rows, self.table, self.on, hot_keys(rows, self.on) if self.hot is None else self.hot, how)
 
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows that a later join would not match, if that costs no shuffle; otherwise keep them all."""
+        return self.join(rows, "left_semi") if self.is_small else rows
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A ``Lookup`` that is joined once."""
     return Lookup.of(table, on).join(rows, how)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with too many rows for one task, each with the number of ``_salts`` to split it into.
 
     There are at most ``MOST_HOT_KEYS`` of them, so they can be broadcast. A key beyond these holds less
     than that fraction of the rows, and is joined unsplit.
     """
-    counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     return counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(MOST_HOT_KEYS)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame, how: str = "inner") -> DataFrame:
     """A shuffle join that deals the rows of each hot key, null included, over several tasks.
 
-    The salt is a hash of the row's values, so a task that is run again deals its rows the same way. Rows
-    that are equal in all values stay together, and are left to adaptive execution to split.
+    A row's salt comes from the partition that it is read in. That splits even exact copies, and a task that is
+    run again deals its rows the same way.
     """
     hot = F.broadcast(hot.select(F.struct(*on).alias("_hot"), "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
@@ -73,6 +88,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataF
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, F.struct(*on) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    dealt = salted(rows, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose value lies between the smallest and the greatest wanted one.
+
+    Ids mostly grow with time, so ahead of a join this lets Parquet's statistics skip the old part of a table.
+    """
+    return stored.where(F.col(column).between(wanted.agg(F.min(column)).scalar(), wanted.agg(F.max(column)).scalar()))

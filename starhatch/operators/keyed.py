@@ -5,38 +5,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhatch.storage.scratch import materialize
+from starhatch.functions.basics import calendar_start
+from starhatch.scratch import materialize
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], **totals: Column) -> DataFrame:
-    """For each key the row that is greatest in ``order``, with any further aggregates over all its rows."""
-    recency = F.struct(*order)
-    payload = [column for column in rows.columns if column not in key and column not in totals]
-    winners = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*payload), recency).alias("_winner"), *(total.alias(name) for name, total in totals.items())
-    )
+def latest(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], smallest: str | None = None, **totals: Column
+) -> DataFrame:
+    """For each key the row that is greatest in ``order``, with any further aggregates over all its rows.
+
+    Among rows that tie, the smallest non-null value in the column ``smallest`` decides. Works on streams too.
+    """
+    payload = F.struct(*(column for column in rows.columns if column not in key and column not in totals))
+    if smallest:
+        winner = F.min_by(payload, F.struct(*_backwards(rows, order), F.col(smallest).isNull(), smallest))
+    else:
+        winner = F.max_by(payload, F.struct(*order))
+    winners = rows.groupBy(*key).agg(winner.alias("_winner"), *(total.alias(name) for name, total in totals.items()))
     return winners.select(*key, "_winner.*", *totals).select(*dict.fromkeys([*rows.columns, *totals]))
 
 
-def latest_and_rejects(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], origin: Sequence[str], **totals: Column
-) -> tuple[DataFrame, DataFrame]:
-    """In one pass, the latest sound row per key and the rejected rows, one per ``origin``.
+def _backwards(rows: DataFrame, order: Sequence[str]) -> list[Column]:
+    """Values that sort the other way round than some non-null timestamp and integer columns."""
+    kinds = dict(rows.dtypes)
+    return [calendar_start() - F.col(name) if kinds[name] == "timestamp_ntz" else F.bitwise_not(name) for name in order]
 
-    A row is rejected if its column ``reason`` is not null. Both results read the same stored table, so the
-    parsing behind ``rows`` is paid once.
-    """
+
+def keep_rejects_apart(rows: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Add the grouping key ``_reject``: null for sound rows, and the ``origin`` of rows that have a ``reason``."""
+    return rows.withColumn("_reject", F.when(F.col("reason").isNotNull(), F.struct(*origin)))
+
+
+def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound rows and those with a ``reason``. Both read one stored table, so ``rows`` is computed once."""
+    stored = materialize(rows.drop("_reject"))
     rejected = F.col("reason").isNotNull()
-    marked = rows.withColumn("_reject", F.when(rejected, F.struct(*origin)))
-    sifted = materialize(latest(marked, [*key, "_reject"], order, **totals).drop("_reject"))
-    return sifted.where(~rejected).drop("reason"), sifted.where(rejected)
+    return stored.where(~rejected).drop("reason"), stored.where(rejected)
+
+
+def latest_and_rejects(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    origin: Sequence[str],
+    smallest: str | None = None,
+    **totals: Column,
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, the ``latest`` sound row per key and the rejected rows, one per ``origin``."""
+    return split_rejects(latest(keep_rejects_apart(rows, origin), [*key, "_reject"], order, smallest, **totals))
 
 
 def upsert(old: DataFrame, new: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Last write wins: new rows replace old ones whole, and old keys survive.
 
-    ``order`` decides among the rows of one side. The column ``action`` says kept, inserted or replaced.
+    ``order`` decides among the rows of one side, and a column that a side lacks is null there. The column
+    ``action`` says kept, inserted or replaced.
     """
-    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    old, new = old.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True))
     action = F.when(F.min("_new"), "inserted").when(F.max("_new"), "replaced").otherwise("kept")
-    return latest(both, key, ["_new", *order], action=action).drop("_new")
+    return latest(old.unionByName(new, allowMissingColumns=True), key, ["_new", *order], action=action).drop("_new")

@@ -27,7 +27,8 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     """
     count = points.count()
     blocks = points.withColumn("block", F.lit(0)) if count <= BLOCK_POINTS else _curve_blocks(points, count)
-    found = blocks.groupBy("block").applyInArrow(_block_search(k), "id bigint, distances array<double>, ids array<bigint>")
+    schema = "id bigint, distances array<double>, ids array<bigint>"
+    found = blocks.groupBy("block").applyInArrow(_block_search(k), schema)
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distances", "ids")))))
     best = found.groupBy("id").agg(F.slice(merged, 1, k).alias("best"))
     return best.select("id", F.posexplode("best").alias("index", "near")).select(

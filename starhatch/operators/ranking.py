@@ -44,7 +44,7 @@ def _with_levels(groups: DataFrame, count: str, within: Sequence[str], *extras:
 
 
 def with_level_gaps(groups: DataFrame, count: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``level``, ``rank``, and the distances to the next larger and next smaller count, all shared by ties."""
+    """Add ``level``, ``rank``, and the distances to the next larger and smaller count, all shared by ties."""
     return _with_levels(groups, count, within).select(*groups.columns, "level", "rank", "next_diff", "prev_diff")
 
 

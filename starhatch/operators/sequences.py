@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhatch.storage.scratch import materialize
+from starhatch.scratch import materialize
 
 
 @dataclass(frozen=True)

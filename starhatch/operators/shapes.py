@@ -13,14 +13,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
+_RESPELLED = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
+_KEY_OR_TYPE = re.compile(r"`[^`]*`|\w+:|(?P<type>[A-Z]+)(?:\(\d+,\d+\))?")
 
-def parse_shape(variant_schema: str) -> DataType:
-    """The Spark type for what ``schema_of_variant`` prints. Fractions are doubles, and all-null values void."""
-
-    def respell(match: re.Match) -> str:
-        return match["key"] or ("STRUCT<" if match["object"] else "DOUBLE")
 
-    return DataType.fromDDL(re.sub(r"(?P<key>`[^`]*`)|(?P<object>OBJECT<)|DECIMAL\(\d+,\d+\)", respell, variant_schema))
+def parse_shape(variant_schema: str) -> DataType:
+    """The Spark type for what ``schema_of_variant`` prints: fractions are doubles, and mixed kinds are text."""
+    return DataType.fromDDL(_KEY_OR_TYPE.sub(lambda match: _RESPELLED.get(match["type"], match[0]), variant_schema))
 
 
 def widen(old: DataType, new: DataType) -> DataType:
@@ -42,7 +41,7 @@ def widen(old: DataType, new: DataType) -> DataType:
 
 
 def storable(shape: DataType) -> DataType:
-    """The type with text for what Parquet cannot hold: void, and objects without keys or with keys equal but for case."""
+    """The type with text for what Parquet cannot hold: void, and objects with no keys or keys equal but for case."""
     if isinstance(shape, ArrayType):
         return ArrayType(storable(shape.elementType))
     if isinstance(shape, StructType) and 0 < len(shape) == len({field.name.lower() for field in shape}):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starhatch.operators.frames import stack
 from starhatch.operators.joins import Lookup
-from starhatch.storage.scratch import materialize
+from starhatch.scratch import materialize
 
 CROWDED_BUCKET = 64
 AFFORDABLE_PAIRS_PER_ENTRY = 32

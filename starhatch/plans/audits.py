@@ -2,34 +2,24 @@
 
 from datetime import timedelta
 from functools import reduce
-from operator import mul
+from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import each, elapsed, fingerprint, id_set, is_bad_number
 from starhatch.functions.jsontext import parse_as
-from starhatch.functions.records import CREATURE_COLUMNS, LANDED, shape_of
+from starhatch.functions.records import CREATURE_COLUMNS, LANDED, WANTED_KEYS, shape_of
 from starhatch.functions.urls import url_id
 from starhatch.operators.frames import stack, with_computed
 from starhatch.operators.sequences import Ordered, last_so_far, sum_so_far
-from starhatch.schemas import DIMENSIONS, FACT_COLUMNS
+from starhatch.schemas import DIMENSIONS, FACT_COLUMNS, FOREIGN_KEYS, RECORD_FEEDS
+from starhatch.scratch import materialize
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import parse_listings
-from starhatch.sources.staging import DOCUMENT_ORDER
-from starhatch.sources.star import creature_rows, read_fact
+from starhatch.sources.staging import DOCUMENT_ORDER, members, sound
+from starhatch.sources.star import attributes, creature_rows, read_dimension_rows, read_fact
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
-
-# The fact columns that point to each dimension.
-FOREIGN_KEYS = {
-    "creature": ("creature_id",),
-    "species": ("species_id",),
-    "generation": ("generation_id", "past_types_generation_id"),
-    "type": ("type_id", "past_type_id"),
-    "move": ("move_id",),
-    "stat": ("stat_id",),
-}
 
 # The sets whose product a creature's fact rows should be.
 FAN_OUT_FACTORS = {
@@ -40,21 +30,23 @@ FAN_OUT_FACTORS = {
     "stats": ("stat_id", "stat_value"),
 }
 
+# The fields of a landed record that must be an object or a list.
+CONTAINER_FIELDS = {
+    "species": "struct<>",
+    **dict.fromkeys(("moves", "types", "stats", "past_types", "creature_species"), "array<struct<>>"),
+}
+
 
 class BadValuesError(ValueError):
     """Staged documents hold values that a strict load cannot cast."""
 
 
-def _dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(
-        read_table(spark, data_dir, f"dim_{dimension}").toDF("id", "name").withColumn("dimension", F.lit(dimension))
-        for dimension in DIMENSIONS
-    )
-
-
 def audit_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dimension keys that are null, repeated, or given to different names."""
-    keys = _dimension_rows(spark, data_dir).groupBy("dimension", "id")
+    """Check the primary keys of the six dimensions, which are declared but not enforced.
+
+    One row per faulty key: ``null_key``, ``conflict`` if its rows disagree on the name, or else ``repeat``.
+    """
+    keys = read_dimension_rows(spark, data_dir, DIMENSIONS).groupBy("dimension", "id")
     keys = keys.agg(F.count("*").alias("row_count"), F.count_distinct("name").alias("name_count"))
     problem = (
         F.when(F.col("id").isNull(), "null_key")
@@ -65,42 +57,59 @@ def audit_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uses(fact: DataFrame, dimension: str) -> DataFrame:
-    """How many fact rows each creature has with each id of a dimension, possibly in several parts."""
+    """How many ``fact_rows`` and ``creatures`` point to each ``id`` of a dimension."""
     columns = FOREIGN_KEYS[dimension]
     counts = fact.groupBy(*dict.fromkeys(["creature_id", *columns])).agg(F.count("*").alias("fact_rows"))
-    ids = F.explode(F.array_distinct(F.array(*columns))).alias("id")
-    return counts.select(F.lit(dimension).alias("dimension"), ids, "creature_id", "fact_rows")
+    ids = counts.withColumn("id", F.explode(F.array_distinct(F.array(*columns))))
+    creatures = F.count("creature_id") if len(columns) == 1 else F.count_distinct("creature_id")
+    uses = ids.groupBy("id").agg(F.sum("fact_rows").alias("fact_rows"), creatures.alias("creatures"))
+    return uses.withColumn("dimension", F.lit(dimension))
 
 
 def audit_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that the fact uses but their dimension lacks, and those that no fact row uses."""
+    """Find the ids that the fact uses but their dimension lacks (``missing``), and those that are ``unused``.
+
+    Past types and their generations count as uses too. ``fact_rows`` and ``creatures`` tell how much is affected.
+    """
     fact = read_fact(spark, data_dir)
-    listed = _dimension_rows(spark, data_dir).select("dimension", "id", F.lit(True).alias("listed"))
+    listed = read_dimension_rows(spark, data_dir, DIMENSIONS).select("dimension", "id", F.lit(True).alias("listed"))
     mentions = stack([listed, *(_uses(fact, dimension) for dimension in DIMENSIONS)]).where(F.col("id").isNotNull())
     ids = mentions.groupBy("dimension", "id").agg(
         F.when(F.count("listed") == 0, "missing").when(F.count("fact_rows") == 0, "unused").alias("problem"),
         F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("fact_rows"),
-        F.count_distinct("creature_id").alias("creatures"),
+        F.coalesce(F.sum("creatures"), F.lit(0)).alias("creatures"),
     )
     return ids.where(F.col("problem").isNotNull())
 
 
+def _row_counts(fact: DataFrame) -> DataFrame:
+    """Each creature's ``fact_rows`` and ``distinct_rows``, in several parts.
+
+    Rows that differ only in the low six bits of their move share a bitmap, which more than halves the shuffle.
+    """
+    low_bits = F.coalesce(F.col("move_id").bitwiseAND(63), F.lit(0)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), low_bits)
+    alike = fact.groupBy(*(column for column in FACT_COLUMNS if column != "move_id"), F.shiftright("move_id", 6))
+    counts = alike.agg(F.count("*").alias("fact_rows"), F.bit_count(F.bit_or(bit)).alias("distinct_rows"))
+    return counts.select("creature_id", "fact_rows", "distinct_rows")
+
+
 def audit_fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each creature has exactly the product of its attributes as rows; finds torn and doubled loads."""
+    """Check that each creature has exactly one fact row for every combination of its attributes.
+
+    ``expected_rows`` is the product of its numbers of origins, moves, types, past types and stats, in which null
+    is a value. ``verdict`` is incomplete after a torn load, repeated after a doubled one, and otherwise ok.
+    """
     fact = creature_rows(read_fact(spark, data_dir))
-    copies = fact.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies")).select("creature_id", "copies")
     factors = [
-        fact.select("creature_id", *columns).distinct().select("creature_id", F.lit(True).alias(factor))
+        attributes(fact, *columns).select("creature_id", F.lit(True).alias(factor))
         for factor, columns in FAN_OUT_FACTORS.items()
     ]
-    creatures = (
-        stack([copies, *factors])
-        .groupBy("creature_id")
-        .agg(
-            F.sum("copies").alias("fact_rows"),
-            F.count("copies").alias("distinct_rows"),
-            reduce(mul, map(F.count, FAN_OUT_FACTORS)).alias("expected_rows"),
-        )
+    creatures = stack([_row_counts(fact), *factors]).groupBy("creature_id")
+    creatures = creatures.agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        reduce(mul, map(F.count, FAN_OUT_FACTORS)).alias("expected_rows"),
     )
     verdict = (
         F.when(F.col("distinct_rows") < F.col("expected_rows"), "incomplete")
@@ -111,7 +120,11 @@ def audit_fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every list answer against the number of entries that it announces."""
+    """Check every list answer against the number of entries that it announces.
+
+    ``verdict`` is failed for an answer that is not good, no_count, short if it has fewer distinct ids than announced,
+    surplus if it has more entries, and otherwise complete.
+    """
     good, announced = F.col("reason").isNull(), F.col("announced")
     ids = id_set(each(F.col("results.url"), url_id))
     listings = parse_listings(read_table(spark, data_dir, "api_listings")).select(
@@ -151,7 +164,9 @@ def audit_staged_casts(
 ) -> DataFrame:
     """List the values in staged creature documents that would fail their cast to a number.
 
-    With ``strict``, any finding raises ``BadValuesError`` once the findings are written.
+    One row per document, member and field, with its number of ``bad_values``; a missing or null value is not bad.
+    Text that is no JSON object is reported as the field ``document``. With ``strict``, any finding raises
+    ``BadValuesError`` once the findings are written.
     """
     documents = read_table(spark, data_dir, "staged_documents")
     documents = documents.where((F.col("feed") == "creature") & F.col("json_data").isNotNull())
@@ -174,7 +189,11 @@ def audit_staged_casts(
 
 
 def audit_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents whose exact text was staged before, and how long after the first load they came."""
+    """Find the documents whose exact text was staged before in the same feed, which a plain insert would double.
+
+    One row per later load, with its ``load_no`` from 2, its delay after the first load, and whether the same user
+    made both. Texts are compared by their SHA-256 digest, so that they need not be shuffled.
+    """
     documents = read_table(spark, data_dir, "staged_documents").where(F.col("json_data").isNotNull())
     digests = materialize(documents.withColumn("json_data", fingerprint(F.col("json_data"))))
     first_load = F.when(F.col("load_no") == 1, F.struct("document_id", "copied_at", "copied_by"))
@@ -188,3 +207,32 @@ def audit_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         elapsed(F.col("first.copied_at"), F.col("copied_at"), timedelta(seconds=1)).alias("delay_seconds"),
         (F.col("copied_by") == F.col("first.copied_by")).alias("same_user"),
     )
+
+
+def audit_staged_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fields of staged records that load as nothing without any cast failing.
+
+    One row per feed, top-level ``field`` and ``problem``: the field is absent, null, of the wrong_kind (such as
+    text where a list belongs), or unknown and therefore never loaded. ``records`` counts all staged versions.
+    """
+    documents = read_table(spark, data_dir, "staged_documents")
+    findings = stack(_shape_findings(sound(members(documents, feed)), feed) for feed in RECORD_FEEDS)
+    return findings.groupBy("feed", "field", "problem").agg(
+        F.count("*").alias("records"), F.min("copied_at").alias("first_seen"), F.max("copied_at").alias("last_seen")
+    )
+
+
+def _shape_findings(records: DataFrame, feed: str) -> DataFrame:
+    records = with_computed(records, "fields", F.col("record").try_cast("map<string,variant>"))
+    wanted, field = WANTED_KEYS[feed], F.col("field")
+    keys = F.array_union(F.lit(list(wanted)), F.coalesce(F.map_keys("fields"), F.array()))
+    value = F.try_element_at("fields", field)
+    misfits = [(field == key) & value.try_cast(shape).isNull() for key, shape in CONTAINER_FIELDS.items()]
+    problem = (
+        F.when(~field.isin(*wanted), "unknown")
+        .when(value.isNull(), "absent")
+        .when(F.is_variant_null(value), "null")
+        .when(reduce(or_, misfits), "wrong_kind")
+    )
+    fields = records.withColumn("field", F.explode(keys))
+    return fields.select(F.lit(feed).alias("feed"), field, problem.alias("problem"), "copied_at").dropna()

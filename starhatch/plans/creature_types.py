@@ -9,9 +9,11 @@ from starhatch.sources.star import profiles, read_fact, read_names
 
 
 def type_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from which generation to which each creature had each type.
+    """Tell from which generation to which each creature had each type, both included.
 
-    Every dated change closes a period, and the current types hold in one last, open period.
+    The first period starts in the creature's earliest generation. Every dated change closes a period, and the
+    current types hold in a last one whose ``valid_to`` is null. Periods are reported as recorded, even those that
+    end before they start.
     """
     creatures = profiles(read_fact(spark, data_dir), "generation_ids", "type_ids", "past_types")
     past_types = F.filter("past_types", lambda past: past["type_id"].isNotNull())
@@ -30,7 +32,11 @@ def type_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which types creatures lost and which they gained instead; null stands for none."""
+    """Count which types creatures lost and which they gained instead.
+
+    A creature with past types counts once for each lost type paired with each gained one. If it only lost or only
+    gained, null stands for the other side.
+    """
     creatures = profiles(read_fact(spark, data_dir), "type_ids", "past_types")
     changed = creatures.withColumn("past", id_set(F.col("past_types.type_id"))).where(F.size("past") > 0)
     transitions = (
@@ -47,7 +53,10 @@ def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_combination_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank whole combinations of types by their creatures, with the gaps to the neighbouring levels."""
+    """Rank whole combinations of current types by their creatures, with the gaps to the neighbouring levels.
+
+    Every creature has exactly one combination, which may be empty. ``level`` is 1 for the largest count.
+    """
     creatures = profiles(read_fact(spark, data_dir), "type_ids")
     combinations = creatures.groupBy("type_ids").agg(F.count("*").alias("creature_count"))
     return with_level_gaps(combinations, "creature_count").drop("rank")

@@ -8,35 +8,45 @@ from pyspark.sql import functions as F
 
 from starhatch.operators.frames import stack
 from starhatch.operators.keyed import latest, latest_and_rejects
-from starhatch.schemas import NAME_FEEDS, RECORD_FEEDS, TABLES
+from starhatch.schemas import NAME_FEEDS, RECORD_FEEDS
+from starhatch.scratch import materialize
 from starhatch.session import together
+from starhatch.sinks.lake import Lake
 from starhatch.sources.staging import (
     DOCUMENT_ORDER,
     creature_records,
     generation_members,
     listing_entries,
-    rejected,
     sound,
     species_entries,
     typed_members,
 )
+from starhatch.sources.star import read_dimension_rows
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 
 MERGED_DIMENSIONS = ("creature", "species", "generation", "type", "move")
 
 
 def store_dimension(lake: Lake, dimension: str, ids_and_names: DataFrame, tag: str = "") -> DataFrame:
     """Replace a dimension table with a frame of two columns, id and name."""
-    table = lake.table(f"storage/dim_{dimension}", TABLES[f"dim_{dimension}"])
-    return table.replace(ids_and_names.toDF(f"{dimension}_id", f"{dimension}_name"), tag)
+    rows = ids_and_names.toDF(f"{dimension}_id", f"{dimension}_name")
+    return lake.star_table(f"dim_{dimension}").replace(rows, tag)
+
+
+def store_dimensions(lake: Lake, rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Replace several dimension tables from one frame of ``dimension``, ``id`` and ``name``, and return it."""
+    rows = materialize(rows)
+
+    def store(dimension: str) -> None:
+        store_dimension(lake, dimension, rows.where(F.col("dimension") == dimension).select("id", "name"))
+
+    together(lake.spark, *(partial(store, dimension) for dimension in dimensions))
+    return rows
 
 
 def latest_names(entries: DataFrame, key: Sequence[str], order: Sequence[str] = DOCUMENT_ORDER) -> DataFrame:
     """For each key the latest document that lists it, and the smallest non-null ``name`` it has there."""
-    per_document = entries.groupBy(*key, *order).agg(F.min("name").alias("name"))
-    return latest(per_document, key, order)
+    return latest(entries.select(*key, *order, "name"), key, order, smallest="name")
 
 
 def stat_entries(records: DataFrame) -> DataFrame:
@@ -57,34 +67,49 @@ def _load_keyed(documents: DataFrame, lake: Lake, feed: str, **totals: Column) -
 
 
 def load_generation_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the generations, each named as in the latest document that holds it."""
+    """Load the generations, each named as in the latest document that holds it, even if that name is null.
+
+    A member's key is its id. Members whose key is no whole number go to the quarantine.
+    """
     return _load_keyed(read_table(spark, data_dir, "staged_documents"), Lake(spark, out_dir), "generation")
 
 
 def load_creature_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the creatures, each named as in its latest record, and count how often each was staged."""
+    """Load the creatures, each named as in its latest record, and count in ``records`` how often each was staged.
+
+    A member's key is its id. Members whose key is no whole number go to the quarantine.
+    """
     documents = read_table(spark, data_dir, "staged_documents")
     return _load_keyed(documents, Lake(spark, out_dir), "creature", records=F.count("*"))
 
 
 def load_species_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the species from the lists inside the generation records, each once however often it is listed."""
+    """Load the species from the lists inside the generation records, each once however often it is listed.
+
+    A species takes its smallest name in the latest document that lists it. Entries with a bad id go to the
+    quarantine.
+    """
     lake = Lake(spark, out_dir)
-    entries = materialize(species_entries(generation_members(read_table(spark, data_dir, "staged_documents"))))
-    names = latest_names(sound(entries), ["id"])
+    entries = species_entries(generation_members(read_table(spark, data_dir, "staged_documents")))
+    origin = ["document_id", "generation_id", "entry_pos"]
+    names, bad = latest_and_rejects(entries, ["id"], DOCUMENT_ORDER, origin, smallest="name")
     together(
         spark,
         lambda: store_dimension(lake, "species", names.select("id", "name")),
-        lambda: lake.quarantine("dim_species").replace(rejected(entries).drop("id")),
+        lambda: lake.quarantine("dim_species").replace(bad.drop("id")),
     )
     return names.select(F.col("id").alias("species_id"), F.col("name").alias("species_name"), "document_id")
 
 
 def load_listing_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the types and the moves from their listing documents; ids that later documents omit stay."""
+    """Load the types and the moves from their listing documents; ids that later documents omit stay.
+
+    An id takes its smallest name in the latest document that lists it. Entries with a bad id go to the quarantine.
+    """
     lake = Lake(spark, out_dir)
-    entries = materialize(listing_entries(read_table(spark, data_dir, "staged_documents")))
-    names = latest_names(sound(entries), ["feed", "id"])
+    entries = listing_entries(read_table(spark, data_dir, "staged_documents"))
+    origin = ["document_id", "entry_pos"]
+    names, bad = latest_and_rejects(entries, ["feed", "id"], DOCUMENT_ORDER, origin, smallest="name")
 
     def store(feed: str) -> None:
         store_dimension(lake, feed, names.where(F.col("feed") == feed).select("id", "name"))
@@ -92,7 +117,7 @@ def load_listing_dimensions(spark: SparkSession, data_dir: str, out_dir: str | N
     together(
         spark,
         *(partial(store, feed) for feed in NAME_FEEDS),
-        lambda: lake.quarantine("listing_entries").replace(rejected(entries).drop("id")),
+        lambda: lake.quarantine("listing_entries").replace(bad.drop("id")),
     )
     return names.select("feed", "id", "name", "document_id")
 
@@ -125,22 +150,16 @@ def _staged_names(documents: DataFrame) -> DataFrame:
 
 
 def merge_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the staged names into the existing dimensions. Nothing is deleted, and no name is lost to a null."""
-    lake = Lake(spark, out_dir)
-    existing = [
-        read_table(spark, data_dir, f"dim_{dimension}").toDF("id", "old_name").withColumn("dimension", F.lit(dimension))
-        for dimension in MERGED_DIMENSIONS
-    ]
-    existing = stack(existing).where(F.col("id").isNotNull()).withColumn("existed", F.lit(True))
+    """Upsert the staged names into the existing dimensions, where a plain insert would double their keys.
+
+    Nothing is deleted, and no name is lost to a null. The merged tables are written to the lake and the inputs
+    stay as they are. Returns every id with its name and whether it was inserted, updated or unchanged.
+    """
+    existing = read_dimension_rows(spark, data_dir, MERGED_DIMENSIONS).where(F.col("id").isNotNull())
+    existing = existing.withColumnRenamed("name", "old_name").withColumn("existed", F.lit(True))
     both = stack([existing, _staged_names(read_table(spark, data_dir, "staged_documents"))])
     old_name = F.min("old_name")
     name = F.coalesce(F.min("name"), old_name)
     action = F.when(F.count("existed") == 0, "inserted").when(name.eqNullSafe(old_name), "unchanged")
     merged = both.groupBy("dimension", "id").agg(name.alias("name"), action.otherwise("updated").alias("action"))
-    merged = materialize(merged)
-
-    def store(dimension: str) -> None:
-        store_dimension(lake, dimension, merged.where(F.col("dimension") == dimension).select("id", "name"))
-
-    together(spark, *(partial(store, dimension) for dimension in MERGED_DIMENSIONS))
-    return merged
+    return store_dimensions(Lake(spark, out_dir), merged, MERGED_DIMENSIONS)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructType
 
+from starhatch.functions.jsontext import keep_fractions
 from starhatch.operators.frames import stack
 from starhatch.operators.shapes import parse_shape, storable, widen
+from starhatch.sinks.lake import Lake
+from starhatch.sinks.tables import Table
 from starhatch.sources.api import good_responses
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.tables import Table
 
 
 def _distinct_good_responses(responses: DataFrame) -> DataFrame:
@@ -40,10 +41,10 @@ def _tally_paths():
             seen = {}
             for route, moment, body in zip(*batch.to_pydict().values()):
                 for (path, kind), count in paths(body).items():
-                    moments, counts = seen.setdefault((route, path, kinds.get(kind, "null")), ([], []))
-                    moments.append(moment)
+                    times, counts = seen.setdefault((route, path, kinds.get(kind, "null")), ([], []))
+                    times.append(moment)
                     counts.append(count)
-            rows = [(*key, len(counts), sum(counts), min(moments), max(moments)) for key, (moments, counts) in seen.items()]
+            rows = [(*key, len(counts), sum(counts), min(times), max(times)) for key, (times, counts) in seen.items()]
             names = ["route", "path", "kind", "responses", "occurrences", "first_seen", "last_seen"]
             yield pa.record_batch([list(column) for column in zip(*rows)], names)
 
@@ -51,9 +52,13 @@ def _tally_paths():
 
 
 def profile_response_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every path in the good answers with each kind of value found there: how often, and from when to when."""
-    bodies = _distinct_good_responses(read_table(spark, data_dir, "api_responses")).select("route", "fetched_at", "body")
-    tallies = bodies.mapInArrow(
+    """Discover the shape of the good answers, to see when the source adds, drops or retypes a key.
+
+    One row per route, path (like ``moves[].move.url``) and kind of JSON value, with the answers that have it, its
+    occurrences in all of them, and when it was first and last seen.
+    """
+    answers = _distinct_good_responses(read_table(spark, data_dir, "api_responses"))
+    tallies = answers.select("route", "fetched_at", "body").mapInArrow(
         _tally_paths(),
         "route string, path string, kind string, responses bigint, occurrences bigint, "
         "first_seen timestamp_ntz, last_seen timestamp_ntz",
@@ -68,9 +73,9 @@ def profile_response_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _widen_history(history: Table, bodies: DataFrame) -> tuple[int, DataType]:
     """The version and shape that hold all bodies so far. The history gets a row only when the shape widens."""
-    shapes = [row.shape for row in history.read().orderBy("version").collect()] if history.commits() else []
+    shapes = [row.shape for row in history.read().orderBy("version").collect()] if history.writes() else []
     current = reduce(widen, map(parse_shape, shapes), NullType())
-    (observed,) = bodies.agg(F.schema_of_variant_agg("body")).first()
+    (observed,) = bodies.agg(F.schema_of_variant_agg(F.parse_json(keep_fractions(F.col("body"))))).first()
     widened = widen(current, parse_shape(observed))
     if widened == current:
         return len(shapes), current
@@ -80,10 +85,10 @@ def _widen_history(history: Table, bodies: DataFrame) -> tuple[int, DataType]:
 
 
 def _read_widened(table: Table, record_type: DataType) -> DataFrame:
-    """All commits under the newest type. Older ones are widened as they are read, and never rewritten."""
+    """All loads under the newest type. Older ones are widened as they are read, and never rewritten."""
     parts = []
-    for _, commits in groupby(table.commits(), key=lambda commit: commit.tag.partition("-")[0]):
-        part = table.load([commit.path for commit in commits])
+    for _, writes in groupby(table.writes(), key=lambda write: write.tag.partition("-")[0]):
+        part = table.load([write.path for write in writes])
         stored_type = part.schema["record"].dataType
         if stored_type != record_type:
             as_variant = F.to_variant_object if isinstance(stored_type, StructType) else F.parse_json
@@ -100,10 +105,11 @@ def evolve_typed_staging(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     lake = Lake(spark, out_dir)
     table = lake.table("typed/responses")
-    fresh = _distinct_good_responses(table.unseen(read_table(spark, data_dir, "api_responses"), ["response_id"]))
-    fresh = fresh.withColumn("body", F.parse_json("body"))
-    version, shape = _widen_history(lake.table("typed/shapes", "version int, shape string"), fresh)
-    record = F.col("body").cast(storable(shape)).alias("record")
-    tag = f"shape{version}-load{len(table.commits()) + 1}"
-    table.append(fresh.select("response_id", "run_id", "route", "url", "fetched_at", record), tag)
-    return _read_widened(table, storable(shape))
+    fresh = table.unseen(read_table(spark, data_dir, "api_responses"), ["response_id"])
+    version, shape = _widen_history(lake.table("typed/shapes", "version int, shape string"), good_responses(fresh))
+    record_type = storable(shape)
+    record = F.from_json("body", record_type) if isinstance(record_type, StructType) else F.col("body")
+    rows = _distinct_good_responses(fresh).withColumn("record", record)
+    tag = f"shape{version}-load{len(table.writes()) + 1}"
+    table.append(rows.select("response_id", "run_id", "route", "url", "fetched_at", "record"), tag)
+    return _read_widened(table, record_type)

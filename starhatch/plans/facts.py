@@ -17,8 +17,10 @@ from starhatch.operators.frames import spread, stack
 from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.keyed import latest_and_rejects
 from starhatch.plans.audits import audit_staged_casts
-from starhatch.schemas import FACT_COLUMNS, TABLES
+from starhatch.schemas import BRIDGES, FACT_COLUMNS
+from starhatch.scratch import materialize
 from starhatch.session import together
+from starhatch.sinks.lake import Lake
 from starhatch.sources.staging import (
     DOCUMENT_ORDER,
     generation_members,
@@ -29,21 +31,9 @@ from starhatch.sources.staging import (
 )
 from starhatch.sources.star import profiles, read_fact
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 
 FACT_SOURCES = ("species_id", "move_ids", "type_ids", "stats", "past_types")
 
-# Each bridge's columns: its owner, its member, and for some a detail.
-BRIDGES = {
-    "species": ("creature_id", "species_id"),
-    "generation": ("species_id", "generation_id"),
-    "move": ("creature_id", "move_id"),
-    "type": ("creature_id", "type_id"),
-    "past_type": ("creature_id", "past_type_id", "past_types_generation_id"),
-    "stat": ("creature_id", "stat_id", "stat_value"),
-}
-
 
 def _member_sets() -> dict[str, Column]:
     """For each bridge that comes from a list, the distinct members in a typed creature record."""
@@ -70,8 +60,16 @@ def bridges(creatures: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
 
 
 def store_bridge(lake: Lake, bridge: str, rows: DataFrame, tag: str = "") -> DataFrame:
-    schema = ", ".join(f"{column} bigint" for column in BRIDGES[bridge])
-    return lake.table(f"storage/bridge_{bridge}", schema).replace(rows, tag)
+    return lake.star_table(f"bridge_{bridge}").replace(rows, tag)
+
+
+def stack_bridges(tables: Sequence[DataFrame]) -> DataFrame:
+    """The six bridges, given in their declared order, as ``bridge``, ``owner_id``, ``member_id`` and ``detail``."""
+    roles = ("owner_id", "member_id", "detail")
+    return stack(
+        rows.toDF(*roles[: len(rows.columns)]).select(F.lit(bridge).alias("bridge"), "*")
+        for bridge, rows in zip(BRIDGES, tables)
+    )
 
 
 def creature_facts(creatures: DataFrame, links: Lookup) -> DataFrame:
@@ -112,10 +110,10 @@ def _read_star_sources(spark: SparkSession, data_dir: str, lake: Lake, strict: b
 
 
 def load_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Build the nine-column wide fact from each creature's latest staged record.
+    """Build the nine-column wide fact from each creature's latest staged record, replacing the earlier table.
 
-    A species without creatures leaves a row with only its generation. Bad ids and values load as null,
-    unless ``strict`` asks to fail on them.
+    What a creature lacks is null, and a species without creatures leaves a row with only its generation. Members
+    with bad keys go to the quarantine. Bad ids and values load as null, unless ``strict`` asks to fail on them.
     """
     lake = Lake(spark, out_dir)
     creatures, links, bad = _read_star_sources(spark, data_dir, lake, strict)
@@ -123,7 +121,7 @@ def load_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     fact = stack([creature_facts(creatures, links), unclaimed_links(creatures, links.table).select("generation_id")])
     stored, _ = together(
         spark,
-        lambda: lake.table("storage/fact_table", TABLES["fact_table"]).replace(fact),
+        lambda: lake.star_table("fact_table").replace(fact),
         lambda: lake.quarantine("record_keys").replace(bad),
     )
     return stored
@@ -132,7 +130,12 @@ def load_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def load_star_bridges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the star's six relations as a table each, and return them stacked as owner, member and detail."""
+    """Load the star's six relations as a table each, which together hold all that the wide fact does.
+
+    Returns them stacked as ``bridge``, ``owner_id``, ``member_id`` and ``detail``. The owner is a creature, or a
+    species in the generation bridge; the detail is a past type's last generation or a stat's value. Bad keys and
+    values are treated as in ``load_fact_table``.
+    """
     lake = Lake(spark, out_dir)
     creatures, links, bad = _read_star_sources(spark, data_dir, lake, strict)
     _, *stored = together(
@@ -140,17 +143,15 @@ def load_star_bridges(
         lambda: lake.quarantine("record_keys").replace(bad),
         *(partial(store_bridge, lake, bridge, rows) for bridge, rows in bridges(creatures, links).items()),
     )
-    roles = ("owner_id", "member_id", "detail")
-    return stack(
-        rows.toDF(*roles[: len(rows.columns)]).select(F.lit(bridge).alias("bridge"), "*")
-        for bridge, rows in zip(BRIDGES, stored)
-    )
+    return stack_bridges(stored)
 
 
 def merge_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the wide fact: rebuild the rows of every staged creature and keep all others as they are.
 
-    Returns per creature what happened, its rows before and after, and its rating afterwards.
+    A species belongs to the generations that either staging or the old fact links it to. The merged table is
+    written to the lake and the input stays as it is. Returns per creature whether it was inserted, replaced or
+    kept, its rows before and after, and its rating afterwards.
     """
     fact, documents = read_fact(spark, data_dir), read_table(spark, data_dir, "staged_documents")
     known_links = fact.select("species_id", "generation_id").dropna()
@@ -161,7 +162,7 @@ def merge_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
         lambda: Lookup.of(all_links, ["species_id"]),
     )
     kept = lookup(fact, creatures.select("creature_id"), ["creature_id"], "left_anti")
-    table = Lake(spark, out_dir).table("storage/fact_table", TABLES["fact_table"])
+    table = Lake(spark, out_dir).star_table("fact_table")
     merged = table.replace(kept.unionByName(creature_facts(creatures, links)))
 
     tallies = [
@@ -183,8 +184,9 @@ def merge_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def species_generation_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link creatures to generations through their species, and say what is unmatched on either side.
+    """Link the staged creatures to generations through their species, and say what is unmatched on either side.
 
+    ``status`` is matched, no_species, no_generation, or no_creature for a listed species that nobody belongs to.
     The full outer join is written as a left join plus an anti join, because only those can split a hot species.
     """
     documents = read_table(spark, data_dir, "staged_documents")
@@ -204,7 +206,10 @@ def species_generation_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_fact_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold the wide fact back into one nested record per creature."""
+    """Fold the wide fact back into one nested record per creature, the form in which it is looked up and compared.
+
+    Each attribute becomes a sorted list of its distinct values, which is empty if the creature has none.
+    """
     id_sets = ("species_ids", "generation_ids", "move_ids", "type_ids")
     nested = profiles(read_fact(spark, data_dir), *id_sets, "past_types", "stats").select(
         "creature_id",

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import whole_number
-from starhatch.functions.jsontext import parse_as
+from starhatch.functions.jsontext import parse_members
 from starhatch.functions.records import CREATURE_COLUMNS, GENERATION_COLUMNS, WANTED_KEYS
 from starhatch.functions.urls import route, tail_segment, url_id
 from starhatch.operators.frames import with_computed
 from starhatch.operators.joins import lookup
 from starhatch.operators.keyed import latest
-from starhatch.plans.landing import feed_folder, keyed_document, land_names, sift_responses
+from starhatch.plans.landing import LOG_FILE_NAME, feed_folder, keyed_document, land_names, sift_responses
 from starhatch.schemas import FEEDS, NAME_FEEDS, RECORD_FEEDS
+from starhatch.scratch import materialize
 from starhatch.session import together
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import (
     LISTING_ORDER,
     RESPONSE_ORDER,
@@ -25,9 +27,6 @@ from starhatch.sources.api import (
     parse_responses,
 )
 from starhatch.sources.tables import read_table
-from starhatch.storage.journal import Journal
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 
 ROUTED_SCHEMA = (
     "response_id bigint, route string, url_segment string, outcome string, body_id bigint, "
@@ -41,7 +40,11 @@ def _run_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each run's work list: the urls of its latest creature listing, then those of its generation listing."""
+    """Write each run's work list: the urls of its latest creature listing, then those of its generation listing.
+
+    One row per ``run_id`` and ``position``, counted from 1. The source's order and its repeats are kept, because
+    this is the queue as the fetcher gets it; only entries without a url are left out.
+    """
     listings = latest(_run_listings(spark, data_dir), ["run_id", "feed"], LISTING_ORDER)
     entries = F.transform("urls", lambda url: F.struct("feed", url.alias("url")))
     parts = [F.coalesce(F.max(F.when(F.col("feed") == feed, F.col("entries"))), F.array()) for feed in RECORD_FEEDS]
@@ -52,7 +55,12 @@ def fetch_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def resume_fetch_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the urls that each run listed but has no good answer for, and whether another run has one."""
+    """Write what each run still has to fetch: the urls that it listed but has no good answer for.
+
+    One row per run and url, with the run's ``attempts`` at it and the ``last_status`` they ended in, which is 200
+    if only the body was bad. ``fetched_elsewhere`` marks the urls that need no new request, since a good answer
+    came in outside the run.
+    """
     work = _run_listings(spark, data_dir).select("run_id", F.explode("urls").alias("url")).distinct()
     requests = parse_responses(read_table(spark, data_dir, "api_responses"))
     requests = requests.select("run_id", "url", *RESPONSE_ORDER, "status", F.col("reason").isNull().alias("done"))
@@ -69,6 +77,7 @@ def route_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Send every answer to its endpoint's target, or to the quarantine with the reason why it can't be landed.
 
     The targets (creature, generation, quarantine) are folders of ``fetch/routed``, filled by a single write.
+    Returns one row per answer, whose ``outcome`` is ok, unrouted, no_answer, http_error, bad_body or bad_id.
     """
     good = F.col("reason").isNull()
     routed = parse_responses(read_table(spark, data_dir, "api_responses").distinct()).withColumns(
@@ -84,10 +93,13 @@ def route_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def project_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each good answer down to its wanted top-level keys, and name the keys that were dropped or absent."""
+    """Cut each good answer down to its wanted top-level keys, and name the keys that were dropped or absent.
+
+    ``record`` is JSON text in which the kept values are untouched at every depth. A key that holds null is present.
+    """
     responses = read_table(spark, data_dir, "api_responses").withColumn("route", route(F.col("url")))
     answered = responses.where((F.col("status") == 200) & F.col("route").isNotNull())
-    parsed = with_computed(answered, "members", parse_as(F.col("body"), "map<string,variant>"))
+    parsed = with_computed(answered, "members", parse_members(F.col("body")))
     body_id = whole_number(F.try_element_at("members", F.lit("id")).try_cast("string"))
     wanted = F.coalesce(*(F.when(F.col("route") == name, F.lit(list(keys))) for name, keys in WANTED_KEYS.items()))
     present = F.map_keys("members")
@@ -104,11 +116,14 @@ def project_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_and_land_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land all four feeds from the recorded answers, and report per feed what was listed, landed and missed.
 
+    Only urls that some good listing names are landed, each from its latest good answer; what cannot be used goes
+    to the quarantine. ``listed``, ``landed`` and ``missing`` count distinct urls, and ``ids`` the ids behind them.
+
     Each stage logs its outcome to ``logs/fetch.log``, and a failure is raised after it is logged. Stages
     replace their output whole, so the job can simply be run again after a stop.
     """
     lake = Lake(spark, out_dir)
-    journal = Journal(lake, "fetch.log")
+    journal = lake.journal(LOG_FILE_NAME)
     with journal.stage("Fetch"):
         with journal.stage("Listing urls"):
             listings, worklist = _list_work(read_table(spark, data_dir, "api_listings"), lake)

@@ -6,29 +6,34 @@ from pyspark.sql import functions as F
 from starhatch.functions.basics import bind, id_set
 from starhatch.functions.records import rating_of, stat_pairs
 from starhatch.functions.urls import query_number, url_id
+from starhatch.operators.joins import Lookup
 from starhatch.operators.keyed import latest
 from starhatch.operators.sequences import Ordered, first_after, last_before, sum_after, sum_so_far
+from starhatch.scratch import materialize
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import LISTING_ORDER, good_listings
 from starhatch.sources.staging import DOCUMENT_ORDER, creature_records, latest_creatures
 from starhatch.sources.star import profiles, read_fact
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 
 
 def creature_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each staged creature would change in the warehouse: its moves, its types and its rating."""
+    """Show what each staged creature's latest record would change in the warehouse, before it is merged.
+
+    Lists the moves and types added and removed, and the rating on both sides. ``change`` is new, changed or same.
+    Creatures that are only in the warehouse have no row.
+    """
     staged = latest_creatures(read_table(spark, data_dir, "staged_documents"), "move_ids", "type_ids", "stats")
     new = F.struct(
         id_set(F.col("move_ids")).alias("move_ids"),
         id_set(F.col("type_ids")).alias("type_ids"),
         rating_of(stat_pairs(F.col("stats"))).alias("rating"),
     )
-    stored = profiles(read_fact(spark, data_dir), "move_ids", "type_ids", "stats")
+    staged = Lookup.of(staged.select("creature_id", new.alias("new")), ["creature_id"])
+    stored = profiles(staged.prefilter(read_fact(spark, data_dir)), "move_ids", "type_ids", "stats")
     known_stats = F.filter("stats", lambda pair: pair["stat_id"].isNotNull())
     old = F.struct("move_ids", "type_ids", rating_of(known_stats).alias("rating"))
-    sides = staged.select("creature_id", new.alias("new"))
-    sides = sides.join(stored.select("creature_id", old.alias("old")), "creature_id", "left")
+    sides = staged.table.join(stored.select("creature_id", old.alias("old")), "creature_id", "left")
 
     differences = []
     for kind in ("move", "type"):
@@ -41,10 +46,15 @@ def creature_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def creature_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the history table: a row for each period in which a creature's name, species, types and moves held."""
-    records = creature_records(read_table(spark, data_dir, "staged_documents"), "name", "species_id", "type_ids", "move_ids")
-    sets = [id_set(F.col(name)).alias(name) for name in ("type_ids", "move_ids")]
-    states = materialize(records.select("creature_id", *DOCUMENT_ORDER, F.struct("name", "species_id", *sets).alias("state")))
+    """Build the history table: a row for each period in which a creature's name, species, types and moves held.
+
+    Staged records that change none of these extend the current version, and ``records`` counts them. Going back to
+    an earlier state opens a new version. ``valid_to`` is the next version's ``valid_from``, and null for the last.
+    """
+    values, lists = ("name", "species_id"), ("type_ids", "move_ids")
+    records = creature_records(read_table(spark, data_dir, "staged_documents"), *values, *lists)
+    state = F.struct(*values, *(id_set(F.col(name)).alias(name) for name in lists))
+    states = materialize(records.select("creature_id", *DOCUMENT_ORDER, state.alias("state")))
 
     starts = ~F.col("state").eqNullSafe(F.col("earlier_state"))
     timeline = (
@@ -69,12 +79,12 @@ def creature_version_history(spark: SparkSession, data_dir: str, out_dir: str |
     return Lake(spark, out_dir).table("storage/creature_history").replace(versions)
 
 
-def type_count_changes(before: Column, after: Column) -> Column:
-    """A generator of (``type_id``, ``delta``): +1 for each type gained between two sets, -1 for each lost."""
+def count_changes(before: Column, after: Column) -> Column:
+    """A generator of (id, delta): +1 for each id gained between two sets, -1 for each lost."""
     before = F.coalesce(before, F.array())
 
-    def steps(type_ids: Column, delta: int) -> Column:
-        return F.transform(type_ids, lambda type_id: F.struct(type_id.alias("type_id"), F.lit(delta).alias("delta")))
+    def steps(ids: Column, delta: int) -> Column:
+        return F.transform(ids, lambda member: F.struct(member.alias("id"), F.lit(delta).alias("delta")))
 
     return F.inline(F.concat(steps(F.array_except(after, before), 1), steps(F.array_except(before, after), -1)))
 
@@ -82,8 +92,9 @@ def type_count_changes(before: Column, after: Column) -> Column:
 def weekly_type_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay staging to show each type's number of creatures at the end of every week with a load.
 
-    Only gains and losses are added up, so the work does not grow with creatures times weeks. Every window
-    here sees at most one row per calendar week.
+    Weeks start on Monday, and a creature counts by its latest record up to the week's end. ``change`` compares with
+    the reported week before. Only gains and losses are added up, so the work does not grow with creatures times
+    weeks, and every window here sees at most one row per calendar week.
     """
     documents = read_table(spark, data_dir, "staged_documents").where(F.col("feed") == "creature")
     documents = documents.withColumn("week_start", F.trunc(F.to_date("copied_at"), "week"))
@@ -94,7 +105,8 @@ def weekly_type_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     states = latest(creature_records(documents, "type_ids"), ["creature_id", "week_start"], DOCUMENT_ORDER)
     states = states.withColumn("earlier", F.lag("type_ids").over(calendar.partitionBy("creature_id")))
-    deltas = states.select("week_start", type_count_changes(F.col("earlier"), F.col("type_ids"))).dropna()
+    changes = count_changes(F.col("earlier"), F.col("type_ids")).alias("type_id", "delta")
+    deltas = states.select("week_start", changes).dropna()
     deltas = deltas.groupBy("type_id", "week_start").agg(F.sum("delta").alias("delta")).join(weeks, "week_start")
 
     of_type = calendar.partitionBy("type_id")
@@ -125,12 +137,16 @@ def _names_by_id(results: Column) -> Column:
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the entries that were added, removed or renamed from one crawl of a section to the next."""
+    """Find the entries that the source added, removed or renamed from one crawl of a section to the next.
+
+    A crawl is a run's latest good listing of one feed and section. One row per later listing and id that differs.
+    """
     listings = read_table(spark, data_dir, "api_listings").withColumn("section", query_number(F.col("url"), "section"))
     crawl = ["feed", "section", "run_id"]
     listings = good_listings(listings).dropna(subset=crawl).select(*crawl, *LISTING_ORDER, "results")
     crawls = latest(listings, crawl, LISTING_ORDER).withColumn("names", _names_by_id(F.col("results"))).drop("results")
-    crawls = Ordered.by_range(crawls, ["feed", "section"], LISTING_ORDER).scan(earlier=last_before(F.col("names"))).rows
+    sections = Ordered.by_range(crawls, ["feed", "section"], LISTING_ORDER)
+    crawls = sections.scan(earlier=last_before(F.col("names"))).rows
 
     compared = F.map_zip_with("earlier", "names", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
     entries = crawls.select("listing_id", "feed", "section", F.explode(compared).alias("id", "sides"))

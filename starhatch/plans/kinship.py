@@ -6,44 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.operators.graph import connected_components
-from starhatch.operators.itemsets import baskets_by_rarity
+from starhatch.operators.itemsets import baskets_by_rarity, item_holders, stored_holdings
 from starhatch.operators.joins import lookup
 from starhatch.operators.neighbours import nearest_neighbours
 from starhatch.operators.similarity import similar_pairs
-from starhatch.sources.star import (
-    complete_stat_vectors,
-    creature_rows,
-    held_moves,
-    profiles,
-    read_fact,
-    read_stat_ids,
-)
-from starhatch.storage.scratch import materialize
+from starhatch.scratch import materialize
+from starhatch.sources.star import attributes, complete_stat_vectors, held_moves, read_fact, read_stat_ids
 
 
 def identical_movesets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the creatures that have exactly the same moves, and count the species in each group."""
-    creatures = materialize(profiles(read_fact(spark, data_dir), "move_ids", "species_ids").where(F.size("move_ids") > 0))
-    memberships = creatures.select("creature_id", "move_ids", F.posexplode_outer("species_ids").alias("index", "species_id"))
-    groups = memberships.groupBy("move_ids").agg(
+    """Group the creatures that have exactly the same moves, which finds variants and records entered twice.
+
+    One row per creature that has company, with its group's smallest id, size and number of species. A moveset is
+    known by its size and a 128-bit digest that is added up move by move, so no set is ever collected.
+    """
+    fact = read_fact(spark, data_dir)
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "move_id")).alias(half) for half in ("high", "low")]
+    movesets = materialize(held_moves(fact).groupBy("creature_id").agg(F.count("*").alias("move_count"), *digest))
+    moveset = movesets.columns[1:]
+    groups = movesets.join(attributes(fact, "species_id"), "creature_id").groupBy(*moveset)
+    groups = groups.agg(
         F.min("creature_id").alias("group_id"),
-        F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("group_size"),
+        F.count_distinct("creature_id").alias("group_size"),
         F.count_distinct("species_id").alias("species_count"),
     )
-    members = lookup(creatures, groups.where(F.col("group_size") > 1), ["move_ids"])
-    move_count = F.size("move_ids").cast("bigint").alias("move_count")
-    return members.select("creature_id", "group_id", "group_size", move_count, "species_count")
+    members = lookup(movesets, groups.where(F.col("group_size") > 1), moveset)
+    return members.select("creature_id", "group_id", "group_size", "move_count", "species_count")
 
 
 def similar_movesets(spark: SparkSession, data_dir: str, min_percent: int = 80) -> DataFrame:
-    """Find every pair of creatures that share at least 80% of the moves that either has."""
-    baskets = baskets_by_rarity(materialize(held_moves(read_fact(spark, data_dir))))
-    pairs = similar_pairs(baskets.rows, Fraction(min_percent, 100))
+    """Find every pair of creatures that share at least ``min_percent`` of the moves that either has.
+
+    The search is exact: it misses no pair, although it compares only creatures that share some of their rarest moves.
+    """
+    if not 0 < min_percent < 100:
+        raise ValueError("min_percent must lie between 0 and 100; identical_movesets finds the equal sets.")
+    holdings = stored_holdings(held_moves(read_fact(spark, data_dir)))
+    pairs = similar_pairs(baskets_by_rarity(holdings, item_holders(holdings)), Fraction(min_percent, 100))
     return pairs.toDF("creature_a", "creature_b", "shared_moves", "similarity")
 
 
 def nearest_stat_profiles(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
-    """Find, for every creature that has all stats, the creatures whose stats lie closest; the search is approximate."""
+    """Find, for every creature that has all stats, the creatures whose stats lie closest to its own.
+
+    The search is approximate, but each Euclidean ``distance`` is exact. ``position`` orders a creature's neighbours.
+    """
     vectors = complete_stat_vectors(read_fact(spark, data_dir), read_stat_ids(spark, data_dir))
     nearest = nearest_neighbours(materialize(vectors.toDF("id", "vector")), neighbours)
     return nearest.withColumnRenamed("id", "creature_id")
@@ -62,9 +69,13 @@ def _rare_move_links(fact: DataFrame) -> DataFrame:
 
 
 def creature_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group creatures into families: all that are linked through any chain of shared species or shared rare moves."""
+    """Group creatures into families: all that are linked through any chain of shared species or shared rare moves.
+
+    A move is rare if at most three creatures have it. One row per creature, with its family's smallest id, its size
+    and its number of species; a creature without links is a family of one.
+    """
     fact = read_fact(spark, data_dir)
-    memberships = materialize(creature_rows(fact).select("creature_id", "species_id").distinct())
+    memberships = materialize(attributes(fact, "species_id"))
     founders = memberships.dropna().groupBy("species_id").agg(F.min("creature_id").alias("first"))
     species_links = lookup(memberships, founders, ["species_id"]).select("first", "creature_id")
     components = connected_components(species_links.unionByName(_rare_move_links(fact)))

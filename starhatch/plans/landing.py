@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.functions.jsontext import member_text, object_text, parse_as, to_json_with_nulls
+from starhatch.functions.jsontext import member_text, object_text, to_json_with_nulls
 from starhatch.functions.literal import repair
 from starhatch.functions.records import (
     CREATURE_COLUMNS,
@@ -20,11 +20,12 @@ from starhatch.functions.records import (
     shape_of,
 )
 from starhatch.functions.urls import parent_folder, path_segment, url_id
-from starhatch.operators.frames import with_computed
 from starhatch.operators.keyed import latest, latest_and_rejects, upsert
 from starhatch.operators.sequences import numbered
 from starhatch.schemas import NAME_FEEDS
+from starhatch.scratch import materialize
 from starhatch.session import together
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import (
     LISTING_ORDER,
     RESPONSE_ORDER,
@@ -36,8 +37,6 @@ from starhatch.sources.api import (
 from starhatch.sources.landing import FILE_ORDER, feed_files, file_documents
 from starhatch.sources.staging import DOCUMENT_ORDER, members, sound
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 
 RECORDS_PER_DOCUMENT = 200
 LOG_FILE_NAME = "fetch.log"
@@ -86,7 +85,11 @@ def land_names(listings: DataFrame, lake: Lake) -> DataFrame:
 
 
 def land_name_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the ids and names of all types and moves; each id keeps the name from its latest listing."""
+    """Land the ids and names of all types and moves, replacing what was landed before.
+
+    One row per feed and id, named as in the latest listing that holds it; an id that later listings omit stays.
+    Entries whose url has no id go to the quarantine.
+    """
     return land_names(good_listings(read_table(spark, data_dir, "api_listings"), *NAME_FEEDS), Lake(spark, out_dir))
 
 
@@ -101,59 +104,71 @@ def _land_route(responses: DataFrame, lake: Lake, feed: str, columns: tuple[str,
 
 
 def land_creature_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land each creature's latest answer, cut down to the wanted keys and with ids in place of urls."""
+    """Land each creature's latest good answer, cut down to the wanted keys and with ids in place of urls.
+
+    Returns the landed records as typed columns. Lists keep their order and repeats, and a link without a usable id
+    stays in them as null. The creature answers that are not good go to the quarantine.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     records = _land_route(responses, Lake(spark, out_dir), "creature", CREATURE_COLUMNS, key="body_id")
     return records.select("creature_id", *CREATURE_COLUMNS, "response_id")
 
 
 def land_generation_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the latest answer for each page of a generation's species; a page is known by its url."""
+    """Land the latest good answer for each page of a generation's species, and quarantine those that are not good.
+
+    A page is known by its url, so the result has one row per url and a generation may have many.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     pages = _land_route(responses, Lake(spark, out_dir), "generation", GENERATION_COLUMNS, key="url")
     return pages.select("url", "generation_id", *GENERATION_COLUMNS, "response_id")
 
 
-def _record_texts(documents: DataFrame) -> DataFrame:
-    """Every creature record as JSON text in ``record``, with its unknown keys and bad values."""
-    return sound(members(documents, "creature", "variant")).withColumn("record", F.to_json("record"))
-
-
 def upsert_landed_creatures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge fetched creatures into the landed ones: a fetched record replaces the old one, the others stay.
 
-    Returns what happened to each creature, with the name, species and number of moves of its merged record.
+    Records that stay are written again with all their keys and values, as valid JSON. Broken files go to the
+    quarantine. Returns for each creature whether it was kept, inserted or replaced, with the name, species and
+    number of moves of its merged record.
     """
     lake = Lake(spark, out_dir)
     documents = materialize(file_documents(feed_files(read_table(spark, data_dir, "landing_files"), ["creature"])))
-    order = ["written_at", "write_id", "doc_index"]
-    landed = _record_texts(documents).select("creature_id", "record", *FILE_ORDER, "doc_index")
+    landed = sound(members(documents, "creature")).select("creature_id", "record", *FILE_ORDER, "doc_index")
     fetched = good_responses(on_route(read_table(spark, data_dir, "api_responses"), "creature"), *CREATURE_COLUMNS)
-    fetched = fetched.select("body_id", landed_creature(F.col("body_id")), *RESPONSE_ORDER, F.lit(0))
-    sides = [side.toDF("creature_id", "record", *order) for side in (landed, fetched)]
-    merged = materialize(upsert(*sides, ["creature_id"], order).drop(*order))
-
-    line = object_text(F.array(member_text(F.col("creature_id"), F.col("record"))))
-    broken = documents.where("broken").select("file_id", "path", "content").distinct()
-    together(
-        spark,
-        lambda: lake.text(feed_folder("creature")).replace(merged.select(line.alias("line"))),
-        lambda: lake.quarantine("creature_files").replace(broken.withColumn("reason", F.lit("broken"))),
+    fetched = fetched.select(F.col("body_id").alias("creature_id"), *CREATURE_COLUMNS, *RESPONSE_ORDER)
+    merged = upsert(landed, fetched, ["creature_id"], [*FILE_ORDER, "doc_index", *RESPONSE_ORDER])
+
+    creature_id, kept = F.col("creature_id"), F.col("action") == "kept"
+    reported = {name: LANDED[name] for name in ("name", "species_id", "move_ids")}
+    old = F.col("record").try_cast(shape_of(reported.values()))
+    name, species_id, move_ids = (
+        F.when(kept, field.read(old)).otherwise(F.col(column)) for column, field in reported.items()
     )
-
-    fields = [LANDED[name] for name in ("name", "species_id", "move_ids")]
-    name, species_id, move_ids = (field.read(F.col("parsed")) for field in fields)
-    return with_computed(merged, "parsed", parse_as(F.col("record"), shape_of(fields))).select(
-        "creature_id",
+    record = F.when(kept, F.to_json("record")).otherwise(landed_creature(creature_id))
+    merged = merged.select(
+        creature_id,
         "action",
         name.alias("name"),
         species_id.alias("species_id"),
         F.size(move_ids).cast("bigint").alias("move_count"),
+        object_text(F.array(member_text(creature_id, record))).alias("line"),
+    )
+    merged = materialize(merged)
+    broken = documents.where("broken").select("file_id", "path", "content").distinct()
+    together(
+        spark,
+        lambda: lake.text(feed_folder("creature")).replace(merged),
+        lambda: lake.quarantine("creature_files").replace(broken.withColumn("reason", F.lit("broken"))),
     )
+    return merged.drop("line")
 
 
 def repair_landing_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite every landed ``.json`` file as valid JSON, leaving each string exactly as it is."""
+    """Rewrite every landed ``.json`` file as valid JSON, leaving each string exactly as it is.
+
+    One row per write of a file. Its ``form`` is json, literal (a printed Python value), blank (repaired to ``{}``)
+    or broken. Broken files have no ``json_text`` and go to the quarantine.
+    """
     lake = Lake(spark, out_dir)
     files = read_table(spark, data_dir, "landing_files").where(F.col("path").endswith(".json"))
     broken = F.col("form") == "broken"
@@ -169,7 +184,11 @@ def repair_landing_text(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def find_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landing area by folder: bucket, prefix, current files and bytes, rewrites and the first log file."""
+    """List the landing area by folder, to see what lies where and what keeps being overwritten.
+
+    ``files`` and ``bytes`` describe each path's latest write, and ``rewrites`` counts the earlier ones.
+    ``log_path`` is the folder's first fetch log, if it has one.
+    """
     size = F.coalesce(F.octet_length("content"), F.lit(0)).alias("bytes")
     writes = read_table(spark, data_dir, "landing_files").select("path", *FILE_ORDER, size).distinct()
     paths = latest(writes, ["path"], FILE_ORDER, rewrites=F.count("*") - 1)
@@ -188,9 +207,14 @@ def find_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_keyed_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = RECORDS_PER_DOCUMENT
 ) -> DataFrame:
-    """Repack the staged creatures into documents of equal size that hold each creature once, in id order."""
-    records = latest(_record_texts(read_table(spark, data_dir, "staged_documents")), ["creature_id"], DOCUMENT_ORDER)
-    member = member_text(F.col("creature_id"), F.col("record")).alias("member")
+    """Repack the staged creatures into documents of ``size`` records that hold each creature once, in id order.
+
+    Staged documents range from one record to hundreds and repeat creatures; the packed ones load in even tasks.
+    Each creature's latest record is carried over as it is. Returns one row per document, with its range of ids.
+    """
+    versions = sound(members(read_table(spark, data_dir, "staged_documents"), "creature"))
+    records = latest(versions, ["creature_id"], DOCUMENT_ORDER)
+    member = member_text(F.col("creature_id"), F.to_json("record")).alias("member")
     placed = numbered(records.select("creature_id", member), ["creature_id"])
     in_id_order = F.sort_array(F.collect_list(F.struct("creature_id", "member")))
     documents = placed.groupBy(F.ceil(F.col("position") / size).alias("doc_no")).agg(

@@ -10,27 +10,27 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import bind
 from starhatch.operators.frames import stack
-from starhatch.operators.itemsets import baskets_by_rarity, frequent_pairs
+from starhatch.operators.itemsets import frequent_pairs, item_holders, stored_holdings
 from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.ranking import top_rows
 from starhatch.operators.regression import fit_each_from_the_rest, predict
 from starhatch.operators.sequences import numbered
+from starhatch.scratch import materialize
 from starhatch.session import together
 from starhatch.sources.star import (
     complete_stat_vectors,
     creature_rows,
     held_moves,
-    profiles,
     read_fact,
     read_stat_ids,
     stat_array,
+    stat_values,
 )
-from starhatch.storage.scratch import materialize
 
 SEED = 7
 
@@ -57,66 +57,77 @@ def _distance(one: Column, other: Column) -> Column:
 
 
 def stat_archetypes(spark: SparkSession, data_dir: str, archetypes: int = 6) -> DataFrame:
-    """Cluster the creatures that have all stats with k-means; archetypes are numbered by their total strength."""
+    """Cluster the creatures that have all stats with k-means, which tells more about them than one summed rating.
+
+    Archetypes are numbered from 0 by their total strength. Each creature gets the nearest ``centre``, with one
+    number per stat in id order, and its Euclidean ``distance`` from it.
+    """
     stat_ids = read_stat_ids(spark, data_dir)
     vectors = materialize(complete_stat_vectors(read_fact(spark, data_dir), stat_ids))
     centres = [[]]
     if stat_ids and not vectors.isEmpty():
         # Stat values are whole numbers, so centres that move by less than half a point have settled.
-        model = KMeans(k=archetypes, seed=SEED, tol=0.5).fit(vectors.select(array_to_vector("vector").alias("features")))
+        k_means = KMeans(k=archetypes, seed=SEED, tol=0.5)
+        model = k_means.fit(vectors.select(array_to_vector("vector").alias("features")))
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
     def placed(centre: Column, index: Column) -> Column:
-        return F.struct(_distance(F.col("vector"), centre).alias("distance"), index.alias("archetype"), centre.alias("centre"))
+        distance = _distance(F.col("vector"), centre)
+        return F.struct(distance.alias("distance"), index.alias("archetype"), centre.alias("centre"))
 
     nearest = vectors.select("creature_id", F.array_min(F.transform(_matrix(centres), placed)).alias("nearest"))
     return nearest.select("creature_id", "nearest.archetype", "nearest.centre", "nearest.distance")
 
 
-def _type_evidence() -> Column:
-    """A profile's features as hashes: each move, each stat's place among its own stats, and one that all share."""
-    valued = F.filter("stats", lambda stat: stat["stat_id"].isNotNull() & stat["stat_value"].isNotNull())
-    strongest_first = F.sort_array(F.transform(valued, lambda stat: F.struct(stat["stat_value"], stat["stat_id"])), False)
-    return F.concat(
-        F.array(F.xxhash64(F.lit("any"))),
-        F.transform("move_ids", lambda move_id: F.xxhash64(F.lit("move"), move_id)),
-        F.transform(strongest_first, lambda stat, place: F.xxhash64(F.lit("stat"), stat["stat_id"], place)),
-    )
+def type_evidence(fact: DataFrame) -> DataFrame:
+    """Each creature's hashed ``feature`` rows: one per move, and one for each stat's place among its own stats."""
+    strongest_first = Window.partitionBy("creature_id").orderBy(F.desc("value"), F.desc("stat_id"))
+    places = stat_values(fact).dropna().withColumn("place", F.row_number().over(strongest_first))
+    stats = places.select("creature_id", F.xxhash64(F.lit("stat"), "stat_id", "place").alias("feature"))
+    return stats.union(held_moves(fact).select("creature_id", F.xxhash64(F.lit("move"), "move_id")))
 
 
-def classify_types(training: DataFrame, creatures: DataFrame) -> DataFrame:
-    """Naive Bayes: learn ``label`` from ``features``, and give each of ``creatures`` a ``predicted_type_id``.
+def classify_types(labels: DataFrame, training: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Naive Bayes: a ``predicted_type_id`` for each ``creature_id`` of ``evidence``, from its ``feature`` rows.
 
-    The model has a row per feature and label. It grows with the moves, so it stays a table and is joined.
+    ``labels`` has a ``label`` per training creature, and ``training`` a (``label``, ``feature``) row for each of
+    their features. The model grows with the moves, so it stays a table and is joined.
     """
-    examples = training.agg(F.count("*")).scalar()
-    priors = training.groupBy("label").count().select("label", (F.col("count") / examples).alias("prior"))
-    seen = training.select("label", F.explode("features").alias("feature")).groupBy("feature", "label").count()
+    examples = labels.agg(F.count("*")).scalar()
+    priors = labels.groupBy("label").count().select("label", (F.col("count") / examples).alias("prior"))
     weight = F.log1p(F.col("count") / (TYPE_SMOOTHING * F.col("prior")))
-    model = seen.join(priors, "label").select("feature", "label", "prior", weight.alias("weight"))
+    model = lookup(training.groupBy("feature", "label").count(), priors, ["label"]).withColumn("weight", weight)
 
-    evidence = lookup(creatures.select("creature_id", F.explode("features").alias("feature")), model, ["feature"])
-    scores = evidence.groupBy("creature_id", "label").agg((F.log(F.max("prior")) + F.sum("weight")).alias("score"))
+    scores = lookup(evidence, model.drop("count"), ["feature"]).groupBy("creature_id", "label")
+    scores = scores.agg((F.log(F.max("prior")) + F.sum("weight")).alias("score"))
     best = F.min_by("label", F.struct(-F.round("score", 9), "label")).alias("predicted_type_id")
-    return creatures.join(scores.groupBy("creature_id").agg(best), "creature_id", "left")
+    return scores.groupBy("creature_id").agg(best)
 
 
 def predict_creature_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a type for each creature without one, learned from the moves and stats of single-typed creatures.
 
-    Single-typed creatures whose id is divisible by 5 are held back and predicted as the split ``test``.
+    Those are the split ``untyped``. Single-typed creatures whose id is divisible by 5 are held back and predicted
+    as the split ``test``, beside their ``actual_type_id``.
     """
-    types = F.size("type_ids")
-    split = F.when(types == 0, "untyped").when(F.col("creature_id") % 5 == 0, "test").otherwise("training")
-    creatures = profiles(read_fact(spark, data_dir), "type_ids", "move_ids", "stats").where(types <= 1)
-    label, features = F.get("type_ids", 0).alias("label"), _type_evidence().alias("features")
-    creatures = materialize(creatures.select("creature_id", split.alias("split"), label, features))
-    in_training = F.col("split") == "training"
-    predicted = classify_types(creatures.where(in_training), creatures.where(~in_training))
-    return predicted.select("creature_id", "split", F.col("label").alias("actual_type_id"), "predicted_type_id")
-
-
-def _move_rules(baskets: DataFrame) -> DataFrame:
+    fact, label = read_fact(spark, data_dir), F.col("label")
+    types = creature_rows(fact).groupBy("creature_id")
+    types = types.agg(F.min("type_id").alias("label"), F.max("type_id").alias("last"))
+    split = F.when(label.isNull(), "untyped").when(F.col("creature_id") % 5 == 0, "test").otherwise("training")
+    creatures = types.where(label.eqNullSafe(F.col("last"))).select("creature_id", split.alias("split"), label)
+    creatures = Lookup.of(creatures, ["creature_id"])
+
+    # A feature that all share makes every label a candidate, also for a creature without moves and stats.
+    shared = creatures.table.withColumn("feature", F.xxhash64(F.lit("any")))
+    features = materialize(stack([creatures.join(type_evidence(fact)), shared]))
+    trains = F.col("split") == "training"
+    evidence = features.where(~trains).select("creature_id", "feature")
+    predicted = classify_types(creatures.table.where(trains), features.where(trains), evidence)
+    asked = creatures.table.where(~trains).withColumnRenamed("label", "actual_type_id")
+    return asked.join(predicted, "creature_id", "left")
+
+
+def _move_rules(holdings: DataFrame) -> DataFrame:
     """Rules from a held move, ``item``, to another ``move_id``, with their ``confidence``."""
 
     def rule(given: str, then: str) -> Column:
@@ -125,7 +136,7 @@ def _move_rules(baskets: DataFrame) -> DataFrame:
         return F.struct(f"{given}.item", move_id, f"{then}.holders", confidence.alias("confidence"))
 
     both_ways = F.inline(F.array(rule("rarer", "commoner"), rule("commoner", "rarer")))
-    return frequent_pairs(baskets, RULE_CASES).select(both_ways).where(F.col("confidence") >= RULE_CONFIDENCE)
+    return frequent_pairs(holdings, RULE_CASES).select(both_ways).where(F.col("confidence") >= RULE_CONFIDENCE)
 
 
 def suggest_moves(holdings: DataFrame, size: int) -> DataFrame:
@@ -135,26 +146,26 @@ def suggest_moves(holdings: DataFrame, size: int) -> DataFrame:
     popularity breaks ties. A move that no rule reaches can place only if it is among the most popular ones,
     so these are the only further candidates needed for the exact best.
     """
-    holdings = materialize(holdings.toDF("creature_id", "item"))
-    baskets = baskets_by_rarity(holdings)
-    moves = baskets.items.select(F.col("item").alias("move_id"), "holders", (-F.col("holders")).alias("rarity"))
+    holdings = stored_holdings(holdings)
+    moves = item_holders(holdings).withColumnRenamed("item", "move_id").withColumn("rarity", -F.col("holders"))
     rules, charts = together(
         holdings.sparkSession,
-        lambda: Lookup.of(_move_rules(baskets.rows), ["item"]),
+        lambda: Lookup.of(_move_rules(holdings), ["item"]),
         lambda: Lookup.of(numbered(moves, ["rarity", "move_id"], "place"), ["place"]),
     )
-    places = holdings.groupBy("creature_id").count().withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + size)))
-    own = holdings.select("creature_id", F.col("item").alias("move_id"), F.lit(True).alias("own"))
+    needed = F.sequence(F.lit(1), F.col("count") + size)
+    places = holdings.groupBy("owner").count().select("owner", F.explode(needed).alias("place"))
+    own = holdings.select("owner", F.col("item").alias("move_id"), F.lit(True).alias("own"))
     score = F.round(F.coalesce(F.sum("confidence"), F.lit(0.0)), 9).alias("score")
-    candidates = stack([rules.join(holdings), charts.join(places), own]).groupBy("creature_id", "move_id")
+    candidates = stack([rules.join(holdings), charts.join(places), own]).groupBy("owner", "move_id")
     candidates = candidates.agg(score, F.max("holders").alias("holders"), F.count("own").alias("own"))
     order = [F.desc("score"), F.desc("holders"), F.col("move_id")]
-    best = top_rows(candidates.where(F.col("own") == 0), order, size, within=["creature_id"])
-    return best.select("creature_id", "position", "move_id", "score")
+    best = top_rows(candidates.where(F.col("own") == 0), order, size, within=["owner"])
+    return best.select(F.col("owner").alias("creature_id"), "position", "move_id", "score")
 
 
 def recommend_moves(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Suggest the moves that each creature probably has although the catalog lacks them.
+    """Suggest ``size`` moves that each creature probably has although the catalog lacks them, best ``score`` first.
 
     Pairs whose two ids add up to a multiple of 10 are held back; finding them again measures the model.
     """
@@ -171,9 +182,8 @@ def estimate_stats(creatures: DataFrame, stats: int) -> Column:
     values = creatures.select(F.posexplode("known").alias("index", "value")).withColumn("value", F.asinh("value"))
     ranges = values.dropna().groupBy("index").agg(F.avg("value"), F.min("value"), F.max("value"))
     types = creatures.select(F.explode("type_ids").alias("type_id")).groupBy("type_id").count()
-    ranges, types = together(
-        creatures.sparkSession, ranges.collect, types.orderBy(F.desc("count"), "type_id").limit(REGRESSION_TYPES).collect
-    )
+    types = types.orderBy(F.desc("count"), "type_id").limit(REGRESSION_TYPES)
+    ranges, types = together(creatures.sparkSession, ranges.collect, types.collect)
     by_index = {index: numbers for index, *numbers in ranges}
     scales = _matrix([by_index.get(index) for index in range(stats)])
 
@@ -194,7 +204,8 @@ def estimate_stats(creatures: DataFrame, stats: int) -> Column:
 def impute_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every missing stat value, so that creatures with gaps can be rated fairly.
 
-    Values whose creature and stat ids add up to a multiple of 20 are held back and estimated as ``hidden``.
+    These rows have the kind ``missing``. Values whose creature and stat ids add up to a multiple of 20 are held back
+    and estimated as ``hidden``, beside their ``actual`` value.
     """
     stat_ids = read_stat_ids(spark, data_dir)
     ids = F.lit(stat_ids).cast("array<bigint>")

@@ -10,18 +10,22 @@ from starhatch.functions.loglines import at_least, first_number, format_line
 from starhatch.functions.urls import tail_segment, without_query
 from starhatch.operators.sequences import Ordered, last_so_far, numbered
 from starhatch.schemas import RECORD_FEEDS
+from starhatch.scratch import materialize
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import LISTING_ORDER, generation_readings, good_listings, listed_urls, parse_listings
 from starhatch.sources.runlog import ends_fetch, log_entries, parse_lines
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 
 _LISTED = rf"\AListed ({DIGITS}) (?:urls|names) at ([^ ]*)"
 _FETCH_BEGINS = rf"\AFetch begins for ({DIGITS}) urls"
 
 
 def append_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append a line for every list request to the shared log. A request that has its line gets no second one."""
+    """Append a line for every list request to the shared log, and return the lines.
+
+    A good answer that tells its count is logged as INFO, any other as ERROR, at the time of the request. A request
+    that has its line gets no second one, however often the job runs.
+    """
     listings = parse_listings(read_table(spark, data_dir, "api_listings"), entries=False)
     counted, base = F.col("announced").isNotNull(), without_query(F.col("url"))
     things = F.when(F.col("feed").isin(*RECORD_FEEDS), "urls").otherwise("names")
@@ -64,7 +68,11 @@ def daily_generation_count(
 
 
 def parse_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the log as a typed table in which stack lines and damaged lines point to the entry before them."""
+    """Store the text log as a typed table, with one row per line that is not blank.
+
+    An entry is split into time, level and message. A stack line or a damaged line has only a message, and
+    ``entry_line_no`` ties it to the last entry before it in its run.
+    """
     lines = parse_lines(read_table(spark, data_dir, "run_log").where(F.trim("line") != "").distinct()).drop("line")
     is_entry = F.col("logged_at").isNotNull()
     tied = Ordered.by_counter(lines, ["run_id"], "line_no")
@@ -77,7 +85,11 @@ def parse_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def compact_run_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: str = "INFO"
 ) -> DataFrame:
-    """Merge the logs of all runs into one in time order, without minor entries and lines that were written twice."""
+    """Merge the logs of all runs into one text log in time order, and return its entries by ``position``.
+
+    Entries below the level ``threshold``, lines that are no entries, and lines that repeat the one just before
+    them are left out. The part files read in order of their names give the whole log.
+    """
     entries = log_entries(read_table(spark, data_dir, "run_log")).where(at_least(F.col("level"), threshold))
     # Each line also casts an echo on the next line number; a line that meets an equal echo is a repeat.
     echoed = entries.withColumn("echo", F.explode(F.lit([0, 1])))
@@ -90,7 +102,11 @@ def compact_run_log(
 
 
 def fetch_run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report from the log how long each run took, how fast it went, what went wrong and whether it finished."""
+    """Report from the log how long each run took, how fast it went, what went wrong and whether it finished.
+
+    A run lasts from its first "Fetch begins" entry to its last "Fetch ends"; what the log doesn't tell is null.
+    ``errors`` counts the entries of level ERROR and CRITICAL.
+    """
     level = F.col("level")
     urls = F.when(level == "INFO", whole_number(F.regexp_extract("message", _FETCH_BEGINS, 1)))
     event = (
@@ -126,7 +142,11 @@ def fetch_run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the number of urls that each run logged for a feed with the number that the source returned."""
+    """Compare the number of urls that each run logged for a feed with the number that the source returned.
+
+    The run's last claim is set against the distinct urls of its latest good listing. ``verdict`` is match, mismatch,
+    log_line_lost or listing_lost.
+    """
     claims = log_entries(read_table(spark, data_dir, "run_log").where(F.col("line").contains("] Listed ")))
     claims = claims.where(F.col("level") == "INFO").select(
         "run_id",

@@ -12,27 +12,13 @@ from starhatch.operators.frames import stack
 from starhatch.operators.pivot import collect_columns, pivot_counts, quoted_headers, unpivot_counts
 from starhatch.operators.ranking import cover_dimension, top_rows, with_level_gaps, with_row_gaps
 from starhatch.session import together
+from starhatch.sinks.lake import Lake, in_mart_order
 from starhatch.sources.star import ratings, read_fact, unique_names
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
 
 PUBLISHED_GENERATIONS = range(1, 9)
 
 
-def mart_order(name: str) -> list[Column]:
-    """The order in which a mart is shown and exported."""
-    return {
-        "type_popularity": [F.desc("creature_count"), F.asc_nulls_last("type_name")],
-        "move_popularity": [F.desc("creature_count"), F.asc_nulls_last("move_id")],
-        "creature_rating": [F.desc_nulls_first("rating"), F.asc_nulls_last("creature_id")],
-        "type_generation_matrix": [F.asc_nulls_last("type_name")],
-    }[name]
-
-
-def publish_mart(lake: Lake, name: str, mart: DataFrame, tag: str = "") -> DataFrame:
-    return lake.publish(name, mart, mart_order(name), tag)
-
-
 def holder_counts(holdings: DataFrame, dimension: DataFrame) -> DataFrame:
     """The ``creature_count`` of every id of a dimension; holdings of null or unknown ids share one null row."""
     key, name = dimension.columns[:2]
@@ -117,48 +103,68 @@ def _read_dated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish how many creatures each type has, and how far that is from the neighbouring levels.
 
-    Unused types are kept with 0. Creatures of no or an unknown type are counted in a row without a name.
+    ``next_diff`` is the distance up to the next larger count and ``prev_diff`` down to the next smaller one, so
+    types that tie share both. Unused types are kept with 0, and holdings of no or an unknown type are counted in
+    one row without a name. Types that agree in name and count appear once.
     """
     mart = type_mart(_read_holder_counts(spark, data_dir, "type"))
-    return publish_mart(Lake(spark, out_dir), "type_popularity", mart)
+    return Lake(spark, out_dir).publish("type_popularity", mart)
 
 
 def move_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish how many creatures have each move, and how far that is from the neighbouring rows."""
+    """Publish how many creatures have each move, and how far that is from the neighbouring rows of the ranking.
+
+    Moves rank by count and then by id. ``next_diff`` is the distance to the row above and ``prev_diff`` to the row
+    below, so both are 0 inside a tie. Unused moves take part in the ranking but are not shown. Holdings of no or an
+    unknown move are counted in one row without an id.
+    """
     mart = move_mart(_read_holder_counts(spark, data_dir, "move"))
-    return publish_mart(Lake(spark, out_dir), "move_popularity", mart)
+    return Lake(spark, out_dir).publish("move_popularity", mart)
 
 
 def creature_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every creature's rating, the sum of its stats; unrated creatures come first, then the best."""
-    return publish_mart(Lake(spark, out_dir), "creature_rating", _read_rating_mart(spark, data_dir))
+    """Publish every creature's rating, the sum of its stats; unrated creatures come first, then the best.
+
+    Each distinct (stat, value) pair counts once, whatever the fan-out or a doubled load made of it. The fact rows
+    without a creature give one row without an id.
+    """
+    return Lake(spark, out_dir).publish("creature_rating", _read_rating_mart(spark, data_dir))
 
 
 def type_generation_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish how many creatures got each type in each generation, with a column per generation in the data.
 
-    The published mart is wide. It is returned cell by cell, so that the result has a fixed schema.
+    Types are dated as in ``dated_creature_types``, and only those known to both dimensions count. The published
+    mart is wide, with a line per type name. It is returned cell by cell, so that the result has a fixed schema.
     """
     generations = generation_names(read_table(spark, data_dir, "dim_generation"))
     mart = matrix_mart(_read_dated_counts(spark, data_dir), generations)
-    published = publish_mart(Lake(spark, out_dir), "type_generation_matrix", mart)
+    published = Lake(spark, out_dir).publish("type_generation_matrix", mart)
     return unpivot_counts(published, generations, "generation_name", "creature_count")
 
 
 def type_generation_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count creatures by type and generation in the fixed columns ``gen_1`` to ``gen_8``."""
+    """The type-by-generation matrix in the fixed columns ``gen_1`` to ``gen_8``, for readers that need one schema.
+
+    Columns go by generation id. A type that was only ever got in other generations keeps a row of zeros.
+    """
     columns = {f"gen_{generation}": [generation] for generation in PUBLISHED_GENERATIONS}
     return pivot_counts(_read_dated_counts(spark, data_dir), "type_name", "generation_id", "creature_count", columns)
 
 
 def dated_creature_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell in which generation each creature got each of its current and past types."""
+    """Tell in which generation each creature got each of its types: the long form behind the matrix.
+
+    A creature that never changed got its types in its own generation. One that did got its current types in the
+    generation after each change, and its past types in its own, unless they ended there. ``source`` says whether
+    a row comes from a current type, a past one, or both.
+    """
     return dated_types(read_fact(spark, data_dir))
 
 
 def export_mart(lake: Lake, name: str, mart: DataFrame) -> DataFrame:
     """Write a mart as CSV under an upper-case header, in its order across the part files, and read it back."""
-    shown = mart.orderBy(*mart_order(name)).drop("creature_id")
+    shown = in_mart_order(name, mart).drop("creature_id")
     headers = [column if column.startswith("'") else column.upper() for column in shown.columns]
     return lake.csv(f"exports/{name}").replace(shown.toDF(*headers)).toDF(*shown.columns)
 

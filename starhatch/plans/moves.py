@@ -6,23 +6,30 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhatch.operators.frames import stack
 from starhatch.operators.graph import item_page_rank
-from starhatch.operators.itemsets import baskets_by_rarity, frequent_pairs, frequent_sets
+from starhatch.operators.itemsets import baskets_by_rarity, frequent_pairs, frequent_sets, item_holders, stored_holdings
+from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.ranking import top_rows, with_level_gaps
+from starhatch.scratch import materialize
 from starhatch.sources.star import creature_rows, held_moves, profiles, read_fact, read_names
-from starhatch.storage.scratch import materialize
 
 # 2^14 registers give a standard error of about 0.8%; the sketch of a rare move stays a short exact list.
 SKETCH_BITS = 14
 
 
 def top_moves_per_type(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """List each type's most widespread moves, with the share of its creatures that have them and the lift."""
-    creatures = profiles(read_fact(spark, data_dir), "type_ids", "move_ids")
+    """List each type's ``size`` most widespread moves, with ties going to the smaller id.
+
+    ``share`` is the part of the type's creatures that have the move. ``lift`` sets that against the move's share
+    of all creatures, so a value well above 1 marks a move that is typical of the type.
+    """
+    fact = read_fact(spark, data_dir)
+    types = Lookup.of(profiles(fact, "type_ids"), ["creature_id"])
     # A null id stands for "any", so one aggregate gives the cells and all their totals.
-    for kind in ("type", "move"):
-        creatures = creatures.withColumn(f"{kind}_id", F.explode(F.array_append(f"{kind}_ids", None)))
-    counts = materialize(creatures.groupBy("type_id", "move_id").agg(F.count("*").alias("creature_count")))
+    cells = stack([types.join(held_moves(fact)), types.table])
+    cells = cells.withColumn("type_id", F.explode(F.array_append("type_ids", None)))
+    counts = materialize(cells.groupBy("type_id", "move_id").agg(F.count("*").alias("creature_count")))
 
     count, any_type, any_move = F.col("creature_count"), F.col("type_id").isNull(), F.col("move_id").isNull()
     everyone = counts.where(any_type & any_move).select(count).scalar()
@@ -43,10 +50,14 @@ def top_moves_per_type(spark: SparkSession, data_dir: str, size: int = 10) -> Da
 
 
 def move_spread_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each move through the generations: its debut, its new and total holders, and its rank in each."""
-    creatures = profiles(read_fact(spark, data_dir), "generation_ids", "move_ids")
-    holdings = creatures.select(F.explode("move_ids").alias("move_id"), F.array_min("generation_ids").alias("generation_id"))
-    counts = holdings.dropna().groupBy("move_id", "generation_id").agg(F.count("*").alias("new_holders"))
+    """Follow each move through the generations: its debut, its new and total holders, and its rank in each.
+
+    A creature is a new holder in its earliest generation. A move has rows only for generations that bring it some.
+    """
+    fact = read_fact(spark, data_dir)
+    origins = fact.groupBy("creature_id").agg(F.min("generation_id").alias("generation_id")).dropna()
+    holdings = lookup(held_moves(fact), origins, ["creature_id"])
+    counts = holdings.groupBy("move_id", "generation_id").agg(F.count("*").alias("new_holders"))
     # One row per generation.
     so_far = Window.partitionBy("move_id").orderBy("generation_id")
     return with_level_gaps(counts, "new_holders", within=["generation_id"]).select(
@@ -58,10 +69,14 @@ def move_spread_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def move_cooccurrence(spark: SparkSession, data_dir: str, min_together: int = 5) -> DataFrame:
-    """Find the pairs of moves that creatures hold together, with their Jaccard index and lift."""
-    holdings = materialize(held_moves(read_fact(spark, data_dir)))
-    creatures = holdings.agg(F.count_distinct("creature_id")).scalar()
-    pairs = frequent_pairs(baskets_by_rarity(holdings, min_together).rows, min_together)
+    """Find the pairs of moves that at least ``min_together`` creatures hold together, with exact counts.
+
+    ``jaccard`` is the share of either move's holders that have both. ``lift`` is how much more often they meet than
+    two independent moves would.
+    """
+    holdings = stored_holdings(held_moves(read_fact(spark, data_dir)))
+    creatures = holdings.agg(F.count_distinct("owner")).scalar()
+    pairs = frequent_pairs(holdings, min_together)
     sides = [F.struct(f"{side}.item", f"{side}.holders") for side in ("rarer", "commoner")]
     a, b, together = F.least(*sides), F.greatest(*sides), F.col("together")
     return pairs.select(
@@ -78,11 +93,16 @@ def move_cooccurrence(spark: SparkSession, data_dir: str, min_together: int = 5)
 def frequent_move_sets(
     spark: SparkSession, data_dir: str, min_creatures: int = 10, min_percent: int = 2, max_size: int = 4
 ) -> DataFrame:
-    """Find the sets of two to four moves that enough creatures, in number and in share, hold together."""
-    holdings = materialize(held_moves(read_fact(spark, data_dir)))
-    creatures = holdings.select("creature_id").distinct().count()
+    """Find every set of two to ``max_size`` moves that enough creatures, in number and in share, hold together.
+
+    Counts are exact, and sets inside larger ones are listed too. ``support`` is the share among the creatures
+    that have any move.
+    """
+    holdings = stored_holdings(held_moves(read_fact(spark, data_dir)))
+    creatures = holdings.select("owner").distinct().count()
     needed = max(min_creatures, math.ceil(Fraction(creatures * min_percent, 100)))
-    return frequent_sets(baskets_by_rarity(holdings, needed).rows, needed, max_size).select(
+    baskets = baskets_by_rarity(holdings, item_holders(holdings, needed))
+    return frequent_sets(baskets, needed, max_size).select(
         F.col("items").alias("move_ids"),
         F.size("items").alias("size"),
         F.col("owners").alias("creatures"),
@@ -91,7 +111,10 @@ def frequent_move_sets(
 
 
 def approx_move_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each move's creatures and species in one pass, shuffling only a HyperLogLog sketch per move and task."""
+    """Estimate how many creatures and species have each move, to within about 2%.
+
+    One pass over the wide fact, which shuffles only two HyperLogLog sketches per move and task.
+    """
     rows = creature_rows(read_fact(spark, data_dir)).where(F.col("move_id").isNotNull())
     return rows.groupBy("move_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("creature_id", SKETCH_BITS)).alias("approx_creatures"),
@@ -100,6 +123,10 @@ def approx_move_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def move_centrality(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank moves by PageRank among creatures and moves, a popularity that discounts creatures that know everything."""
+    """Rank moves by PageRank in the network of creatures and their moves.
+
+    A creature spreads its weight over its moves, so one that knows everything says little about each. ``score`` is
+    scaled so that the average node has 1.
+    """
     scores = item_page_rank(held_moves(read_fact(spark, data_dir)), iterations, damping)
     return scores.toDF("move_id", "creature_count", "score")

@@ -1,9 +1,9 @@
 """Rankings and summaries of creatures' ratings and stats."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhatch.operators.joins import lookup
+from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.ranking import top_rows
 from starhatch.operators.sequences import (
     Ordered,
@@ -14,8 +14,17 @@ from starhatch.operators.sequences import (
     sum_before,
     sum_so_far,
 )
-from starhatch.sources.star import profiles, rated_creatures, read_fact, read_names, stat_values
-from starhatch.storage.scratch import materialize
+from starhatch.scratch import materialize
+from starhatch.sources.star import (
+    attributes,
+    held_moves,
+    profiles,
+    rated_creatures,
+    ratings,
+    read_fact,
+    read_names,
+    stat_values,
+)
 
 # The stats that have a column of their own on the stat sheet.
 SHEET_STATS = ("vigor", "might", "guard", "focus", "ward", "haste")
@@ -26,7 +35,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def rating_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all rated creatures, with the gaps to the neighbouring levels and to the neighbouring rows."""
+    """Rank all rated creatures, with the gaps to the neighbouring levels and to the neighbouring rows.
+
+    ``position`` breaks ties by id, ``rank`` is shared by ties and skips after them, and ``level`` counts distinct
+    ratings. "Next" looks up the ranking and "prev" down. The order is cut into blocks, so no task sorts it all.
+    """
     rating, above, below = F.col("rating"), F.col("above"), F.col("below")
     rated = rated_creatures(read_fact(spark, data_dir)).withColumn("downwards", F.bitwise_not(rating))
     opens_level = ~rating.eqNullSafe(above)
@@ -52,14 +65,19 @@ def rating_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _rated_attributes(fact: DataFrame, *columns: str) -> DataFrame:
+    """Each creature's distinct values in some columns, of which it has few, beside its ``rating``."""
+    return attributes(fact, *columns).join(ratings(fact), "creature_id")
+
+
 def top_rated_per_type_generation(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """List the best-rated creatures of every type in every generation; all that tie for a place are kept.
+    """List the best-rated creatures of every type in every generation, and how far each is ``behind_best``.
 
-    Places are given to distinct ratings first, so a large tie never gathers in one task.
+    All that tie for one of the first ``places`` are kept. Places are given to distinct ratings first, so a large
+    tie never gathers in one task.
     """
     cell = ["type_id", "generation_id"]
-    creatures = profiles(read_fact(spark, data_dir), "cells", "stats")
-    entrants = materialize(creatures.select("creature_id", "rating", F.inline("cells")).dropna())
+    entrants = materialize(_rated_attributes(read_fact(spark, data_dir), *cell).dropna())
     best = top_rows(entrants.groupBy(*cell, "rating").count(), [F.desc("rating")], places, within=cell)
     downwards = Window.partitionBy(*cell).orderBy(F.desc("rating"))
     podium = best.select(
@@ -74,30 +92,17 @@ def top_rated_per_type_generation(spark: SparkSession, data_dir: str, places: in
 
 
 def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise ratings by type and generation, with subtotals in which each creature counts once.
+    """Summarise ratings by type and generation, by each of the two, and over all; ``grain`` says which.
 
-    A plain ``cube`` would count a creature of two types twice in its generation's subtotal, so each creature
-    lists its distinct groups itself.
+    A creature of two types must count once in its generation's subtotal, so the cube first yields each creature's
+    distinct groups. A null type or generation in the data is a group like any other.
     """
-
-    def groups(cell: Column) -> Column:
-        type_id, generation_id, every = cell["type_id"], cell["generation_id"], F.lit(None).cast("bigint")
-        grains = {
-            "type_generation": (type_id, generation_id),
-            "type": (type_id, every),
-            "generation": (every, generation_id),
-            "all": (every, every),
-        }
-        return F.array(
-            *(
-                F.struct(F.lit(grain).alias("grain"), of_type.alias("type_id"), of_generation.alias("generation_id"))
-                for grain, (of_type, of_generation) in grains.items()
-            )
-        )
-
-    creatures = profiles(read_fact(spark, data_dir), "cells", "stats")
-    members = creatures.select("rating", F.inline(F.array_distinct(F.flatten(F.transform("cells", groups)))))
-    return members.groupBy("grain", "type_id", "generation_id").agg(
+    cell, creature = ["type_id", "generation_id"], ["creature_id", "rating"]
+    grains = {"type_generation": cell, "type": cell[:1], "generation": cell[1:], "all": []}
+    cells = _rated_attributes(read_fact(spark, data_dir), *cell)
+    members = cells.groupingSets([[*creature, *columns] for columns in grains.values()], *creature, *cell)
+    members = members.agg(F.lit(list(grains))[F.grouping_id()].alias("grain"))
+    return members.groupBy("grain", *cell).agg(
         F.count("*").alias("creatures"),
         F.count("rating").alias("rated"),
         F.avg("rating").alias("avg_rating"),
@@ -113,16 +118,16 @@ def _with_counts_around(histogram: DataFrame, key: str, value: str) -> DataFrame
 
 
 def species_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each species: its creatures, their moves, the spread of their ratings and the best of them.
+    """Summarise each species: its creatures, their distinct moves, the spread of their ratings and the best of them.
 
-    The exact median is read from running counts over the distinct ratings; no species is gathered whole.
+    Unrated creatures count as members but not in the spread, and a tie for the best goes to the smallest id. The
+    exact median is read from running counts over the distinct ratings; no species is gathered whole.
     """
-    creatures = profiles(read_fact(spark, data_dir), "species_ids", "move_ids", "stats")
-    members = materialize(creatures.select("creature_id", "rating", "move_ids", F.explode("species_ids").alias("species_id")))
-    moves = members.select("species_id", F.explode_outer("move_ids").alias("move_id")).groupBy("species_id")
-    moves = moves.agg(F.count_distinct("move_id").alias("moves"))
+    fact = read_fact(spark, data_dir)
+    members = Lookup.of(_rated_attributes(fact, "species_id").where(F.col("species_id").isNotNull()), ["creature_id"])
+    moves = members.join(held_moves(fact)).groupBy("species_id").agg(F.count_distinct("move_id").alias("moves"))
 
-    histogram = members.groupBy("species_id", "rating").agg(
+    histogram = members.table.groupBy("species_id", "rating").agg(
         F.count("*").alias("creatures"), F.count("rating").alias("count"), F.min("creature_id").alias("first_id")
     )
     in_the_middle = F.abs(F.col("below") - F.col("above")) <= F.col("count")
@@ -134,12 +139,17 @@ def species_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("rating").alias("max_rating"),
         F.max_by("first_id", "rating").alias("best_creature_id"),
     )
-    species = spreads.join(moves, "species_id").join(read_names(spark, data_dir, "species"), "species_id", "left")
+    species = spreads.join(moves, "species_id", "left").fillna({"moves": 0})
+    species = species.join(read_names(spark, data_dir, "species"), "species_id", "left")
     return species.select("species_id", "species_name", "creatures", "moves", *spreads.columns[2:])
 
 
 def stat_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each creature's stats side by side, and name the stat in which it beats the largest share of the others."""
+    """Put each creature's stats side by side, and name the stat in which it stands out most.
+
+    A stat with several values counts by its greatest. A value's standing is the share of the creatures with that
+    stat whose value is lower; the best one wins, and on a tie the smallest stat id.
+    """
     values = materialize(stat_values(read_fact(spark, data_dir)))
     histogram = _with_counts_around(values.dropna().groupBy("stat_id", "value").count(), "stat_id", "value")
     standing = F.col("below") / (F.col("below") + F.col("count") + F.col("above"))
@@ -155,8 +165,13 @@ def stat_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate rating percentiles for each generation and, under a null generation, for the whole catalog."""
-    creatures = profiles(read_fact(spark, data_dir), "generation_ids", "stats")
+    """Estimate rating percentiles for each generation and, under a null generation, for the whole catalog.
+
+    Each estimate is a rating that occurs in its group, at most 0.01% of the group away from the true rank.
+    ``creatures`` is the exact number of the group's rated creatures.
+    """
+    fact = read_fact(spark, data_dir)
+    creatures = profiles(fact, "generation_ids").join(rated_creatures(fact), "creature_id")
     members = creatures.select("rating", F.explode(F.array_append("generation_ids", None)).alias("generation_id"))
     quantiles = F.percentile_approx("rating", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
     groups = members.groupBy("generation_id").agg(F.count("rating").alias("creatures"), quantiles.alias("quantiles"))

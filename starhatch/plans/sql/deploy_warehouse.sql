@@ -1,9 +1,7 @@
 WITH listed AS (
-    SELECT DISTINCT feed AS mart, CAST(raw_id AS BIGINT) AS id
+    SELECT DISTINCT feed AS mart, TRY_CAST(raw_id AS BIGINT) AS id
     FROM (
-        SELECT feed,
-            unnest(if(feed = 'type', json_extract_string(doc, '$.type[*].id'), json_extract_string(doc, '$.move[*].id')))
-                AS raw_id
+        SELECT feed, unnest(if(feed = 'type', doc ->> '$.type[*].id', doc ->> '$.move[*].id')) AS raw_id
         FROM (SELECT feed, unnest(documents) AS doc FROM landed_feed_files WHERE feed IN ('type', 'move'))
     )
     WHERE regexp_full_match(raw_id, '[0-9]{1,18}')

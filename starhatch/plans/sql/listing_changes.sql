@@ -1,7 +1,6 @@
 WITH crawls AS (
-    SELECT listing_id, feed, fetched_at,
-        TRY_CAST(regexp_extract(regexp_extract(url, '\?([^#]*)', 1), '(?:^|&)section=([0-9]{1,18})(?:&|$)', 1) AS BIGINT)
-            AS section
+    SELECT listing_id, feed, fetched_at, regexp_extract(url, '\?([^#]*)', 1) AS parameters,
+        TRY_CAST(regexp_extract(parameters, '(?:^|&)section=([0-9]{1,18})(?:&|$)', 1) AS BIGINT) AS section
     FROM parsed_listings
     WHERE doc IS NOT NULL AND run_id IS NOT NULL AND feed IS NOT NULL AND section IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY feed, section, run_id ORDER BY fetched_at DESC, listing_id DESC) = 1

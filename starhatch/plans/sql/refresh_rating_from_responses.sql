@@ -1,4 +1 @@
-SELECT creature_id, name AS creature_name,
-    CAST(list_sum([pair[2] FOR pair IN list_distinct([[s.id, s.base_stat] FOR s IN stats IF s.id IS NOT NULL])]) AS BIGINT)
-        AS rating
-FROM fetched_creatures
+SELECT creature_id, name AS creature_name, rating FROM fetched_creatures

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import utc_now
-from starhatch.functions.literal import documents
+from starhatch.functions.jsontext import object_keys
+from starhatch.functions.literal import whole_file_documents
+from starhatch.operators.frames import with_computed
 from starhatch.schemas import FEEDS
+from starhatch.sinks.lake import Lake
 from starhatch.sources.landing import current_writes, feed_files, file_documents
 from starhatch.sources.staging import creature_records
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
 
 STAGING_SCHEMA = (
     "file_id bigint, doc_index int, feed string, members bigint, json_data string, "
@@ -30,10 +32,10 @@ class Staging:
     def __init__(self, lake: Lake) -> None:
         self._store = lake.table("staging", STAGING_SCHEMA, split_by="table")
 
-    def load(self, files: DataFrame, read: Callable[[Column], Column] = documents) -> None:
+    def load(self, files: DataFrame, read: Callable[[Column], Column] = whole_file_documents) -> None:
         """Stage those of the feed files, given once each, that have not been staged before."""
-        if self._store.commits():
-            files = self._store.unseen(files, ["file_id"])
+        if self._store.writes():
+            files = self._store.unseen(files, ["file_id", "path"])
             if files.isEmpty():
                 return
         table = (
@@ -47,7 +49,7 @@ class Staging:
     @property
     def version(self) -> str:
         """A name for the current content, which changes whenever files are added."""
-        return f"staging{len(self._store.commits())}"
+        return f"staging{len(self._store.writes())}"
 
     def table(self, feed: str) -> DataFrame:
         """A feed's documents, stamped with the load's time and user and with their source file."""
@@ -77,7 +79,12 @@ class Staging:
 
 
 def stage_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the current feed files into their staging tables, each file once, and return the staged documents."""
+    """Copy the landing area's current feed files into their staging tables, and return the staged documents.
+
+    A file is chosen by its name and staged once, however often the job runs. An outer array is stripped into one
+    document per element, literal text becomes JSON, and broken files go to the quarantine. Every row is stamped
+    with the load's time and user and with its source file.
+    """
     staging = Staging(Lake(spark, out_dir))
     staging.load(current_writes(feed_files(read_table(spark, data_dir, "landing_files"))))
     staging.create_views()
@@ -85,8 +92,28 @@ def stage_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def flatten_past_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten every staged record's past types with their positions; a parent without children keeps a row."""
+    """Flatten the past types of every staged record, old versions included, with their positions from 0.
+
+    A record without past entries, and an entry without types, keep one row with nulls, so that it shows what a
+    plain flatten would lose. The rows with a ``type_pos`` are exactly those of the plain flatten.
+    """
     records = creature_records(read_table(spark, data_dir, "staged_documents"), "past_types")
     entries = records.select("*", F.posexplode_outer("past_types").alias("entry_pos", "entry"))
     types = entries.select("*", F.posexplode_outer("entry.type_ids").alias("type_pos", "past_type_id"))
     return types.select("document_id", "creature_id", "entry_pos", "type_pos", "entry.generation_id", "past_type_id")
+
+
+def staging_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the audit columns who loaded how much into each staging table on each day.
+
+    ``unreadable`` counts the documents that are no JSON object and so hold nothing; ``members`` adds up the
+    top-level keys of the others.
+    """
+    text = F.col("json_data")
+    loads = with_computed(read_table(spark, data_dir, "staged_documents"), "keys", F.array_size(object_keys(text)))
+    return loads.groupBy(F.to_date("copied_at").alias("day"), "feed", "copied_by").agg(
+        F.count("*").alias("documents"),
+        F.count_if(F.col("keys").isNull()).alias("unreadable"),
+        F.coalesce(F.sum("keys"), F.lit(0)).alias("members"),
+        F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes"),
+    )

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhatch.functions.basics import elapsed, since_epoch
+from starhatch.functions.basics import elapsed, time_slot
 from starhatch.operators.sequences import Ordered, first_after
 from starhatch.sources.api import RESPONSE_ORDER
 from starhatch.sources.tables import read_table
@@ -20,23 +20,39 @@ _SECOND = 1_000_000
 _SLICE = 10 * _SECOND
 
 
-def audit_fetch_rate(spark: SparkSession, data_dir: str, ceiling: int = REQUESTS_PER_SECOND) -> DataFrame:
-    """Check each run against the ceiling of requests in any one second.
+def _with_load(moments: DataFrame) -> DataFrame:
+    """Add to each run's ``requests`` at one ``fetched_at`` the ``load``: its requests in the second up to then.
 
     A run is cut into slices of ten seconds, each of which also sees the last second of the slice before it.
     The sliding count is exact that way, and a long run is spread over many tasks.
     """
-    responses = read_table(spark, data_dir, "api_responses").where(F.col("run_id").isNotNull())
-    moments = responses.select("response_id", "run_id", "fetched_at", "status").distinct().groupBy("run_id", "fetched_at")
-    moments = moments.agg(F.count("*").alias("requests"), F.count_if(F.col("status") == 429).alias("throttled"))
-    moments = moments.withColumn("micros", since_epoch(F.col("fetched_at"), timedelta(microseconds=1)))
-
     micros, last_felt = F.col("micros"), F.col("micros") + _SECOND - 1
     own_slice = micros - micros % _SLICE
-    sliced = moments.withColumn("slice", F.explode(F.array_distinct(F.array(own_slice, last_felt - last_felt % _SLICE))))
-    last_second = Window.partitionBy("run_id", "slice").orderBy("micros").rangeBetween(1 - _SECOND, 0)
-    loads = sliced.withColumn("load", F.sum("requests").over(last_second)).where(F.col("slice") == own_slice)
-    return loads.groupBy("run_id").agg(
+    slices = F.array_distinct(F.array(own_slice, last_felt - last_felt % _SLICE))
+    moments = moments.withColumn("micros", time_slot(F.col("fetched_at"), timedelta(microseconds=1)))
+    in_slice = Window.partitionBy("run_id", "slice").orderBy("micros")
+
+    # Spark adds up a sliding frame anew for every row, but a growing one only once.
+    def requests_until(offset: int) -> Column:
+        return F.coalesce(F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    sliced = moments.withColumn("slice", F.explode(slices))
+    return sliced.withColumn("load", requests_until(0) - requests_until(-_SECOND)).where(F.col("slice") == own_slice)
+
+
+def audit_fetch_rate(spark: SparkSession, data_dir: str, ceiling: int = REQUESTS_PER_SECOND) -> DataFrame:
+    """Check each run against the ``ceiling`` of requests that the source allows in any one second.
+
+    A request's load is the number of its run's requests in the second that ends with it. One row per run tells
+    the peak and when it was first reached, the requests above the ceiling, and those throttled with status 429.
+    """
+    responses = read_table(spark, data_dir, "api_responses").where(F.col("run_id").isNotNull())
+    requests = responses.select("response_id", "run_id", "fetched_at", "status").distinct()
+    moments = requests.groupBy("run_id", "fetched_at").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status") == 429).alias("throttled")
+    )
+    runs = _with_load(moments).groupBy("run_id")
+    return runs.agg(
         F.sum("requests").alias("requests"),
         F.max("load").alias("peak_load"),
         F.min_by("fetched_at", F.struct(-F.col("load"), "fetched_at")).alias("peak_at"),
@@ -46,9 +62,10 @@ def audit_fetch_rate(spark: SparkSession, data_dir: str, ceiling: int = REQUESTS
 
 
 def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by day and first status how often a url's outages end, and how long that takes at most.
+    """Measure whether retrying pays: how many outages end, and how long that takes at most.
 
-    An outage is an unbroken series of failures of one url. Its failures are those that wait for the same success.
+    An outage is an unbroken series of answers other than 200 for one url, across all runs; its failures are those
+    that wait for the same success. One row per day and status of the outages' first failure.
     """
     responses = read_table(spark, data_dir, "api_responses").select("url", *RESPONSE_ORDER, "status").distinct()
     succeeded = F.col("status").eqNullSafe(200)
@@ -66,9 +83,10 @@ def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_fetch_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different urls were refreshed each day, in the last seven days, and so far.
+    """Estimate how many different urls were answered with status 200 each day, in the last seven days, and so far.
 
-    Each day is read once into a HyperLogLog sketch; the longer spans are unions of these sketches.
+    Each day is read once into a HyperLogLog sketch; the longer spans are unions of these sketches. The day's number
+    of ``responses`` is exact.
     """
     responses = read_table(spark, data_dir, "api_responses").where(F.col("status") == 200)
     answered = responses.select("response_id", F.to_date("fetched_at").alias("day"), F.xxhash64("url").alias("url"))

@@ -19,10 +19,12 @@ from starhatch.operators.keyed import latest
 from starhatch.plans import marts
 from starhatch.plans.dimensions import latest_names, stat_entries, store_dimension
 from starhatch.plans.facts import bad_keys, bridges, list_bridge, store_bridge
+from starhatch.plans.fetch import fetch_and_land_catalog
 from starhatch.plans.landing import feed_folder, keyed_document
 from starhatch.plans.staging import STAGED_ORDER, Staging
-from starhatch.schemas import NAME_FEEDS
+from starhatch.schemas import FEEDS, NAME_FEEDS
 from starhatch.session import together
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import RESPONSE_ORDER, good_responses, on_route
 from starhatch.sources.landing import feed_files, read_landed_feed
 from starhatch.sources.staging import (
@@ -35,7 +37,6 @@ from starhatch.sources.staging import (
     typed_members,
 )
 from starhatch.sources.tables import read_table
-from starhatch.storage.lake import Lake
 
 
 class Star(NamedTuple):
@@ -44,22 +45,19 @@ class Star(NamedTuple):
     dimensions: Mapping[str, DataFrame]
     bridges: Mapping[str, DataFrame]
 
-    def holdings(self, *names: str) -> DataFrame:
-        """The slice of the wide fact that some bridges span; what a creature lacks is null."""
-        rows = self.bridges["species"]
-        for name in names:
-            if name == "generation":
-                rows = lookup(rows, self.bridges[name], ["species_id"], "left")
-            else:
-                rows = rows.join(self.bridges[name], "creature_id", "left")
+    def holdings(self, name: str) -> DataFrame:
+        """A creature bridge as the wide fact shows it: with a row of nulls for each creature that has no member."""
+        bridge = self.bridges[name]
+        creatures = self.bridges["species"].select("creature_id")
+        return stack([bridge, creatures.join(bridge.select("creature_id").distinct(), "creature_id", "left_anti")])
+
+    def type_history(self) -> DataFrame:
+        """Each creature's combinations of generation, type and past type, which date its types."""
+        rows = lookup(self.bridges["species"], self.bridges["generation"], ["species_id"], "left")
+        for name in ("type", "past_type"):
+            rows = rows.join(self.bridges[name], "creature_id", "left")
         return rows
 
-    def create_views(self) -> None:
-        """Offer the tables to SQL as ``dim_<name>`` and ``bridge_<name>``."""
-        for prefix, tables in (("dim", self.dimensions), ("bridge", self.bridges)):
-            for name, table in tables.items():
-                table.createOrReplaceTempView(f"{prefix}_{name}")
-
 
 def _documents(staging: Staging, *feeds: str) -> DataFrame:
     return stack(staging.table(feed) for feed in feeds).select("feed", "json_data", *STAGED_ORDER)
@@ -83,7 +81,7 @@ def load_star(staging: Staging, lake: Lake) -> Star:
     named = {
         "generation": sound(generations).withColumnRenamed("generation_id", "id"),
         "species": sound(species_entries(generations)),
-        "stat": stat_entries(sound(members)),
+        "stat": stat_entries(creatures),
         **{feed: sound(entries).where(F.col("feed") == feed) for feed in NAME_FEEDS},
     }
     dimensions = {name: latest_names(rows, ["id"], STAGED_ORDER).select("id", "name") for name, rows in named.items()}
@@ -101,7 +99,7 @@ def load_star(staging: Staging, lake: Lake) -> Star:
 
 def publish_marts(star: Star, lake: Lake, tag: str = "") -> DataFrame:
     """Publish the four marts from the bridges, and return the figures behind three as ``mart``, ``id``, ``value``."""
-    publish = partial(marts.publish_mart, lake, tag=tag)
+    publish = partial(lake.publish, tag=tag)
 
     def types() -> DataFrame:
         counts = marts.holder_counts(star.holdings("type"), star.dimensions["type"])
@@ -119,42 +117,59 @@ def publish_marts(star: Star, lake: Lake, tag: str = "") -> DataFrame:
 
     def matrix() -> None:
         generations = star.dimensions["generation"]
-        counts = marts.dated_counts(star.holdings("generation", "type", "past_type"), star.dimensions["type"], generations)
+        counts = marts.dated_counts(star.type_history(), star.dimensions["type"], generations)
         publish("type_generation_matrix", marts.matrix_mart(counts, marts.generation_names(generations)))
 
     _, *figures = together(lake.spark, matrix, types, moves, ratings)
     return stack(rows.toDF("mart", "id", "value") for rows in figures)
 
 
-def deploy(files: DataFrame, lake: Lake) -> DataFrame:
-    """Bring a lake up to date with feed files, given once each, and return the marts' figures."""
+def deploy_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the landing area to the four published marts: stage every write of a feed file, and load the star.
+
+    Each creature counts by its latest record. Broken files and members with bad keys go to the quarantine. The
+    facts are stored as bridges, without the wide fact's fan-out. Returns one row per ``mart`` and ``id``: the
+    creatures of each type and each move, where a null id takes what is unlisted, and each creature's rating.
+    """
+    lake = Lake(spark, out_dir)
     staging = Staging(lake)
-    staging.load(files)
-    star = load_star(staging, lake)
-    staging.create_views()
-    star.create_views()
-    return publish_marts(star, lake, staging.version)
+    staging.load(feed_files(read_table(spark, data_dir, "landing_files").distinct()))
+    return publish_marts(load_star(staging, lake), lake, staging.version)
 
 
-def deploy_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage every write of a feed file, load the star and publish the four marts.
+def _stage_landed(lake: Lake, *feeds: str) -> Staging:
+    """Stage what the landing jobs have written to the lake."""
+    staging = Staging(lake)
+    files = [read_landed_feed(lake.spark, lake.text(feed_folder(feed)).current_paths(), feed) for feed in feeds]
+    staging.load(stack(files), line_documents)
+    return staging
 
-    Returns the creatures per type and per move, and each creature's rating.
+
+def refresh_warehouse_from_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole flow: land the listed catalog from the recorded answers, stage it and publish the four marts.
+
+    Each run lands a snapshot that is staged as a new load, so records that the source no longer lists stay in
+    the warehouse. Returns the same figures as ``deploy_warehouse``.
     """
-    return deploy(feed_files(read_table(spark, data_dir, "landing_files").distinct()), Lake(spark, out_dir))
+    lake = Lake(spark, out_dir)
+    fetch_and_land_catalog(spark, data_dir, lake.root)
+    staging = _stage_landed(lake, *FEEDS)
+    return publish_marts(load_star(staging, lake), lake, staging.version)
 
 
 def refresh_rating_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take raw creature answers through landing files, staging and the star to the published rating mart."""
+    """Take raw creature answers through landing files, staging and the star to the published rating mart.
+
+    Each creature counts by its latest good answer, listed or not. An answer is landed once and its file staged
+    once, so a later run adds only what is new. Returns each creature's id, name and rating.
+    """
     lake = Lake(spark, out_dir)
     answers = good_responses(on_route(read_table(spark, data_dir, "api_responses"), "creature"), *CREATURE_COLUMNS)
     answers = latest(answers.select("body_id", *RESPONSE_ORDER, *CREATURE_COLUMNS), ["body_id"], RESPONSE_ORDER)
-    landing = lake.line_log(feed_folder("creature"))
-    landing.append_once(answers.select("response_id", keyed_document("creature")), ["response_id"])
-
-    staging = Staging(lake)
-    staging.load(read_landed_feed(spark, [commit.path for commit in landing.text.commits()], "creature"), line_documents)
+    lines = answers.select("response_id", keyed_document("creature"))
+    lake.line_log(feed_folder("creature")).append_once(lines, ["response_id"])
 
+    staging = _stage_landed(lake, "creature")
     tag = staging.version
     records = latest(creature_records(_documents(staging, "creature"), "name", "stats"), ["creature_id"], STAGED_ORDER)
     records = lake.table("typed/creature_stats").replace(records, tag)
@@ -164,4 +179,4 @@ def refresh_rating_from_responses(spark: SparkSession, data_dir: str, out_dir: s
         lambda: store_bridge(lake, "stat", list_bridge(records, "stat"), tag),
     )
     mart = marts.rating_mart(stack([stats, creatures.select("creature_id")]), creatures)
-    return marts.publish_mart(lake, "creature_rating", mart, tag)
+    return lake.publish("creature_rating", mart, tag)

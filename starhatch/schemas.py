@@ -1,4 +1,6 @@
-"""Declared schemas of the input tables and of the warehouse."""
+"""Declared schemas of the input tables, the star and the marts."""
+
+from typing import NamedTuple
 
 RECORD_FEEDS = ("creature", "generation")
 NAME_FEEDS = ("type", "move")
@@ -18,14 +20,72 @@ FACT_COLUMNS = (
     "stat_value",
 )
 
+# The fact columns that point to each dimension.
+FOREIGN_KEYS = {
+    "creature": ("creature_id",),
+    "species": ("species_id",),
+    "generation": ("generation_id", "past_types_generation_id"),
+    "type": ("type_id", "past_type_id"),
+    "move": ("move_id",),
+    "stat": ("stat_id",),
+}
+
+# Each bridge's columns: its owner, its member, and for some a detail.
+BRIDGES = {
+    "species": ("creature_id", "species_id"),
+    "generation": ("species_id", "generation_id"),
+    "move": ("creature_id", "move_id"),
+    "type": ("creature_id", "type_id"),
+    "past_type": ("creature_id", "past_type_id", "past_types_generation_id"),
+    "stat": ("creature_id", "stat_id", "stat_value"),
+}
+
+
+def _bigints(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{column} bigint" for column in columns)
+
+
 _ANSWER = "run_id bigint, url string, fetched_at timestamp_ntz, status int, body string"
 
-TABLES = {
+INPUT_TABLES = {
     "api_listings": f"listing_id bigint, {_ANSWER}",
     "api_responses": f"response_id bigint, {_ANSWER}",
     "run_log": "run_id bigint, line_no int, line string",
     "landing_files": "file_id bigint, path string, modified_at timestamp_ntz, content string",
     "staged_documents": "document_id bigint, feed string, json_data string, copied_at timestamp_ntz, copied_by string",
-    "fact_table": ", ".join(f"{column} bigint" for column in FACT_COLUMNS),
+    "fact_table": _bigints(FACT_COLUMNS),
     **{f"dim_{name}": f"{name}_id bigint, {name}_name string" for name in DIMENSIONS},
 }
+
+STAR_TABLES = {
+    "fact_table": INPUT_TABLES["fact_table"],
+    **{f"dim_{name}": INPUT_TABLES[f"dim_{name}"] for name in DIMENSIONS},
+    **{f"bridge_{name}": _bigints(columns) for name, columns in BRIDGES.items()},
+}
+
+
+class Mart(NamedTuple):
+    """A published result: its columns, unless they depend on the data, and the order in which it is shown."""
+
+    schema: str | None
+    order: str
+
+
+_POPULARITY = "creature_count bigint, next_diff bigint, prev_diff bigint"
+
+MARTS = {
+    "type_popularity": Mart(f"type_name string, {_POPULARITY}", "creature_count DESC, type_name NULLS LAST"),
+    "move_popularity": Mart(
+        f"move_id bigint, move_name string, {_POPULARITY}", "creature_count DESC, move_id NULLS LAST"
+    ),
+    "creature_rating": Mart(
+        "creature_id bigint, creature_name string, rating bigint", "rating DESC NULLS FIRST, creature_id NULLS LAST"
+    ),
+    "type_generation_matrix": Mart(None, "type_name NULLS LAST"),
+    **{
+        f"live_{name}_popularity": Mart(
+            f"{name}_id bigint, {name}_name string, {_POPULARITY}", f"creature_count DESC, {name}_id NULLS LAST"
+        )
+        for name in NAME_FEEDS
+    },
+}

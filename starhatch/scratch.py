@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhatch.storage import folders
+from starhatch import folders
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +26,10 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, by writing it to the shared folder and reading it back."""
+    """Compute a frame once and cut its lineage, by writing it to the shared folder and reading it back.
+
+    Unlike ``checkpoint()``, this gives later readers compression, column pruning and a known size.
+    """
     return materialize_measured(frame)[0]
 
 

@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starhatch.storage.scratch import fresh_folder
-from starhatch.storage.tables import KeyedTable, LineLog, Table
+from starhatch.schemas import MARTS, STAR_TABLES
+from starhatch.scratch import fresh_folder
+from starhatch.sinks.journal import Journal, LineLog
+from starhatch.sinks.tables import Table
+from starhatch.sinks.upserts import BOOKKEEPING_COLUMNS, KeyedTable
+
+# If this setting names a database, marts are also published there as permanent views.
+MART_DATABASE_SETTING = "spark.starhatch.martDatabase"
 
 # RFC 4180 quoting, with null written as an empty field and text kept exactly as it is.
 CSV_OPTIONS = {
@@ -21,7 +27,12 @@ CSV_OPTIONS = {
 }
 
 # Keeps a landed file small enough for a loader that reads it whole.
-LINES_PER_FILE = 20_000
+LINES_PER_FILE = 10_000
+
+
+def in_mart_order(name: str, mart: DataFrame) -> DataFrame:
+    """A mart sorted the way it is shown and exported."""
+    return mart.sparkSession.sql(f"SELECT * FROM {{mart}} ORDER BY {MARTS[name].order}", mart=mart)
 
 
 class Lake:
@@ -38,9 +49,25 @@ class Lake:
         """A Parquet table."""
         return Table(self.spark, self.path(name), schema, split_by=split_by)
 
+    def star_table(self, name: str) -> Table:
+        """A dimension, a bridge or the wide fact, with its declared schema."""
+        return self.table(f"storage/{name}", STAR_TABLES[name])
+
+    def mart(self, name: str) -> Table:
+        """The stored rows of a mart, with its declared schema."""
+        return self.table(f"marts/{name}", MARTS[name].schema)
+
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """A Parquet table that a stream upserts into."""
-        return KeyedTable(self.table(name, f"{schema}, {KeyedTable.BOOKKEEPING}"), key)
+        return KeyedTable(self.table(name, f"{schema}, {BOOKKEEPING_COLUMNS}"), key)
+
+    def quarantine(self, name: str) -> Table:
+        """Rejected input, kept with the reason for someone to look at."""
+        return self.table(f"quarantine/{name}")
+
+    def csv(self, name: str) -> Table:
+        """CSV files with a header."""
+        return Table(self.spark, self.path(name), file_format="csv", options=CSV_OPTIONS)
 
     def text(self, name: str) -> Table:
         """Text files, written from and read into the column ``line``."""
@@ -50,17 +77,18 @@ class Lake:
         """Text files to which each keyed line is appended once."""
         return LineLog(self.text(name), self.table(f"ledgers/{name}"))
 
-    def csv(self, name: str) -> Table:
-        """CSV files with a header."""
-        return Table(self.spark, self.path(name), file_format="csv", options=CSV_OPTIONS)
-
-    def quarantine(self, name: str) -> Table:
-        """Rejected input, kept with the reason for someone to look at."""
-        return self.table(f"quarantine/{name}")
+    def journal(self, name: str) -> Journal:
+        """The log in which a job records its stages."""
+        return Journal(self.text(f"logs/{name}"))
 
-    def publish(self, name: str, mart: DataFrame, order: Sequence[Column] = (), tag: str = "") -> DataFrame:
-        """Store a mart in place of its predecessor, and offer it as a view of that name in the given order."""
-        stored = self.table(f"marts/{name}").replace(mart, tag)
-        view = stored.orderBy(*order) if order else stored
+    def publish(self, name: str, mart: DataFrame, tag: str = "") -> DataFrame:
+        """Store a mart in place of its predecessor, and offer it to SQL as a sorted view of that name."""
+        table = self.mart(name)
+        view = in_mart_order(name, table.replace(mart, tag))
         view.createOrReplaceTempView(name)
+        database = self.spark.conf.get(MART_DATABASE_SETTING, None)
+        if database:
+            (path,) = table.current_paths()
+            query = f"SELECT * FROM parquet.`{path}` ORDER BY {MARTS[name].order}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
         return view

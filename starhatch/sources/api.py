@@ -1,7 +1,8 @@
 """Recorded API answers as typed rows.
 
-Rows that were delivered twice are still there twice. Callers drop them after parsing, when rows are slim,
-so that no body is shuffled.
+An answer is *good* if it has status 200 and a JSON object as body; a record answer also needs a known endpoint
+and a whole-number id. Rows that were delivered twice are still there twice. Callers drop them after parsing,
+when rows are slim, so that no body is shuffled without need.
 """
 
 from pyspark.sql import Column, DataFrame

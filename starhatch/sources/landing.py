@@ -5,17 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.functions.literal import documents
+from starhatch.functions.literal import whole_file_documents
 from starhatch.functions.urls import file_name
 from starhatch.operators.frames import with_computed
 from starhatch.operators.keyed import latest
 from starhatch.schemas import FEEDS
+from starhatch.sources.files import BINARY_FILE_SCHEMA, landing_writes
 
 FILE_ORDER = ("modified_at", "file_id")
 
-_FEED_FILE_PATTERN = f"{{{','.join(FEEDS)}}}.json"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def feed_files(files: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """The files named exactly ``<feed>.json``, with their ``feed``."""
@@ -29,7 +27,7 @@ def current_writes(files: DataFrame) -> DataFrame:
     return latest(files, ["path"], FILE_ORDER)
 
 
-def file_documents(files: DataFrame, read: Callable[[Column], Column] = documents) -> DataFrame:
+def file_documents(files: DataFrame, read: Callable[[Column], Column] = whole_file_documents) -> DataFrame:
     """One row per document of each file, with ``doc_index``, ``json_data`` and ``members``.
 
     A file without documents keeps one row in which these are null. If it is ``broken``, that row also keeps
@@ -44,30 +42,7 @@ def file_documents(files: DataFrame, read: Callable[[Column], Column] = document
     return rows.select("*", "_document.*").drop("_document")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed files anywhere below a real folder, with their ``feed``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=_FEED_FILE_PATTERN)
-    return feed_files(_as_writes(reader.load(folder)))
-
-
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_folder`` as a stream. Spark knows files by path, so new content must arrive under a new one."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup="true", pathGlobFilter=_FEED_FILE_PATTERN, maxFileAge="36500d")
-    return feed_files(_as_writes(reader.load(folder)))
-
-
-def read_landed_feed(spark: SparkSession, folders: Sequence[str], feed: str) -> DataFrame:
-    """The files that a landing job wrote for a feed. They hold one document per line."""
-    files = spark.read.format("binaryFile").load(list(folders), schema=_BINARY_FILE)
-    return _as_writes(files).withColumn("feed", F.lit(feed))
-
-
-def _as_writes(files: DataFrame) -> DataFrame:
-    micros = F.unix_micros("modificationTime")
-    return files.select(
-        F.xxhash64("path", micros, "length").alias("file_id"),
-        "path",
-        F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+def read_landed_feed(spark: SparkSession, paths: Sequence[str], feed: str) -> DataFrame:
+    """The files in the folders that a landing job wrote for a feed. They hold one document per line."""
+    files = spark.read.format("binaryFile").load(list(paths), schema=BINARY_FILE_SCHEMA)
+    return landing_writes(files).withColumn("feed", F.lit(feed))

@@ -1,5 +1,5 @@
 -- Each creature's latest landed record.
-SELECT CAST(member.key AS BIGINT) AS creature_id, member.value AS record
+SELECT TRY_CAST(member.key AS BIGINT) AS creature_id, member.value AS record, modified_at
 FROM (
     SELECT file_id, modified_at, unnest(documents) AS doc, generate_subscripts(documents, 1) AS doc_index
     FROM landed_feed_files

@@ -1,5 +1,5 @@
 -- The species, types and moves that staged documents list under a whole-number id.
-SELECT dimension, document_id, copied_at, generation_id, CAST(entry ->> '$.id' AS BIGINT) AS id,
+SELECT dimension, document_id, copied_at, generation_id, TRY_CAST(entry ->> '$.id' AS BIGINT) AS id,
     entry ->> '$.name' AS name
 FROM (
     SELECT 'species' AS dimension, document_id, copied_at, id AS generation_id,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import whole_number
-from starhatch.functions.jsontext import parse_as
+from starhatch.functions.jsontext import parse_as, parse_members
 from starhatch.functions.records import LANDED, shape_of
 from starhatch.operators.keyed import latest
 from starhatch.schemas import NAME_FEEDS
@@ -18,13 +18,15 @@ from starhatch.schemas import NAME_FEEDS
 DOCUMENT_ORDER = ("copied_at", "document_id")
 
 
-def members(documents: DataFrame, feed: str, shape: str) -> DataFrame:
+def members(documents: DataFrame, feed: str, shape: str | None = None) -> DataFrame:
     """One row per member of a feed's keyed documents: ``record_key``, ``<feed>_id`` and ``record``.
 
-    The key is the id, whatever the record says inside. A key that is no whole number has the ``reason``
-    bad_key. Text that is not a JSON object has no members.
+    The record has the given shape, or without one is a variant that keeps everything. The key is the id,
+    whatever the record says inside. A key that is no whole number has the ``reason`` bad_key. Text that is not
+    a JSON object has no members.
     """
-    keyed = parse_as(F.col("json_data"), f"map<string,{shape}>")
+    text = F.col("json_data")
+    keyed = parse_as(text, f"map<string,{shape}>") if shape else parse_members(text)
     origin = [column for column in documents.columns if column not in ("feed", "json_data", "copied_by")]
     rows = documents.where(F.col("feed") == feed).select(*origin, F.explode(keyed).alias("record_key", "record"))
     record_id = whole_number(F.col("record_key"))

@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.functions.records import rating_of
 from starhatch.operators.frames import stack
 from starhatch.operators.pivot import collect_columns
 from starhatch.sources.tables import read_table
@@ -31,11 +30,24 @@ def read_names(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
     return unique_names(read_table(spark, data_dir, f"dim_{dimension}"))
 
 
+def read_dimension_rows(spark: SparkSession, data_dir: str, dimensions: Sequence[str]) -> DataFrame:
+    """The rows of several dimensions, just as they are stored, as ``id``, ``name`` and ``dimension``."""
+    return stack(
+        read_table(spark, data_dir, f"dim_{dimension}").toDF("id", "name").withColumn("dimension", F.lit(dimension))
+        for dimension in dimensions
+    )
+
+
 def creature_rows(fact: DataFrame) -> DataFrame:
     """The fact without the rows that stand for a species with no creatures."""
     return fact.where(F.col("creature_id").isNotNull())
 
 
+def attributes(fact: DataFrame, *columns: str) -> DataFrame:
+    """Each creature's distinct values in some columns, nulls included."""
+    return creature_rows(fact).select("creature_id", *columns).distinct()
+
+
 def ratings(fact: DataFrame) -> DataFrame:
     """Per ``creature_id``, null included, the ``rating``: the sum over its distinct (stat, value) pairs."""
     pairs = fact.select("creature_id", "stat_id", "stat_value").distinct()
@@ -49,7 +61,7 @@ def rated_creatures(fact: DataFrame) -> DataFrame:
 
 def held_moves(fact: DataFrame) -> DataFrame:
     """The distinct (``creature_id``, ``move_id``) pairs with both known."""
-    return creature_rows(fact).where(F.col("move_id").isNotNull()).select("creature_id", "move_id").distinct()
+    return attributes(fact.where(F.col("move_id").isNotNull()), "move_id")
 
 
 def stat_values(fact: DataFrame) -> DataFrame:
@@ -66,27 +78,28 @@ class _Trait(NamedTuple):
 
 _TRAITS = {
     "move_ids": _Trait("moves", {"id": "move_id"}),
-    "stats": _Trait("rest", {"stat_id": "stat_id", "stat_value": "stat_value"}),
-    "species_ids": _Trait("rest", {"id": "species_id"}),
-    "generation_ids": _Trait("rest", {"id": "generation_id"}),
-    "type_ids": _Trait("rest", {"id": "type_id"}),
-    "past_types": _Trait("rest", {"type_id": "past_type_id", "generation_id": "past_types_generation_id"}),
-    "cells": _Trait("rest", {"type_id": "type_id", "generation_id": "generation_id"}),
+    "stats": _Trait("stats", {"stat_id": "stat_id", "stat_value": "stat_value"}),
+    "species_ids": _Trait("kinds", {"id": "species_id"}),
+    "generation_ids": _Trait("kinds", {"id": "generation_id"}),
+    "type_ids": _Trait("kinds", {"id": "type_id"}),
+    "past_types": _Trait("kinds", {"type_id": "past_type_id", "generation_id": "past_types_generation_id"}),
 }
 
 
 def profiles(fact: DataFrame, *traits: str) -> DataFrame:
-    """One row per creature with the named traits as sorted sets, and with ``rating`` if ``stats`` is named.
+    """One row per creature with the named traits as sorted sets, for results that are sets themselves.
 
-    Sets of ids hold no null. Sets of pairs (stats, past_types, cells) hold every pair that occurs. A set is
-    as large as the creature's own record, however many fact rows the creature has.
+    Sets of ids hold no null. Sets of pairs (stats, past_types) hold every pair that occurs. A set is as large
+    as in the creature's own record, however many fact rows the creature has.
     """
     scans: dict[str, dict[str, _Trait]] = {}
     for name in traits:
         scans.setdefault(_TRAITS[name].scan, {})[name] = _TRAITS[name]
-    elements = stack(_trait_elements(creature_rows(fact), scanned) for scanned in scans.values())
-    nested = elements.groupBy("creature_id").agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in traits))
-    return nested.withColumn("rating", rating_of(F.col("stats"))) if "stats" in traits else nested
+    # The elements are distinct already, so partial lists ahead of the shuffle would only add work.
+    elements = stack(_trait_elements(fact, scanned) for scanned in scans.values()).repartition("creature_id")
+    # Below a collect_set, Catalyst would drop the cheap distinct and sort every fact row instead.
+    sets = [F.sort_array(F.array_distinct(F.collect_list(name))).alias(name) for name in traits]
+    return elements.groupBy("creature_id").agg(*sets)
 
 
 def _trait_elements(fact: DataFrame, traits: dict[str, _Trait]) -> DataFrame:
@@ -95,7 +108,7 @@ def _trait_elements(fact: DataFrame, traits: dict[str, _Trait]) -> DataFrame:
     for name, trait in traits.items():
         fields = [F.col(column).alias(field) for field, column in trait.columns.items()]
         elements.append((F.struct(*fields) if len(fields) > 1 else fields[0]).alias(name))
-    return fact.select("creature_id", *needed).distinct().select("creature_id", *elements)
+    return attributes(fact, *needed).select("creature_id", *elements)
 
 
 def read_stat_ids(spark: SparkSession, data_dir: str) -> list[int]:

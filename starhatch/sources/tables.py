@@ -1,39 +1,62 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them.
 
-from pyspark.sql import DataFrame, SparkSession
+The landing area and the log may also be plain folders of the files themselves, ``<data_dir>/landing_files`` and
+``<data_dir>/run_log``. Every job reads either form.
+"""
 
-from starhatch.schemas import TABLES
-from starhatch.storage import folders
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from starhatch import folders
+from starhatch.schemas import INPUT_TABLES
+from starhatch.sources.files import BINARY_FILE_SCHEMA, landing_writes, log_lines
+
+BYTES_PER_CORE_AND_BATCH = 256 << 20
+
+_FROM_FILES = {"landing_files": landing_writes, "run_log": log_lines}
 
 # Tables of JSON text, which costs far more to parse than to read.
 _DOCUMENT_TABLES = ("api_listings", "api_responses", "landing_files", "staged_documents")
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
-BYTES_PER_CORE_AND_BATCH = 256 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole input table, with its declared schema."""
-    return _balanced(spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet"), data_dir, name)
+    return _load(spark, spark.read, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of its files, in batches sized to the cluster unless a file count is given."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+    """An input table as a stream of its files, in batches sized to the cluster unless a file count is given.
+
+    Spark knows files by their path, so new rows must arrive in new files.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
-    # The braces make the path a pattern; the file source accepts a single file only that way.
-    return _balanced(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+    return _load(spark, reader, data_dir, name)
+
+
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the input tables that a folder has."""
+    return [name for name in INPUT_TABLES if folders.matching(spark, f"{data_dir}/{{{name},{name}.parquet}}")]
 
 
-def _balanced(table: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a document table that is too small for Spark to split among the cores by itself."""
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
+    if name in _FROM_FILES and folders.matching(spark, f"{data_dir}/{name}"):
+        files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+        return _FROM_FILES[name](files.load(f"{data_dir}/{name}"))
+    # The braces make the path a pattern; a stream accepts a single file only that way.
+    table = reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
     if name not in _DOCUMENT_TABLES:
         return table
-    spark = table.sparkSession
-    size = folders.stored_bytes(spark, f"{data_dir}/{name}.parquet")
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks, table.columns[0]) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else table
+    return _dealt_out(table, folders.stored_bytes(spark, f"{data_dir}/{name}.parquet"))
+
+
+def _dealt_out(table: DataFrame, size: int) -> DataFrame:
+    """Share out a table that is too small for Spark to split among the cores; a larger one is left alone."""
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    splits = 1 + size // _SMALLEST_SPLIT_BYTES
+    return table.repartition(tasks, table.columns[0]) if tasks >= 2 * splits else table

@@ -1,25 +1,36 @@
-"""Consumers of the staging change feed. Each batch touches only the creatures that it holds."""
+"""Consumers of the staging change feed. Each batch reads only the new documents and writes only what they change."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import id_set
+from starhatch.functions.records import rating_of, stat_pairs
 from starhatch.operators.frames import stack
-from starhatch.operators.keyed import latest, latest_and_rejects
+from starhatch.operators.keyed import keep_rejects_apart, latest, split_rejects
 from starhatch.operators.ranking import cover_dimension, with_level_gaps
 from starhatch.plans.dimensions import latest_names
-from starhatch.plans.history import type_count_changes
-from starhatch.plans.marts import mart_order
+from starhatch.plans.history import count_changes
+from starhatch.plans.marts import move_mart
+from starhatch.schemas import MARTS
+from starhatch.scratch import materialize
 from starhatch.session import together
-from starhatch.sources.staging import DOCUMENT_ORDER, latest_creatures, listing_entries, sound, typed_members
+from starhatch.sinks.lake import Lake
+from starhatch.sources.staging import (
+    DOCUMENT_ORDER,
+    creature_records,
+    latest_creatures,
+    listing_entries,
+    sound,
+    typed_members,
+)
 from starhatch.sources.tables import stream_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 from starhatch.streaming.runner import catch_up
 
 CREATURE_SCHEMA = (
     "creature_id bigint, name string, species_id bigint, move_ids array<bigint>, type_ids array<bigint>, "
-    "document_id bigint, records bigint, copied_at timestamp_ntz"
+    "document_id bigint, records bigint"
 )
 _ORIGIN = "copied_at timestamp_ntz, document_id bigint"
 
@@ -27,76 +38,121 @@ _ORIGIN = "copied_at timestamp_ntz, document_id bigint"
 def stream_merge_creatures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a table of each creature's latest record. A late, older document is counted but overwrites nothing."""
+    """Keep a table of each creature's latest staged record, with its moves and types as sorted sets.
+
+    A late, older document is counted in ``records`` but overwrites nothing. Members with bad keys go to the
+    quarantine.
+    """
     lake = Lake(spark, out_dir)
-    key, origin = ["creature_id"], ["document_id", "record_key"]
-    creatures = lake.keyed_table("storage/current_creatures", CREATURE_SCHEMA, key)
-
-    def apply_batch(documents: DataFrame, batch: int) -> None:
-        members = typed_members(documents, "creature", ["name", "species_id", "move_ids", "type_ids"])
-        members = members.withColumns({name: id_set(F.col(name)) for name in ("move_ids", "type_ids")})
-        arrived, bad = latest_and_rejects(members, key, DOCUMENT_ORDER, origin, records=F.count("*"))
-        versions = stack([creatures.before(batch, arrived.select(*key)), arrived])
+    creatures = lake.keyed_table("live/creatures", CREATURE_SCHEMA, ["creature_id"])
+    origin = ["document_id", "record_key"]
+
+    def apply_batch(changes: DataFrame, batch: int) -> None:
+        changed, bad = split_rejects(changes)
         together(
             spark,
-            lambda: creatures.upsert(latest(versions, key, DOCUMENT_ORDER, records=F.sum("records")), batch),
-            lambda: lake.quarantine("current_creatures").append(bad.select(*origin, "reason"), f"batch{batch}"),
+            lambda: creatures.upsert(changed, batch),
+            lambda: lake.quarantine("live_creatures").append(bad.select(*origin, "reason"), f"batch{batch}"),
         )
 
-    catch_up(stream_table(spark, data_dir, "staged_documents", files_per_batch), lake, "current_creatures", apply_batch)
-    return creatures.read().drop("copied_at")
-
-
-class LiveTypePopularity:
-    """The stored state behind the streamed mart: each creature's types, each type's count and each type's name."""
-
-    def __init__(self, lake: Lake) -> None:
-        self.lake = lake
-        held = f"creature_id bigint, type_ids array<bigint>, {_ORIGIN}"
-        self.holdings = lake.keyed_table("live/creature_types", held, ["creature_id"])
-        self.counts = lake.keyed_table("live/type_counts", "type_id bigint, creature_count bigint", ["type_id"])
-        self.names = lake.keyed_table("live/type_names", f"id bigint, name string, {_ORIGIN}", ["id"])
+    documents = stream_table(spark, data_dir, "staged_documents", files_per_batch)
+    arrived = typed_members(documents, "creature", ["name", "species_id", "move_ids", "type_ids"])
+    key = ["creature_id", "_reject"]
+    current = latest(keep_rejects_apart(arrived, origin), key, DOCUMENT_ORDER, records=F.count("*"))
+    current = current.withColumns({name: id_set(F.col(name)) for name in ("move_ids", "type_ids")})
+    catch_up(current, lake, "creatures", apply_batch, mode="update")
+    return creatures.read()
 
-    def apply_batch(self, documents: DataFrame, batch: int) -> None:
-        entries = stack([self.names.before(batch), sound(listing_entries(documents, ["type"]))])
-        together(
-            self.lake.spark,
-            lambda: self._apply_creatures(documents, batch),
-            lambda: self.names.upsert(latest_names(entries, ["id"]), batch),
-        )
-        self.lake.publish("live_type_popularity", self.mart(), mart_order("type_popularity"))
 
-    def _apply_creatures(self, documents: DataFrame, batch: int) -> None:
-        """Move the counts by what the newer records gain and lose. A creature without types holds the null type."""
-        type_ids = id_set(F.col("type_ids"))
-        held = F.when(F.size(type_ids) > 0, type_ids).otherwise(F.array(F.lit(None)))
-        arrived = materialize(latest_creatures(documents, "type_ids").withColumn("type_ids", held))
+def stream_creature_rating(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep every staged creature's name and rating current, from its latest record, without rebuilding the star."""
+    lake = Lake(spark, out_dir)
+    records = creature_records(stream_table(spark, data_dir, "staged_documents", files_per_batch), "name", "stats")
+    rating = rating_of(stat_pairs(F.col("stats"))).alias("rating")
+    rated = records.select("creature_id", F.col("name").alias("creature_name"), rating, *DOCUMENT_ORDER)
+    table = lake.keyed_table("live/creature_rating", MARTS["creature_rating"].schema, ["creature_id"])
+    catch_up(latest(rated, ["creature_id"], DOCUMENT_ORDER), lake, "creature_rating", table.upsert, mode="update")
+    return table.read()
+
+
+class LivePopularity:
+    """The tables behind a streamed popularity mart: what each creature holds, and each id's count and name.
+
+    A streaming aggregate cannot take back what a creature loses, so each batch compares its records with the
+    stored ones and moves the counts by the difference.
+    """
+
+    def __init__(self, lake: Lake, feed: str, rank: Callable[[DataFrame], DataFrame]) -> None:
+        self.lake, self.feed, self.rank = lake, feed, rank
+        held = f"creature_id bigint, ids array<bigint>, {_ORIGIN}"
+        self.holdings = lake.keyed_table(f"live/creature_{feed}s", held, ["creature_id"])
+        self.counts = lake.keyed_table(f"live/{feed}_counts", "id bigint, creature_count bigint", ["id"])
+        self.names = lake.keyed_table(f"live/{feed}_names", f"id bigint, name string, {_ORIGIN}", ["id"])
+
+    def follow(self, documents: DataFrame) -> DataFrame:
+        """Work off a stream of staged documents, and return the mart as it is published afterwards."""
+        name = f"live_{self.feed}_popularity"
+
+        def apply_batch(arrived: DataFrame, batch: int) -> None:
+            together(self.lake.spark, lambda: self._count(arrived, batch), lambda: self._name(arrived, batch))
+            self.lake.publish(name, self._mart())
+
+        catch_up(documents, self.lake, name, apply_batch)
+        return self.lake.mart(name).read()
+
+    def _name(self, documents: DataFrame, batch: int) -> None:
+        arrived = sound(listing_entries(documents, [self.feed])).select("id", "name", *DOCUMENT_ORDER)
+        entries = stack([self.names.before(batch, arrived.select("id")), arrived])
+        self.names.upsert(latest_names(entries, ["id"]), batch)
+
+    def _count(self, documents: DataFrame, batch: int) -> None:
+        """Move the counts by what the newer records gain and lose. A creature without ids holds the null id."""
+        ids = id_set(F.col(f"{self.feed}_ids"))
+        held = F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(None))).alias("ids")
+        arrived = latest_creatures(documents, f"{self.feed}_ids")
+        arrived = materialize(arrived.select("creature_id", held, *DOCUMENT_ORDER))
+        staged_at = F.struct(*DOCUMENT_ORDER)
         stored = self.holdings.before(batch, arrived.select("creature_id"))
-        stored = stored.select("creature_id", F.col("type_ids").alias("earlier"), F.struct(*DOCUMENT_ORDER).alias("as_of"))
-        is_newer = F.col("as_of").isNull() | (F.struct(*DOCUMENT_ORDER) > F.col("as_of"))
-        newer = arrived.join(stored, "creature_id", "left").where(is_newer)
+        stored = stored.select("creature_id", F.col("ids").alias("earlier"), staged_at.alias("as_of"))
+        newer = arrived.join(stored, "creature_id", "left").where(F.isnull("as_of") | (staged_at > F.col("as_of")))
 
-        deltas = newer.select(type_count_changes(F.col("earlier"), F.col("type_ids"))).toDF("type_id", "creature_count")
-        counts = stack([self.counts.before(batch), deltas]).groupBy("type_id")
+        deltas = newer.select(count_changes(F.col("earlier"), F.col("ids")))
+        total = F.sum(F.coalesce("creature_count", "delta")).alias("creature_count")
+        counts = stack([self.counts.before(batch), deltas]).groupBy("id").agg(total, F.sum("delta").alias("delta"))
         together(
             self.lake.spark,
             lambda: self.holdings.upsert(newer, batch),
-            lambda: self.counts.upsert(counts.agg(F.sum("creature_count").alias("creature_count")), batch),
+            lambda: self.counts.upsert(counts.where(F.col("delta") != 0), batch),
         )
 
-    def mart(self) -> DataFrame:
-        """Counts are kept by raw id, so a type that is listed late takes its holders out of the null row."""
-        names = self.names.read().select(F.col("id").alias("type_id"), F.col("name").alias("type_name"))
-        held = self.counts.read().where(F.col("creature_count") > 0)
-        groups = cover_dimension(held, names, "type_id", "type_name", "creature_count")
-        return with_level_gaps(groups, "creature_count").drop("level", "rank")
+    def _mart(self) -> DataFrame:
+        """Counts are kept by raw id, so an id that is listed late takes its holders out of the null row."""
+        key, name = f"{self.feed}_id", f"{self.feed}_name"
+        names = self.names.read().select("id", "name").toDF(key, name)
+        held = self.counts.read().where(F.col("creature_count") > 0).withColumnRenamed("id", key)
+        return self.rank(cover_dimension(held, names, key, name, "creature_count"))
 
 
 def stream_type_popularity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Republish the type popularity after every batch, taking back the types that creatures lose."""
-    state = LiveTypePopularity(Lake(spark, out_dir))
-    documents = stream_table(spark, data_dir, "staged_documents", files_per_batch)
-    catch_up(documents, state.lake, "type_popularity", state.apply_batch)
-    return state.mart()
+    """Republish the type popularity after every batch of staged documents, taking back the types that creatures lose.
+
+    One row per listed type, and one without an id for unlisted types and creatures without any. The gaps are
+    those of ``type_popularity``.
+    """
+    mart = LivePopularity(Lake(spark, out_dir), "type", lambda counts: with_level_gaps(counts, "creature_count"))
+    return mart.follow(stream_table(spark, data_dir, "staged_documents", files_per_batch))
+
+
+def stream_move_popularity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Republish the move popularity after every batch of staged documents, taking back the moves that creatures lose.
+
+    The rows and gaps are those of ``move_popularity``, with the staged move listings as the dimension.
+    """
+    mart = LivePopularity(Lake(spark, out_dir), "move", move_mart)
+    return mart.follow(stream_table(spark, data_dir, "staged_documents", files_per_batch))

@@ -1,17 +1,17 @@
 """Taking in files and answers as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import fingerprint
 from starhatch.operators.frames import stack
 from starhatch.plans.staging import Staging
+from starhatch.scratch import materialize
 from starhatch.session import together
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import good_responses
 from starhatch.sources.landing import feed_files
 from starhatch.sources.tables import stream_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 from starhatch.streaming.runner import catch_up
 
 CONTENT_KEY = ("url", "digest")
@@ -32,12 +32,16 @@ def auto_ingest(files: DataFrame, lake: Lake) -> Staging:
 def stream_stage_landing_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stage every arriving feed file exactly once, and tell for each whether it was loaded and what it gave."""
+    """Stage every feed file as it arrives, exactly once, also when its path was written before.
+
+    Returns the load history: for each file whether it was loaded or rejected as broken, and the documents and
+    top-level members that it gave.
+    """
     files = feed_files(stream_table(spark, data_dir, "landing_files", files_per_batch))
     return auto_ingest(files, Lake(spark, out_dir)).load_history()
 
 
-def _merge_sightings(sightings: DataFrame, *extras) -> DataFrame:
+def _merge_sightings(sightings: DataFrame, *extras: Column) -> DataFrame:
     return sightings.groupBy(*CONTENT_KEY).agg(
         F.min_by("first_response_id", F.struct("first_seen", "first_response_id")).alias("first_response_id"),
         F.min("first_seen").alias("first_seen"),
@@ -50,7 +54,11 @@ def _merge_sightings(sightings: DataFrame, *extras) -> DataFrame:
 def stream_distinct_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Pass on each distinct content of a url once, to ``fetch/contents``, and count how often it was seen."""
+    """Drop unchanged re-fetches: pass on each distinct body of a url once, to ``fetch/contents``.
+
+    Only good answers count, and bodies are compared as text. Returns one row per content, with its earliest answer,
+    when it was first and last seen, and how often.
+    """
     lake = Lake(spark, out_dir)
     contents = lake.table("fetch/contents", "url string, digest binary, body string")
     sightings = lake.keyed_table("fetch/sightings", SIGHTINGS_SCHEMA, CONTENT_KEY)

@@ -13,18 +13,20 @@ from starhatch.functions.basics import elapsed
 from starhatch.operators.frames import stack
 from starhatch.operators.sequences import Ordered, first_after
 from starhatch.schemas import RECORD_FEEDS
+from starhatch.scratch import materialize
 from starhatch.session import together
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import RESPONSE_ORDER, good_listings, good_responses, listed_urls
 from starhatch.sources.tables import stream_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 from starhatch.streaming.runner import catch_up
 
 FETCH_DEADLINE = timedelta(hours=1)
 
 REQUEST_KEY = ("run_id", "url")
 ANSWER_SCHEMA = "response_id bigint, run_id bigint, url string, fetched_at timestamp_ntz"
-MATCH_SCHEMA = "listing_id bigint, url string, run_id bigint, response_id bigint, delay_ms bigint, fetched_at timestamp_ntz"
+MATCH_SCHEMA = (
+    "listing_id bigint, url string, run_id bigint, response_id bigint, delay_ms bigint, fetched_at timestamp_ntz"
+)
 
 
 def first_answers(events: DataFrame) -> DataFrame:
@@ -44,7 +46,11 @@ def first_answers(events: DataFrame) -> DataFrame:
 def stream_listed_fetch_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep for every listed url the answer that its run fetched within an hour; without one, the answer is null."""
+    """Keep for every listed url the first good answer that its run fetched within an hour, and the delay.
+
+    One row per creature or generation listing and url. A null ``response_id`` flags a url that was not fetched in
+    time, or whose answer has not arrived yet; either side may come first.
+    """
     lake = Lake(spark, out_dir)
     answers = lake.keyed_table("monitors/answers", ANSWER_SCHEMA, ["response_id"])
     matches = lake.keyed_table("monitors/listed_fetches", MATCH_SCHEMA, ["listing_id", "url"])
@@ -62,6 +68,7 @@ def stream_listed_fetch_join(
 
     listings = good_listings(stream_table(spark, data_dir, "api_listings", files_per_batch), *RECORD_FEEDS)
     listed = listings.withColumn("url", F.explode(listed_urls())).select("listing_id", *shared)
-    answered = good_responses(stream_table(spark, data_dir, "api_responses", files_per_batch)).select("response_id", *shared)
+    responses = good_responses(stream_table(spark, data_dir, "api_responses", files_per_batch))
+    answered = responses.select("response_id", *shared)
     catch_up(stack([listed, answered]).where(F.col("run_id").isNotNull()), lake, "listed_fetches", apply_batch)
     return matches.read().drop("fetched_at")

@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhatch.functions.basics import since_epoch
+from starhatch.functions.basics import time_slot
 from starhatch.functions.loglines import at_least
 from starhatch.functions.urls import route
 from starhatch.operators.frames import stack
+from starhatch.scratch import materialize
+from starhatch.sinks.lake import Lake
 from starhatch.sources.api import LISTING_ORDER, generation_readings
 from starhatch.sources.runlog import ends_fetch, log_entries
 from starhatch.sources.tables import stream_table
-from starhatch.storage.lake import Lake
-from starhatch.storage.scratch import materialize
 from starhatch.streaming.runner import catch_up
 
 SESSION_GAP = timedelta(minutes=5)
@@ -31,7 +31,10 @@ SESSION_SCHEMA = (
 def stream_daily_generation_count(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each day's readings of the number of generations, and flag the days on which they disagree."""
+    """Keep each day's readings of the number of generations, and flag as ``unstable`` the days on which they disagree.
+
+    A reading is a good generation listing that tells its count. It belongs to the day on which it was fetched.
+    """
     lake = Lake(spark, out_dir)
     readings = generation_readings(stream_table(spark, data_dir, "api_listings", files_per_batch))
     days = readings.dropDuplicates(["listing_id"]).groupBy(F.to_date("fetched_at").alias("day"))
@@ -50,7 +53,10 @@ def stream_daily_generation_count(
 def stream_fetch_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each route's requests, errors and bytes in windows of ten minutes that start every five."""
+    """Keep each route's requests, errors and bytes in windows of ten minutes that start every five.
+
+    An error is an answer with any status but 200, or with none. Endpoints without a route are counted as ``other``.
+    """
     lake = Lake(spark, out_dir)
     requests = stream_table(spark, data_dir, "api_responses", files_per_batch).select(
         "response_id",
@@ -59,7 +65,8 @@ def stream_fetch_windows(
         (~F.col("status").eqNullSafe(200)).alias("failed"),
         F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"),
     )
-    windows = requests.dropDuplicates(["response_id"]).groupBy(F.window("fetched_at", "10 minutes", "5 minutes"), "route")
+    window = F.window("fetched_at", "10 minutes", "5 minutes")
+    windows = requests.dropDuplicates(["response_id"]).groupBy(window["start"].alias("window_start"), "route")
     windows = windows.agg(
         F.count("*").alias("requests"),
         F.count_if("failed").alias("errors"),
@@ -67,11 +74,11 @@ def stream_fetch_windows(
         F.sum("body_bytes").alias("body_bytes"),
     )
     table = lake.keyed_table("monitors/fetch_windows", WINDOW_SCHEMA, ["window_start", "route"])
-    catch_up(windows.withColumn("window_start", F.col("window.start")), lake, "fetch_windows", table.upsert, mode="update")
+    catch_up(windows, lake, "fetch_windows", table.upsert, mode="update")
     return table.read()
 
 
-def _join_spells(spells: DataFrame, group) -> DataFrame:
+def _join_spells(spells: DataFrame, group: Column) -> DataFrame:
     joined = spells.groupBy("run_id", group.alias("group")).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
@@ -88,7 +95,7 @@ def merge_sessions(stored: DataFrame, entries: DataFrame) -> DataFrame:
     Entries within one slot as long as the gap always share a session, so they are added up first. The window
     then sees at most two rows per run and slot, however much the run logs.
     """
-    slots = _join_spells(entries, since_epoch(F.col("session_start"), SESSION_GAP))
+    slots = _join_spells(entries, time_slot(F.col("session_start"), SESSION_GAP))
     in_time = Window.partitionBy("run_id").orderBy("session_start", "session_end")
     active_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     spells = stack([stored, slots]).withColumn("opens", F.col("session_start") - active_until > F.lit(SESSION_GAP))
@@ -100,6 +107,7 @@ def stream_log_sessions(
 ) -> DataFrame:
     """Cut each run's log into spells of activity, which shows the runs that stall or die.
 
+    A silence of more than five minutes ends a session, and ``finished`` marks the one in which the fetch ended.
     A late entry may bridge two stored sessions; the later one is then removed.
     """
     lake = Lake(spark, out_dir)

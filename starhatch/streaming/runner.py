@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starhatch.session import scoped_settings
-from starhatch.storage.lake import Lake
+from starhatch.sinks.lake import Lake
 
 # Without a watermark, state grows with the data, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
