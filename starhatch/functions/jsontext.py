@@ -37,7 +37,11 @@ def _if_parsed_to_end(text: Column, shape: str, read: Callable[[Column], Column]
     quick = F.from_json(envelope, f"members map<string,{shape}>, misfit string", _STRICT)
     tolerant = F.try_variant_get(F.try_parse_json(bind(envelope, keep_fractions)), "$.members", f"map<string,{shape}>")
     members = bind(quick, lambda parsed: F.when(parsed["misfit"].isNull(), parsed["members"]).otherwise(tolerant))
-    return bind(members, lambda found: F.when(F.map_contains_key(found, end_mark), read(found["value"])))
+
+    def if_alone(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & F.map_contains_key(found, end_mark), read(found["value"]))
+
+    return bind(members, if_alone)
 
 
 def parse_as(text: Column, shape: str) -> Column:

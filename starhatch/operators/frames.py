@@ -1,5 +1,6 @@
 """Small helpers that shape a plan."""
 
+from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
 
@@ -25,3 +26,14 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, by) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Names for columns or fields. Spark ignores their case, so a name that repeats an earlier one gets a number."""
+    seen: Counter[str] = Counter()
+    distinct = []
+    for name in names:
+        seen[name.lower()] += 1
+        turn = seen[name.lower()]
+        distinct.append(name if turn == 1 else f"{name} ({turn})")
+    return distinct

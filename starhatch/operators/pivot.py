@@ -1,6 +1,5 @@
 """Count matrices whose columns are given or taken from the data."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -38,14 +37,3 @@ def unpivot_counts(matrix: DataFrame, labels: Sequence[str], label: str, count:
     long = matrix.toDF(line, *cells).select(line, F.posexplode(values).alias("_index", count))
     names = F.lit(list(labels)).cast("array<string>")
     return long.select(line, names[F.col("_index")].alias(label), (F.col("_index") + 1).alias("position"), count)
-
-
-def quoted_headers(names: Sequence[str]) -> list[str]:
-    """Names in single quotes. Spark's column names ignore case, so a name that differs only in it gets a number."""
-    seen: Counter[str] = Counter()
-    headers = []
-    for name in names:
-        seen[name.lower()] += 1
-        turn = seen[name.lower()]
-        headers.append(f"'{name}'" if turn == 1 else f"'{name}' ({turn})")
-    return headers

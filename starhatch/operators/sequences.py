@@ -106,7 +106,7 @@ class Ordered:
             name: step.joined(F.col(name), F.col("_carried")[name] if self.is_cut else F.lit(None))
             for name, step in steps.items()
         }
-        return replace(self, blocks=rows.withColumns(results).drop("_carried"))
+        return replace(self, blocks=rows.withColumns(results).select(*self.blocks.columns, *steps))
 
     def _carried(self, steps: dict[str, Step]) -> DataFrame:
         """For each key and block, what the key's other blocks contribute to each step."""

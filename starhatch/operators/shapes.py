@@ -1,7 +1,10 @@
 """The type of a JSON column as it widens over time."""
 
 import re
+from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -13,6 +16,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from starhatch.operators.frames import distinct_names
+
 _RESPELLED = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
 _KEY_OR_TYPE = re.compile(r"`[^`]*`|\w+:|(?P<type>[A-Z]+)(?:\(\d+,\d+\))?")
 
@@ -40,10 +45,17 @@ def widen(old: DataType, new: DataType) -> DataType:
     return StringType()
 
 
-def storable(shape: DataType) -> DataType:
-    """The type with text for what Parquet cannot hold: void, and objects with no keys or keys equal but for case."""
+def storable(shape: DataType, rename: Callable[[list[str]], list[str]] = distinct_names) -> DataType:
+    """The type with text for void and for objects without keys, and with field names that Parquet tells apart."""
     if isinstance(shape, ArrayType):
-        return ArrayType(storable(shape.elementType))
-    if isinstance(shape, StructType) and 0 < len(shape) == len({field.name.lower() for field in shape}):
-        return StructType([StructField(field.name, storable(field.dataType)) for field in shape])
+        return ArrayType(storable(shape.elementType, rename))
+    if isinstance(shape, StructType) and len(shape):
+        fields = zip(rename(shape.names), shape)
+        return StructType([StructField(name, storable(field.dataType, rename)) for name, field in fields])
     return StringType() if isinstance(shape, NullType | StructType) else shape
+
+
+def parse_to_store(text: Column, shape: DataType) -> Column:
+    """JSON objects of some shape as values of its ``storable`` type."""
+    under_own_keys = storable(shape, rename=list)
+    return F.from_json(text, under_own_keys).cast(storable(shape)) if isinstance(under_own_keys, StructType) else text

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, NullType, StructType
 
 from starhatch.functions.jsontext import keep_fractions
 from starhatch.operators.frames import stack
-from starhatch.operators.shapes import parse_shape, storable, widen
+from starhatch.operators.shapes import parse_shape, parse_to_store, storable, widen
 from starhatch.sinks.lake import Lake
 from starhatch.sinks.tables import Table
 from starhatch.sources.api import good_responses
@@ -34,14 +34,14 @@ def _tally_paths():
                 pending += [(f"{path}.{key}", member) for key, member in value.items()]
             elif type(value) is list:
                 pending += [(f"{path}[]", element) for element in value]
-        return Counter([(path, type(value)) for path, value in pending])
+        return Counter([(path, kinds.get(type(value), "null")) for path, value in pending])
 
     def tally(batches):
         for batch in batches:
             seen = {}
             for route, moment, body in zip(*batch.to_pydict().values()):
                 for (path, kind), count in paths(body).items():
-                    times, counts = seen.setdefault((route, path, kinds.get(kind, "null")), ([], []))
+                    times, counts = seen.setdefault((route, path, kind), ([], []))
                     times.append(moment)
                     counts.append(count)
             rows = [(*key, len(counts), sum(counts), min(times), max(times)) for key, (times, counts) in seen.items()]
@@ -107,9 +107,7 @@ def evolve_typed_staging(spark: SparkSession, data_dir: str, out_dir: str | None
     table = lake.table("typed/responses")
     fresh = table.unseen(read_table(spark, data_dir, "api_responses"), ["response_id"])
     version, shape = _widen_history(lake.table("typed/shapes", "version int, shape string"), good_responses(fresh))
-    record_type = storable(shape)
-    record = F.from_json("body", record_type) if isinstance(record_type, StructType) else F.col("body")
-    rows = _distinct_good_responses(fresh).withColumn("record", record)
+    rows = _distinct_good_responses(fresh).withColumn("record", parse_to_store(F.col("body"), shape))
     tag = f"shape{version}-load{len(table.writes()) + 1}"
     table.append(rows.select("response_id", "run_id", "route", "url", "fetched_at", "record"), tag)
-    return _read_widened(table, record_type)
+    return _read_widened(table, storable(shape))

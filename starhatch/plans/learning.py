@@ -5,11 +5,6 @@ along with the real gaps, so that every run can be scored. The functions behind
 as an argument and know nothing of that rule.
 """
 
-import json
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +13,8 @@ from starhatch.operators.frames import stack
 from starhatch.operators.itemsets import frequent_pairs, item_holders, stored_holdings
 from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.ranking import top_rows
-from starhatch.operators.regression import fit_each_from_the_rest, predict
 from starhatch.operators.sequences import numbered
+from starhatch.operators.vectors import fit_each_from_the_rest, k_means, matrix, nearest_centre, predict
 from starhatch.scratch import materialize
 from starhatch.session import together
 from starhatch.sources.star import (
@@ -32,7 +27,8 @@ from starhatch.sources.star import (
     stat_values,
 )
 
-SEED = 7
+# Stat values are whole numbers, so centres that move by less than half a point have settled.
+CENTRE_TOLERANCE = 0.5
 
 # Imagined creatures added to each feature's counts, so that a feature seen once proves little.
 TYPE_SMOOTHING = 20
@@ -46,37 +42,19 @@ RULE_SMOOTHING = 5
 REGRESSION_TYPES = 32
 
 
-def _matrix(rows: Sequence[Sequence[float]]) -> Column:
-    """A small table of numbers as one constant; ``lit`` would send each number to the JVM by itself."""
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
-
-
-def _distance(one: Column, other: Column) -> Column:
-    squares = F.zip_with(one, other, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
 def stat_archetypes(spark: SparkSession, data_dir: str, archetypes: int = 6) -> DataFrame:
     """Cluster the creatures that have all stats with k-means, which tells more about them than one summed rating.
 
-    Archetypes are numbered from 0 by their total strength. Each creature gets the nearest ``centre``, with one
-    number per stat in id order, and its Euclidean ``distance`` from it.
+    The search starts from the creatures grouped by their strongest stat. Archetypes are numbered from 0 by their
+    total strength. Each creature gets the nearest ``centre``, with one number per stat in id order, and its
+    Euclidean ``distance`` from it.
     """
-    stat_ids = read_stat_ids(spark, data_dir)
+    stat_ids, vector = read_stat_ids(spark, data_dir), F.col("vector")
     vectors = materialize(complete_stat_vectors(read_fact(spark, data_dir), stat_ids))
-    centres = [[]]
-    if stat_ids and not vectors.isEmpty():
-        # Stat values are whole numbers, so centres that move by less than half a point have settled.
-        k_means = KMeans(k=archetypes, seed=SEED, tol=0.5)
-        model = k_means.fit(vectors.select(array_to_vector("vector").alias("features")))
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-
-    def placed(centre: Column, index: Column) -> Column:
-        distance = _distance(F.col("vector"), centre)
-        return F.struct(distance.alias("distance"), index.alias("archetype"), centre.alias("centre"))
-
-    nearest = vectors.select("creature_id", F.array_min(F.transform(_matrix(centres), placed)).alias("nearest"))
-    return nearest.select("creature_id", "nearest.archetype", "nearest.centre", "nearest.distance")
+    strongest = F.array_position(vector, F.array_max(vector))
+    centres = sorted(k_means(vectors, len(stat_ids), archetypes, strongest, CENTRE_TOLERANCE), key=sum)
+    placed = vectors.select("creature_id", F.inline(F.array(nearest_centre(vector, centres))))
+    return placed.select("creature_id", F.col("index").alias("archetype"), "centre", "distance")
 
 
 def type_evidence(fact: DataFrame) -> DataFrame:
@@ -185,7 +163,7 @@ def estimate_stats(creatures: DataFrame, stats: int) -> Column:
     types = types.orderBy(F.desc("count"), "type_id").limit(REGRESSION_TYPES)
     ranges, types = together(creatures.sparkSession, ranges.collect, types.collect)
     by_index = {index: numbers for index, *numbers in ranges}
-    scales = _matrix([by_index.get(index) for index in range(stats)])
+    scales = matrix([by_index.get(index) for index in range(stats)])
 
     centred = F.zip_with("known", scales, lambda value, scale: F.asinh(value) - scale[0])
     shares = [F.when(F.array_contains("type_ids", row.type_id), 1 / F.size("type_ids")) for row in types]
@@ -196,7 +174,7 @@ def estimate_stats(creatures: DataFrame, stats: int) -> Column:
         def estimate(stat_weights: Column, scale: Column) -> Column:
             return F.sinh(F.least(F.greatest(scale[0] + predict(inputs, stat_weights), scale[1]), scale[2]))
 
-        return F.zip_with(_matrix(weights), scales, estimate)
+        return F.zip_with(matrix(weights), scales, estimate)
 
     return bind(features, estimates)
 

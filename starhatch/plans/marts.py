@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.operators.frames import stack
-from starhatch.operators.pivot import collect_columns, pivot_counts, quoted_headers, unpivot_counts
+from starhatch.operators.frames import distinct_names, stack
+from starhatch.operators.pivot import collect_columns, pivot_counts, unpivot_counts
 from starhatch.operators.ranking import cover_dimension, top_rows, with_level_gaps, with_row_gaps
 from starhatch.session import together
 from starhatch.sinks.lake import Lake, in_mart_order
@@ -83,7 +83,8 @@ def generation_names(dim_generation: DataFrame) -> list[str]:
 
 def matrix_mart(counts: DataFrame, generations: list[str]) -> DataFrame:
     """``dated_counts`` with a line per type name and a column per generation, headed by its quoted name."""
-    columns = {header: [name] for header, name in zip(quoted_headers(generations), generations)}
+    headers = distinct_names(f"'{name}'" for name in generations)
+    columns = {header: [name] for header, name in zip(headers, generations)}
     return pivot_counts(counts, "type_name", "generation_name", "creature_count", columns)
 
 
@@ -165,7 +166,8 @@ def dated_creature_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_mart(lake: Lake, name: str, mart: DataFrame) -> DataFrame:
     """Write a mart as CSV under an upper-case header, in its order across the part files, and read it back."""
     shown = in_mart_order(name, mart).drop("creature_id")
-    headers = [column if column.startswith("'") else column.upper() for column in shown.columns]
+    # Spark's CSV writer takes one pair of single quotes off a header.
+    headers = [f"'{column}'" if column.startswith("'") else column.upper() for column in shown.columns]
     return lake.csv(f"exports/{name}").replace(shown.toDF(*headers)).toDF(*shown.columns)
 
 

@@ -1,5 +1,6 @@
 WITH claims AS (
-    SELECT run_id, string_split(claim.url, '/')[-2] AS feed, arg_max(TRY_CAST(claim.number AS BIGINT), line_no) AS logged
+    SELECT run_id, string_split(claim.url, '/')[-2] AS feed,
+        arg_max(TRY_CAST(claim.number AS BIGINT), line_no) AS logged
     FROM (
         SELECT *, regexp_extract(message, '^Listed ([0-9]{1,18}) (?:urls|names) at ([^ ]*)', ['number', 'url']) AS claim
         FROM log_lines
