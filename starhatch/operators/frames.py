@@ -22,12 +22,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def distinct_names(names: Iterable[str]) -> list[str]:
     """Names for columns or fields. Spark ignores their case, so a name that repeats an earlier one gets a number."""
     seen: Counter[str] = Counter()

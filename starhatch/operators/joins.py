@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starhatch.scratch import materialize, materialize_measured
 
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 20_000
+MOST_SALTS = 50_000
 MOST_HOT_KEYS = 100_000
 
 
@@ -72,7 +73,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_S
     There are at most ``MOST_HOT_KEYS`` of them, so they can be broadcast. A key beyond these holds less
     than that fraction of the rows, and is joined unsplit.
     """
-    counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    counts = rows.groupBy(*on).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MOST_SALTS)).alias("_salts"))
     return counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(MOST_HOT_KEYS)
 
 

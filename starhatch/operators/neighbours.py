@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starhatch.operators.sequences import numbered
 
-BLOCK_POINTS = 1024
+BLOCK_POINTS = 512
 CURVES = 5
 SEED = 7
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhatch.functions.basics import id_set
 from starhatch.functions.records import past_pairs, stat_pairs
-from starhatch.operators.frames import spread, stack
+from starhatch.operators.frames import stack
 from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.keyed import latest_and_rejects
 from starhatch.plans.audits import audit_staged_casts
@@ -73,9 +73,13 @@ def stack_bridges(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def creature_facts(creatures: DataFrame, links: Lookup) -> DataFrame:
-    """The wide fact rows of typed creature records. What a creature lacks is null, so none is lost."""
+    """The wide fact rows of stored, typed creature records. What a creature lacks is null, so none is lost.
+
+    A record grows over a hundredfold here, so the records are dealt out evenly first, whatever their species.
+    """
     sets = _member_sets()
-    rows = links.join(spread(creatures, "creature_id").withColumns(sets), "left")
+    tasks = max(creatures.sparkSession.sparkContext.defaultParallelism, len(creatures.inputFiles()))
+    rows = links.join(creatures, "left").repartition(tasks, "creature_id", "generation_id").withColumns(sets)
     for bridge in sets:
         rows = rows.select("*", F.inline_outer(bridge).alias(*BRIDGES[bridge][1:]))
     return rows.select(*FACT_COLUMNS)

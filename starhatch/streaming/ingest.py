@@ -51,6 +51,18 @@ def _merge_sightings(sightings: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
+def _single_sightings(responses: DataFrame) -> DataFrame:
+    """Each good answer once, as the only sighting of its content."""
+    answers = good_responses(responses).select("response_id", *CONTENT_KEY, "fetched_at")
+    return answers.dropDuplicates(["response_id"]).select(
+        F.col("response_id").alias("first_response_id"),
+        *CONTENT_KEY,
+        F.col("fetched_at").alias("first_seen"),
+        F.col("fetched_at").alias("last_seen"),
+        F.lit(1).alias("sightings"),
+    )
+
+
 def stream_distinct_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -63,17 +75,9 @@ def stream_distinct_responses(
     contents = lake.table("fetch/contents", "url string, digest binary, body string")
     sightings = lake.keyed_table("fetch/sightings", SIGHTINGS_SCHEMA, CONTENT_KEY)
 
-    def apply_batch(responses: DataFrame, batch: int) -> None:
-        single = good_responses(responses).withColumns(
-            {
-                "digest": fingerprint(F.col("body")),
-                "first_response_id": F.col("response_id"),
-                "first_seen": F.col("fetched_at"),
-                "last_seen": F.col("fetched_at"),
-                "sightings": F.lit(1),
-            }
-        )
-        arrived = materialize(_merge_sightings(single, F.first("body").alias("body")))
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        arrived = _merge_sightings(rows, F.first("body", ignorenulls=True).alias("body"))
+        arrived = materialize(arrived.where(F.col("sightings") > 0))
         known = sightings.before(batch, arrived.select(*CONTENT_KEY))
         together(
             spark,
@@ -82,5 +86,8 @@ def stream_distinct_responses(
         )
 
     responses = stream_table(spark, data_dir, "api_responses", files_per_batch).where(F.col("status") == 200)
-    catch_up(responses.dropDuplicates(["response_id"]), lake, "distinct_responses", apply_batch)
+    responses = responses.withColumn("digest", fingerprint(F.col("body")))
+    # The bodies go around the stateful step, which would shuffle all copies of one to the same task.
+    rows = stack([_single_sightings(responses), responses.select(*CONTENT_KEY, "body")])
+    catch_up(rows, lake, "distinct_responses", apply_batch)
     return sightings.read().drop("digest")
