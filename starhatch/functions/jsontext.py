@@ -18,6 +18,7 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _ZERO_FRACTION = r"\.0++(?![0-9eE])"
 _UP_TO_ZERO_FRACTION = rf'\G((?:[^".]++|{STRING_TOKEN}|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION})'
 
+_END_MARK = "starhatch:end-of-text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -30,16 +31,15 @@ def _if_parsed_to_end(text: Column, shape: str, read: Callable[[Column], Column]
     """Apply ``read`` to the text's value; null if the text is not exactly one JSON value.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore put in an
-    envelope, followed by its own hash as a key, which a parser reaches only if nothing stands between.
+    envelope and followed by an end mark, which is the only other key if nothing stands between.
     """
-    end_mark = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"members":{"value":'), text, F.lit(',"'), end_mark, F.lit('":null}}'))
+    envelope = F.concat(F.lit('{"members":{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}'))
     quick = F.from_json(envelope, f"members map<string,{shape}>, misfit string", _STRICT)
     tolerant = F.try_variant_get(F.try_parse_json(bind(envelope, keep_fractions)), "$.members", f"map<string,{shape}>")
     members = bind(quick, lambda parsed: F.when(parsed["misfit"].isNull(), parsed["members"]).otherwise(tolerant))
 
     def if_alone(found: Column) -> Column:
-        return F.when((F.size(found) == 2) & F.map_contains_key(found, end_mark), read(found["value"]))
+        return F.when((F.size(found) == 2) & F.map_contains_key(found, _END_MARK), read(found["value"]))
 
     return bind(members, if_alone)
 

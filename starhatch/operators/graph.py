@@ -89,7 +89,8 @@ def item_page_rank(holdings: DataFrame, iterations: int, damping: float) -> Data
     Scores are scaled to a mean of 1 over all nodes. An item's score depends only on the owners' previous
     scores and the other way about, so each iteration computes just the side that the last one needs.
     """
-    edges = materialize(holdings.toDF("owner", "item"))
+    # In this order an owner's sum is nearly complete before the shuffle, and a giant owner is still split.
+    edges = materialize(holdings.toDF("owner", "item").orderBy("owner", "item"))
     degree = F.count("*")
 
     def shares_of(rows: DataFrame, side: str, score: Column) -> DataFrame:

@@ -85,7 +85,7 @@ def audit_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def _row_counts(fact: DataFrame) -> DataFrame:
     """Each creature's ``fact_rows`` and ``distinct_rows``, in several parts.
 
-    Rows that differ only in the low six bits of their move share a bitmap, which more than halves the shuffle.
+    Rows that differ only in the low six bits of their move share a bitmap, which halves the rows shuffled.
     """
     low_bits = F.coalesce(F.col("move_id").bitwiseAND(63), F.lit(0)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), low_bits)

@@ -215,7 +215,7 @@ def pack_keyed_documents(
     versions = sound(members(read_table(spark, data_dir, "staged_documents"), "creature"))
     records = latest(versions, ["creature_id"], DOCUMENT_ORDER)
     member = member_text(F.col("creature_id"), F.to_json("record")).alias("member")
-    placed = numbered(records.select("creature_id", member), ["creature_id"])
+    placed = numbered(materialize(records.select("creature_id", member)), ["creature_id"])
     in_id_order = F.sort_array(F.collect_list(F.struct("creature_id", "member")))
     documents = placed.groupBy(F.ceil(F.col("position") / size).alias("doc_no")).agg(
         F.min("creature_id").alias("first_id"),

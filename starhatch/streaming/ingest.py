@@ -42,8 +42,9 @@ def stream_stage_landing_files(
 
 
 def _merge_sightings(sightings: DataFrame, *extras: Column) -> DataFrame:
+    arrival = F.when(F.col("first_seen").isNotNull(), F.struct("first_seen", "first_response_id"))
     return sightings.groupBy(*CONTENT_KEY).agg(
-        F.min_by("first_response_id", F.struct("first_seen", "first_response_id")).alias("first_response_id"),
+        F.min_by("first_response_id", arrival).alias("first_response_id"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("sightings").alias("sightings"),
