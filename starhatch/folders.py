@@ -1,26 +1,22 @@
 """Folder metadata through Hadoop's file system layer, so that HDFS and object stores work like local disks."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below a path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
-
-
-def expire_with_application(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)

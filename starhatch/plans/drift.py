@@ -71,17 +71,26 @@ def profile_response_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _widen_history(history: Table, bodies: DataFrame) -> tuple[int, DataType]:
-    """The version and shape that hold all bodies so far. The history gets a row only when the shape widens."""
+def _known_shape(history: Table) -> tuple[int, DataType]:
+    """The version and the shape that hold all bodies loaded so far. The history has one row per widening."""
     shapes = [row.shape for row in history.read().orderBy("version").collect()] if history.writes() else []
-    current = reduce(widen, map(parse_shape, shapes), NullType())
-    (observed,) = bodies.agg(F.schema_of_variant_agg(F.parse_json(keep_fractions(F.col("body"))))).first()
-    widened = widen(current, parse_shape(observed))
-    if widened == current:
-        return len(shapes), current
-    entry = {"version": F.lit(len(shapes) + 1), "shape": F.lit(observed)}
-    history.append(bodies.sparkSession.range(1, numPartitions=1).withColumns(entry))
-    return len(shapes) + 1, widened
+    return len(shapes), reduce(widen, map(parse_shape, shapes), NullType())
+
+
+def _append_typed(table: Table, history: Table, responses: DataFrame) -> DataType:
+    """Widen the shape to fit some answers, append them under it, and return it."""
+    version, known = _known_shape(history)
+    bodies = good_responses(responses).select(F.parse_json(keep_fractions(F.col("body"))).alias("body"))
+    (observed,) = bodies.agg(F.schema_of_variant_agg("body")).first()
+    shape = widen(known, parse_shape(observed))
+    if shape != known:
+        version += 1
+        entry = {"version": F.lit(version), "shape": F.lit(observed)}
+        history.append(table.spark.range(1, numPartitions=1).withColumns(entry))
+    rows = _distinct_good_responses(responses).withColumn("record", parse_to_store(F.col("body"), shape))
+    tag = f"shape{version}-load{len(table.writes()) + 1}"
+    table.append(rows.select("response_id", "run_id", "route", "url", "fetched_at", "record"), tag)
+    return shape
 
 
 def _read_widened(table: Table, record_type: DataType) -> DataFrame:
@@ -104,10 +113,7 @@ def evolve_typed_staging(spark: SparkSession, data_dir: str, out_dir: str | None
     and a key with values of different kinds becomes text. ``typed/shapes`` records each widening.
     """
     lake = Lake(spark, out_dir)
-    table = lake.table("typed/responses")
-    fresh = table.unseen(read_table(spark, data_dir, "api_responses"), ["response_id"])
-    version, shape = _widen_history(lake.table("typed/shapes", "version int, shape string"), good_responses(fresh))
-    rows = _distinct_good_responses(fresh).withColumn("record", parse_to_store(F.col("body"), shape))
-    tag = f"shape{version}-load{len(table.writes()) + 1}"
-    table.append(rows.select("response_id", "run_id", "route", "url", "fetched_at", "record"), tag)
+    table, history = lake.table("typed/responses"), lake.table("typed/shapes", "version int, shape string")
+    new = table.unseen(read_table(spark, data_dir, "api_responses"), ["response_id"])
+    shape = _known_shape(history)[1] if new is None else _append_typed(table, history, new)
     return _read_widened(table, storable(shape))

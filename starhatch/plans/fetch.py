@@ -11,7 +11,7 @@ from starhatch.functions.jsontext import parse_members
 from starhatch.functions.records import CREATURE_COLUMNS, GENERATION_COLUMNS, WANTED_KEYS
 from starhatch.functions.urls import route, tail_segment, url_id
 from starhatch.operators.frames import with_computed
-from starhatch.operators.joins import lookup
+from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.keyed import latest
 from starhatch.plans.landing import LOG_FILE_NAME, feed_folder, keyed_document, land_names, sift_responses
 from starhatch.schemas import FEEDS, NAME_FEEDS, RECORD_FEEDS
@@ -154,8 +154,12 @@ def _list_work(listings: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
 
 def _land_listed(responses: DataFrame, worklist: DataFrame, lake: Lake) -> DataFrame:
     """Land the latest good answer of each url on the work list, and return these urls with their ids."""
-    wanted = lookup(responses, worklist, ["url"], "left_semi")
-    answers, rejected = sift_responses(parse_responses(wanted, *CREATURE_COLUMNS, *GENERATION_COLUMNS), "url")
+    listed = Lookup.of(worklist, ["url"])
+    parsed = parse_responses(listed.prefilter(responses), *CREATURE_COLUMNS, *GENERATION_COLUMNS)
+    answers, rejected = sift_responses(parsed, "url")
+    if not listed.is_small:
+        # A large work list is joined only now, when the rows are few and have lost their bodies.
+        answers, rejected = materialize(listed.join(answers, "left_semi")), listed.join(rejected, "left_semi")
     creatures = answers.where(F.col("route") == "creature").select("body_id", *RESPONSE_ORDER, *CREATURE_COLUMNS)
     creatures = latest(creatures, ["body_id"], RESPONSE_ORDER)
     pages = answers.where(F.col("route") == "generation")

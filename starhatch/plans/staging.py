@@ -25,7 +25,7 @@ STAGED_ORDER = ("modified_at", "file_id", "doc_index")
 class Staging:
     """One staging table per feed, ``stg_<feed>``, and a quarantine for broken files.
 
-    The tables are subfolders of shared commits. A load therefore parses each file once and reaches all
+    The tables are subfolders of shared writes. A load therefore parses each file once and reaches all
     tables or none, and the tables themselves are the record of which files have been loaded.
     """
 
@@ -34,17 +34,16 @@ class Staging:
 
     def load(self, files: DataFrame, read: Callable[[Column], Column] = whole_file_documents) -> None:
         """Stage those of the feed files, given once each, that have not been staged before."""
-        if self._store.writes():
-            files = self._store.unseen(files, ["file_id", "path"])
-            if files.isEmpty():
-                return
+        new = self._store.unseen(files, ["file_id", "path"])
+        if new is None:
+            return
         table = (
             F.when(F.col("broken"), "quarantine")
             .when(F.col("doc_index").isNull(), "empty_files")
             .otherwise(F.concat(F.lit("stg_"), "feed"))
         )
         stamps = {"copied_at": utc_now(), "copied_by": F.current_user(), "table": table}
-        self._store.append(file_documents(files, read).withColumns(stamps))
+        self._store.append(file_documents(new, read).withColumns(stamps))
 
     @property
     def version(self) -> str:

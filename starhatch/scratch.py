@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhatch import folders
 
+# A local property, so that the threads which a block starts inherit it.
+_SCOPE_PROPERTY = "starhatch.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -28,7 +33,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared folder and reading it back.
 
-    Unlike ``checkpoint()``, this gives later readers compression, column pruning and a known size.
+    Unlike ``checkpoint()``, this gives later readers compression, column pruning and a known size. The
+    files are removed when the application ends.
     """
     return materialize_measured(frame)[0]
 
@@ -36,7 +42,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also tell the bytes written."""
     spark = frame.sparkSession
-    path = fresh_folder(spark, "scratch")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "scratch")
     frame.write.parquet(path)
-    folders.expire_with_application(spark, path)
+    if not scope:
+        system, location = folders.locate(spark, path)
+        system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path), folders.stored_bytes(spark, path)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block materializes in a fresh folder of its own, and remove that folder when the block ends."""
+    context, folder = spark.sparkContext, fresh_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        system, location = folders.locate(spark, folder)
+        system.delete(location, True)

@@ -52,7 +52,9 @@ class LineLog:
     def append_once(self, lines: DataFrame, key: Sequence[str]) -> None:
         """Append the column ``line`` of the rows whose key has no line yet."""
         lines = lines.select(*key, "line")
-        self.ledger.append(self.ledger.unseen(lines, key))
+        new = self.ledger.unseen(lines, key)
+        if new is not None:
+            self.ledger.append(new)
         copied = {write.tag for write in self.text.writes()}
         for write in self.ledger.writes():
             tag = f"ledger{write.number}"

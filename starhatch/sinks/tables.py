@@ -2,9 +2,10 @@
 
 Spark's ``overwrite`` deletes the old files before the new ones exist, and its ``append`` doubles rows when a job
 is run again. So every write goes to a new numbered subfolder and counts only once Spark has put its ``_SUCCESS``
-marker there. Readers see the old or the new content, never a mixture. A table has one writer at a time.
+marker there. Readers see the old or the new content, never a mixture.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhatch import folders
-from starhatch.operators.joins import lookup, within_range_of
+from starhatch.operators.joins import Lookup, within_range_of
+from starhatch.scratch import materialize
 
 
 class Write(NamedTuple):
-    """A subfolder ``<number>-<kind>[-<tag>]``. Kind ``full`` replaces everything before it, ``part`` adds to it."""
+    """A subfolder ``<number>-<kind>-<attempt>[-<tag>]``. Kind ``full`` replaces all before it, ``part`` adds to it.
+
+    The random ``attempt`` keeps two writers that start at the same moment out of each other's folder.
+    """
 
     number: int
     kind: str
@@ -27,7 +32,7 @@ class Write(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> "Write":
-        number, kind, *tag = path.rsplit("/", 1)[1].split("-", 2)
+        number, kind, _, *tag = path.rsplit("/", 1)[1].split("-", 3)
         return cls(int(number), kind, "".join(tag), path)
 
 
@@ -57,8 +62,8 @@ class Table:
     def current_writes(self) -> list[Write]:
         """The writes that make up the current content."""
         writes = self.writes()
-        start = max((write.number for write in writes if write.kind == "full"), default=0)
-        return [write for write in writes if write.number >= start]
+        start = max((index for index, write in enumerate(writes) if write.kind == "full"), default=0)
+        return writes[start:]
 
     def current_paths(self) -> list[str]:
         """The folders that another tool has to read to see the current content."""
@@ -91,18 +96,23 @@ class Table:
         if not tag or all(write.tag != tag for write in self.writes()):
             self._write(rows, "part", tag)
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key, which must not be null, the table does not hold yet."""
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """Those of ``rows`` whose key, which must not be null, the table does not hold yet; None if it holds all.
+
+        Only keys are compared, so if few are new the rows themselves are not shuffled.
+        """
         paths = self.current_paths()
         if not paths:
             return rows
-        seen = within_range_of(self.load(paths, rows.select(*key).schema), rows, key[0]).select(*key).distinct()
-        return lookup(rows, seen, key, "left_anti").select(rows.columns)
+        offered = materialize(rows.select(*key).distinct())
+        held = within_range_of(self.load(paths, offered.schema), offered, key[0]).select(*key).distinct()
+        new = Lookup.of(offered.join(held, list(key), "left_anti"), key)
+        return None if new.table.isEmpty() else new.join(rows, "left_semi").select(rows.columns)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> str:
         attempts = folders.matching(self.spark, f"{self.path}/[0-9]*-*")
         number = max((Write.at(path).number for path in attempts), default=0) + 1
-        path = f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
         splits = [self.split_by] if self.split_by else []
         if self.schema is not None:
             rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema), *splits)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starhatch.functions.literal import whole_file_documents
 from starhatch.functions.urls import file_name
 from starhatch.operators.frames import with_computed
-from starhatch.operators.keyed import latest
+from starhatch.operators.ranking import top_rows
 from starhatch.schemas import FEEDS
 from starhatch.sources.files import BINARY_FILE_SCHEMA, landing_writes
 
@@ -23,8 +23,8 @@ def feed_files(files: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
 
 
 def current_writes(files: DataFrame) -> DataFrame:
-    """Each path's latest write, once."""
-    return latest(files, ["path"], FILE_ORDER)
+    """Each path's latest write, once. Unlike ``latest``, this reads no content for a caller that wants only ids."""
+    return top_rows(files, [F.desc(column) for column in FILE_ORDER], 1, within=["path"]).drop("position")
 
 
 def file_documents(files: DataFrame, read: Callable[[Column], Column] = whole_file_documents) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starhatch.scratch import short_lived_scratch
 from starhatch.session import scoped_settings
 from starhatch.sinks.lake import Lake
 
@@ -25,7 +26,12 @@ def catch_up(
     safe to repeat. State settings that the session has made itself are respected.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(availableNow=True)
+
+    def apply_and_tidy_up(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(spark):
+            apply_batch(rows, batch)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy_up).trigger(availableNow=True)
     with scoped_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
         query = writer.option("checkpointLocation", lake.path(f"checkpoints/{name}")).start()
     try:

@@ -1,11 +1,14 @@
 """Tables, logs and upserts, above all after a stop."""
 
+from functools import partial
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
-from starhatch.scratch import materialize, shared_folder
+from starhatch.folders import matching
+from starhatch.scratch import materialize, shared_folder, short_lived_scratch
+from starhatch.session import together
 from tests.support import bag, stopped_while_writing, text_lines
 
 
@@ -34,6 +37,13 @@ def test_a_tagged_append_happens_once(spark, lake):
         table.append(spark.range(2), tag)
     assert ids(table.read()) == [0, 0, 1, 1]
     assert ids(table.unseen(spark.range(1, 4), ["id"])) == [2, 3]
+    assert table.unseen(spark.range(2), ["id"]) is None
+
+
+def test_simultaneous_writers_lose_no_log_line(spark, lake):
+    journal = lake.journal("shared.log")
+    together(spark, *(partial(journal.record, "INFO", f"worker {number}") for number in range(6)))
+    assert sorted(int(line[-1]) for line in text_lines(journal.text)) == list(range(6))
 
 
 def test_the_declared_schema_is_enforced(spark, lake):
@@ -75,6 +85,16 @@ def test_scratch_goes_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_its_own_files(spark):
+    earlier = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (inside,) = together(spark, lambda: materialize(spark.range(3)))
+        assert inside.count() == 3
+    later = materialize(spark.range(3))
+    assert not any(matching(spark, path) for path in inside.inputFiles())
+    assert earlier.count() == later.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"
