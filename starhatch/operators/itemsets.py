@@ -87,7 +87,7 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
 
     FP-growth has no size limit, so a large group of equal baskets would make it list all their subsets.
     """
-    branches, found = _roots(baskets, "items.item"), []
+    branches, found = materialize(_roots(baskets, "items.item")), []
     for size in range(2, max_size + 1):
         branches = _anchored(branches).withColumn("prefix", F.array_append("prefix", F.col("anchor")))
         counts = branches.select("prefix", F.explode("tail").alias("item"), "weight").groupBy("prefix", "item")

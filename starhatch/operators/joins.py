@@ -99,4 +99,5 @@ def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFr
 
     Ids mostly grow with time, so ahead of a join this lets Parquet's statistics skip the old part of a table.
     """
-    return stored.where(F.col(column).between(wanted.agg(F.min(column)).scalar(), wanted.agg(F.max(column)).scalar()))
+    smallest, greatest = wanted.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(smallest, greatest))

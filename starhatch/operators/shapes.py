@@ -18,6 +18,9 @@ from pyspark.sql.types import (
 
 from starhatch.operators.frames import distinct_names
 
+# An object with more keys than this uses them as data, and would add columns without end.
+MOST_FIELDS = 500
+
 _RESPELLED = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
 _KEY_OR_TYPE = re.compile(r"`[^`]*`|\w+:|(?P<type>[A-Z]+)(?:\(\d+,\d+\))?")
 
@@ -46,10 +49,10 @@ def widen(old: DataType, new: DataType) -> DataType:
 
 
 def storable(shape: DataType, rename: Callable[[list[str]], list[str]] = distinct_names) -> DataType:
-    """The type with text for void and for objects without keys, and with field names that Parquet tells apart."""
+    """The type with text for void and for empty or huge objects, and with field names that Parquet tells apart."""
     if isinstance(shape, ArrayType):
         return ArrayType(storable(shape.elementType, rename))
-    if isinstance(shape, StructType) and len(shape):
+    if isinstance(shape, StructType) and 0 < len(shape) <= MOST_FIELDS:
         fields = zip(rename(shape.names), shape)
         return StructType([StructField(name, storable(field.dataType, rename)) for name, field in fields])
     return StringType() if isinstance(shape, NullType | StructType) else shape

@@ -124,14 +124,20 @@ def fetch_and_land_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     lake = Lake(spark, out_dir)
     journal = lake.journal(LOG_FILE_NAME)
-    with journal.stage("Fetch"):
-        with journal.stage("Listing urls"):
-            listings, worklist = _list_work(read_table(spark, data_dir, "api_listings"), lake)
+
+    def names(listings: DataFrame) -> None:
         with journal.stage("Landing names"):
             land_names(listings.where(F.col("feed").isin(*NAME_FEEDS)), lake)
+
+    def records(worklist: DataFrame) -> DataFrame:
         with journal.stage("Landing records"):
-            landed = _land_listed(read_table(spark, data_dir, "api_responses"), worklist, lake)
-    return _landing_report(listings, landed)
+            return _land_listed(read_table(spark, data_dir, "api_responses"), worklist, lake)
+
+    with journal.stage("Fetch"):
+        with journal.stage("Listing urls"):
+            good, urls = _list_work(read_table(spark, data_dir, "api_listings"), lake)
+        _, landed = together(spark, lambda: names(good), lambda: records(urls))
+    return _landing_report(good, landed)
 
 
 def _feed_urls(listings: DataFrame) -> DataFrame:

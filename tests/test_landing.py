@@ -155,12 +155,15 @@ def test_fetch_job_logs_its_failure_and_can_be_restarted(spark, lake, catalog_di
     assert bag(report.values()) == stated_rows("fetch_and_land_catalog", catalog_dir)
     assert len(landed(lake, "creature")) == report["creature"].ids
     assert len(landed(lake, "generation")) == report["generation"].landed
-    lines = text_lines(lake.text("logs/fetch.log"))
-    assert [line.split(": ")[1] for line in lines[2:]] == [
+    entries = [line.split(": ")[1] for line in text_lines(lake.text("logs/fetch.log"))]
+    # Names are landed at the same time as records, so either may come first within a run.
+    names = "INFO] Landing names finished"
+    assert names in entries[1:3] and names in entries[5:7] and len(entries) == 8
+    assert [entry for entry in entries if entry != names] == [
+        "INFO] Listing urls finished",
         "ERROR] Landing records failed",
         "ERROR] Fetch failed",
         "INFO] Listing urls finished",
-        "INFO] Landing names finished",
         "INFO] Landing records finished",
         "INFO] Fetch finished",
     ]

@@ -70,6 +70,22 @@ def test_mart_replaces_its_predecessor_as_a_sorted_view(spark, lake, awkward_dir
     assert bag(lake.mart(name).read()) == bag(EXPECTED[name])
 
 
+def test_level_gaps_of_a_known_ranking(spark):
+    # The creature counts of twenty types, and the known distance from each down to the next level.
+    counts = [164, 137, 131, 125, 123, 96, 92, 89, 88, 85, 83, 79, 78, 78, 77, 73, 72, 58, 0, 0]
+    down = [27, 6, 6, 2, 27, 4, 3, 1, 3, 2, 4, 1, 1, 1, 4, 1, 14, 58, None, None]
+    groups = spark.createDataFrame(enumerate(counts), "type_name string, creature_count bigint")
+    assert bag(marts.type_mart(groups).select("creature_count", "prev_diff")) == bag(zip(counts, down))
+
+
+def test_row_gaps_of_a_known_ranking(spark):
+    # The creature counts of thirteen leading moves, and the known distance between neighbouring rows.
+    counts = [1070, 1070, 1068, 1067, 1065, 1064, 1061, 954, 950, 944, 944, 944, 942]
+    between = [0, 2, 1, 2, 1, 3, 107, 4, 6, 0, 0, 2]
+    groups = spark.createDataFrame(enumerate(counts), "move_id bigint, creature_count bigint")
+    assert bag(marts.move_mart(groups)) == bag(zip(range(13), counts, [None, *between], [*between, None]))
+
+
 def test_mart_can_be_published_to_a_database(spark, lake, small_dir):
     spark.sql("CREATE DATABASE IF NOT EXISTS data_marts")
     with scoped_settings(spark, {MART_DATABASE_SETTING: "data_marts"}):

@@ -83,3 +83,10 @@ def test_sets_are_collected_only_after_the_fan_out_is_undone(spark, catalog_dir,
 def test_top_rows_are_limited_before_the_shuffle(spark, catalog_dir, plan_of):
     fact = read_fact(spark, catalog_dir)
     assert "3, Partial" in plan_of(top_rows(fact, [fact.stat_value], 3, within=["type_id"]))
+
+
+def test_a_batch_reads_only_its_range_of_the_stored_keys(spark, lake, plan_of):
+    table = lake.keyed_table("state", "id bigint", ["id"])
+    table.upsert(spark.range(100), 0)
+    plan = plan_of(table.before(1, spark.range(90, 95)))
+    assert "GreaterThanOrEqual(id,90)" in plan and "LessThanOrEqual(id,94)" in plan

@@ -68,7 +68,7 @@ def test_real_files_are_staged_as_they_arrive(spark, lake, tmp_path):
 
     first = {"a/creature.json": "[{'1': None},\n {'2': {}, '3': {}}]", "a/old_creature.json": "{}"}
     assert history_after(first) == bag([("creature", "loaded", 2, 3)])
-    # The move file is cut off on purpose.
+    # The cut-off move file is made up for the test.
     later = {"b c/move.json": "{'move': [", "b c/type.json": " "}
     expected = [("creature", "loaded", 2, 3), ("move", "rejected", 0, 0), ("type", "loaded", 1, 0)]
     assert history_after(later) == bag(expected)

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from starhatch.operators.shapes import MOST_FIELDS
 from starhatch.plans import dimensions, drift, facts, marts, repairs, warehouse
 from starhatch.plans.audits import BadValuesError
 from starhatch.plans.staging import Staging
@@ -121,3 +122,12 @@ def test_typed_staging_widens_and_keeps_old_rows(spark, lake, tmp_path):
 def test_typed_staging_holds_every_good_answer(spark, data_dir):
     typed = drift.evolve_typed_staging(spark, data_dir).selectExpr("response_id", "CAST(record.id AS bigint)")
     assert bag(typed) == bag((row[0], row[4]) for row in stated_rows("route_responses", data_dir) if row[3] == "ok")
+
+
+def test_typed_staging_keeps_an_object_of_countless_keys_as_text(spark, lake, tmp_path):
+    seen_by = [{"k0": 0}, {f"k{number}": number for number in range(MOST_FIELDS + 1)}]
+    for number, keys in enumerate(seen_by, 1):
+        data_dir = write_tables(tmp_path, api_responses=[answer(number, id=number, seen_by=keys)])
+        drift.evolve_typed_staging(spark, data_dir, lake.root)
+    typed = drift.evolve_typed_staging(spark, data_dir, lake.root).orderBy("response_id")
+    assert [json.loads(row.record.seen_by) for row in typed.collect()] == seen_by
