@@ -9,10 +9,11 @@ is split by the next shared item, and what stays crowded is compared in tiles.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhatch.operators.frames import stack
+from starhatch.operators.itemsets import baskets_by_rarity, item_holders
 from starhatch.operators.joins import Lookup
 from starhatch.scratch import materialize
 
@@ -21,11 +22,13 @@ AFFORDABLE_PAIRS_PER_ENTRY = 32
 TILE = 256
 
 
-def similar_pairs(baskets: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_pairs(holdings: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs ``owner_a`` < ``owner_b`` with a Jaccard ``similarity`` of at least a threshold below 1.
 
-    Owners with equal sets are compared as one, and told apart again only in the result.
+    Takes ``stored_holdings``. Owners with equal sets are compared as one, and told apart again only in the result.
     """
+    comparable = holdings.join(F.broadcast(_alone_in_size(holdings, threshold)), "owner", "left_anti")
+    baskets = baskets_by_rarity(comparable, item_holders(holdings))
     set_key = F.unhex(F.sha2(F.col("items.item").cast("string"), 256))
     owners = materialize(baskets.withColumn("set_key", set_key))
     tiles = F.ceil(F.count("*") / TILE).alias("tiles")
@@ -39,6 +42,20 @@ def similar_pairs(baskets: DataFrame, threshold: Fraction) -> DataFrame:
     return _owner_pairs(similar.unionByName(equal), sets.join(owners.drop("items")))
 
 
+def _alone_in_size(holdings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The owners that no other comes close enough to in size, such as a giant, whose set need not be collected.
+
+    Their sizes lie a constant factor apart, so at 80% there are under 200 of them. The window sees one row per
+    distinct size, which is at most sqrt(2N) for N holdings.
+    """
+    owners = holdings.groupBy("owner").agg(F.count("*").alias("size"))
+    sizes = owners.groupBy("size").agg(F.count("*").alias("owners"), F.min("owner").alias("owner"))
+    size, upwards = F.col("size"), Window.orderBy("size")
+    smaller, larger = F.lag(size).over(upwards), F.lead(size).over(upwards)
+    close = _reaches(smaller, smaller, size, threshold) | _reaches(size, size, larger, threshold)
+    return sizes.withColumn("alone", (F.col("owners") == 1) & ~close.eqNullSafe(True)).where("alone").select("owner")
+
+
 def _reaches(shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (size_a + size_b - shared) * threshold.numerator
 

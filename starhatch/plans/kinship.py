@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.operators.graph import connected_components
-from starhatch.operators.itemsets import baskets_by_rarity, item_holders, stored_holdings
+from starhatch.operators.itemsets import stored_holdings
 from starhatch.operators.joins import lookup
 from starhatch.operators.neighbours import nearest_neighbours
 from starhatch.operators.similarity import similar_pairs
@@ -41,8 +41,7 @@ def similar_movesets(spark: SparkSession, data_dir: str, min_percent: int = 80)
     """
     if not 0 < min_percent < 100:
         raise ValueError("min_percent must lie between 0 and 100; identical_movesets finds the equal sets.")
-    holdings = stored_holdings(held_moves(read_fact(spark, data_dir)))
-    pairs = similar_pairs(baskets_by_rarity(holdings, item_holders(holdings)), Fraction(min_percent, 100))
+    pairs = similar_pairs(stored_holdings(held_moves(read_fact(spark, data_dir))), Fraction(min_percent, 100))
     return pairs.toDF("creature_a", "creature_b", "shared_moves", "similarity")
 
 

@@ -12,7 +12,7 @@ from starhatch.sinks.lake import Lake
 from starhatch.sources.api import good_responses
 from starhatch.sources.landing import feed_files
 from starhatch.sources.tables import stream_table
-from starhatch.streaming.runner import catch_up
+from starhatch.streaming.runner import catch_up, first_deliveries
 
 CONTENT_KEY = ("url", "digest")
 SIGHTINGS_SCHEMA = (
@@ -55,7 +55,7 @@ def _merge_sightings(sightings: DataFrame, *extras: Column) -> DataFrame:
 def _single_sightings(responses: DataFrame) -> DataFrame:
     """Each good answer once, as the only sighting of its content."""
     answers = good_responses(responses).select("response_id", *CONTENT_KEY, "fetched_at")
-    return answers.dropDuplicates(["response_id"]).select(
+    return first_deliveries(answers, ["response_id"]).select(
         F.col("response_id").alias("first_response_id"),
         *CONTENT_KEY,
         F.col("fetched_at").alias("first_seen"),
@@ -88,7 +88,7 @@ def stream_distinct_responses(
 
     responses = stream_table(spark, data_dir, "api_responses", files_per_batch).where(F.col("status") == 200)
     responses = responses.withColumn("digest", fingerprint(F.col("body")))
-    # The bodies go around the stateful step, which would shuffle all copies of one to the same task.
+    # The bodies go around the stateful step, so that they are shuffled only once, and each distinct one per task.
     rows = stack([_single_sightings(responses), responses.select(*CONTENT_KEY, "body")])
     catch_up(rows, lake, "distinct_responses", apply_batch)
     return sightings.read().drop("digest")

@@ -14,7 +14,7 @@ from starhatch.sinks.lake import Lake
 from starhatch.sources.api import LISTING_ORDER, generation_readings
 from starhatch.sources.runlog import ends_fetch, log_entries
 from starhatch.sources.tables import stream_table
-from starhatch.streaming.runner import catch_up
+from starhatch.streaming.runner import catch_up, first_deliveries
 
 SESSION_GAP = timedelta(minutes=5)
 
@@ -37,7 +37,7 @@ def stream_daily_generation_count(
     """
     lake = Lake(spark, out_dir)
     readings = generation_readings(stream_table(spark, data_dir, "api_listings", files_per_batch))
-    days = readings.dropDuplicates(["listing_id"]).groupBy(F.to_date("fetched_at").alias("day"))
+    days = first_deliveries(readings, ["listing_id"]).groupBy(F.to_date("fetched_at").alias("day"))
     days = days.agg(
         F.count("*").alias("readings"),
         F.min("announced").alias("min_count"),
@@ -66,7 +66,7 @@ def stream_fetch_windows(
         F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"),
     )
     window = F.window("fetched_at", "10 minutes", "5 minutes")
-    windows = requests.dropDuplicates(["response_id"]).groupBy(window["start"].alias("window_start"), "route")
+    windows = first_deliveries(requests, ["response_id"]).groupBy(window["start"].alias("window_start"), "route")
     windows = windows.agg(
         F.count("*").alias("requests"),
         F.count_if("failed").alias("errors"),
@@ -129,5 +129,5 @@ def stream_log_sessions(
         at_least(F.col("level"), "ERROR").cast("int").alias("errors"),
         ends_fetch().alias("finished"),
     )
-    catch_up(entries.dropDuplicates(["run_id", "line_no"]), lake, "log_sessions", apply_batch)
+    catch_up(first_deliveries(entries, ["run_id", "line_no"]), lake, "log_sessions", apply_batch)
     return sessions.read()

@@ -1,7 +1,8 @@
-"""Running a stream until it has caught up."""
+"""What the streams share: dropping redeliveries, and running until they have caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starhatch.scratch import short_lived_scratch
@@ -17,6 +18,20 @@ STATE_SETTINGS = {
 }
 
 
+def first_deliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream of slim rows without those whose key was delivered before, in this batch or an earlier one.
+
+    On a stream, ``dropDuplicates`` has no step ahead of its shuffle, so a flood of copies of one row would all go
+    to one task. Each task therefore drops the copies within its own Arrow batches first.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates(list(key))
+
+
 def catch_up(
     stream: DataFrame, lake: Lake, name: str, apply_batch: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:

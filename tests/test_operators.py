@@ -181,13 +181,13 @@ def test_similar_pairs_equal_brute_force_in_crowded_buckets(spark, monkeypatch,
     for name, value in {"CROWDED_BUCKET": 8, "AFFORDABLE_PAIRS_PER_ENTRY": 1, "TILE": 16}.items():
         monkeypatch.setattr(similarity, name, value)
     baskets = [*random_baskets(250, 12, 11), *[frozenset(range(6))] * 70, frozenset([99]), frozenset([99])]
+    baskets += [frozenset(range(size)) for size in (40, 50, 70, 900)]
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(baskets), 2)
         if Fraction(len(one & other), len(one | other)) >= threshold
     ]
-    holdings = holdings_of(spark, baskets)
-    assert bag(similar_pairs(baskets_by_rarity(holdings, item_holders(holdings)), threshold)) == bag(expected)
+    assert bag(similar_pairs(holdings_of(spark, baskets), threshold)) == bag(expected)
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

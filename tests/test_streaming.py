@@ -3,7 +3,9 @@
 import pytest
 
 from starhatch.jobs import all_jobs
+from starhatch.sources.tables import stream_table
 from starhatch.streaming import ingest, monitors
+from starhatch.streaming.runner import first_deliveries
 from tests import awkward
 from tests.support import bag, stated_rows, stopped_while_writing, write_tables
 
@@ -48,6 +50,16 @@ def test_every_stream_is_tested():
     assert STOPS.keys() == {name for name in all_jobs() if name.startswith("stream_")}
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    data_dir = write_tables(tmp_path, run_log=[(1, 1, "again")] * 30_000 + [(1, 2, None)])
+    lines = first_deliveries(stream_table(spark, data_dir, "run_log"), ["run_id", "line_no"])
+    writer = lines.writeStream.format("memory").queryName("delivered").trigger(availableNow=True)
+    stream = writer.option("checkpointLocation", str(tmp_path / "position")).start()
+    stream.awaitTermination()
+    assert bag(spark.table("delivered")) == bag([(1, 1, "again"), (1, 2, None)])
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_entry_joins_two_sessions(spark, lake, tmp_path):
     def sessions_after(*minutes):
         lines = [(1, minute, f"[01-04-2024 10:{minute}:00: INFO] Working") for minute in minutes]
