@@ -1 +1,5 @@
-"""DataFrame operators that know nothing about the catalog and stay balanced under hot keys."""
+"""DataFrame operators that know nothing about the catalog and stay balanced under hot keys.
+
+Functions that run in Python workers are defined inside other functions. Spark then ships their code with the task,
+and the executors do not need this package.
+"""

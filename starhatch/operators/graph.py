@@ -36,6 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         targets = Lookup.of(_smallest_neighbours(stars, step), ["node"])
         moves.append(targets.table)
         edges = stars
+        # Each pass moves one end of every edge and swaps the ends.
         for _ in edges.columns:
             edges = targets.join(edges).select(F.col("other").alias("node"), F.col("target").alias("other"))
 
@@ -62,6 +63,7 @@ def _local_stars(most_edges: int):
         ids, first, ends = np.unique(np.concatenate([node, other]), return_index=True, return_inverse=True)
         by_hash = np.argsort(np.concatenate([node_hash, other_hash])[first], kind="stable")
         ids, ends = ids[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        # Nodes are now numbered in hash order. Hook each edge's larger root to its smaller one, then flatten the trees.
         root = np.arange(len(ids))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
@@ -70,7 +72,7 @@ def _local_stars(most_edges: int):
         moved = ids != ids[root]
         return pa.record_batch({"node": ids[moved], "other": ids[root][moved]})
 
-    def contract(batches):
+    def chunk_by_chunk(batches):
         chunk = []
         for batch in batches:
             chunk.append(batch)
@@ -80,7 +82,7 @@ def _local_stars(most_edges: int):
         if chunk:
             yield stars(chunk)
 
-    return contract
+    return chunk_by_chunk
 
 
 def item_page_rank(holdings: DataFrame, iterations: int, damping: float) -> DataFrame:

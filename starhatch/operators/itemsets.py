@@ -47,6 +47,7 @@ def _anchored(branches: DataFrame) -> DataFrame:
 
 
 def _roots(baskets: DataFrame, tail: str) -> DataFrame:
+    """Each basket as a branch with an empty prefix."""
     prefix = F.array().cast("array<bigint>").alias("prefix")
     return baskets.select(prefix, F.col(tail).alias("tail"), F.lit(1).alias("weight"))
 

@@ -26,7 +26,7 @@ def latest(
 
 
 def _backwards(rows: DataFrame, order: Sequence[str]) -> list[Column]:
-    """Values that sort the other way round than some non-null timestamp and integer columns."""
+    """Values that sort in the reverse order of some non-null timestamp and integer columns."""
     kinds = dict(rows.dtypes)
     return [calendar_start() - F.col(name) if kinds[name] == "timestamp_ntz" else F.bitwise_not(name) for name in order]
 

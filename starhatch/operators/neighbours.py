@@ -49,6 +49,8 @@ def _curve_blocks(points: DataFrame, count: int) -> DataFrame:
 
 
 def _z_codes(curves: int, seed: int):
+    """Give each point its place on every curve: the bits of its rotated and shifted coordinates, interleaved."""
+
     def encode(batches):
         for batch in batches:
             vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
@@ -73,6 +75,8 @@ def _z_codes(curves: int, seed: int):
 
 
 def _block_search(k: int):
+    """Find each point's ``k`` nearest within one block, with a single matrix product."""
+
     def search(block):
         block = block.sort_by("id")
         ids = block["id"].to_numpy()

@@ -57,6 +57,7 @@ def _alone_in_size(holdings: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _reaches(shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
+    """Whether two sets with so many shared items are similar; in whole numbers, so that the boundary is exact."""
     return shared * threshold.denominator >= (size_a + size_b - shared) * threshold.numerator
 
 
@@ -87,6 +88,7 @@ def _measure(entries: DataFrame) -> tuple[DataFrame, int, int]:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``id_a`` < ``id_b`` of sets that meet in a bucket and could still share enough items."""
     # Two different sets that are similar share at least this many items.
     deepest = math.ceil(threshold / (1 - threshold))
     start = {"bucket": F.lit(0), "used": F.lit(0), "reach": F.size("items").cast("bigint")}
@@ -111,6 +113,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that are similar, with the numbers of items that are ``shared`` and that ``either`` has."""
     for name in ("a", "b"):
         side = sets.select("set_id", F.struct("set_id", "tiles"), "items.item")
         candidates = candidates.join(side.toDF(f"id_{name}", name, f"items_{name}"), f"id_{name}")

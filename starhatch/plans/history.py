@@ -101,6 +101,7 @@ def weekly_type_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = Window.orderBy("week_start")
     weeks = documents.select("week_start").distinct()
     weeks = weeks.withColumns({"week": F.row_number().over(calendar), "weeks": F.count("*").over(Window.partitionBy())})
+    # 53 rows a year at most.
     weeks = F.broadcast(weeks)
 
     states = latest(creature_records(documents, "type_ids"), ["creature_id", "week_start"], DOCUMENT_ORDER)
