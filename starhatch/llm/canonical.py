@@ -12,7 +12,8 @@ LITERAL, NUMBER, UNIT, NAME, _FUNCTION_WORD = range(5)
 
 # English numerals, units that may follow a number, and words that are no names even with a capital.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"""
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+    billion"""
 UNITS = """mm cm m km meter metre kilometer kilometre centimeter centimetre inch inches foot feet ft yard mile mg g kg
     gram kilogram ounce oz pound lb ton tonne ml l liter litre gallon cup second sec minute min hour hr h day week month
     year cent dollar euro yen usd eur gbp percent degree mph kph kb mb gb"""

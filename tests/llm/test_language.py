@@ -31,7 +31,8 @@ def test_held_out_documents_are_classified_rightly(spark, catalog_dir):
 
 def test_odd_rows_get_defined_predictions(spark):
     greek = [(100 + number, prose(number, 30).translate(TO_GREEK), "el", "old") for number in range(60)]
-    docs = frame(spark, [(*row, "xx", "old") for row in odd_rows()] + greek + [(99, "βαδε κιλο", None, "")], LABELLED)
+    greek.append((99, "βαδε κιλο", None, ""))
+    docs = frame(spark, [(*row, "xx", "old") for row in odd_rows()] + greek, LABELLED)
     model = train_language_model(docs, Training(rows_per_language=10))
     rows = identify_languages(docs, model).collect()
     predicted = {row.doc_id: row.lang_pred for row in rows}

@@ -49,7 +49,8 @@ def plain_groups(rows, width):
 def test_sets_and_links_equal_plain_python(texts, width, percent):
     plain, array = [plain_set(text, width) for text in texts], pa.array(texts, pa.string())
     sets, rows = exact_sets(array, width), range(len(texts))
-    assert np.diff(sets.offsets).tolist() == np.diff(hashed_sets(array, width).offsets).tolist() == list(map(len, plain))
+    for built in (sets, hashed_sets(array, width)):
+        assert np.diff(built.offsets).tolist() == list(map(len, plain))
     found = smallest_reachable(rows, spanning_links(sets, percent))
     assert found == smallest_reachable(rows, plain_links(plain, percent))
 

@@ -61,7 +61,8 @@ def test_equal_windows_are_found_across_the_borders_of_shards():
 @pytest.mark.parametrize("options", [{"width": 50}, {"width": 11, "most_route_bytes": 300}])
 def test_removal_equals_brute_force(spark, options):
     base, passage = prose("base", 400), prose("passage", 60)
-    rows = [*odd_rows(), (None, base), (20, "x" * 49), (21, "x" * 50), (22, "x" * 5000), (23, "é" * 30), (24, "é" * 25)]
+    rows = [*odd_rows(), (None, base), (20, "x" * 49), (21, "x" * 50), (22, "x" * 5000)]
+    rows += [(23, "é" * 30), (24, "é" * 25)]
     rows += [(100 - number, edited(base, number, 6)) for number in range(40)]
     rows += [(200 + number, f"{prose(number, 9)} {passage} {prose(-number - 1000, 9)}") for number in range(40)]
     # A repeat within one document stays, and so does a string that only two documents together have.
@@ -77,8 +78,9 @@ def test_a_corpus_without_windows_loses_nothing(spark, rows):
 
 def test_the_job_equals_brute_force_on_the_sample(spark, catalog_dir):
     docs = jobs.read_corpus_table(spark, catalog_dir).select("doc_id", "text").collect()
+    sizes = [len(doc.text.encode()) for doc in docs]
     expected = [
-        (doc_id, len(doc.text.encode()), len(doc.text.encode()) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc, (doc_id, runs, kept) in zip(docs, plain_removal(docs, 50))
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        for size, (doc_id, runs, kept) in zip(sizes, plain_removal(docs, 50))
     ]
     assert sorted(map(tuple, jobs.repeated_passages(spark, catalog_dir).collect())) == sorted(expected)
