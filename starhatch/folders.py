@@ -20,3 +20,16 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below a path."""
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not yet in use."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")

@@ -1,10 +1,12 @@
 """Parsing that is strict about JSON syntax and lenient about its shape.
 
-``from_json`` reads a well-shaped text about twice as fast as a variant does, but one value of the wrong kind
-costs it the neighbouring values too. Such a text is read again as a variant, whose cast nulls only the misfit.
-"""
+``from_json`` is fast, but one value of the wrong kind costs it the neighbouring values too. Such a text is split
+into its members or elements, and each of these is read as a variant, whose cast nulls only the misfit.
 
-from collections.abc import Callable
+Spark's parsers round long numbers, and hand out a string and a number as the same text. A text is therefore
+*tagged* before it is split: the string ``"a"`` becomes ``"|a"``, and the number ``1.50`` becomes ``"1.50|"``. The
+parts of a tagged text tell their kind by their first character, and untagging restores their spelling.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,44 +16,60 @@ from starhatch.functions.basics import bind
 # The shape of an object of which only the keys matter.
 KEYS_ONLY = "map<string,struct<>>"
 
-STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+STRING_TOKEN = rf'"{_STRING_BODY}"'
 _ZERO_FRACTION = r"\.0++(?![0-9eE])"
 _UP_TO_ZERO_FRACTION = rf'\G((?:[^".]++|{STRING_TOKEN}|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION})'
 
 _END_MARK = "starhatch:end-of-text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+# A smaller text cannot outgrow the 128 MiB of a variant.
+_SAFE_VARIANT_BYTES = 16 << 20
 
 
-def keep_fractions(text: Column) -> Column:
-    """Give numbers like ``12.0`` an exponent, since a variant would otherwise print them as whole numbers."""
-    return F.when(text.contains(".0"), F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$1e0")).otherwise(text)
-
-
-def _if_parsed_to_end(text: Column, shape: str, read: Callable[[Column], Column]) -> Column:
-    """Apply ``read`` to the text's value; null if the text is not exactly one JSON value.
+def _strictly(text: Column, shape: str) -> Column:
+    """A list of the text's one value; null unless the text is exactly one JSON value that fits the shape.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore put in an
     envelope and followed by an end mark, which is the only other key if nothing stands between.
     """
     envelope = F.concat(F.lit('{"members":{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}'))
-    quick = F.from_json(envelope, f"members map<string,{shape}>, misfit string", _STRICT)
-    tolerant = F.try_variant_get(F.try_parse_json(bind(envelope, keep_fractions)), "$.members", f"map<string,{shape}>")
-    members = bind(quick, lambda parsed: F.when(parsed["misfit"].isNull(), parsed["members"]).otherwise(tolerant))
 
-    def if_alone(found: Column) -> Column:
-        return F.when((F.size(found) == 2) & F.map_contains_key(found, _END_MARK), read(found["value"]))
+    def if_alone(parsed: Column) -> Column:
+        found = parsed["members"]
+        is_alone = parsed["misfit"].isNull() & (F.size(found) == 2) & F.map_contains_key(found, _END_MARK)
+        return F.when(is_alone, F.array(found["value"]))
+
+    return bind(F.from_json(envelope, f"members map<string,{shape}>, misfit string", _STRICT), if_alone)
+
 
-    return bind(members, if_alone)
+def _leniently(text: Column, shape: str) -> Column:
+    """Valid JSON as a value of the given type, in which whatever is of another kind is null."""
+    if shape == KEYS_ONLY:
+        return F.transform_values(_parts(text, "map<string,string>"), lambda _key, _value: F.lit(None).cast("struct<>"))
+    if shape.startswith("map<string,"):
+        return F.transform_values(member_texts(text), lambda _, part: _leniently(part, shape[len("map<string,") : -1]))
+    if shape.startswith("array<"):
+        return F.transform(element_texts(text), lambda part: _leniently(part, shape[len("array<") : -1]))
+    # A variant would print 12.0 as a whole number, unless it has an exponent.
+    with_fractions = F.when(text.contains(".0"), F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$1e0")).otherwise(text)
+    refusal = F.raise_error("A JSON record with a value of the wrong kind is too large to be read")
+    variant = F.coalesce(F.try_parse_json(with_fractions), F.when(F.octet_length(text) > _SAFE_VARIANT_BYTES, refusal))
+    return F.try_variant_get(variant, "$", shape)
 
 
 def parse_as(text: Column, shape: str) -> Column:
-    """JSON text as a value of the given type; null if it does not parse to its end or is of another kind."""
-    return _if_parsed_to_end(text, shape, lambda value: value)
+    """JSON text as a value of the given type; null if it does not parse to its end or is of another kind.
+
+    A map or list may be of any size. A single record that has a misfit and exceeds a variant raises an error.
+    """
+    reread = F.when(is_json(text), F.array(_leniently(text, shape)))
+    return F.coalesce(_strictly(text, shape), reread)[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value."""
-    return _if_parsed_to_end(text, "struct<>", lambda _: F.lit(True)).isNotNull()
+    return _strictly(text, "string").isNotNull()
 
 
 def object_keys(text: Column) -> Column:
@@ -59,13 +77,53 @@ def object_keys(text: Column) -> Column:
     return F.map_keys(parse_as(text, KEYS_ONLY))
 
 
+def tag(text: Column) -> Column:
+    """Valid JSON with its strings and numbers tagged."""
+    return F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)', '"$2|$1"')
+
+
+def untag(part: Column) -> Column:
+    """The JSON text of a part of a tagged text."""
+    as_list = F.to_json(F.array(F.substr(part, F.lit(2))))
+    return (
+        F.when(part.isNull(), "null")
+        .when(part.startswith("|"), F.btrim(as_list, F.lit("[]")))
+        .when(part.endswith("|"), F.btrim(part, F.lit("|")))
+        .otherwise(F.regexp_replace(part, rf'(")\|({_STRING_BODY}")|"([^"|]++)\|"', "$1$2$3"))
+    )
+
+
+def _parts(text: Column, shape: str) -> Column:
+    return F.when(text.rlike(r"\A\s*+\{" if shape.startswith("map") else r"\A\s*+\["), F.from_json(text, shape))
+
+
+def tagged_members(tagged: Column) -> Column:
+    """The parts of a tagged object under their plain keys; null for any other value."""
+    return F.transform_keys(_parts(tagged, "map<string,string>"), lambda key, _: F.substr(key, F.lit(2)))
+
+
+def tagged_elements(tagged: Column) -> Column:
+    """The parts of a tagged list; null for any other value."""
+    return _parts(tagged, "array<string>")
+
+
+def member_texts(text: Column) -> Column:
+    """The members of valid JSON, each as JSON text with the same value; null if it is no object."""
+    return F.transform_values(tagged_members(tag(text)), lambda _, part: untag(part))
+
+
+def element_texts(text: Column) -> Column:
+    """The elements of valid JSON, each as JSON text with the same value; null if it is no list."""
+    return F.transform(tagged_elements(tag(text)), untag)
+
+
 def parse_members(text: Column) -> Column:
-    """A JSON object as a map of variants, which print again as the values that they were."""
-    return bind(keep_fractions(text), lambda kept: parse_as(kept, "map<string,variant>"))
+    """``member_texts`` of any text; null unless it is exactly one JSON object."""
+    return F.when(is_json(text), member_texts(text))
 
 
 def member_text(key: Column, value_json: Column) -> Column:
-    """``"key":value`` for a numeric key and a value that already is JSON text."""
+    """``"key":value`` for a key that needs no escapes and a value that already is JSON text."""
     return F.concat(F.lit('"'), key.cast("string"), F.lit('":'), value_json)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import bind
-from starhatch.functions.jsontext import KEYS_ONLY, STRING_TOKEN, is_json, parse_as
+from starhatch.functions.jsontext import KEYS_ONLY, STRING_TOKEN, element_texts, is_json, parse_as
 
 _ANY_STRING = rf"{STRING_TOKEN}|'(?:[^'\\]++|\\.)*+'"
 # A stretch in which every quote delimits a string. Most files are a handful of these.
@@ -71,7 +71,7 @@ def _documents_of_json(text: Column) -> Column:
 
     def several(elements: Column) -> Column:
         all_objects = F.forall(elements, lambda element: element.isNotNull())
-        return F.when(all_objects, F.zip_with(parse_as(text, "array<string>"), elements, _document))
+        return F.when(all_objects, F.zip_with(element_texts(text), elements, _document))
 
     in_outer_array = bind(parse_as(text, f"array<{KEYS_ONLY}>"), several)
     return F.when(text.rlike(r"\A\s*+\["), in_outer_array).otherwise(bind(parse_as(text, KEYS_ONLY), single))
@@ -86,7 +86,6 @@ def whole_file_documents(content: Column) -> Column:
     return bind(F.when(is_blank(content), "{}").otherwise(literal_to_json(content)), _documents_of_json)
 
 
-def line_documents(content: Column) -> Column:
-    """Like ``whole_file_documents``, for a file with one JSON document per line."""
-    lines = F.filter(F.split(content, "\n"), lambda line: ~is_blank(line))
-    return F.flatten(F.transform(lines, _documents_of_json))
+def lines_as_list(content: Column) -> Column:
+    """A text of one JSON document per line as one outer array of them."""
+    return F.concat(F.lit("["), F.replace(F.btrim(content, F.lit("\n")), F.lit("\n"), F.lit(",")), F.lit("]"))

@@ -40,7 +40,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> KeyFilter:
 
 
 def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, where rows with equal keys are copies. ``rows`` is read more than once, so it should be a scan."""
+    """One row per key, where rows with equal keys are copies. ``rows`` is read repeatedly, so it should be a scan."""
     suspects, singles = repeated_keys(rows, key).split(rows)
     return singles.unionByName(suspects.dropDuplicates(list(key)))
 

@@ -1,5 +1,6 @@
 """Small helpers that shape a plan."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
@@ -31,3 +32,8 @@ def distinct_names(names: Iterable[str]) -> list[str]:
         turn = seen[name.lower()]
         distinct.append(name if turn == 1 else f"{name} ({turn})")
     return distinct
+
+
+def original_names(names: Iterable[str]) -> list[str]:
+    """Undo ``distinct_names``, for names that did not end in a bracketed number themselves."""
+    return [re.sub(r" \(\d+\)\Z", "", name) for name in names]

@@ -99,15 +99,16 @@ def item_page_rank(holdings: DataFrame, iterations: int, damping: float) -> Data
         return rows.groupBy(side).agg(degree.alias("degree"), (score / degree).alias("share"))
 
     def start(side: str) -> Lookup:
-        return Lookup.of(shares_of(edges, side, F.lit(1.0)), [side]).tuned_for(edges)
+        return Lookup.of(shares_of(edges, side, F.lit(1.0)), [side])
 
     sides = dict(zip(edges.columns, together(edges.sparkSession, *(partial(start, side) for side in edges.columns))))
     source, target = ("owner", "item") if iterations % 2 else ("item", "owner")
     shares = sides[source].table
-    for iteration in range(1, iterations + 1):
-        inflow = sides[source].refreshed(shares).join(edges)
-        shares = shares_of(inflow, target, 1 - damping + damping * F.sum("share"))
-        if iteration % ITERATIONS_PER_STORED_RESULT == 0:
-            shares = materialize(shares)
-        source, target = target, source
+    with sides["owner"].repeatedly(edges) as from_owners, sides["item"].repeatedly(edges) as from_items:
+        for iteration in range(1, iterations + 1):
+            inflow = from_owners(shares) if source == "owner" else from_items(shares)
+            shares = shares_of(inflow, target, 1 - damping + damping * F.sum("share"))
+            if iteration % ITERATIONS_PER_STORED_RESULT == 0 or iteration == iterations:
+                shares = materialize(shares)
+            source, target = target, source
     return shares.select("item", "degree", (F.col("share") * F.col("degree")).alias("score"))

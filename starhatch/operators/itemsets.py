@@ -6,11 +6,12 @@ frequent are cut from the tails before each step, and equal branches merge. Bask
 first, so the most popular items have short tails that merge into a handful of rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhatch.operators.frames import stack
-from starhatch.operators.joins import lookup
+from starhatch.operators.joins import Lookup, lookup
+from starhatch.operators.ranking import top_rows
 from starhatch.scratch import materialize
 
 ANCHORS_PER_TILE = 64
@@ -22,10 +23,10 @@ def stored_holdings(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.toDF("owner", "item"))
 
 
-def item_holders(holdings: DataFrame, min_holders: int = 1, *extras: Column) -> DataFrame:
+def item_holders(holdings: DataFrame, min_holders: int = 1) -> DataFrame:
     """The number of ``holders`` of each ``item`` that has enough of them."""
-    counts = holdings.groupBy("item").agg(F.count("*").alias("holders"), *extras)
-    return counts.where(F.col("holders") >= min_holders).select("holders", *counts.drop("holders").columns)
+    counts = holdings.groupBy("item").agg(F.count("*").alias("holders"))
+    return counts.where(F.col("holders") >= min_holders).select("holders", "item")
 
 
 def baskets_by_rarity(holdings: DataFrame, items: DataFrame) -> DataFrame:
@@ -52,30 +53,51 @@ def _roots(baskets: DataFrame, tail: str) -> DataFrame:
     return baskets.select(prefix, F.col(tail).alias("tail"), F.lit(1).alias("weight"))
 
 
-def _giant_bit(holdings: DataFrame, most: int, giant_basket: int) -> Column:
-    """A bit of its own for each of the few owners with the largest baskets, if these are giant; 0 for the others."""
-    sizes = holdings.groupBy("owner").count().where(F.col("count") >= giant_basket)
-    giants = sizes.orderBy(F.desc("count"), "owner").limit(min(most, 63)).collect()
-    bits = [F.when(F.col("owner") == giant.owner, 1 << place) for place, giant in enumerate(giants)]
-    return F.coalesce(*bits, F.lit(0))
+def _expanded_pairs(holdings: DataFrame, items: DataFrame) -> DataFrame:
+    """All pairs within the baskets. Partners are summed in the task that finds them, and only the sums are shuffled."""
+    branches = _anchored(_roots(baskets_by_rarity(holdings, items), "items"))
+    others = [f"other_{column}" for column in items.columns]
+    pairs = branches.select("anchor.*", F.inline("tail").alias(*others), "weight")
+    return pairs.groupBy(*items.columns, *others).agg(F.sum("weight").alias("together"))
+
+
+def _pairs_sparing_giants(holdings: DataFrame, items: DataFrame, giants: Lookup, min_count: int) -> DataFrame:
+    """The exact counts of some pairs that include all frequent ones.
+
+    An item is left out of the ``min_count - 1`` largest giant baskets that hold it. The smallest basket with a
+    frequent pair still has both its items, so the pair comes up, and the spared baskets are then asked for it.
+    """
+    in_giants = materialize(giants.join(holdings))
+    spared = materialize(top_rows(in_giants, [F.desc("count"), F.col("owner")], min_count - 1, within=["item"]))
+    pairs = _expanded_pairs(holdings.join(spared, ["owner", "item"], "left_anti"), items)
+    pair = pairs.columns[:-1]
+    sparing = spared.groupBy("item").agg(F.collect_list("owner").alias("spared"))
+    for side in ("", "other_"):
+        pairs = lookup(pairs, sparing.toDF(f"{side}item", f"{side}spared"), [f"{side}item"], "left")
+        pairs = materialize(pairs.withColumn(f"{side}spared", F.coalesce(f"{side}spared", F.array())))
+
+    def holding_too(side: str, other: str) -> DataFrame:
+        asked = pairs.select(*pair, F.explode(F.array_except(f"{other}spared", f"{side}spared")).alias("owner"))
+        held = in_giants.select("owner", F.col("item").alias(f"{side}item"))
+        return asked.join(held, held.columns, "left_semi").withColumn("together", F.lit(1))
+
+    in_both = F.col("together") + F.size(F.array_intersect("spared", "other_spared"))
+    counts = stack([pairs.withColumn("together", in_both), holding_too("", "other_"), holding_too("other_", "")])
+    return counts.groupBy(*pair).agg(F.sum("together").alias("together"))
 
 
 def frequent_pairs(holdings: DataFrame, min_count: int, giant_basket: int = GIANT_BASKET) -> DataFrame:
     """The ``rarer`` and ``commoner`` (holders, item) that at least ``min_count`` owners hold ``together``.
 
-    Only items with enough holders are paired. Partners are summed in the task that finds them, and only the sums
-    are shuffled.
-
-    Fewer than ``min_count`` owners cannot make a pair frequent alone. That many giant baskets are therefore never
-    collected or expanded: each marks its items with a bit, and counts for the pairs that other owners bring up.
+    Only items with enough holders are paired. A giant basket is expanded only over the items that
+    ``min_count - 1`` larger ones have too, however many giants there are.
     """
-    bit = _giant_bit(holdings, min_count - 1, giant_basket)
-    items = item_holders(holdings, min_count, F.bit_or(bit).alias("giants"))
-    branches = _anchored(_roots(baskets_by_rarity(holdings.where(bit == 0), items), "items"))
-    others = [f"other_{column}" for column in items.columns]
-    pairs = branches.select("anchor.*", F.inline("tail").alias(*others), "weight").groupBy(*items.columns, *others)
-    in_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("other_giants")))
-    pairs = pairs.agg((F.sum("weight") + in_giants).alias("together"))
+    items = item_holders(holdings, min_count)
+    giants = Lookup.of(holdings.groupBy("owner").count().where(F.col("count") >= giant_basket), ["owner"])
+    if giants.table.isEmpty():
+        pairs = _expanded_pairs(holdings, items)
+    else:
+        pairs = _pairs_sparing_giants(holdings, items, giants, min_count)
     return pairs.where(F.col("together") >= min_count).select(
         F.struct("holders", "item").alias("rarer"),
         F.struct(F.col("other_holders").alias("holders"), F.col("other_item").alias("item")).alias("commoner"),

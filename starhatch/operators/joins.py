@@ -5,8 +5,9 @@ only after the large side has been shuffled. Measuring the small side first avoi
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ ROWS_PER_SALT = 20_000
 MOST_SALTS = 50_000
 MOST_HOT_KEYS = 100_000
 
+# What a value costs at least in a broadcast, however well Parquet compresses it.
+BYTES_PER_VALUE = 8
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
@@ -29,33 +33,51 @@ def broadcast_limit(spark: SparkSession) -> int:
 class Lookup:
     """A table with few rows per key, ready to be joined to many rows per key.
 
-    The table is written and measured first. Within the session's broadcast limit it is broadcast, and the other
-    side is not shuffled at all. Beyond it the join is a shuffle join in which hot keys are salted.
+    The table is written and measured first. If both its files and its count of values are within the session's
+    broadcast limit, it is broadcast, and the other side is not shuffled at all. Beyond that the join is a shuffle
+    join in which hot keys are salted.
     """
 
     table: DataFrame
     on: Sequence[str]
     is_small: bool
-    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
-        stored, size = materialize_measured(table)
-        return cls(stored, list(on), size <= broadcast_limit(table.sparkSession))
-
-    def tuned_for(self, rows: DataFrame) -> "Lookup":
-        """Find the hot keys once, for rows that will be joined again and again."""
-        return self if self.is_small else replace(self, hot=materialize(hot_keys(rows, self.on)))
+        return cls.of_stored(*materialize_measured(table), on)
 
-    def refreshed(self, table: DataFrame) -> "Lookup":
-        """The same keys and columns with new values, for which the size check still holds."""
-        return replace(self, table=table)
+    @classmethod
+    def of_stored(cls, stored: DataFrame, size: int, on: Sequence[str]) -> "Lookup":
+        """For a table that already lies in Parquet files of ``size`` bytes."""
+        limit = broadcast_limit(stored.sparkSession)
+        most_rows = limit // (BYTES_PER_VALUE * len(stored.columns))
+        # Different keys take a byte each even when compressed, so the smallest tables need no count.
+        return cls(stored, list(on), size <= limit and (size <= most_rows or stored.count() <= most_rows))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table: inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        return salted_join(rows, self.table, self.on, hot_keys(rows, self.on) if self.hot is None else self.hot, how)
+        return salted_join(rows, self.table, self.on, hot_keys(rows, self.on), how)
+
+    @contextmanager
+    def repeatedly(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Join the same rows to one version of the table after another, each with the same keys and new values.
+
+        The rows are salted and shuffled once and cached for the block, so each join moves only the table.
+        """
+        if self.is_small:
+            yield lambda table: rows.join(F.broadcast(table), self.on)
+            return
+        hot, on = materialize(hot_keys(rows, self.on)), [*self.on, "_salt"]
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = _dealt(rows, self.on, hot).repartition(partitions, *on).sortWithinPartitions(*on).persist()
+        try:
+            # Only a filled cache tells the planner how it is partitioned.
+            dealt.count()
+            yield lambda table: dealt.join(_copied(table, self.on, hot), on).drop("_salt")
+        finally:
+            dealt.unpersist()
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop the rows that a later join would not match, if that costs no shuffle; otherwise keep them all."""
@@ -83,15 +105,21 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataF
     A row's salt comes from the partition that it is read in. That splits even exact copies, and a task that is
     run again deals its rows the same way.
     """
-    hot = F.broadcast(hot.select(F.struct(*on).alias("_hot"), "_salts"))
-    salts = F.coalesce("_salts", F.lit(1))
+    return _dealt(rows, on, hot).join(_copied(table, on, hot), [*on, "_salt"], how).drop("_salt")
+
+
+def _dealt(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    return _salted(rows, on, hot, lambda salts: F.spark_partition_id() % salts)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, F.struct(*on) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
 
-    dealt = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+def _copied(table: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    return _salted(table, on, hot, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _salted(side: DataFrame, on: Sequence[str], hot: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+    hot = F.broadcast(hot.select(F.struct(*on).alias("_hot"), "_salts"))
+    marked = side.join(hot, F.struct(*on) == F.col("_hot"), "left")
+    return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop("_hot", "_salts")
 
 
 def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

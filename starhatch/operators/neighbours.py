@@ -20,13 +20,12 @@ CURVES = 5
 SEED = 7
 
 
-def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, block_points: int = BLOCK_POINTS, curves: int = CURVES) -> DataFrame:
     """For each ``id`` and ``vector``, ``k`` other points: ``position``, ``neighbour_id`` and exact ``distance``.
 
     The points are read more than once, so they should be stored. If they fit one block the result is exact.
     """
-    count = points.count()
-    blocks = points.withColumn("block", F.lit(0)) if count <= BLOCK_POINTS else _curve_blocks(points, count)
+    blocks = _curve_blocks(points, block_points, curves)
     schema = "id bigint, distances array<double>, ids array<bigint>"
     found = blocks.groupBy("block").applyInArrow(_block_search(k), schema)
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distances", "ids")))))
@@ -39,11 +38,12 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _curve_blocks(points: DataFrame, count: int) -> DataFrame:
+def _curve_blocks(points: DataFrame, block_points: int, curves: int) -> DataFrame:
     """Each point once per curve, with its ``block``. Blocks are equal in size and never span two curves."""
     schema = "id bigint, vector array<double>, curve int, code binary"
-    ordered = numbered(points.mapInArrow(_z_codes(CURVES, SEED), schema), ["curve", "code", "id"])
-    blocks = math.ceil(count / BLOCK_POINTS)
+    ordered = numbered(points.mapInArrow(_z_codes(curves, SEED), schema), ["curve", "code", "id"])
+    count = points.count()
+    blocks = math.ceil(count / block_points)
     along_curve = (F.col("position") - 1) % count / count
     return ordered.select("id", "vector", (F.col("curve") * blocks + F.floor(along_curve * blocks)).alias("block"))
 

@@ -1,7 +1,7 @@
 """Running totals, neighbours and positions along an order, without giving one task a whole key.
 
 A plain window sorts all rows of a key in one task. Here the order is cut into blocks, windows run inside
-the blocks, and a table with one row per key and block carries the results across the cuts.
+the blocks, and a table with a row for each key at the edge of a block carries the results across the cuts.
 """
 
 from collections.abc import Sequence
@@ -71,12 +71,16 @@ def first_after(value: Column) -> Step:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in a total order within each key. Keys must not be null; no key means one order over all rows."""
+    """Rows in a total order within each key. Keys must not be null; no key means one order over all rows.
+
+    ``edges`` holds the rows of the keys that may go on in another block, if these are known to be few.
+    """
 
     blocks: DataFrame
     key: Sequence[str]
     order: Sequence[str]
     is_cut: bool = True
+    edges: DataFrame | None = None
 
     @classmethod
     def by_range(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Ordered":
@@ -85,7 +89,11 @@ class Ordered:
         The cuts come from a sample, so the blocks are stored: every later reader must see the same ones.
         """
         blocks = materialize(rows.repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id()))
-        return cls(blocks, key, order, is_cut=len(blocks.inputFiles()) > 1)
+        place = F.struct(*key, "_block")
+        ends = blocks.groupBy("_block").agg(F.array(F.min(place), F.max(place)).alias("_ends"))
+        # Two rows per shuffle partition.
+        edges = blocks.join(F.broadcast(ends.select(F.inline("_ends"))), [*key, "_block"], "left_semi")
+        return cls(blocks, key, order, len(blocks.inputFiles()) > 1, edges if key else blocks)
 
     @classmethod
     def by_counter(cls, rows: DataFrame, key: Sequence[str], counter: str, block_rows: int = 1 << 16) -> "Ordered":
@@ -98,26 +106,31 @@ class Ordered:
 
     def scan(self, **steps: Step) -> "Ordered":
         """Add a column for each step. A later scan may use the columns of an earlier one."""
-        block = [*self.key, "_block"]
-        rows = self.blocks.withColumns({name: step.over(block, self.order) for name, step in steps.items()})
-        if self.is_cut:
-            rows = rows.join(self._carried(steps), block, "left")
+        block, carried = [*self.key, "_block"], self._carried(steps) if self.is_cut else None
         results = {
             name: step.joined(F.col(name), F.col("_carried")[name] if self.is_cut else F.lit(None))
             for name, step in steps.items()
         }
-        return replace(self, blocks=rows.withColumns(results).select(*self.blocks.columns, *steps))
+
+        def scanned(blocks: DataFrame) -> DataFrame:
+            rows = blocks.withColumns({name: step.over(block, self.order) for name, step in steps.items()})
+            rows = rows.join(carried, block, "left") if self.is_cut else rows
+            return rows.withColumns(results).select(*self.blocks.columns, *steps)
+
+        has_edges = self.is_cut and self.edges is not None
+        return replace(self, blocks=scanned(self.blocks), edges=scanned(self.edges) if has_edges else None)
 
     def _carried(self, steps: dict[str, Step]) -> DataFrame:
         """For each key and block, what the key's other blocks contribute to each step."""
-        summaries = self.blocks.groupBy(*self.key, "_block").agg(
+        summaries = (self.blocks if self.edges is None else self.edges).groupBy(*self.key, "_block").agg(
             *(step.of_block(self.order).alias(name) for name, step in steps.items())
         )
         carried = [
             replace(step, value=F.col(name), inclusive=False).over(self.key, ["_block"]).alias(name)
             for name, step in steps.items()
         ]
-        return summaries.select(*self.key, "_block", F.struct(*carried).alias("_carried"))
+        table = summaries.select(*self.key, "_block", F.struct(*carried).alias("_carried"))
+        return table if self.edges is None else F.broadcast(table)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:

@@ -1,64 +1,136 @@
-"""The type of a JSON column as it widens over time."""
+"""The type of a JSON column as it widens over time.
 
+A *shape* maps each typed path to what has been seen there. A path is a chain of steps, ``["key"]`` into an object
+and ``[]`` into a list, so no key can be mistaken for another.
+"""
+
+import json
 import re
+from collections import defaultdict
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
-    DoubleType,
-    NullType,
-    NumericType,
+    DecimalType,
+    LongType,
     StringType,
     StructField,
     StructType,
 )
 
+from starhatch.functions.jsontext import STRING_TOKEN, untag
+from starhatch.functions.jsonwalk import inner_values, kind_of
 from starhatch.operators.frames import distinct_names
 
-# An object with more keys than this uses them as data, and would add columns without end.
-MOST_FIELDS = 500
-
-_RESPELLED = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
-_KEY_OR_TYPE = re.compile(r"`[^`]*`|\w+:|(?P<type>[A-Z]+)(?:\(\d+,\d+\))?")
-
-
-def parse_shape(variant_schema: str) -> DataType:
-    """The Spark type for what ``schema_of_variant`` prints: fractions are doubles, and mixed kinds are text."""
-    return DataType.fromDDL(_KEY_OR_TYPE.sub(lambda match: _RESPELLED.get(match["type"], match[0]), variant_schema))
-
-
-def widen(old: DataType, new: DataType) -> DataType:
-    """The narrowest type that holds the values of both. Fields keep their order, and new ones come last."""
-    if old == new or isinstance(new, NullType):
-        return old
-    if isinstance(old, NullType):
-        return new
-    if isinstance(old, NumericType) and isinstance(new, NumericType):
-        return DoubleType()
-    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
-        return ArrayType(widen(old.elementType, new.elementType))
-    if isinstance(old, StructType) and isinstance(new, StructType):
-        fields: dict[str, DataType] = {}
-        for field in [*old, *new]:
-            fields[field.name] = widen(fields.get(field.name, NullType()), field.dataType)
-        return StructType([StructField(name, field_type) for name, field_type in fields.items()])
-    return StringType()
-
-
-def storable(shape: DataType, rename: Callable[[list[str]], list[str]] = distinct_names) -> DataType:
-    """The type with text for void and for empty or huge objects, and with field names that Parquet tells apart."""
-    if isinstance(shape, ArrayType):
-        return ArrayType(storable(shape.elementType, rename))
-    if isinstance(shape, StructType) and 0 < len(shape) <= MOST_FIELDS:
-        fields = zip(rename(shape.names), shape)
-        return StructType([StructField(name, storable(field.dataType, rename)) for name, field in fields])
-    return StringType() if isinstance(shape, NullType | StructType) else shape
-
-
-def parse_to_store(text: Column, shape: DataType) -> Column:
-    """JSON objects of some shape as values of its ``storable`` type."""
-    under_own_keys = storable(shape, rename=list)
-    return F.from_json(text, under_own_keys).cast(storable(shape)) if isinstance(under_own_keys, StructType) else text
+# Parquet has no struct without fields, so an object that was always empty gets this one, which is null.
+NO_FIELD = "_empty"
+
+_BIGINT_DIGITS = 18
+_DECIMAL_DIGITS = 38
+_STEP = re.compile(rf"\[(?:{STRING_TOKEN})?\]")
+_NUMBER = r"\A-?0*([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?"
+_BEYOND_DOUBLE = r"-?(?:[0-9.]{17}|[0-9.]++[eE][+-]?[0-9]{3})[0-9.eE+-]*+"
+_UP_TO_LONG_NUMBER = rf'\G((?:[^"0-9-]++|{STRING_TOKEN}|-?[0-9]++(?![.eE])|(?!{_BEYOND_DOUBLE})[0-9.eE+-]++)*+)'
+
+
+class Seen(NamedTuple):
+    """The kind of the values at a path, and for numbers the most digits before and after the point."""
+
+    kind: str = "null"
+    digits: int = 0
+    scale: int = 0
+
+    def widened(self, other: "Seen") -> "Seen":
+        kinds = {self.kind, other.kind} - {"null"} or {"null"}
+        kind = kinds.pop() if len(kinds) == 1 else "string"
+        return Seen(kind, max(self.digits, other.digits), max(self.scale, other.scale))
+
+
+Shape = dict[str, Seen]
+
+
+def widened_shape(known: Shape, objects: DataFrame, text: Column, most_paths: int) -> Shape:
+    """A shape that also fits some JSON objects. Known paths stay, and new ones fill it up to ``most_paths``.
+
+    Shallow paths come first, and among them the commonest. Spark counts all paths, but only so many are collected.
+    """
+    values = objects.select(F.inline(inner_values(text, _into_object, lambda path, _: F.concat(path, F.lit("[]")))))
+    kind, part = F.col("kind"), F.when(F.col("kind") == "number", F.col("part"))
+    whole, fraction, exponent = (F.regexp_extract(part, _NUMBER, group) for group in (1, 2, 3))
+    shift = F.when(exponent == "", 0).otherwise(F.coalesce(exponent.try_cast("smallint"), F.lit(_DECIMAL_DIGITS + 1)))
+    kinds = F.nullif(kind, F.lit("null"))
+    paths = values.withColumn("kind", kind_of(F.col("part"))).groupBy("path")
+    paths = paths.agg(
+        F.when(F.min(kinds) != F.max(kinds), "string").otherwise(F.coalesce(F.min(kinds), F.lit("null"))).alias("kind"),
+        F.greatest(F.max(F.length(whole) + shift), F.lit(0)).alias("digits"),
+        F.greatest(F.max(F.length(fraction) - shift), F.lit(0)).alias("scale"),
+        F.count("*").alias("values"),
+    )
+    order = [F.col("path").isin(*known).desc(), F.regexp_count("path", F.lit(_STEP.pattern)), F.desc("values"), "path"]
+    shape = dict(known)
+    for path, *seen, _ in paths.orderBy(*order).limit(max(most_paths, len(known))).collect():
+        if path in shape or (len(shape) < most_paths and _has_room(shape, path)):
+            shape[path] = shape.get(path, Seen()).widened(Seen(*seen))
+    return {path: shape[path] for path in [*known, *sorted(shape.keys() - known.keys())]}
+
+
+def stored_type(shape: Shape, rename: Callable[[list[str]], list[str]] = distinct_names) -> DataType:
+    """The type of a shape. Fields keep the order in which they came, under names that Parquet tells apart."""
+    fields = defaultdict(dict)
+    for path in shape:
+        parent, step = _split(path)
+        fields[parent].update(dict.fromkeys(json.loads(step), path))
+
+    def type_at(path: str, seen: Seen) -> DataType:
+        if seen.kind == "object":
+            types = [type_at(inner, shape[inner]) for inner in fields[path].values()]
+            return StructType(list(map(StructField, rename(list(fields[path])) or [NO_FIELD], types or [StringType()])))
+        if seen.kind == "array":
+            return ArrayType(type_at(f"{path}[]", shape.get(f"{path}[]", Seen())))
+        if seen.kind == "number" and seen.digits + seen.scale <= _DECIMAL_DIGITS:
+            is_whole = not seen.scale and seen.digits <= _BIGINT_DIGITS
+            return LongType() if is_whole else DecimalType(_DECIMAL_DIGITS, seen.scale)
+        return BooleanType() if seen.kind == "boolean" else StringType()
+
+    return type_at("", Seen("object"))
+
+
+def typed_part(text: Column, shape: Shape) -> Column:
+    """JSON objects as values of the ``stored_type``. Fractions that a double would round are read from quotes."""
+    exact = F.regexp_replace(text, f"{_UP_TO_LONG_NUMBER}({_BEYOND_DOUBLE})", '$1"$2"')
+    return F.from_json(exact, stored_type(shape, rename=list)).cast(stored_type(shape))
+
+
+def untyped_part(text: Column, shape: Shape) -> Column:
+    """What ``typed_part`` has no field for, as JSON text by path; a step into a list names its place, like ``[0]``."""
+
+    def general(path: Column) -> Column:
+        return F.regexp_replace(path, f"({STRING_TOKEN})|[0-9]+", "$1")
+
+    def into_list(path: Column, place: Column) -> Column:
+        return F.format_string("%s[%d]", path, place)
+
+    containers = [path for path, seen in shape.items() if seen.kind in ("object", "array")]
+    found = inner_values(text, _into_object, into_list, lambda path: general(path).isin(*containers))
+    left_out = F.filter(found, lambda value: ~general(value["path"]).isin(*shape))
+    return F.transform_values(F.map_from_entries(left_out), lambda _, part: untag(part))
+
+
+def _into_object(path: Column, key: Column) -> Column:
+    return F.concat_ws("", path, F.to_json(F.array(key)))
+
+
+def _split(path: str) -> tuple[str, str]:
+    step = _STEP.findall(path)[-1]
+    return path.removesuffix(step), step
+
+
+def _has_room(shape: Shape, path: str) -> bool:
+    """Whether the object or list that holds a path is typed as such."""
+    parent, step = _split(path)
+    return not parent or shape.get(parent, Seen()).kind == ("array" if step == "[]" else "object")

@@ -4,6 +4,7 @@ Spark aggregates over all rows; only sums whose number depends on the length of
 """
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 MOST_SUMS = 2_000_000
 
+logger = logging.getLogger(__name__)
+
 
 def matrix(rows: Sequence[Sequence[float]]) -> Column:
     """A small table of numbers as one constant; ``lit`` would send each number to the JVM by itself."""
@@ -41,7 +44,8 @@ def k_means(
 
     Lloyd's algorithm, started from the groups of ``first_guess``. Each pass can only improve on them, whereas
     MLlib takes no starting point and its random one may settle with two clusters merged. While clusters are
-    lacking, the points farthest from their centre open new ones.
+    lacking, the points farthest from their centre open new ones. A warning is logged if the centres still move
+    after ``most_passes``.
     """
     vector, centres = F.col("vector"), []
     nearest = F.struct(F.lit(0.0).alias("distance"), first_guess.alias("index"))
@@ -54,8 +58,9 @@ def k_means(
         earlier, centres = centres, [*(cluster.mean for cluster in clusters), *(point.vector for point in outliers)][:k]
         settled = all(any(math.dist(centre, old) <= tolerance for old in earlier) for centre in centres)
         if settled and len(centres) == len(clusters):
-            break
+            return centres
         nearest = nearest_centre(vector, centres)
+    logger.warning("k-means has not settled after %d passes", most_passes)
     return centres
 
 

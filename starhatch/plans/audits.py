@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import each, elapsed, fingerprint, id_set, is_bad_number
-from starhatch.functions.jsontext import parse_as
+from starhatch.functions.jsontext import member_texts, parse_as
 from starhatch.functions.records import CREATURE_COLUMNS, LANDED, WANTED_KEYS, shape_of
 from starhatch.functions.urls import url_id
 from starhatch.operators.frames import stack, with_computed
@@ -32,8 +32,8 @@ FAN_OUT_FACTORS = {
 
 # The fields of a landed record that must be an object or a list.
 CONTAINER_FIELDS = {
-    "species": "struct<>",
-    **dict.fromkeys(("moves", "types", "stats", "past_types", "creature_species"), "array<struct<>>"),
+    "species": "{",
+    **dict.fromkeys(("moves", "types", "stats", "past_types", "creature_species"), "["),
 }
 
 
@@ -223,15 +223,15 @@ def audit_staged_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shape_findings(records: DataFrame, feed: str) -> DataFrame:
-    records = with_computed(records, "fields", F.col("record").try_cast("map<string,variant>"))
+    records = with_computed(records, "fields", member_texts(F.col("record")))
     wanted, field = WANTED_KEYS[feed], F.col("field")
     keys = F.array_union(F.lit(list(wanted)), F.coalesce(F.map_keys("fields"), F.array()))
     value = F.try_element_at("fields", field)
-    misfits = [(field == key) & value.try_cast(shape).isNull() for key, shape in CONTAINER_FIELDS.items()]
+    misfits = [(field == key) & ~value.startswith(bracket) for key, bracket in CONTAINER_FIELDS.items()]
     problem = (
         F.when(~field.isin(*wanted), "unknown")
         .when(value.isNull(), "absent")
-        .when(F.is_variant_null(value), "null")
+        .when(value == "null", "null")
         .when(reduce(or_, misfits), "wrong_kind")
     )
     fields = records.withColumn("field", F.explode(keys))

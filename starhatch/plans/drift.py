@@ -1,18 +1,16 @@
 """Following the source as it adds, drops and retypes keys."""
 
 import json
-from collections import Counter
-from functools import reduce
 from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NullType, StructType
+from pyspark.sql.types import DataType
 
-from starhatch.functions.jsontext import keep_fractions
-from starhatch.operators.frames import stack
-from starhatch.operators.shapes import parse_shape, parse_to_store, storable, widen
+from starhatch.functions.jsonwalk import inner_values, kind_of
+from starhatch.operators.copies import without_copies
+from starhatch.operators.frames import stack, with_computed
+from starhatch.operators.shapes import Seen, Shape, stored_type, typed_part, untyped_part, widened_shape
 from starhatch.sinks.lake import Lake
 from starhatch.sinks.tables import Table
 from starhatch.sources.api import good_responses
@@ -20,35 +18,7 @@ from starhatch.sources.tables import read_table
 
 
 def _distinct_good_responses(responses: DataFrame) -> DataFrame:
-    return good_responses(responses.where(F.col("status") == 200).distinct())
-
-
-def _tally_paths():
-    """Count the values of each batch of bodies by path and kind. No built-in descends to an unknown depth."""
-    kinds = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-
-    def paths(body):
-        pending = list(json.loads(body).items())
-        for path, value in pending:
-            if type(value) is dict:
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif type(value) is list:
-                pending += [(f"{path}[]", element) for element in value]
-        return Counter([(path, kinds.get(type(value), "null")) for path, value in pending])
-
-    def tally(batches):
-        for batch in batches:
-            seen = {}
-            for route, moment, body in zip(*batch.to_pydict().values()):
-                for (path, kind), count in paths(body).items():
-                    times, counts = seen.setdefault((route, path, kind), ([], []))
-                    times.append(moment)
-                    counts.append(count)
-            rows = [(*key, len(counts), sum(counts), min(times), max(times)) for key, (times, counts) in seen.items()]
-            names = ["route", "path", "kind", "responses", "occurrences", "first_seen", "last_seen"]
-            yield pa.record_batch([list(column) for column in zip(*rows)], names)
-
-    return tally
+    return good_responses(without_copies(responses.where(F.col("status") == 200), ["response_id"]))
 
 
 def profile_response_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,39 +27,48 @@ def profile_response_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per route, path (like ``moves[].move.url``) and kind of JSON value, with the answers that have it, its
     occurrences in all of them, and when it was first and last seen.
     """
-    answers = _distinct_good_responses(read_table(spark, data_dir, "api_responses"))
-    tallies = answers.select("route", "fetched_at", "body").mapInArrow(
-        _tally_paths(),
-        "route string, path string, kind string, responses bigint, occurrences bigint, "
-        "first_seen timestamp_ntz, last_seen timestamp_ntz",
+
+    def described(value: Column) -> Column:
+        return F.concat(kind_of(value["part"]), F.lit(":"), value["path"])
+
+    values = inner_values(
+        F.col("body"), lambda path, key: F.concat_ws(".", path, key), lambda path, _: F.concat(path, F.lit("[]"))
     )
-    return tallies.groupBy("route", "path", "kind").agg(
-        F.sum("responses").alias("responses"),
-        F.sum("occurrences").alias("occurrences"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    answers = _distinct_good_responses(read_table(spark, data_dir, "api_responses"))
+    answers = with_computed(answers, "found", F.transform(values, described))
+    # Each answer's values are followed by its distinct ones, so one aggregate counts both without the answer's id.
+    both = F.posexplode(F.concat("found", F.array_distinct("found"))).alias("place", "value")
+    is_occurrence = F.col("place") < F.col("occurring")
+    tallies = answers.select("route", "fetched_at", F.size("found").alias("occurring"), "found")
+    tallies = tallies.select("route", "fetched_at", "occurring", both).groupBy("route", "value")
+    tallies = tallies.agg(
+        F.count_if(~is_occurrence).alias("responses"),
+        F.count_if(is_occurrence).alias("occurrences"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
     )
+    kind_and_path = F.split("value", ":", 2)
+    return tallies.select("route", kind_and_path[1].alias("path"), kind_and_path[0].alias("kind"), *tallies.columns[2:])
 
 
-def _known_shape(history: Table) -> tuple[int, DataType]:
-    """The version and the shape that hold all bodies loaded so far. The history has one row per widening."""
-    shapes = [row.shape for row in history.read().orderBy("version").collect()] if history.writes() else []
-    return len(shapes), reduce(widen, map(parse_shape, shapes), NullType())
+def _known_shape(history: Table) -> tuple[int, Shape]:
+    """The newest version and its shape, which holds all bodies loaded so far."""
+    version, shape = history.read().orderBy(F.desc("version")).first() or (0, "{}")
+    return version, {path: Seen(*seen) for path, seen in json.loads(shape).items()}
 
 
-def _append_typed(table: Table, history: Table, responses: DataFrame) -> DataType:
+def _append_typed(table: Table, history: Table, responses: DataFrame, most_paths: int) -> Shape:
     """Widen the shape to fit some answers, append them under it, and return it."""
     version, known = _known_shape(history)
-    bodies = good_responses(responses).select(F.parse_json(keep_fractions(F.col("body"))).alias("body"))
-    (observed,) = bodies.agg(F.schema_of_variant_agg("body")).first()
-    shape = widen(known, parse_shape(observed))
+    answers, body = _distinct_good_responses(responses), F.col("body")
+    shape = widened_shape(known, answers, body, most_paths)
     if shape != known:
         version += 1
-        entry = {"version": F.lit(version), "shape": F.lit(observed)}
+        entry = {"version": F.lit(version), "shape": F.lit(json.dumps(shape))}
         history.append(table.spark.range(1, numPartitions=1).withColumns(entry))
-    rows = _distinct_good_responses(responses).withColumn("record", parse_to_store(F.col("body"), shape))
+    parts = [typed_part(body, shape).alias("record"), untyped_part(body, shape).alias("untyped")]
     tag = f"shape{version}-load{len(table.writes()) + 1}"
-    table.append(rows.select("response_id", "run_id", "route", "url", "fetched_at", "record"), tag)
+    table.append(answers.select("response_id", "run_id", "route", "url", "fetched_at", *parts), tag)
     return shape
 
 
@@ -98,22 +77,24 @@ def _read_widened(table: Table, record_type: DataType) -> DataFrame:
     parts = []
     for _, writes in groupby(table.writes(), key=lambda write: write.tag.partition("-")[0]):
         part = table.load([write.path for write in writes])
-        stored_type = part.schema["record"].dataType
-        if stored_type != record_type:
-            as_variant = F.to_variant_object if isinstance(stored_type, StructType) else F.parse_json
-            part = part.withColumn("record", as_variant("record").cast(record_type))
+        if part.schema["record"].dataType != record_type:
+            part = part.withColumn("record", F.to_variant_object("record").cast(record_type))
         parts.append(part)
     return stack(parts)
 
 
-def evolve_typed_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evolve_typed_staging(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, most_paths: int = 1000
+) -> DataFrame:
     """Append the new good answers, whole, to a table whose nested column ``record`` widens to fit them.
 
-    A new key adds a field, a dropped key reads as null, a whole number that gets fractions becomes a double,
-    and a key with values of different kinds becomes text. ``typed/shapes`` records each widening.
+    A new key adds a field, and a dropped key reads as null. A whole number that grows long or gets fractions becomes
+    a decimal, and text if 38 digits do not hold it; a key with values of different kinds becomes text too. Once
+    ``most_paths`` paths are typed they stay so, and further keys go to the map ``untyped``, as JSON text by path.
+    ``typed/shapes`` records each widening.
     """
     lake = Lake(spark, out_dir)
     table, history = lake.table("typed/responses"), lake.table("typed/shapes", "version int, shape string")
     new = table.unseen(read_table(spark, data_dir, "api_responses"), ["response_id"])
-    shape = _known_shape(history)[1] if new is None else _append_typed(table, history, new)
-    return _read_widened(table, storable(shape))
+    shape = _known_shape(history)[1] if new is None else _append_typed(table, history, new, most_paths)
+    return _read_widened(table, stored_type(shape))

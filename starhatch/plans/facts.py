@@ -6,6 +6,7 @@ fact's is a product. Both are exploded from one row per creature; only the gener
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from starhatch.functions.basics import id_set
 from starhatch.functions.records import past_pairs, stat_pairs
+from starhatch.operators.copies import KeyFilter
 from starhatch.operators.frames import stack
-from starhatch.operators.joins import Lookup, lookup
+from starhatch.operators.joins import Lookup
 from starhatch.operators.keyed import latest_and_rejects
 from starhatch.plans.audits import audit_staged_casts
 from starhatch.schemas import BRIDGES, FACT_COLUMNS
@@ -34,6 +36,10 @@ from starhatch.sources.tables import read_table
 
 FACT_SOURCES = ("species_id", "move_ids", "type_ids", "stats", "past_types")
 
+# The merged fact is stored in buckets. Runs of consecutive ids share one, so recent creatures lie in few.
+IDS_PER_RUN = 1024
+FACT_BUCKETS = 4096
+
 
 def _member_sets() -> dict[str, Column]:
     """For each bridge that comes from a list, the distinct members in a typed creature record."""
@@ -150,25 +156,63 @@ def load_star_bridges(
     return stack_bridges(stored)
 
 
-def merge_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the wide fact: rebuild the rows of every staged creature and keep all others as they are.
+def _fact_bucket() -> Column:
+    return F.pmod(F.expr(f"coalesce(creature_id div {IDS_PER_RUN}, -1)"), F.lit(FACT_BUCKETS))
 
-    A species belongs to the generations that either staging or the old fact links it to. The merged table is
-    written to the lake and the input stays as it is. Returns per creature whether it was inserted, replaced or
-    kept, its rows before and after, and its rating afterwards.
-    """
-    fact, documents = read_fact(spark, data_dir), read_table(spark, data_dir, "staged_documents")
+
+def _without_creatures(fact: DataFrame, creatures: DataFrame) -> DataFrame:
+    """The rows of all other creatures. Even if the ids are too many to broadcast, these rows are hardly shuffled."""
+    ids = Lookup.of(creatures.select("creature_id"), ["creature_id"])
+    if ids.is_small:
+        return ids.join(fact, "left_anti")
+    suspects, others = KeyFilter.of(ids.table, ids.on).split(fact)
+    return others.unionByName(ids.join(suspects, "left_anti"))
+
+
+def _changed_creatures(creatures: DataFrame, links: Lookup, fact: DataFrame) -> DataFrame:
+    """The records whose fact rows differ from the stored ones, which shows in the sums of the rows' hashes."""
+    row_hash = F.xxhash64(*FACT_COLUMNS, *map(F.isnull, FACT_COLUMNS)).cast("decimal(38,0)")
+    stored, _ = KeyFilter.of(creatures, ["creature_id"]).split(fact)
+    rebuilt = creature_facts(creatures, links)
+    hashes = stack([rebuilt.withColumn("hash", row_hash), stored.withColumn("hash", -row_hash)])
+    differing = hashes.groupBy("creature_id").agg(F.sum("hash").alias("hash")).where(F.col("hash") != 0)
+    return materialize(creatures.join(differing, "creature_id", "left_semi"))
+
+
+def merge_staged_creatures(lake: Lake, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Do the work of ``merge_fact_table``. Returns the fact before and after, and the staged records."""
+    table = replace(lake.star_table("fact_table"), split_by="bucket")
+    fact = table.read() if table.writes() else read_fact(lake.spark, data_dir)
+    documents = read_table(lake.spark, data_dir, "staged_documents")
     known_links = fact.select("species_id", "generation_id").dropna()
     all_links = species_links(generation_members(documents)).unionByName(known_links).distinct()
     creatures, links = together(
-        spark,
+        lake.spark,
         lambda: materialize(latest_creatures(documents, *FACT_SOURCES)),
         lambda: Lookup.of(all_links, ["species_id"]),
     )
-    kept = lookup(fact, creatures.select("creature_id"), ["creature_id"], "left_anti")
-    table = Lake(spark, out_dir).star_table("fact_table")
-    merged = table.replace(kept.unionByName(creature_facts(creatures, links)))
 
+    def merged(rows: DataFrame, records: DataFrame) -> DataFrame:
+        rows = _without_creatures(rows, records).unionByName(creature_facts(records, links))
+        return rows.withColumn("bucket", _fact_bucket())
+
+    if not (buckets := table.current_splits()):
+        return fact, table.replace(merged(fact, creatures)), creatures
+    changed = _changed_creatures(creatures, links, fact)
+    if touched := changed.select(_fact_bucket().cast("string")).distinct().collect():
+        table.swap(merged(table.load([path for (bucket,) in touched for path in buckets.get(bucket, [])]), changed))
+    return fact, table.read(), creatures
+
+
+def merge_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the wide fact: rebuild the rows of every staged creature and keep all others as they are.
+
+    A species belongs to the generations that either staging or the old fact links it to. The first merge copies the
+    input fact into the lake, in buckets of creatures, and leaves the input as it is. Later merges rewrite only the
+    buckets in which some creature's rows change. Returns per creature whether it was inserted, replaced or kept, its
+    rows before and after, and its rating afterwards.
+    """
+    fact, merged, creatures = merge_staged_creatures(Lake(spark, out_dir), data_dir)
     tallies = [
         fact.groupBy("creature_id").agg(F.count("*").alias("old_rows")),
         merged.groupBy("creature_id", "stat_id", "stat_value").agg(F.count("*").alias("new_rows")),

@@ -3,17 +3,19 @@
 The HTTP calls themselves happen elsewhere. These jobs start from the recorded answers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhatch.folders import stored_bytes
 from starhatch.functions.basics import whole_number
-from starhatch.functions.jsontext import parse_members
+from starhatch.functions.jsontext import member_text, object_text, parse_members
 from starhatch.functions.records import CREATURE_COLUMNS, GENERATION_COLUMNS, WANTED_KEYS
 from starhatch.functions.urls import route, tail_segment, url_id
+from starhatch.operators.copies import without_copies
 from starhatch.operators.frames import with_computed
 from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.keyed import latest
-from starhatch.plans.landing import LOG_FILE_NAME, feed_folder, keyed_document, land_names, sift_responses
+from starhatch.plans.landing import keyed_document, land_feed, land_names, sift_responses
 from starhatch.schemas import FEEDS, NAME_FEEDS, RECORD_FEEDS
 from starhatch.scratch import materialize
 from starhatch.session import together
@@ -80,7 +82,8 @@ def route_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Returns one row per answer, whose ``outcome`` is ok, unrouted, no_answer, http_error, bad_body or bad_id.
     """
     good = F.col("reason").isNull()
-    routed = parse_responses(read_table(spark, data_dir, "api_responses").distinct()).withColumns(
+    responses = without_copies(read_table(spark, data_dir, "api_responses"), ["response_id"])
+    routed = parse_responses(responses).withColumns(
         {
             "url_segment": tail_segment(F.col("url")),
             "outcome": F.coalesce("reason", F.lit("ok")),
@@ -99,18 +102,22 @@ def project_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, "api_responses").withColumn("route", route(F.col("url")))
     answered = responses.where((F.col("status") == 200) & F.col("route").isNotNull())
-    parsed = with_computed(answered, "members", parse_members(F.col("body")))
-    body_id = whole_number(F.try_element_at("members", F.lit("id")).try_cast("string"))
+    parsed = with_computed(without_copies(answered, ["response_id"]), "members", parse_members(F.col("body")))
+    id_in_list = F.format_string("[%s]", F.try_element_at("members", F.lit("id")))
+    body_id = whole_number(F.from_json(id_in_list, "array<string>")[0])
     wanted = F.coalesce(*(F.when(F.col("route") == name, F.lit(list(keys))) for name, keys in WANTED_KEYS.items()))
     present = F.map_keys("members")
-    projected = parsed.where(body_id.isNotNull()).select(
+
+    def member(key: Column) -> Column:
+        return member_text(key, F.try_element_at("members", key))
+
+    return parsed.where(body_id.isNotNull()).select(
         "response_id",
         "route",
         F.sort_array(F.array_except(present, wanted)).alias("dropped_keys"),
         F.sort_array(F.array_except(wanted, present)).alias("absent_keys"),
-        F.to_json(F.map_filter("members", lambda key, _: F.array_contains(wanted, key))).alias("record"),
+        object_text(F.transform(wanted, member)).alias("record"),
     )
-    return projected.distinct()
 
 
 def fetch_and_land_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,23 +126,23 @@ def fetch_and_land_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
     Only urls that some good listing names are landed, each from its latest good answer; what cannot be used goes
     to the quarantine. ``listed``, ``landed`` and ``missing`` count distinct urls, and ``ids`` the ids behind them.
 
-    Each stage logs its outcome to ``logs/fetch.log``, and a failure is raised after it is logged. Stages
-    replace their output whole, so the job can simply be run again after a stop.
+    Each stage logs its outcome to ``logs/fetch.log``, and a failure is raised after it is logged. A feed is
+    replaced whole and only if it has changed, so the job can simply be run again.
     """
     lake = Lake(spark, out_dir)
-    journal = lake.journal(LOG_FILE_NAME)
+    journal = lake.journal()
 
     def names(listings: DataFrame) -> None:
         with journal.stage("Landing names"):
             land_names(listings.where(F.col("feed").isin(*NAME_FEEDS)), lake)
 
-    def records(worklist: DataFrame) -> DataFrame:
+    def records(worklist: Lookup) -> DataFrame:
         with journal.stage("Landing records"):
-            return _land_listed(read_table(spark, data_dir, "api_responses"), worklist, lake)
+            return land_listed(read_table(spark, data_dir, "api_responses"), worklist, lake)
 
     with journal.stage("Fetch"):
         with journal.stage("Listing urls"):
-            good, urls = _list_work(read_table(spark, data_dir, "api_listings"), lake)
+            good, urls = list_work(read_table(spark, data_dir, "api_listings"), lake)
         _, landed = together(spark, lambda: names(good), lambda: records(urls))
     return _landing_report(good, landed)
 
@@ -144,23 +151,23 @@ def _feed_urls(listings: DataFrame) -> DataFrame:
     return listings.select("feed", F.explode(listed_urls()).alias("url"))
 
 
-def _list_work(listings: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+def list_work(listings: DataFrame, lake: Lake) -> tuple[DataFrame, Lookup]:
     """The good listings, and the stored work list of all creature and generation urls in them."""
     failed = F.col("reason").isNotNull()
     parsed = materialize(parse_listings(listings, *FEEDS).withColumn("body", F.when(failed, F.col("body"))))
     good = parsed.where(~failed)
     urls = _feed_urls(good.where(F.col("feed").isin(*RECORD_FEEDS))).select("url").distinct()
+    table = lake.table("fetch/worklist")
     worklist, _ = together(
         lake.spark,
-        lambda: lake.table("fetch/worklist").replace(urls),
+        lambda: table.replace(urls),
         lambda: lake.quarantine("listings").replace(parsed.where(failed).drop("announced", "results").distinct()),
     )
-    return good, worklist
+    return good, Lookup.of_stored(worklist, stored_bytes(lake.spark, *table.current_paths()), ["url"])
 
 
-def _land_listed(responses: DataFrame, worklist: DataFrame, lake: Lake) -> DataFrame:
+def land_listed(responses: DataFrame, listed: Lookup, lake: Lake, delivery: int | None = None) -> DataFrame:
     """Land the latest good answer of each url on the work list, and return these urls with their ids."""
-    listed = Lookup.of(worklist, ["url"])
     parsed = parse_responses(listed.prefilter(responses), *CREATURE_COLUMNS, *GENERATION_COLUMNS)
     answers, rejected = sift_responses(parsed, "url")
     if not listed.is_small:
@@ -171,9 +178,9 @@ def _land_listed(responses: DataFrame, worklist: DataFrame, lake: Lake) -> DataF
     pages = answers.where(F.col("route") == "generation")
     together(
         lake.spark,
-        lambda: lake.text(feed_folder("creature")).replace(creatures.select(keyed_document("creature"))),
-        lambda: lake.text(feed_folder("generation")).replace(pages.select(keyed_document("generation"))),
-        lambda: lake.quarantine("responses").replace(rejected),
+        lambda: land_feed(lake, "creature", creatures.select(keyed_document("creature")), delivery),
+        lambda: land_feed(lake, "generation", pages.select(keyed_document("generation")), delivery),
+        lambda: lake.quarantine(f"delivery{delivery}_responses" if delivery else "responses").replace(rejected),
     )
     return answers.select("url", "body_id")
 

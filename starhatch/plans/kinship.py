@@ -5,24 +5,26 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhatch.functions.basics import fingerprint
 from starhatch.operators.graph import connected_components
 from starhatch.operators.itemsets import stored_holdings
 from starhatch.operators.joins import lookup
-from starhatch.operators.neighbours import nearest_neighbours
+from starhatch.operators.neighbours import BLOCK_POINTS, CURVES, nearest_neighbours
 from starhatch.operators.similarity import similar_pairs
 from starhatch.scratch import materialize
-from starhatch.sources.star import attributes, complete_stat_vectors, held_moves, read_fact, read_stat_ids
+from starhatch.sources.star import attributes, complete_stat_vectors, held_moves, profiles, read_fact, read_stat_ids
 
 
 def identical_movesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the creatures that have exactly the same moves, which finds variants and records entered twice.
 
     One row per creature that has company, with its group's smallest id, size and number of species. A moveset is
-    known by its size and a 128-bit digest that is added up move by move, so no set is ever collected.
+    known by the SHA-256 digest of its sorted ids.
     """
     fact = read_fact(spark, data_dir)
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "move_id")).alias(half) for half in ("high", "low")]
-    movesets = materialize(held_moves(fact).groupBy("creature_id").agg(F.count("*").alias("move_count"), *digest))
+    size, digest = F.size("move_ids").cast("bigint"), fingerprint(F.col("move_ids").cast("string"))
+    sets = profiles(fact, "move_ids").where(size > 0)
+    movesets = materialize(sets.select("creature_id", size.alias("move_count"), digest.alias("digest")))
     moveset = movesets.columns[1:]
     groups = movesets.join(attributes(fact, "species_id"), "creature_id").groupBy(*moveset)
     groups = groups.agg(
@@ -45,13 +47,16 @@ def similar_movesets(spark: SparkSession, data_dir: str, min_percent: int = 80)
     return pairs.toDF("creature_a", "creature_b", "shared_moves", "similarity")
 
 
-def nearest_stat_profiles(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
+def nearest_stat_profiles(
+    spark: SparkSession, data_dir: str, neighbours: int = 5, block_points: int = BLOCK_POINTS, curves: int = CURVES
+) -> DataFrame:
     """Find, for every creature that has all stats, the creatures whose stats lie closest to its own.
 
     The search is approximate, but each Euclidean ``distance`` is exact. ``position`` orders a creature's neighbours.
+    A creature is compared with ``block_points`` others along each of ``curves`` orders; more of either finds more.
     """
     vectors = complete_stat_vectors(read_fact(spark, data_dir), read_stat_ids(spark, data_dir))
-    nearest = nearest_neighbours(materialize(vectors.toDF("id", "vector")), neighbours)
+    nearest = nearest_neighbours(materialize(vectors.toDF("id", "vector")), neighbours, block_points, curves)
     return nearest.withColumnRenamed("id", "creature_id")
 
 

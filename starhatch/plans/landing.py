@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.functions.jsontext import member_text, object_text, to_json_with_nulls
+from starhatch.functions.jsontext import member_text, object_text, parse_as, to_json_with_nulls
 from starhatch.functions.literal import repair
 from starhatch.functions.records import (
     CREATURE_COLUMNS,
@@ -20,12 +20,14 @@ from starhatch.functions.records import (
     shape_of,
 )
 from starhatch.functions.urls import parent_folder, path_segment, url_id
+from starhatch.operators.copies import without_copies
+from starhatch.operators.frames import with_computed
 from starhatch.operators.keyed import latest, latest_and_rejects, upsert
 from starhatch.operators.sequences import numbered
 from starhatch.schemas import NAME_FEEDS
 from starhatch.scratch import materialize
 from starhatch.session import together
-from starhatch.sinks.lake import Lake
+from starhatch.sinks.lake import LOG_FILE_NAME, Lake
 from starhatch.sources.api import (
     LISTING_ORDER,
     RESPONSE_ORDER,
@@ -39,14 +41,18 @@ from starhatch.sources.staging import DOCUMENT_ORDER, members, sound
 from starhatch.sources.tables import read_table
 
 RECORDS_PER_DOCUMENT = 200
-LOG_FILE_NAME = "fetch.log"
 
 # Ids that differ only in these low bits share a listing document, which bounds it at 1,024 entries.
 _LISTING_ID_BITS = 10
 
 
-def feed_folder(feed: str) -> str:
-    return f"landing/{feed}.json"
+def land_feed(lake: Lake, feed: str, lines: DataFrame, delivery: int | None = None) -> None:
+    """Land some lines as the feed's new content, or add them as a numbered delivery. Doing it again lands nothing."""
+    if delivery:
+        lake.feed(feed).append(lines, f"delivery{delivery}")
+    else:
+        count, checksum = lines.agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).first()
+        lake.feed(feed).replace(lines, f"content{count}x{int(checksum or 0) % (1 << 64):x}")
 
 
 def keyed_document(feed: str) -> Column:
@@ -63,7 +69,7 @@ def sift_responses(parsed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return good, rejected.select("response_id", "run_id", "url", "fetched_at", "status", "reason", "body")
 
 
-def land_names(listings: DataFrame, lake: Lake) -> DataFrame:
+def land_names(listings: DataFrame, lake: Lake, delivery: int | None = None) -> DataFrame:
     """Land good type and move listings as ``{feed: [{id, name}]}`` documents, and return the names."""
     entries = listings.select("feed", *LISTING_ORDER, F.posexplode("results").alias("entry_pos", "entry"))
     entries = entries.select("*", "entry.*", url_id(F.col("entry.url")).alias("id")).drop("entry")
@@ -74,7 +80,7 @@ def land_names(listings: DataFrame, lake: Lake) -> DataFrame:
     def land(feed: str) -> None:
         pages = names.where(F.col("feed") == feed).groupBy(F.shiftright("id", _LISTING_ID_BITS))
         documents = pages.agg(F.sort_array(F.collect_list(F.struct("id", "name"))).alias(feed))
-        lake.text(feed_folder(feed)).replace(documents.select(to_json_with_nulls(F.struct(feed)).alias("line")))
+        land_feed(lake, feed, documents.select(to_json_with_nulls(F.struct(feed)).alias("line")), delivery)
 
     together(
         lake.spark,
@@ -97,7 +103,7 @@ def _land_route(responses: DataFrame, lake: Lake, feed: str, columns: tuple[str,
     records, rejected = sift_responses(parse_responses(on_route(responses, feed), *columns), key)
     together(
         lake.spark,
-        lambda: lake.text(feed_folder(feed)).replace(records.select(keyed_document(feed))),
+        lambda: land_feed(lake, feed, records.select(keyed_document(feed))),
         lambda: lake.quarantine(f"{feed}_responses").replace(rejected),
     )
     return records.withColumnRenamed("body_id", f"{feed}_id")
@@ -140,11 +146,11 @@ def upsert_landed_creatures(spark: SparkSession, data_dir: str, out_dir: str | N
 
     creature_id, kept = F.col("creature_id"), F.col("action") == "kept"
     reported = {name: LANDED[name] for name in ("name", "species_id", "move_ids")}
-    old = F.col("record").try_cast(shape_of(reported.values()))
+    merged, old = with_computed(merged, "old", parse_as(F.col("record"), shape_of(reported.values()))), F.col("old")
     name, species_id, move_ids = (
         F.when(kept, field.read(old)).otherwise(F.col(column)) for column, field in reported.items()
     )
-    record = F.when(kept, F.to_json("record")).otherwise(landed_creature(creature_id))
+    record = F.when(kept, F.col("record")).otherwise(landed_creature(creature_id))
     merged = merged.select(
         creature_id,
         "action",
@@ -157,7 +163,7 @@ def upsert_landed_creatures(spark: SparkSession, data_dir: str, out_dir: str | N
     broken = documents.where("broken").select("file_id", "path", "content").distinct()
     together(
         spark,
-        lambda: lake.text(feed_folder("creature")).replace(merged),
+        lambda: lake.feed("creature").replace(merged),
         lambda: lake.quarantine("creature_files").replace(broken.withColumn("reason", F.lit("broken"))),
     )
     return merged.drop("line")
@@ -171,9 +177,9 @@ def repair_landing_text(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     lake = Lake(spark, out_dir)
     files = read_table(spark, data_dir, "landing_files").where(F.col("path").endswith(".json"))
-    broken = F.col("form") == "broken"
+    files, broken = without_copies(files, ["file_id"]), F.col("form") == "broken"
     repaired = files.select("file_id", "path", "content", F.inline(F.array(repair(F.col("content")))))
-    repaired = materialize(repaired.withColumn("content", F.when(broken, F.col("content"))).distinct())
+    repaired = materialize(repaired.withColumn("content", F.when(broken, F.col("content"))))
     texts, rejected = repaired.where(~broken).drop("content"), repaired.where(broken).drop("json_text")
     together(
         spark,
@@ -214,7 +220,7 @@ def pack_keyed_documents(
     """
     versions = sound(members(read_table(spark, data_dir, "staged_documents"), "creature"))
     records = latest(versions, ["creature_id"], DOCUMENT_ORDER)
-    member = member_text(F.col("creature_id"), F.to_json("record")).alias("member")
+    member = member_text(F.col("creature_id"), F.col("record")).alias("member")
     placed = numbered(materialize(records.select("creature_id", member)), ["creature_id"])
     in_id_order = F.sort_array(F.collect_list(F.struct("creature_id", "member")))
     documents = placed.groupBy(F.ceil(F.col("position") / size).alias("doc_no")).agg(

@@ -8,8 +8,7 @@ as an argument and know nothing of that rule.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhatch.functions.basics import bind
-from starhatch.operators.frames import stack
+from starhatch.operators.frames import stack, with_computed
 from starhatch.operators.itemsets import frequent_pairs, item_holders, stored_holdings
 from starhatch.operators.joins import Lookup, lookup
 from starhatch.operators.ranking import top_rows
@@ -33,26 +32,22 @@ CENTRE_TOLERANCE = 0.5
 # Imagined creatures added to each feature's counts, so that a feature seen once proves little.
 TYPE_SMOOTHING = 20
 
-# A rule "who has this move has that one" needs this many cases and this confidence.
-RULE_CASES = 3
-RULE_CONFIDENCE = 0.2
+# Imagined holders added to each rule's count, and imagined average creatures added to each type.
 RULE_SMOOTHING = 5
+EFFECT_SMOOTHING = 1
 
-# The commonest types get a term of their own in the stat regressions.
-REGRESSION_TYPES = 32
 
-
-def stat_archetypes(spark: SparkSession, data_dir: str, archetypes: int = 6) -> DataFrame:
+def stat_archetypes(spark: SparkSession, data_dir: str, archetypes: int = 6, most_passes: int = 20) -> DataFrame:
     """Cluster the creatures that have all stats with k-means, which tells more about them than one summed rating.
 
     The search starts from the creatures grouped by their strongest stat. Archetypes are numbered from 0 by their
     total strength. Each creature gets the nearest ``centre``, with one number per stat in id order, and its
-    Euclidean ``distance`` from it.
+    Euclidean ``distance`` from it. A warning is logged if the centres have not settled within ``most_passes``.
     """
     stat_ids, vector = read_stat_ids(spark, data_dir), F.col("vector")
     vectors = materialize(complete_stat_vectors(read_fact(spark, data_dir), stat_ids))
     strongest = F.array_position(vector, F.array_max(vector))
-    centres = sorted(k_means(vectors, len(stat_ids), archetypes, strongest, CENTRE_TOLERANCE), key=sum)
+    centres = sorted(k_means(vectors, len(stat_ids), archetypes, strongest, CENTRE_TOLERANCE, most_passes), key=sum)
     placed = vectors.select("creature_id", F.inline(F.array(nearest_centre(vector, centres))))
     return placed.select("creature_id", F.col("index").alias("archetype"), "centre", "distance")
 
@@ -105,7 +100,7 @@ def predict_creature_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return asked.join(predicted, "creature_id", "left")
 
 
-def _move_rules(holdings: DataFrame) -> DataFrame:
+def _move_rules(holdings: DataFrame, min_cases: int, min_confidence: float) -> DataFrame:
     """Rules from a held move, ``item``, to another ``move_id``, with their ``confidence``."""
 
     def rule(given: str, then: str) -> Column:
@@ -114,10 +109,10 @@ def _move_rules(holdings: DataFrame) -> DataFrame:
         return F.struct(f"{given}.item", move_id, f"{then}.holders", confidence.alias("confidence"))
 
     both_ways = F.inline(F.array(rule("rarer", "commoner"), rule("commoner", "rarer")))
-    return frequent_pairs(holdings, RULE_CASES).select(both_ways).where(F.col("confidence") >= RULE_CONFIDENCE)
+    return frequent_pairs(holdings, min_cases).select(both_ways).where(F.col("confidence") >= min_confidence)
 
 
-def suggest_moves(holdings: DataFrame, size: int) -> DataFrame:
+def suggest_moves(holdings: DataFrame, size: int, min_cases: int, min_confidence: float) -> DataFrame:
     """The ``size`` best moves that each creature lacks, from distinct (creature, move) rows.
 
     A move's score is the summed confidence of the rules that lead to it from the creature's own moves, and
@@ -128,7 +123,7 @@ def suggest_moves(holdings: DataFrame, size: int) -> DataFrame:
     moves = item_holders(holdings).withColumnRenamed("item", "move_id").withColumn("rarity", -F.col("holders"))
     rules, charts = together(
         holdings.sparkSession,
-        lambda: Lookup.of(_move_rules(holdings), ["item"]),
+        lambda: Lookup.of(_move_rules(holdings, min_cases, min_confidence), ["item"]),
         lambda: Lookup.of(numbered(moves, ["rarity", "move_id"], "place"), ["place"]),
     )
     needed = F.sequence(F.lit(1), F.col("count") + size)
@@ -142,41 +137,58 @@ def suggest_moves(holdings: DataFrame, size: int) -> DataFrame:
     return best.select(F.col("owner").alias("creature_id"), "position", "move_id", "score")
 
 
-def recommend_moves(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def recommend_moves(
+    spark: SparkSession, data_dir: str, size: int = 10, min_cases: int = 3, min_confidence: float = 0.2
+) -> DataFrame:
     """Suggest ``size`` moves that each creature probably has although the catalog lacks them, best ``score`` first.
 
+    A rule "who has this move has that one" counts if it has ``min_cases`` and ``min_confidence``.
     Pairs whose two ids add up to a multiple of 10 are held back; finding them again measures the model.
     """
     held_back = (F.col("creature_id") + F.col("move_id")) % 10 == 0
-    return suggest_moves(held_moves(read_fact(spark, data_dir)).where(~held_back), size)
+    return suggest_moves(held_moves(read_fact(spark, data_dir)).where(~held_back), size, min_cases, min_confidence)
 
 
-def estimate_stats(creatures: DataFrame, stats: int) -> Column:
-    """Fit on the arrays ``known`` and ``type_ids``, and return the array of estimates as an expression on them.
+def _type_effects(creatures: DataFrame, stats: int) -> DataFrame:
+    """For each typed creature, the ``effects`` of its types on each ``centred`` stat, learned from the other creatures.
 
-    Each stat is regressed on the creature's other stats and its types. Stats scale with each other, so this
-    happens on a logarithmic scale. An estimate stays within its stat's known range, and is null without one.
+    The model has a row for every type and stat, so it stays a table and is joined.
+    """
+    shares = creatures.withColumn("type_id", F.explode("type_ids")).withColumn("share", 1 / F.size("type_ids"))
+    cells = shares.select("creature_id", "type_id", "share", F.posexplode("centred").alias("index", "value"))
+    weight = F.when(F.col("value").isNotNull(), F.col("share")).otherwise(0)
+    weighted = weight * F.coalesce("value", F.lit(0))
+    model = cells.groupBy("type_id", "index").agg(F.sum(weighted).alias("total"), F.sum(weight).alias("weight"))
+    effect = F.col("share") * (F.col("total") - weighted) / (F.col("weight") - weight + EFFECT_SMOOTHING)
+    effects = F.array(*(F.sum(F.when(F.col("index") == index, effect)) for index in range(stats)))
+    joined = lookup(cells, model, ["type_id", "index"])
+    return joined.groupBy("creature_id").agg(effects.cast("array<double>").alias("effects"))
+
+
+def estimate_stats(creatures: DataFrame, stats: int) -> DataFrame:
+    """Fit on each creature's arrays ``known`` and ``type_ids``, and add the array ``estimate``.
+
+    What its types leave unexplained of a stat is regressed on the same for the creature's other stats. Stats scale
+    with each other, so this happens on a logarithmic scale. An estimate stays within its stat's known range, and is
+    null without one.
     """
     values = creatures.select(F.posexplode("known").alias("index", "value")).withColumn("value", F.asinh("value"))
     ranges = values.dropna().groupBy("index").agg(F.avg("value"), F.min("value"), F.max("value"))
-    types = creatures.select(F.explode("type_ids").alias("type_id")).groupBy("type_id").count()
-    types = types.orderBy(F.desc("count"), "type_id").limit(REGRESSION_TYPES)
-    ranges, types = together(creatures.sparkSession, ranges.collect, types.collect)
-    by_index = {index: numbers for index, *numbers in ranges}
+    by_index = {index: numbers for index, *numbers in ranges.collect()}
     scales = matrix([by_index.get(index) for index in range(stats)])
 
-    centred = F.zip_with("known", scales, lambda value, scale: F.asinh(value) - scale[0])
-    shares = [F.when(F.array_contains("type_ids", row.type_id), 1 / F.size("type_ids")) for row in types]
-    features = F.concat(centred, F.array(F.lit(1.0), *shares))
-    weights = fit_each_from_the_rest(creatures.select(features.alias("features")), stats, stats + 1 + len(shares))
-
-    def estimates(inputs: Column) -> Column:
-        def estimate(stat_weights: Column, scale: Column) -> Column:
-            return F.sinh(F.least(F.greatest(scale[0] + predict(inputs, stat_weights), scale[1]), scale[2]))
+    centred = creatures.withColumn("centred", F.zip_with("known", scales, lambda x, scale: F.asinh(x) - scale[0]))
+    effects = F.coalesce("effects", F.array_repeat(F.lit(0.0), stats))
+    features = F.concat(F.zip_with("centred", effects, lambda x, effect: x - effect), effects, F.array(F.lit(1.0)))
+    rows = centred.join(_type_effects(centred, stats), "creature_id", "left")
+    rows = materialize(rows.withColumns({"effects": effects, "features": features}))
+    weights = matrix(fit_each_from_the_rest(rows, stats, 2 * stats + 1))
 
-        return F.zip_with(matrix(weights), scales, estimate)
+    def estimate(scale: Column, index: Column) -> Column:
+        value = scale[0] + F.col("effects")[index] + predict(F.col("features"), weights[index])
+        return F.sinh(F.least(F.greatest(value, scale[1]), scale[2]))
 
-    return bind(features, estimates)
+    return with_computed(rows, "estimate", F.transform(scales, estimate)).select(*creatures.columns, "estimate")
 
 
 def impute_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +205,7 @@ def impute_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.zip_with("actual", ids, lambda value, stat_id: F.when((F.col("creature_id") + stat_id) % 20 != 0, value))
     creatures = materialize(creatures.withColumn("known", known))
 
-    estimate = estimate_stats(creatures.select("known", "type_ids"), len(stat_ids))
-    cells = creatures.withColumns({"stat_id": ids, "estimate": estimate})
+    cells = estimate_stats(creatures, len(stat_ids)).withColumn("stat_id", ids)
     cells = cells.select("creature_id", F.inline(F.arrays_zip("stat_id", "known", "actual", "estimate")))
     kind = F.when(F.col("actual").isNull(), "missing").otherwise("hidden")
     return cells.where(F.col("known").isNull()).select(

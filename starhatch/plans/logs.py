@@ -34,7 +34,8 @@ def append_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     message = F.when(counted, success).otherwise(F.format_string("Failed to list %s", base))
     line = format_line(F.col("fetched_at"), level, message)
     lines = materialize(listings.select("listing_id", level.alias("level"), line.alias("line")).distinct())
-    Lake(spark, out_dir).line_log("logs/listings.log").append_once(lines, ["listing_id"])
+    lake = Lake(spark, out_dir)
+    lake.line_log("listings", lake.log()).append_once(lines, ["listing_id"])
     return lines
 
 
@@ -43,11 +44,17 @@ def daily_generation_count(
 ) -> DataFrame:
     """Record how many generations the source reported each day, and the change since the last day with a reading.
 
-    Runs for all days, or for one ``day`` (yyyy-mm-dd). Each day's line is appended to the log once.
+    Runs for all days, or for one ``day`` (yyyy-mm-dd). Each day's line is appended to the shared log once. A run for
+    one day reads only from the last day before it that is in the log.
     """
+    lake = Lake(spark, out_dir)
+    log = lake.line_log("generation_count", lake.log())
     listings = read_table(spark, data_dir, "api_listings")
     if day:
         listings = listings.where(F.col("fetched_at") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
+    if day and log.ledger.writes():
+        (since,) = log.ledger.read().where(F.col("day") < day).agg(F.max("day")).first()
+        listings = listings.where(F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz")) if since else listings
     readings = generation_readings(listings).distinct().groupBy(F.to_date("fetched_at").alias("day"))
     days = readings.agg(F.max(F.struct(*LISTING_ORDER, "announced")).alias("last"), F.count("*").alias("readings"))
     count = F.col("last.announced")
@@ -63,7 +70,7 @@ def daily_generation_count(
         format_line(F.col("last.fetched_at"), F.lit("INFO"), message).alias("line"),
     )
     days = materialize(days.where(F.col("day") == day) if day else days)
-    Lake(spark, out_dir).line_log("logs/generation_count.log").append_once(days, ["day"])
+    log.append_once(days, ["day"])
     return days
 
 

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.operators.frames import distinct_names, stack
+from starhatch.operators.frames import stack
 from starhatch.operators.pivot import collect_columns, pivot_counts, unpivot_counts
 from starhatch.operators.ranking import cover_dimension, top_rows, with_level_gaps, with_row_gaps
-from starhatch.session import together
+from starhatch.session import scoped_settings, together
 from starhatch.sinks.lake import Lake, in_mart_order
 from starhatch.sources.star import ratings, read_fact, unique_names
 from starhatch.sources.tables import read_table
@@ -83,9 +83,14 @@ def generation_names(dim_generation: DataFrame) -> list[str]:
 
 def matrix_mart(counts: DataFrame, generations: list[str]) -> DataFrame:
     """``dated_counts`` with a line per type name and a column per generation, headed by its quoted name."""
-    headers = distinct_names(f"'{name}'" for name in generations)
-    columns = {header: [name] for header, name in zip(headers, generations)}
-    return pivot_counts(counts, "type_name", "generation_name", "creature_count", columns)
+    columns = {f"_{place}": [name] for place, name in enumerate(generations)}
+    matrix = pivot_counts(counts, "type_name", "generation_name", "creature_count", columns)
+    return matrix.toDF("type_name", *(f"'{name}'" for name in generations))
+
+
+def matrix_cells(matrix: DataFrame) -> DataFrame:
+    """The wide mart cell by cell, which has a fixed schema."""
+    return unpivot_counts(matrix, [header[1:-1] for header in matrix.columns[1:]], "generation_name", "creature_count")
 
 
 def _read_holder_counts(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
@@ -140,8 +145,7 @@ def type_generation_matrix(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     generations = generation_names(read_table(spark, data_dir, "dim_generation"))
     mart = matrix_mart(_read_dated_counts(spark, data_dir), generations)
-    published = Lake(spark, out_dir).publish("type_generation_matrix", mart)
-    return unpivot_counts(published, generations, "generation_name", "creature_count")
+    return matrix_cells(Lake(spark, out_dir).publish("type_generation_matrix", mart))
 
 
 def type_generation_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +172,9 @@ def export_mart(lake: Lake, name: str, mart: DataFrame) -> DataFrame:
     shown = in_mart_order(name, mart).drop("creature_id")
     # Spark's CSV writer takes one pair of single quotes off a header.
     headers = [f"'{column}'" if column.startswith("'") else column.upper() for column in shown.columns]
-    return lake.csv(f"exports/{name}").replace(shown.toDF(*headers)).toDF(*shown.columns)
+    # Generations may differ in case alone.
+    with scoped_settings(lake.spark, {"spark.sql.caseSensitive": "true"} if name == "type_generation_matrix" else {}):
+        return lake.csv(f"exports/{name}").replace(shown.toDF(*headers)).toDF(*shown.columns)
 
 
 def export_mart_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,24 +1,20 @@
 """The staging layer: landed files copied into append-only tables of JSON documents."""
 
-from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import utc_now
 from starhatch.functions.jsontext import object_keys
-from starhatch.functions.literal import whole_file_documents
 from starhatch.operators.frames import with_computed
-from starhatch.schemas import FEEDS
+from starhatch.schemas import FEEDS, STAGING_SCHEMA
 from starhatch.sinks.lake import Lake
+from starhatch.sinks.tables import Write
 from starhatch.sources.landing import current_writes, feed_files, file_documents
 from starhatch.sources.staging import creature_records
-from starhatch.sources.tables import read_table
+from starhatch.sources.tables import read_table, staged_rows, stream_reader
 
-STAGING_SCHEMA = (
-    "file_id bigint, doc_index int, feed string, members bigint, json_data string, "
-    "copied_at timestamp_ntz, copied_by string, path string, modified_at timestamp_ntz, broken boolean, content string"
-)
 STAGED_ORDER = ("modified_at", "file_id", "doc_index")
 
 
@@ -30,9 +26,9 @@ class Staging:
     """
 
     def __init__(self, lake: Lake) -> None:
-        self._store = lake.table("staging", STAGING_SCHEMA, split_by="table")
+        self._store = replace(lake.table("staging", STAGING_SCHEMA, split_by="table"), watched=True)
 
-    def load(self, files: DataFrame, read: Callable[[Column], Column] = whole_file_documents) -> None:
+    def load(self, files: DataFrame) -> None:
         """Stage those of the feed files, given once each, that have not been staged before."""
         new = self._store.unseen(files, ["file_id", "path"])
         if new is None:
@@ -43,13 +39,26 @@ class Staging:
             .otherwise(F.concat(F.lit("stg_"), "feed"))
         )
         stamps = {"copied_at": utc_now(), "copied_by": F.current_user(), "table": table}
-        self._store.append(file_documents(new, read).withColumns(stamps))
+        self._store.append(file_documents(new).withColumns(stamps))
 
     @property
     def version(self) -> str:
         """A name for the current content, which changes whenever files are added."""
         return f"staging{len(self._store.writes())}"
 
+    def loads(self) -> list[Write]:
+        """The loads so far, oldest first."""
+        return self._store.writes()
+
+    def loaded(self, load: Write, *feeds: str) -> DataFrame:
+        """The documents of some feeds that one load has added."""
+        tables = self._store.splits(load.path)
+        return self._store.load([tables[f"stg_{feed}"] for feed in feeds if f"stg_{feed}" in tables])
+
+    def change_feed(self) -> DataFrame:
+        """The documents of all feeds as a stream, which reads each load once."""
+        return staged_rows(stream_reader(self._store.spark), self._store.path)
+
     def table(self, feed: str) -> DataFrame:
         """A feed's documents, stamped with the load's time and user and with their source file."""
         return self._store.read(f"stg_{feed}").drop("broken", "content")

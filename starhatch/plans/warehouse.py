@@ -1,34 +1,32 @@
 """The jobs that run through all layers of the warehouse: staging, storage and marts.
 
-Staging takes each file once. Every table behind it is tagged with the version of staging that it was built
-from, so a run that follows a stop writes only what is still missing.
+Staging takes each file once, and each of its loads is parsed once. Every table behind that is tagged with the
+version of staging that it was built from, so a run that follows a stop writes only what is still missing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhatch.functions.literal import line_documents
 from starhatch.functions.records import CREATURE_COLUMNS
+from starhatch.operators.copies import without_copies
 from starhatch.operators.frames import stack
-from starhatch.operators.joins import lookup
 from starhatch.operators.keyed import latest
 from starhatch.plans import marts
 from starhatch.plans.dimensions import latest_names, stat_entries, store_dimension
 from starhatch.plans.facts import bad_keys, bridges, list_bridge, store_bridge
 from starhatch.plans.fetch import fetch_and_land_catalog
-from starhatch.plans.landing import feed_folder, keyed_document
+from starhatch.plans.landing import keyed_document
+from starhatch.plans.publishing import Star, publish_star
 from starhatch.plans.staging import STAGED_ORDER, Staging
-from starhatch.schemas import FEEDS, NAME_FEEDS
+from starhatch.schemas import NAME_FEEDS
 from starhatch.session import together
 from starhatch.sinks.lake import Lake
 from starhatch.sources.api import RESPONSE_ORDER, good_responses, on_route
-from starhatch.sources.landing import feed_files, read_landed_feed
+from starhatch.sources.landing import feed_files
 from starhatch.sources.staging import (
-    creature_records,
     generation_members,
     listing_entries,
     sound,
@@ -39,44 +37,34 @@ from starhatch.sources.staging import (
 from starhatch.sources.tables import read_table
 
 
-class Star(NamedTuple):
-    """The storage layer: six dimensions and six bridges, by name."""
+def _parsed(
+    staging: Staging, lake: Lake, name: str, feeds: Sequence[str], parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A typed table of some feeds, to which the loads that it lacks are added."""
+    columns = ["feed", "json_data", *STAGED_ORDER]
+    table = lake.table(f"typed/{name}")
+    done = {write.tag for write in table.writes()}
+    for load in staging.loads():
+        if (tag := load.path.rpartition("/")[2]) not in done:
+            table.append(parse(staging.loaded(load, *feeds).select(*columns)), tag)
+    return table.read() if table.writes() else parse(staging.documents().select(*columns))
 
-    dimensions: Mapping[str, DataFrame]
-    bridges: Mapping[str, DataFrame]
 
-    def holdings(self, name: str) -> DataFrame:
-        """A creature bridge as the wide fact shows it: with a row of nulls for each creature that has no member."""
-        bridge = self.bridges[name]
-        creatures = self.bridges["species"].select("creature_id")
-        return stack([bridge, creatures.join(bridge.select("creature_id").distinct(), "creature_id", "left_anti")])
-
-    def type_history(self) -> DataFrame:
-        """Each creature's combinations of generation, type and past type, which date its types."""
-        rows = lookup(self.bridges["species"], self.bridges["generation"], ["species_id"], "left")
-        for name in ("type", "past_type"):
-            rows = rows.join(self.bridges[name], "creature_id", "left")
-        return rows
-
-
-def _documents(staging: Staging, *feeds: str) -> DataFrame:
-    return stack(staging.table(feed) for feed in feeds).select("feed", "json_data", *STAGED_ORDER)
+def _creature_members(staging: Staging, lake: Lake) -> DataFrame:
+    parse = partial(typed_members, feed="creature", columns=CREATURE_COLUMNS)
+    return _parsed(staging, lake, "creature_members", ["creature"], parse)
 
 
 def load_star(staging: Staging, lake: Lake) -> Star:
-    """Parse staging once into typed tables, and load the dimensions and bridges from these."""
+    """Parse the new loads of staging into typed tables, and load the dimensions and bridges from these."""
     tag = staging.version
-
-    def keep(name: str, rows: DataFrame) -> DataFrame:
-        return lake.table(f"typed/{name}").replace(rows, tag)
-
     members, generations, entries = together(
         lake.spark,
-        lambda: keep("creature_members", typed_members(_documents(staging, "creature"), "creature", CREATURE_COLUMNS)),
-        lambda: keep("generation_members", generation_members(_documents(staging, "generation"))),
-        lambda: keep("listing_entries", listing_entries(_documents(staging, *NAME_FEEDS))),
+        lambda: _creature_members(staging, lake),
+        lambda: _parsed(staging, lake, "generation_members", ["generation"], generation_members),
+        lambda: _parsed(staging, lake, "listing_entries", NAME_FEEDS, listing_entries),
     )
-    creatures = keep("creatures", latest(sound(members), ["creature_id"], STAGED_ORDER))
+    creatures = lake.table("typed/creatures").replace(latest(sound(members), ["creature_id"], STAGED_ORDER), tag)
 
     named = {
         "generation": sound(generations).withColumnRenamed("generation_id", "id"),
@@ -97,33 +85,6 @@ def load_star(staging: Staging, lake: Lake) -> Star:
     return Star(dict(zip(dimensions, stored)), dict(zip(facts, stored[len(dimensions) :])))
 
 
-def publish_marts(star: Star, lake: Lake, tag: str = "") -> DataFrame:
-    """Publish the four marts from the bridges, and return the figures behind three as ``mart``, ``id``, ``value``."""
-    publish = partial(lake.publish, tag=tag)
-
-    def types() -> DataFrame:
-        counts = marts.holder_counts(star.holdings("type"), star.dimensions["type"])
-        counts = lake.table("storage/type_counts").replace(counts, tag)
-        publish("type_popularity", marts.type_mart(counts))
-        return counts.select(F.lit("type"), "type_id", "creature_count")
-
-    def moves() -> DataFrame:
-        mart = marts.move_mart(marts.holder_counts(star.holdings("move"), star.dimensions["move"]))
-        return publish("move_popularity", mart).select(F.lit("move"), "move_id", "creature_count")
-
-    def ratings() -> DataFrame:
-        mart = marts.rating_mart(star.holdings("stat"), star.dimensions["creature"])
-        return publish("creature_rating", mart).select(F.lit("rating"), "creature_id", "rating")
-
-    def matrix() -> None:
-        generations = star.dimensions["generation"]
-        counts = marts.dated_counts(star.type_history(), star.dimensions["type"], generations)
-        publish("type_generation_matrix", marts.matrix_mart(counts, marts.generation_names(generations)))
-
-    _, *figures = together(lake.spark, matrix, types, moves, ratings)
-    return stack(rows.toDF("mart", "id", "value") for rows in figures)
-
-
 def deploy_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the landing area to the four published marts: stage every write of a feed file, and load the star.
 
@@ -133,28 +94,25 @@ def deploy_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     lake = Lake(spark, out_dir)
     staging = Staging(lake)
-    staging.load(feed_files(read_table(spark, data_dir, "landing_files").distinct()))
-    return publish_marts(load_star(staging, lake), lake, staging.version)
-
-
-def _stage_landed(lake: Lake, *feeds: str) -> Staging:
-    """Stage what the landing jobs have written to the lake."""
-    staging = Staging(lake)
-    files = [read_landed_feed(lake.spark, lake.text(feed_folder(feed)).current_paths(), feed) for feed in feeds]
-    staging.load(stack(files), line_documents)
-    return staging
+    staging.load(without_copies(feed_files(read_table(spark, data_dir, "landing_files")), ["file_id"]))
+    published = publish_star(load_star(staging, lake), lake, staging.version)
+    figures = {
+        "type": published["type_counts"].select("type_id", "creature_count"),
+        "move": published["move"].select("move_id", "creature_count"),
+        "rating": published["rating"].select("creature_id", "rating"),
+    }
+    return stack(rows.select(F.lit(mart), "*").toDF("mart", "id", "value") for mart, rows in figures.items())
 
 
 def refresh_warehouse_from_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole flow: land the listed catalog from the recorded answers, stage it and publish the four marts.
 
-    Each run lands a snapshot that is staged as a new load, so records that the source no longer lists stay in
-    the warehouse. Returns the same figures as ``deploy_warehouse``.
+    A feed that has changed is landed and staged as a new snapshot, so records that the source no longer lists stay
+    in the warehouse. A run on the same answers adds nothing. Returns the same figures as ``deploy_warehouse``.
     """
     lake = Lake(spark, out_dir)
     fetch_and_land_catalog(spark, data_dir, lake.root)
-    staging = _stage_landed(lake, *FEEDS)
-    return publish_marts(load_star(staging, lake), lake, staging.version)
+    return deploy_warehouse(spark, lake.root, lake.root)
 
 
 def refresh_rating_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,12 +125,13 @@ def refresh_rating_from_responses(spark: SparkSession, data_dir: str, out_dir: s
     answers = good_responses(on_route(read_table(spark, data_dir, "api_responses"), "creature"), *CREATURE_COLUMNS)
     answers = latest(answers.select("body_id", *RESPONSE_ORDER, *CREATURE_COLUMNS), ["body_id"], RESPONSE_ORDER)
     lines = answers.select("response_id", keyed_document("creature"))
-    lake.line_log(feed_folder("creature")).append_once(lines, ["response_id"])
+    lake.line_log("landed_answers", lake.feed("creature")).append_once(lines, ["response_id"])
 
-    staging = _stage_landed(lake, "creature")
+    staging = Staging(lake)
+    staging.load(feed_files(read_table(spark, lake.root, "landing_files"), ["creature"]))
     tag = staging.version
-    records = latest(creature_records(_documents(staging, "creature"), "name", "stats"), ["creature_id"], STAGED_ORDER)
-    records = lake.table("typed/creature_stats").replace(records, tag)
+    records = sound(_creature_members(staging, lake)).select("creature_id", "name", "stats", *STAGED_ORDER)
+    records = lake.table("typed/creature_stats").replace(latest(records, ["creature_id"], STAGED_ORDER), tag)
     creatures, stats = together(
         spark,
         lambda: store_dimension(lake, "creature", records.select("creature_id", "name"), tag),

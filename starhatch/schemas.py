@@ -50,6 +50,7 @@ _ANSWER = "run_id bigint, url string, fetched_at timestamp_ntz, status int, body
 INPUT_TABLES = {
     "api_listings": f"listing_id bigint, {_ANSWER}",
     "api_responses": f"response_id bigint, {_ANSWER}",
+    "later_responses": f"response_id bigint, {_ANSWER}",
     "run_log": "run_id bigint, line_no int, line string",
     "landing_files": "file_id bigint, path string, modified_at timestamp_ntz, content string",
     "staged_documents": "document_id bigint, feed string, json_data string, copied_at timestamp_ntz, copied_by string",
@@ -63,6 +64,18 @@ STAR_TABLES = {
     **{f"bridge_{name}": _bigints(columns) for name, columns in BRIDGES.items()},
 }
 
+STAGING_SCHEMA = (
+    "file_id bigint, doc_index int, feed string, members bigint, json_data string, "
+    "copied_at timestamp_ntz, copied_by string, path string, modified_at timestamp_ntz, broken boolean, content string"
+)
+
+# All facts of one creature in one row, as a stream keeps them.
+LIVE_FACTS = (
+    "creature_id bigint, species_id bigint, move_ids array<bigint>, type_ids array<bigint>, "
+    "stats array<struct<id:bigint,name:string,base_stat:bigint>>, "
+    "past_types array<struct<generation_id:bigint,type_ids:array<bigint>>>"
+)
+
 
 class Mart(NamedTuple):
     """A published result: its columns, unless they depend on the data, and the order in which it is shown."""
@@ -82,6 +95,7 @@ MARTS = {
         "creature_id bigint, creature_name string, rating bigint", "rating DESC NULLS FIRST, creature_id NULLS LAST"
     ),
     "type_generation_matrix": Mart(None, "type_name NULLS LAST"),
+    "live_type_generation_matrix": Mart(None, "type_name NULLS LAST"),
     **{
         f"live_{name}_popularity": Mart(
             f"{name}_id bigint, {name}_name string, {_POPULARITY}", f"creature_count DESC, {name}_id NULLS LAST"

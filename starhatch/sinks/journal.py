@@ -21,21 +21,22 @@ class Journal:
 
     text: Table
 
-    def record(self, level: str, message: str) -> None:
+    def record(self, level: str, message: str, tag: str = "") -> None:
+        """Append a line, unless the log has one with this tag."""
         logger.log(logging.getLevelName(level), message)
         line = format_line(utc_now(), F.lit(level), F.lit(message))
-        self.text.append(self.text.spark.range(1, numPartitions=1).select(line.alias("line")))
+        self.text.append(self.text.spark.range(1, numPartitions=1).select(line.alias("line")), tag)
 
     @contextmanager
-    def stage(self, name: str) -> Iterator[None]:
-        """Record whether a block finished or failed. A failure is raised on."""
+    def stage(self, name: str, once: bool = False) -> Iterator[None]:
+        """Record whether a block finished, with ``once`` only the first time, or failed. A failure is raised on."""
         try:
             yield
         except Exception as error:
             first_line = str(error).strip().partition("\n")[0]
             self.record("ERROR", f"{name} failed: {type(error).__name__}: {first_line}")
             raise
-        self.record("INFO", f"{name} finished")
+        self.record("INFO", f"{name} finished", name.lower().replace(" ", "_") if once else "")
 
 
 @dataclass
@@ -57,7 +58,7 @@ class LineLog:
             self.ledger.append(new)
         copied = {write.tag for write in self.text.writes()}
         for write in self.ledger.writes():
-            tag = f"ledger{write.number}"
+            tag = f"{self.ledger.path.rpartition('/')[2]}{write.number}"
             if tag not in copied:
                 entered = self.ledger.load([write.path], lines.schema)
                 self.text.append(entered.sortWithinPartitions(*key).select("line"), tag)

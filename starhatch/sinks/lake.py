@@ -1,14 +1,16 @@
 """The output folder of a job, and the kinds of table in it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starhatch.operators.frames import distinct_names, original_names
 from starhatch.schemas import MARTS, STAR_TABLES
 from starhatch.scratch import fresh_folder
 from starhatch.sinks.journal import Journal, LineLog
 from starhatch.sinks.tables import Table
-from starhatch.sinks.upserts import BOOKKEEPING_COLUMNS, KeyedTable
+from starhatch.sinks.upserts import BOOKKEEPING_COLUMNS, BUCKET, KeyedTable
 
 # If this setting names a database, marts are also published there as permanent views.
 MART_DATABASE_SETTING = "spark.starhatch.martDatabase"
@@ -29,6 +31,8 @@ CSV_OPTIONS = {
 # Keeps a landed file small enough for a loader that reads it whole.
 LINES_PER_FILE = 10_000
 
+LOG_FILE_NAME = "fetch.log"
+
 
 def in_mart_order(name: str, mart: DataFrame) -> DataFrame:
     """A mart sorted the way it is shown and exported."""
@@ -57,9 +61,14 @@ class Lake:
         """The stored rows of a mart, with its declared schema."""
         return self.table(f"marts/{name}", MARTS[name].schema)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        """A Parquet table that a stream upserts into."""
-        return KeyedTable(self.table(name, f"{schema}, {BOOKKEEPING_COLUMNS}"), key)
+    def published(self, name: str) -> DataFrame:
+        """A mart as its readers see it: sorted, and under its exact headers."""
+        return self._shown(name, self.mart(name).read())
+
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], indexed_by: Sequence[str] = ()) -> KeyedTable:
+        """A Parquet table that a stream upserts into, and looks up by the columns ``indexed_by``."""
+        changes = self.table(name, f"{schema}, {BOOKKEEPING_COLUMNS}", BUCKET if indexed_by else None)
+        return KeyedTable(changes, key, indexed_by)
 
     def quarantine(self, name: str) -> Table:
         """Rejected input, kept with the reason for someone to look at."""
@@ -73,18 +82,26 @@ class Lake:
         """Text files, written from and read into the column ``line``."""
         return Table(self.spark, self.path(name), "line string", "text", {"maxRecordsPerFile": str(LINES_PER_FILE)})
 
-    def line_log(self, name: str) -> LineLog:
-        """Text files to which each keyed line is appended once."""
-        return LineLog(self.text(name), self.table(f"ledgers/{name}"))
+    def feed(self, feed: str) -> Table:
+        """The landed files of a feed. They lie in ``landing_files``, so the lake is an input folder for staging."""
+        return replace(self.text(f"landing_files/{feed}.json"), watched=True)
+
+    def log(self) -> Table:
+        """The one text log that all jobs share."""
+        return self.text(f"logs/{LOG_FILE_NAME}")
 
-    def journal(self, name: str) -> Journal:
-        """The log in which a job records its stages."""
-        return Journal(self.text(f"logs/{name}"))
+    def line_log(self, ledger: str, text: Table) -> LineLog:
+        """Appends each line of a named kind once to some text files."""
+        return LineLog(text, self.table(f"ledgers/{ledger}"))
+
+    def journal(self) -> Journal:
+        """The shared log, for a job that records its stages."""
+        return Journal(self.log())
 
     def publish(self, name: str, mart: DataFrame, tag: str = "") -> DataFrame:
         """Store a mart in place of its predecessor, and offer it to SQL as a sorted view of that name."""
         table = self.mart(name)
-        view = in_mart_order(name, table.replace(mart, tag))
+        view = self._shown(name, table.replace(mart.toDF(*distinct_names(mart.columns)), tag))
         view.createOrReplaceTempView(name)
         database = self.spark.conf.get(MART_DATABASE_SETTING, None)
         if database:
@@ -92,3 +109,7 @@ class Lake:
             query = f"SELECT * FROM parquet.`{path}` ORDER BY {MARTS[name].order}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
         return view
+
+    @staticmethod
+    def _shown(name: str, stored: DataFrame) -> DataFrame:
+        return in_mart_order(name, stored).toDF(*original_names(stored.columns))

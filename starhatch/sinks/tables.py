@@ -20,9 +20,11 @@ from starhatch.scratch import materialize
 
 
 class Write(NamedTuple):
-    """A subfolder ``<number>-<kind>-<attempt>[-<tag>]``. Kind ``full`` replaces all before it, ``part`` adds to it.
+    """A subfolder ``<number>-<kind>-<attempt>[-<tag>]``.
 
-    The random ``attempt`` keeps two writers that start at the same moment out of each other's folder.
+    Kind ``part`` adds to the earlier writes and ``full`` replaces them. ``from<number>`` replaces those from that
+    number on, and ``swap`` replaces just the splits that it holds. The random ``attempt`` keeps two writers that
+    start at the same moment out of each other's folder.
     """
 
     number: int
@@ -41,6 +43,7 @@ class Table:
     """A folder of writes. A declared schema is enforced on each; otherwise the written one is used.
 
     A write may carry a tag that names its input, such as a batch number. Repeating it does nothing.
+    A table that is ``watched`` by readers that only list files keeps a write under a hidden name until it is whole.
     """
 
     spark: SparkSession
@@ -49,6 +52,7 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     split_by: str | None = None
+    watched: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -61,21 +65,42 @@ class Table:
 
     def current_writes(self) -> list[Write]:
         """The writes that make up the current content."""
-        writes = self.writes()
-        start = max((index for index, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
+        current: list[Write] = []
+        for write in self.writes():
+            if write.kind == "full":
+                current = []
+            elif write.kind.startswith("from"):
+                current = [kept for kept in current if kept.number < int(write.kind.removeprefix("from"))]
+            current.append(write)
+        return current
 
     def current_paths(self) -> list[str]:
         """The folders that another tool has to read to see the current content."""
-        return [write.path for write in self.current_writes()]
+        writes = self.current_writes()
+        if all(write.kind != "swap" for write in writes):
+            return [write.path for write in writes]
+        return [path for paths in self.current_splits().values() for path in paths]
+
+    def splits(self, path: str) -> dict[str, str]:
+        """The subfolders of one write, by their value in the ``split_by`` column."""
+        return {found.rpartition("=")[2]: found for found in folders.matching(self.spark, f"{path}/*=*")}
+
+    def current_splits(self) -> dict[str, list[str]]:
+        """For each value in the ``split_by`` column, the folders that hold its current rows."""
+        current: dict[str, list[str]] = {}
+        for write in self.current_writes():
+            for value, path in self.splits(write.path).items():
+                current[value] = [path] if write.kind == "swap" else [*current.get(value, []), path]
+        return current
+
+    def written_at(self) -> int:
+        """When the last write finished, in milliseconds; 0 if there is none."""
+        writes = self.writes()
+        return folders.modified_millis(self.spark, f"{writes[-1].path}/_SUCCESS") if writes else 0
 
     def read(self, split: str | None = None) -> DataFrame:
         """The current content, or only the rows written with one value in the ``split_by`` column."""
-        paths = self.current_paths()
-        if split is not None:
-            existing = folders.matching(self.spark, f"{self.path}/*/{self.split_by}={split}")
-            paths = sorted({f"{path}/{self.split_by}={split}" for path in paths} & set(existing))
-        return self.load(paths)
+        return self.load(self.current_paths() if split is None else self.current_splits().get(split, []))
 
     def load(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -89,12 +114,20 @@ class Table:
         """Make ``rows`` the whole content, and return them as stored."""
         if tag and [write.tag for write in self.current_writes()] == [tag]:
             return self.load(self.current_paths(), rows.schema)
-        return self.load([self._write(rows, "full", tag)], rows.schema)
+        return self.load([self._commit(rows, "full", tag)], rows.schema)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows, keeping the earlier ones."""
         if not tag or all(write.tag != tag for write in self.writes()):
-            self._write(rows, "part", tag)
+            self._commit(rows, "part", tag)
+
+    def supersede(self, last_writes: Sequence[Write], rows: DataFrame, tag: str = "") -> None:
+        """Put rows in the place of the table's last writes, or of none."""
+        self._commit(rows, f"from{last_writes[0].number}" if last_writes else "part", tag)
+
+    def swap(self, rows: DataFrame) -> None:
+        """Replace the splits that ``rows`` has rows for, all at once, and leave the others untouched."""
+        self._commit(rows, "swap", "")
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
         """Those of ``rows`` whose key, which must not be null, the table does not hold yet; None if it holds all.
@@ -109,10 +142,16 @@ class Table:
         new = Lookup.of(offered.join(held, list(key), "left_anti"), key)
         return None if new.table.isEmpty() else new.join(rows, "left_semi").select(rows.columns)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> str:
+    def _commit(self, rows: DataFrame, kind: str, tag: str) -> str:
         attempts = folders.matching(self.spark, f"{self.path}/[0-9]*-*")
         number = max((Write.at(path).number for path in attempts), default=0) + 1
-        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+        if self.watched:
+            folders.rename(self.spark, self._write(rows, f"{self.path}/_{name}"), f"{self.path}/{name}")
+            return f"{self.path}/{name}"
+        return self._write(rows, f"{self.path}/{name}")
+
+    def _write(self, rows: DataFrame, path: str) -> str:
         splits = [self.split_by] if self.split_by else []
         if self.schema is not None:
             rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema), *splits)

@@ -2,29 +2,48 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhatch.operators.joins import lookup, within_range_of
+from starhatch.operators.joins import Lookup
 from starhatch.operators.keyed import latest
-from starhatch.sinks.tables import Table
+from starhatch.scratch import materialize
+from starhatch.sinks.tables import Table, Write
 
 BOOKKEEPING_COLUMNS = "_batch bigint, _removed boolean"
+BUCKET = "bucket"
+
+
+class _Piece(NamedTuple):
+    """What the tag of a write says: how often its rows have been merged, and that it has ``2 ** bits`` buckets."""
+
+    level: int
+    bits: int
+
+    @classmethod
+    def of(cls, write: Write) -> "_Piece":
+        return cls(*map(int, (write.tag or "0x0").split("x")))
 
 
 @dataclass
 class KeyedTable:
     """A table with one row per key, kept current by the numbered batches of a stream.
 
-    A batch writes only the keys that it changes, and readers take each key from its newest batch. Writing
-    a batch again after a stop is therefore harmless. Every ``compact_after`` batches the pieces are rewritten
-    as one, in key order, which keeps reads cheap.
+    A batch writes only the keys that it changes, and readers take each key from its newest batch. Writing a batch
+    again after a stop is therefore harmless. Every ``compact_after`` pieces of one level are merged into one of the
+    next, so a row is rewritten only a logarithmic number of times.
+
+    With ``indexed_by``, each piece is split by the hash of these columns into buckets of about ``bucket_rows`` at
+    most. A batch then reads only the buckets of its own keys, however large the table has grown.
     """
 
     changes: Table
     key: Sequence[str]
+    indexed_by: Sequence[str] = ()
     compact_after: int = 16
+    bucket_rows: int = 100_000
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -33,24 +52,53 @@ class KeyedTable:
         return self._visible(self._newest(rows) if len(paths) > 1 else rows)
 
     def before(self, batch: int, touched: DataFrame | None = None) -> DataFrame:
-        """The rows as they stood before a batch; with ``touched``, only those that match it in its columns."""
+        """The rows as they stood before a batch; with ``touched``, only those that match it in ``indexed_by``."""
         if batch == 0:
             return self._visible(self.changes.load([]).limit(0))
-        rows = self.changes.read().where(F.col("_batch") < batch)
-        if touched is not None:
-            nearby = within_range_of(rows, touched, touched.columns[0])
-            rows = lookup(nearby, touched.distinct(), touched.columns, "left_semi").select(rows.columns)
-        return self._visible(self._newest(rows))
+        rows = self.changes.read() if touched is None else self._matching(touched)
+        return self._visible(self._newest(rows.where(F.col("_batch") < batch)))
 
     def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
         """Store a batch's rows, at most one per key, and drop the keys in ``removed``."""
-        if len(self.changes.current_writes()) >= self.compact_after:
-            earlier = self._newest(self.changes.read().where(F.col("_batch") < batch))
-            self.changes.replace(earlier.where(~F.col("_removed")).orderBy(*self.key))
+        self._compact(batch)
         rows = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             rows = rows.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        self.changes.append(rows.withColumn("_batch", F.lit(batch)))
+        self._store(rows.withColumn("_batch", F.lit(batch)), level=0, replacing=[])
+
+    def _matching(self, touched: DataFrame) -> DataFrame:
+        keys = Lookup.of(touched.select(*self.indexed_by).distinct(), self.indexed_by)
+        bits = {write.path: _Piece.of(write).bits for write in self.changes.current_writes()}
+        finest = max(bits.values(), default=0)
+        wanted = [row[0] for row in keys.table.select(self._bucket(finest)).distinct().collect()] if finest else []
+        paths = []
+        for path, own_bits in bits.items():
+            buckets = {str(bucket % (1 << own_bits)) for bucket in wanted}
+            parts = self.changes.splits(path)
+            paths += [parts[name] for name in buckets & parts.keys()] if own_bits else [path]
+        return keys.join(self.changes.load(paths), "left_semi").select(self.changes.schema.names)
+
+    def _compact(self, batch: int) -> None:
+        while True:
+            writes = self.changes.current_writes()
+            last = writes[-self.compact_after :]
+            if len(last) < self.compact_after or _Piece.of(last[0]).level != _Piece.of(last[-1]).level:
+                return
+            rows = self._newest(self.changes.load([write.path for write in last]).where(F.col("_batch") < batch))
+            # A removal must go on hiding the key in older pieces.
+            rows = rows.where(~F.col("_removed")) if last == writes else rows
+            self._store(rows, _Piece.of(last[0]).level + 1, replacing=last)
+
+    def _store(self, rows: DataFrame, level: int, replacing: Sequence[Write]) -> None:
+        rows, bits = rows.select(self.changes.schema.names), 0
+        if self.indexed_by:
+            rows = materialize(rows)
+            bits = (rows.count() // self.bucket_rows).bit_length()
+            rows = rows.withColumn(BUCKET, self._bucket(bits))
+        self.changes.supersede(replacing, rows.hint("rebalance", BUCKET) if bits else rows, f"{level}x{bits}")
+
+    def _bucket(self, bits: int) -> Column:
+        return F.pmod(F.xxhash64(*self.indexed_by), F.lit(1 << bits))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, ["_batch"])

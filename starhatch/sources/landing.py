@@ -1,48 +1,51 @@
 """The landing area: whole files as rows of ``file_id``, ``path``, ``modified_at`` and ``content``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhatch.functions.literal import whole_file_documents
+from starhatch.functions.literal import lines_as_list, whole_file_documents
 from starhatch.functions.urls import file_name
+from starhatch.operators.copies import repeated_keys
 from starhatch.operators.frames import with_computed
 from starhatch.operators.ranking import top_rows
 from starhatch.schemas import FEEDS
-from starhatch.sources.files import BINARY_FILE_SCHEMA, landing_writes
 
 FILE_ORDER = ("modified_at", "file_id")
 
+# The rest of the path of a file that a landing job has written into the folder of a feed.
+_PART_OF_FEED = r"/[0-9]{8}-(?:full|part)-[^/]+/part-[^/]+\.txt\z"
+
 
 def feed_files(files: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """The files named exactly ``<feed>.json``, with their ``feed``."""
-    name = file_name(F.col("path"))
+    """The files named exactly ``<feed>.json``, with their ``feed``.
+
+    The landing jobs write such a file in parts of one document per line; each part reads as a file of its own.
+    """
+    name, content = file_name(F.regexp_replace("path", _PART_OF_FEED, "")), F.col("content")
     chosen = files.where(name.isin([f"{feed}.json" for feed in feeds]))
-    return chosen.withColumn("feed", F.substring_index(name, ".", 1))
+    content = F.when(F.col("path").rlike(_PART_OF_FEED), lines_as_list(content)).otherwise(content)
+    return chosen.withColumns({"feed": F.substring_index(name, ".", 1), "content": content})
 
 
 def current_writes(files: DataFrame) -> DataFrame:
-    """Each path's latest write, once. Unlike ``latest``, this reads no content for a caller that wants only ids."""
-    return top_rows(files, [F.desc(column) for column in FILE_ORDER], 1, within=["path"]).drop("position")
+    """Each path's latest write, once. Only the paths that were written or delivered again are shuffled."""
+    rewritten, others = repeated_keys(files, ["path"]).split(files)
+    newest = top_rows(rewritten, [F.desc(column) for column in FILE_ORDER], 1, within=["path"])
+    return others.unionByName(newest.drop("position"))
 
 
-def file_documents(files: DataFrame, read: Callable[[Column], Column] = whole_file_documents) -> DataFrame:
+def file_documents(files: DataFrame) -> DataFrame:
     """One row per document of each file, with ``doc_index``, ``json_data`` and ``members``.
 
     A file without documents keeps one row in which these are null. If it is ``broken``, that row also keeps
     the ``content``.
     """
-    parsed = with_computed(files, "_documents", read(F.col("content")))
+    parsed = with_computed(files, "_documents", whole_file_documents(F.col("content")))
     broken = F.col("_documents").isNull()
     kept = [column for column in files.columns if column != "content"]
     rows = parsed.withColumns({"broken": broken, "content": F.when(broken, F.col("content"))}).select(
         *kept, "broken", "content", F.posexplode_outer("_documents").alias("doc_index", "_document")
     )
     return rows.select("*", "_document.*").drop("_document")
-
-
-def read_landed_feed(spark: SparkSession, paths: Sequence[str], feed: str) -> DataFrame:
-    """The files in the folders that a landing job wrote for a feed. They hold one document per line."""
-    files = spark.read.format("binaryFile").load(list(paths), schema=BINARY_FILE_SCHEMA)
-    return landing_writes(files).withColumn("feed", F.lit(feed))

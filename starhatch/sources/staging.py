@@ -21,7 +21,7 @@ DOCUMENT_ORDER = ("copied_at", "document_id")
 def members(documents: DataFrame, feed: str, shape: str | None = None) -> DataFrame:
     """One row per member of a feed's keyed documents: ``record_key``, ``<feed>_id`` and ``record``.
 
-    The record has the given shape, or without one is a variant that keeps everything. The key is the id,
+    The record has the given shape, or without one is its JSON text with nothing changed. The key is the id,
     whatever the record says inside. A key that is no whole number has the ``reason`` bad_key. Text that is not
     a JSON object has no members.
     """

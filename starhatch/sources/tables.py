@@ -1,25 +1,22 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them.
 
 The landing area and the log may also be plain folders of the files themselves, ``<data_dir>/landing_files`` and
-``<data_dir>/run_log``. Every job reads either form.
+``<data_dir>/run_log``. Every job reads either form. In a lake, ``staged_documents`` stands for the lake's own staging
+tables, so the loaders and change feeds can follow the jobs that stage.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starhatch import folders
-from starhatch.schemas import INPUT_TABLES
+from starhatch.schemas import INPUT_TABLES, STAGING_SCHEMA
 from starhatch.sources.files import BINARY_FILE_SCHEMA, landing_writes, log_lines
 
 BYTES_PER_CORE_AND_BATCH = 256 << 20
 
 _FROM_FILES = {"landing_files": landing_writes, "run_log": log_lines}
 
-# Tables of JSON text, which costs far more to parse than to read.
-_DOCUMENT_TABLES = ("api_listings", "api_responses", "landing_files", "staged_documents")
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole input table, with its declared schema."""
@@ -31,12 +28,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
     Spark knows files by their path, so new rows must arrive in new files.
     """
+    return _load(spark, stream_reader(spark, files_per_batch), data_dir, name)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes them however old they are."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
-    return _load(spark, reader, data_dir, name)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
+
+
+def staged_rows(reader: DataFrameReader | DataStreamReader, staging_folder: str) -> DataFrame:
+    """The documents in all four staging tables of a lake."""
+    rows = reader.schema(STAGING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{staging_folder}/[0-9]*")
+    return rows.where(F.col("doc_index").isNotNull()).drop("broken", "content")
 
 
 def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -48,15 +54,17 @@ def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_
     if name in _FROM_FILES and folders.matching(spark, f"{data_dir}/{name}"):
         files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
         return _FROM_FILES[name](files.load(f"{data_dir}/{name}"))
+    if name == "staged_documents" and folders.matching(spark, f"{data_dir}/staging/[0-9]*"):
+        return _as_staged_documents(staged_rows(reader, f"{data_dir}/staging"))
     # The braces make the path a pattern; a stream accepts a single file only that way.
-    table = reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    if name not in _DOCUMENT_TABLES:
-        return table
-    return _dealt_out(table, folders.stored_bytes(spark, f"{data_dir}/{name}.parquet"))
+    return reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
 
+def _as_staged_documents(rows: DataFrame) -> DataFrame:
+    """Staging rows dated by their file, so that the latest is the last one landed, whenever it was staged.
 
-def _dealt_out(table: DataFrame, size: int) -> DataFrame:
-    """Share out a table that is too small for Spark to split among the cores; a larger one is left alone."""
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    splits = 1 + size // _SMALLEST_SPLIT_BYTES
-    return table.repartition(tasks, table.columns[0]) if tasks >= 2 * splits else table
+    Rotating the file's id leaves room for the documents' places in it, and keeps the order of ids below 2^39.
+    """
+    first_id = F.shiftleft("file_id", 24).bitwiseOR(F.shiftrightunsigned("file_id", 40))
+    document_id = (first_id + F.col("doc_index")).alias("document_id")
+    return rows.select(document_id, "feed", "json_data", F.col("modified_at").alias("copied_at"), "copied_by")

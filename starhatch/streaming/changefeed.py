@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starhatch.functions.basics import id_set
 from starhatch.functions.records import rating_of, stat_pairs
@@ -33,6 +34,8 @@ CREATURE_SCHEMA = (
     "document_id bigint, records bigint"
 )
 _ORIGIN = "copied_at timestamp_ntz, document_id bigint"
+# What a creature without ids holds. No listing has this id, so it counts in the row of the unlisted ones.
+_NO_ID = -1
 
 
 def stream_merge_creatures(
@@ -77,6 +80,54 @@ def stream_creature_rating(
     return table.read()
 
 
+class LiveNames:
+    """The name of each id in the latest staged document that has it."""
+
+    def __init__(self, lake: Lake, name: str) -> None:
+        self.table = lake.keyed_table(name, f"id bigint, name string, {_ORIGIN}", ["id"], indexed_by=["id"])
+
+    def update(self, entries: DataFrame, batch: int) -> None:
+        arrived = entries.select("id", "name", *DOCUMENT_ORDER)
+        self.table.upsert(latest_names(stack([self.table.before(batch, arrived), arrived]), ["id"]), batch)
+
+    def read(self, dimension: str) -> DataFrame:
+        return self.table.read().select("id", "name").toDF(f"{dimension}_id", f"{dimension}_name")
+
+
+class LiveRecords:
+    """Some columns of each creature's latest staged record, kept to tell what the next one changes."""
+
+    def __init__(self, lake: Lake, name: str, columns: str) -> None:
+        key = ["creature_id"]
+        self.table = lake.keyed_table(name, f"creature_id bigint, {columns}, {_ORIGIN}", key, indexed_by=key)
+
+    def update(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """Store the records that are newer than the stored ones, and return them, each with the ``earlier`` one."""
+        arrived, staged_at = materialize(arrived), F.struct(*DOCUMENT_ORDER)
+        stored = self.table.before(batch, arrived)
+        stored = stored.select("creature_id", F.struct("*").alias("earlier"), staged_at.alias("as_of"))
+        newer = arrived.join(stored, "creature_id", "left").where(F.isnull("as_of") | (staged_at > F.col("as_of")))
+        newer = materialize(newer)
+        self.table.upsert(newer, batch)
+        return newer
+
+
+class LiveCounts:
+    """A ``creature_count`` per key, which batches move up and down. The first key column must not be null."""
+
+    def __init__(self, lake: Lake, name: str, key_columns: str) -> None:
+        key = StructType.fromDDL(key_columns).names
+        self.table = lake.keyed_table(name, f"{key_columns}, creature_count bigint", key, indexed_by=key[:1])
+
+    def add(self, deltas: DataFrame, batch: int) -> None:
+        total = F.sum(F.coalesce("creature_count", "delta")).alias("creature_count")
+        counts = stack([self.table.before(batch, deltas), deltas]).groupBy(*self.table.key)
+        self.table.upsert(counts.agg(total, F.sum("delta").alias("delta")).where(F.col("delta") != 0), batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("creature_count") > 0)
+
+
 class LivePopularity:
     """The tables behind a streamed popularity mart: what each creature holds, and each id's count and name.
 
@@ -86,53 +137,35 @@ class LivePopularity:
 
     def __init__(self, lake: Lake, feed: str, rank: Callable[[DataFrame], DataFrame]) -> None:
         self.lake, self.feed, self.rank = lake, feed, rank
-        held = f"creature_id bigint, ids array<bigint>, {_ORIGIN}"
-        self.holdings = lake.keyed_table(f"live/creature_{feed}s", held, ["creature_id"])
-        self.counts = lake.keyed_table(f"live/{feed}_counts", "id bigint, creature_count bigint", ["id"])
-        self.names = lake.keyed_table(f"live/{feed}_names", f"id bigint, name string, {_ORIGIN}", ["id"])
+        self.holdings = LiveRecords(lake, f"live/creature_{feed}s", "ids array<bigint>")
+        self.counts = LiveCounts(lake, f"live/{feed}_counts", "id bigint")
+        self.names = LiveNames(lake, f"live/{feed}_names")
 
     def follow(self, documents: DataFrame) -> DataFrame:
         """Work off a stream of staged documents, and return the mart as it is published afterwards."""
         name = f"live_{self.feed}_popularity"
 
         def apply_batch(arrived: DataFrame, batch: int) -> None:
-            together(self.lake.spark, lambda: self._count(arrived, batch), lambda: self._name(arrived, batch))
+            entries = sound(listing_entries(arrived, [self.feed]))
+            together(self.lake.spark, lambda: self._count(arrived, batch), lambda: self.names.update(entries, batch))
             self.lake.publish(name, self._mart())
 
         catch_up(documents, self.lake, name, apply_batch)
         return self.lake.mart(name).read()
 
-    def _name(self, documents: DataFrame, batch: int) -> None:
-        arrived = sound(listing_entries(documents, [self.feed])).select("id", "name", *DOCUMENT_ORDER)
-        entries = stack([self.names.before(batch, arrived.select("id")), arrived])
-        self.names.upsert(latest_names(entries, ["id"]), batch)
-
     def _count(self, documents: DataFrame, batch: int) -> None:
-        """Move the counts by what the newer records gain and lose. A creature without ids holds the null id."""
+        """Move the counts by what the newer records gain and lose."""
         ids = id_set(F.col(f"{self.feed}_ids"))
-        held = F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(None))).alias("ids")
-        arrived = latest_creatures(documents, f"{self.feed}_ids")
-        arrived = materialize(arrived.select("creature_id", held, *DOCUMENT_ORDER))
-        staged_at = F.struct(*DOCUMENT_ORDER)
-        stored = self.holdings.before(batch, arrived.select("creature_id"))
-        stored = stored.select("creature_id", F.col("ids").alias("earlier"), staged_at.alias("as_of"))
-        newer = arrived.join(stored, "creature_id", "left").where(F.isnull("as_of") | (staged_at > F.col("as_of")))
-
-        deltas = newer.select(count_changes(F.col("earlier"), F.col("ids")))
-        total = F.sum(F.coalesce("creature_count", "delta")).alias("creature_count")
-        counts = stack([self.counts.before(batch), deltas]).groupBy("id").agg(total, F.sum("delta").alias("delta"))
-        together(
-            self.lake.spark,
-            lambda: self.holdings.upsert(newer, batch),
-            lambda: self.counts.upsert(counts.where(F.col("delta") != 0), batch),
-        )
+        held = F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(_NO_ID))).alias("ids")
+        arrived = latest_creatures(documents, f"{self.feed}_ids").select("creature_id", held, *DOCUMENT_ORDER)
+        newer = self.holdings.update(arrived, batch)
+        self.counts.add(newer.select(count_changes(F.col("earlier.ids"), F.col("ids"))), batch)
 
     def _mart(self) -> DataFrame:
         """Counts are kept by raw id, so an id that is listed late takes its holders out of the null row."""
         key, name = f"{self.feed}_id", f"{self.feed}_name"
-        names = self.names.read().select("id", "name").toDF(key, name)
-        held = self.counts.read().where(F.col("creature_count") > 0).withColumnRenamed("id", key)
-        return self.rank(cover_dimension(held, names, key, name, "creature_count"))
+        held = self.counts.read().withColumnRenamed("id", key)
+        return self.rank(cover_dimension(held, self.names.read(self.feed), key, name, "creature_count"))
 
 
 def stream_type_popularity(

@@ -4,16 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhatch.functions.basics import fingerprint
+from starhatch.operators.copies import without_copies
 from starhatch.operators.frames import stack
+from starhatch.plans.fetch import land_listed, list_work
+from starhatch.plans.landing import land_names
 from starhatch.plans.staging import Staging
+from starhatch.schemas import NAME_FEEDS
 from starhatch.scratch import materialize
 from starhatch.session import together
 from starhatch.sinks.lake import Lake
 from starhatch.sources.api import good_responses
 from starhatch.sources.landing import feed_files
-from starhatch.sources.tables import stream_table
+from starhatch.sources.staging import creature_records, generation_members, listing_entries, sound
+from starhatch.sources.tables import read_table, stream_table
 from starhatch.streaming.runner import catch_up, first_deliveries
 
+DELIVERIES = ("api_responses", "later_responses")
 CONTENT_KEY = ("url", "digest")
 SIGHTINGS_SCHEMA = (
     "first_response_id bigint, url string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
@@ -24,7 +30,7 @@ SIGHTINGS_SCHEMA = (
 def auto_ingest(files: DataFrame, lake: Lake) -> Staging:
     """Stage a stream of feed files. Staging knows what it holds, so neither a redelivery nor a restart loads twice."""
     staging = Staging(lake)
-    catch_up(files, lake, "staging", lambda batch, _: staging.load(batch.distinct()))
+    catch_up(files, lake, "staging", lambda batch, _: staging.load(without_copies(batch, ["file_id"])))
     staging.create_views()
     return staging
 
@@ -41,6 +47,46 @@ def stream_stage_landing_files(
     return auto_ingest(files, Lake(spark, out_dir)).load_history()
 
 
+def _delivered_records(staging: Staging) -> DataFrame:
+    def documents(*feeds: str) -> DataFrame:
+        delivery = F.regexp_extract("path", r"-delivery([0-9]+)/[^/]+\z", 1).try_cast("int").alias("delivery")
+        return stack(staging.table(feed) for feed in feeds).select("feed", "json_data", delivery)
+
+    def of_feed(records: DataFrame, feed: str, **lists: str) -> DataFrame:
+        sizes = (F.size(F.array_compact(ids)).alias(name) for name, ids in lists.items())
+        return records.select("delivery", F.lit(feed).alias("feed"), F.col(f"{feed}_id").alias("id"), "name", *sizes)
+
+    creatures = creature_records(documents("creature"), "name", "move_ids", "type_ids", "stats")
+    records = [
+        of_feed(creatures, "creature", moves="move_ids", types="type_ids", stats="stats.id"),
+        of_feed(sound(generation_members(documents("generation"))), "generation", species="species_entries.id"),
+        sound(listing_entries(documents(*NAME_FEEDS))),
+    ]
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("moves", "types", "stats", "species"))
+    per_id = stack(records).where(F.isnotnull("delivery")).groupBy("delivery", "feed", "id")
+    return per_id.agg(F.count("*").alias("records"), F.min("name").alias("name"), *totals)
+
+
+def ingest_fetched_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land each delivery of answers in the lake's landing folder, and let auto-ingest stage it from there.
+
+    A delivery lands the latest good answer for each listed url, and the first also lands the type and move names.
+    Answers that cannot be used go to the quarantine, and each stage is noted once in the shared log. Returns what
+    staging holds per ``delivery``, ``feed`` and ``id``: its records, its smallest name, and its linked entries.
+    """
+    lake = Lake(spark, out_dir)
+    journal = lake.journal()
+    with journal.stage("Listing the deliveries", once=True):
+        listings, worklist = list_work(read_table(spark, data_dir, "api_listings"), lake)
+        land_names(listings.where(F.col("feed").isin(*NAME_FEEDS)), lake, delivery=1)
+    for delivery, table in enumerate(DELIVERIES, 1):
+        with journal.stage(f"Landing delivery {delivery}", once=True):
+            land_listed(read_table(spark, data_dir, table), worklist, lake, delivery)
+        with journal.stage(f"Staging delivery {delivery}", once=True):
+            auto_ingest(feed_files(stream_table(spark, lake.root, "landing_files")), lake)
+    return _delivered_records(Staging(lake))
+
+
 def _merge_sightings(sightings: DataFrame, *extras: Column) -> DataFrame:
     arrival = F.when(F.col("first_seen").isNotNull(), F.struct("first_seen", "first_response_id"))
     return sightings.groupBy(*CONTENT_KEY).agg(
@@ -74,7 +120,7 @@ def stream_distinct_responses(
     """
     lake = Lake(spark, out_dir)
     contents = lake.table("fetch/contents", "url string, digest binary, body string")
-    sightings = lake.keyed_table("fetch/sightings", SIGHTINGS_SCHEMA, CONTENT_KEY)
+    sightings = lake.keyed_table("fetch/sightings", SIGHTINGS_SCHEMA, CONTENT_KEY, indexed_by=CONTENT_KEY)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         arrived = _merge_sightings(rows, F.first("body", ignorenulls=True).alias("body"))

@@ -52,8 +52,8 @@ def stream_listed_fetch_join(
     time, or whose answer has not arrived yet; either side may come first.
     """
     lake = Lake(spark, out_dir)
-    answers = lake.keyed_table("monitors/answers", ANSWER_SCHEMA, ["response_id"])
-    matches = lake.keyed_table("monitors/listed_fetches", MATCH_SCHEMA, ["listing_id", "url"])
+    answers = lake.keyed_table("monitors/answers", ANSWER_SCHEMA, ["response_id"], REQUEST_KEY)
+    matches = lake.keyed_table("monitors/listed_fetches", MATCH_SCHEMA, ["listing_id", "url"], REQUEST_KEY)
     shared = [*REQUEST_KEY, "fetched_at"]
 
     def apply_batch(events: DataFrame, batch: int) -> None:

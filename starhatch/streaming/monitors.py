@@ -112,7 +112,7 @@ def stream_log_sessions(
     """
     lake = Lake(spark, out_dir)
     key = ["run_id", "session_start"]
-    sessions = lake.keyed_table("monitors/log_sessions", SESSION_SCHEMA, key)
+    sessions = lake.keyed_table("monitors/log_sessions", SESSION_SCHEMA, key, indexed_by=["run_id"])
 
     def apply_batch(entries: DataFrame, batch: int) -> None:
         entries = materialize(entries)

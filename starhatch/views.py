@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhatch.operators.frames import stack
 from starhatch.plans.facts import unclaimed_links
+from starhatch.plans.publishing import LiveStar
 from starhatch.plans.staging import Staging
 from starhatch.schemas import BRIDGES, FACT_COLUMNS, MARTS, STAR_TABLES
-from starhatch.sinks.lake import Lake, in_mart_order
+from starhatch.sinks.lake import Lake
 from starhatch.sources.tables import present_tables, read_table
 
 
@@ -19,14 +20,20 @@ def create_input_views(spark: SparkSession, data_dir: str) -> None:
 def create_lake_views(spark: SparkSession, out_dir: str) -> None:
     """Offer the lake's staging tables, dimensions, bridges and marts under their names.
 
-    If the facts are stored only as bridges, ``fact_table`` is a view that joins them.
+    The star is the streamed one if that was written last. If the facts are stored only as bridges,
+    ``fact_table`` is a view that joins them.
     """
     lake = Lake(spark, out_dir)
     Staging(lake).create_views()
     views = {name: lake.star_table(name).read() for name in STAR_TABLES if lake.star_table(name).writes()}
+    live = LiveStar(lake)
+    if live.facts.changes.written_at() > max(lake.star_table(name).written_at() for name in STAR_TABLES):
+        star = live.read()
+        views = {f"dim_{name}": rows for name, rows in star.dimensions.items()}
+        views |= {f"bridge_{name}": rows for name, rows in star.bridges.items()}
     if "fact_table" not in views and all(f"bridge_{name}" in views for name in BRIDGES):
         views["fact_table"] = _wide_fact({name: views[f"bridge_{name}"] for name in BRIDGES})
-    views |= {name: in_mart_order(name, lake.mart(name).read()) for name in MARTS if lake.mart(name).writes()}
+    views |= {name: lake.published(name) for name in MARTS if lake.mart(name).writes()}
     for name, view in views.items():
         view.createOrReplaceTempView(name)
 

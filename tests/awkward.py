@@ -198,4 +198,5 @@ def tables(seed=1):
         "dim_type": [(1, "ash"), (2, "ash"), (3, None), (4, "b"), (4, "a"), (5, ""), (6, "x"), (7, "y"), (8, "y")],
         "dim_generation": [(1, "it's"), (2, "a.b `c`"), (3, "IT'S"), (4, None), (5, "it's"), (None, "z"), (9, "late")],
         "dim_stat": [(1, "vigor"), (2, "vigor"), (3, "ward"), (3, "might"), (None, "haste")],
+        "later_responses": make.redelivered(map(make.response, range(300, 450))),
     }

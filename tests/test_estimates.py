@@ -184,6 +184,20 @@ def test_estimated_stats_beat_the_mean(spark, realistic_dir):
     assert error <= 0.8 * math.hypot(*(np.mean(visible[row.stat_id]) - row.actual for row in hidden))
 
 
+def test_every_type_informs_the_estimates_however_many_there_are(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    typical = chance.integers(20, 200, (120, 6))
+    fact = [
+        (creature, None, None, None, int(kind), None, None, stat, int(typical[kind, stat] + chance.integers(-5, 6)))
+        for creature, kind in enumerate(chance.integers(0, 120, 3000))
+        for stat in range(6)
+    ]
+    data_dir = write_tables(tmp_path, fact_table=fact, dim_stat=[(stat, "") for stat in range(6)])
+    rows = learning.impute_stat_values(spark, data_dir).collect()
+    error = math.hypot(*(row.estimate - row.actual for row in rows))
+    assert error <= 0.2 * math.hypot(*(typical[:, row.stat_id].mean() - row.actual for row in rows))
+
+
 def _with_other_type(row):
     return {"type_id": row["type_id"] + 50} if row["type_id"] and row["creature_id"] % 5 == 0 else {}
 

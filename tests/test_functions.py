@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starhatch.functions.basics import whole_number
-from starhatch.functions.jsontext import is_json, parse_as, parse_members
-from starhatch.functions.literal import line_documents, literal_to_json, repair, whole_file_documents
+from starhatch.functions.basics import bind, whole_number
+from starhatch.functions.jsontext import element_texts, is_json, parse_as, parse_members
+from starhatch.functions.literal import lines_as_list, literal_to_json, repair, whole_file_documents
 from starhatch.functions.loglines import at_least, entry_level, entry_message, entry_time, first_number, format_line
 from starhatch.functions.urls import parent_folder, path_segment, query_number, route, tail_segment, url_id
 from tests.support import canonical, strict_json
@@ -88,14 +88,32 @@ def test_repair_keeps_every_value(spark, values):
 
 def test_long_texts_are_read_whole(spark):
     value = {"name": "it's \"long\"\\ " * 50_000, "numbers": [1.0] * 50_000, "last": None}
-    (text,) = evaluate(spark, lambda text: F.to_json(parse_members(literal_to_json(text))), [repr(value)])
-    assert canonical(strict_json(text)) == canonical(value)
+    (members,) = evaluate(spark, lambda text: parse_members(literal_to_json(text)), [repr(value)])
+    assert canonical({key: strict_json(text) for key, text in members.items()}) == canonical(value)
+
+
+def test_split_values_keep_their_spelling(spark):
+    values = ["1" * 40, "1e400", "-0.10", '"1|"', '"|[a]\\""', '""', "null", "true", '{"|":[1.0,"2|",{},null]}']
+    check(spark, element_texts, {f"[ {' , '.join(values)} ]": values, "{}": None})
+    check(spark, parse_members, {'{"|a": 1.50, "": "x"}': {"|a": "1.50", "": '"x"'}, '{"a": 01}': None, "[]": None})
+
+
+def test_a_misfit_costs_only_itself_in_a_document_too_large_for_a_variant(spark):
+    def large(head):
+        name = F.concat(F.lit('":{"name":"'), F.repeat(F.substring(head, 3, 1), 9_500_000), F.lit('"}'))
+        return F.concat(head, *(F.concat(F.lit(f',"{number}'), name) for number in range(1, 16)), F.lit("}"))
+
+    def size(shape):
+        return lambda head: bind(large(head), lambda text: F.size(parse_as(text, f"map<string,{shape}>")))
+
+    check(spark, size("struct<moves:array<string>>"), {'{"0":{"moves":"text"}': 16})
 
 
 def test_documents_of_a_file(spark):
     expected = {"": [0], "{'1': None}": [1], "[{}, {'a': 1, 'b': []}]": [0, 2], "[]": [], "[{}, 1]": None, "7": None}
     check(spark, lambda text: whole_file_documents(text)["members"], expected)
-    check(spark, lambda text: line_documents(text)["members"], {'{"1": null}\n{}\n': [1, 0], "{}\n{": None})
+    expected = {'{"1": null}\n{}\n': [1, 0], "{}\n{": None}
+    check(spark, lambda text: whole_file_documents(lines_as_list(text))["members"], expected)
 
 
 @pytest.mark.parametrize("moment", ["2024-03-10 02:30:59.999999", "2024-12-31 23:00:00"])

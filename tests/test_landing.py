@@ -22,7 +22,7 @@ from tests.support import (
 
 
 def landed(lake, feed):
-    return [strict_json(line) for line in text_lines(lake.text(landing.feed_folder(feed)))]
+    return [strict_json(line) for line in text_lines(lake.feed(feed))]
 
 
 def form_and_value(content):
@@ -96,7 +96,7 @@ def test_packed_documents_hold_each_latest_record_once(spark, lake, data_dir):
 
 def test_landed_creatures_read_back_as_the_same_records(spark, lake, awkward_dir):
     returned = landing.land_creature_records(spark, awkward_dir, lake.root).drop("response_id")
-    documents = lake.text(landing.feed_folder("creature")).read().selectExpr("'creature' AS feed", "line AS json_data")
+    documents = lake.feed("creature").read().selectExpr("'creature' AS feed", "line AS json_data")
     assert bag(creature_records(documents, *CREATURE_COLUMNS)) == bag(returned)
     assert all(int(key) == record["id"] for document in landed(lake, "creature") for key, record in document.items())
     routed = stated_rows("route_responses", awkward_dir)
@@ -130,6 +130,9 @@ def test_upsert_writes_kept_records_whole(spark, lake, awkward_dir):
     rows = landing.upsert_landed_creatures(spark, awkward_dir, lake.root).collect()
     with stopped_while_writing("creature.json"):
         landing.upsert_landed_creatures(spark, awkward_dir, lake.root)
+    rejected = stated_rows("stream_stage_landing_files", awkward_dir)
+    broken = [(row[0], "broken") for row in rejected if row[1:3] == ("creature", "rejected")]
+    assert broken and bag(lake.quarantine("creature_files").read().select("file_id", "reason")) == bag(broken)
     merged = {key: record for document in landed(lake, "creature") for key, record in document.items()}
     assert len(landed(lake, "creature")) == len(rows)
     for row in rows:
@@ -155,6 +158,11 @@ def test_fetch_job_logs_its_failure_and_can_be_restarted(spark, lake, catalog_di
     assert bag(report.values()) == stated_rows("fetch_and_land_catalog", catalog_dir)
     assert len(landed(lake, "creature")) == report["creature"].ids
     assert len(landed(lake, "generation")) == report["generation"].landed
+    listed = {row.url for row in lake.table("fetch/worklist").read().collect()}
+    urls = dict(query(catalog_dir, "SELECT response_id, url FROM api_responses").fetchall())
+    routed = stated_rows("route_responses", catalog_dir)
+    refused = [(row[0], row[3]) for row in routed if row[3] != "ok" and urls[row[0]] in listed]
+    assert refused and bag(lake.quarantine("responses").read().select("response_id", "reason")) == bag(refused)
     entries = [line.split(": ")[1] for line in text_lines(lake.text("logs/fetch.log"))]
     # Names are landed at the same time as records, so either may come first within a run.
     names = "INFO] Landing names finished"

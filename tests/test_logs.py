@@ -9,15 +9,16 @@ def test_listing_log_keeps_earlier_lines_and_adds_none_twice(spark, lake, awkwar
     for data_dir in (awkward_dir, catalog_dir, catalog_dir):
         logs.append_run_log(spark, data_dir, lake.root)
     lines = [row[2] for data_dir in (awkward_dir, catalog_dir) for row in stated_rows("append_run_log", data_dir)]
-    assert sorted(text_lines(lake.text("logs/listings.log"))) == sorted(lines)
+    assert sorted(text_lines(lake.log())) == sorted(lines)
 
 
 def test_monitor_runs_for_one_day_or_for_all(spark, lake, catalog_dir):
     days = sorted(stated_rows("daily_generation_count", catalog_dir))
     one_day = logs.daily_generation_count(spark, catalog_dir, lake.root, day=days[3][0].isoformat())
     assert bag(one_day) == bag([days[3]])
+    assert bag(logs.daily_generation_count(spark, catalog_dir, lake.root, day=days[6][0].isoformat())) == bag([days[6]])
     logs.daily_generation_count(spark, catalog_dir, lake.root)
-    assert sorted(text_lines(lake.text("logs/generation_count.log"))) == sorted(day[-1] for day in days)
+    assert sorted(text_lines(lake.log())) == sorted(day[-1] for day in days)
 
 
 def test_compacted_files_are_in_time_order(spark, lake, catalog_dir):

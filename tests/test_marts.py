@@ -128,6 +128,16 @@ def test_export_replaces_the_four_files(spark, lake, awkward_dir, small_dir):
     }
 
 
+def test_generations_that_differ_in_case_keep_their_headers(spark, lake, tmp_path):
+    fact = [(1, 1, 2, None, 1, *[None] * 4)]
+    data_dir = write_tables(tmp_path, fact_table=fact, dim_generation=[(1, "gen"), (2, "Gen")], dim_type=[(1, "ash")])
+    marts.type_generation_matrix(spark, data_dir, lake.root)
+    marts.export_mart_files(spark, data_dir, lake.root)
+    for mart in (spark.table("type_generation_matrix"), lake.published("type_generation_matrix")):
+        assert (mart.columns, mart.collect()) == (["type_name", "'gen'", "'Gen'"], [("ash", 0, 1)])
+    assert text_lines(lake.csv("exports/type_generation_matrix")) == ["TYPE_NAME,'gen','Gen'", "ash,0,1"]
+
+
 def test_exported_names_read_back_unchanged(spark, lake):
     names = [*filter(None, NAMES), '"', '""', '"quoted"', " ", "\n", "end\r", "CREATURE_NAME", "null", "x" * 30_000]
     rows = [(name, -place) for place, name in enumerate(names)]

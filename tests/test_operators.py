@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starhatch.operators import similarity
-from starhatch.operators.flatten import flatten
+from starhatch.operators import copies, itemsets, similarity
 from starhatch.operators.graph import connected_components, item_page_rank
 from starhatch.operators.itemsets import baskets_by_rarity, frequent_pairs, frequent_sets, item_holders, stored_holdings
 from starhatch.operators.joins import Lookup, hot_keys, salted_join
@@ -31,7 +30,7 @@ from starhatch.operators.sequences import (
     sum_before,
     sum_so_far,
 )
-from starhatch.operators.shapes import parse_shape, storable, widen
+from starhatch.operators.shapes import stored_type, widened_shape
 from starhatch.operators.similarity import similar_pairs
 from starhatch.operators.vectors import fit_each_from_the_rest, k_means
 from starhatch.session import scoped_settings
@@ -66,8 +65,8 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
 
 
 def test_salted_join_spreads_exact_copies_over_tasks(spark):
-    copies = spark.range(1200, numPartitions=12).select((F.col("id") * 0).alias("key"))
-    joined = salted_join(copies, spark.range(3).toDF("key"), ["key"], hot_keys(copies, ["key"], rows_per_salt=100))
+    same = spark.range(1200, numPartitions=12).select((F.col("id") * 0).alias("key"))
+    joined = salted_join(same, spark.range(3).toDF("key"), ["key"], hot_keys(same, ["key"], rows_per_salt=100))
     per_task = bag(joined.select(F.spark_partition_id()))
     assert per_task.total() == 1200 and max(per_task.values()) <= 600
 
@@ -131,13 +130,31 @@ def test_upsert_prefers_new_rows_whatever_their_order(spark):
     assert bag(upsert(old, new, ["col1"], ["col2"])) == bag(expected)
 
 
-@pytest.mark.parametrize("outer, childless", [(False, []), (True, [("1", 1, None), ("2", None, None)])])
-def test_flatten_three_levels(spark, outer, childless):
-    text = '{"1": {"past": [{"types": [{"id": 4}, {"id": "5"}]}, {"types": []}]}, "2": null}'
-    rows = flatten(spark.range(1).select(F.parse_json(F.lit(text)).alias("doc")), "doc", "record")
-    rows = flatten(flatten(rows, "record", "entry", "$.past", outer), "entry", "type", "$.types", outer)
-    found = rows.select("record_key", "entry_pos", F.variant_get("type", "$.id", "bigint"))
-    assert bag(found) == bag([("1", 0, 4), ("1", 0, 5), *childless])
+@pytest.mark.parametrize("words", [copies.FILTER_WORDS, 1])
+def test_copies_are_dropped_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(copies, "FILTER_WORDS", words)
+    rows = spark.range(1000).union(spark.range(0, 1000, 10))
+    suspects, _ = copies.repeated_keys(rows, ["id"]).split(rows)
+    assert (suspects.count() == 200) == (words > 1)
+    assert bag(copies.without_copies(rows, ["id"])) == bag(spark.range(1000))
+
+
+def test_only_the_keys_at_the_edges_of_blocks_are_carried(spark):
+    rows = spark.range(6000).withColumn("key", F.col("id") % 1999)
+    ordered = Ordered.by_range(rows, ["key"], ["id"]).scan(turn=sum_so_far(F.lit(1)))
+    assert ordered.edges.select("key", "_block").distinct().count() <= 2 * 5
+    window = Window.partitionBy("key").orderBy("id")
+    plain = rows.withColumn("turn", F.row_number().over(window)).withColumn("last", F.lag("turn").over(window))
+    assert bag(ordered.scan(last=last_before(F.col("turn"))).rows) == bag(plain)
+
+
+def test_rows_that_are_joined_repeatedly_are_shuffled_once(spark, skewed):
+    table = Lookup.of(spark.range(3).toDF("key"), ["key"])
+    with table.repeatedly(skewed) as join:
+        joined = join(table.table)
+        assert bag(joined) == bag(skewed.join(table.table, "key"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
 def test_too_many_pivot_columns_are_refused(spark):
@@ -145,11 +162,11 @@ def test_too_many_pivot_columns_are_refused(spark):
         collect_columns(spark.range(4))
 
 
-def test_shapes_widen():
-    old = parse_shape("OBJECT<OBJECT: BIGINT, `a b`: ARRAY<VOID>, c: BIGINT, e: VOID>")
-    new = parse_shape("OBJECT<OBJECT: DECIMAL(3,1), `a b`: ARRAY<BOOLEAN>, c: OBJECT<x: STRING>, d: VARIANT>")
-    expected = "struct<OBJECT:double,a b:array<boolean>,c:string,e:string,d:string>"
-    assert storable(widen(old, new)).simpleString() == expected
+def test_shapes_widen(spark):
+    shape = {}
+    for text in ('{"n": 1, "a[]": [], "c": 1, "e": null}', '{"n": 2.5e-1, "a[]": [true], "c": {"x": 1}, "d": 1e400}'):
+        shape = widened_shape(shape, spark.range(1), F.lit(text), 100)
+    assert stored_type(shape).simpleString() == "struct<a[]:array<boolean>,c:string,e:string,n:decimal(38,2),d:string>"
 
 
 def random_baskets(count, items, most):
@@ -169,6 +186,20 @@ def test_frequent_pairs_count_giant_baskets_without_expanding_them(spark):
     assert bag(found) == subsets_held(baskets, [2], 3)
 
 
+def test_ten_giant_baskets_are_not_expanded(spark, monkeypatch):
+    chance = random.Random(5)
+    # Every item is in four giants and one small basket, so all are frequent.
+    holders = [chance.sample(range(10), 4) for _ in range(300)]
+    baskets = [[item for item in range(300) if giant in holders[item]] for giant in range(10)]
+    baskets += [range(start, start + 30) for start in range(0, 300, 30)]
+    expand, expanded = itemsets._expanded_pairs, []
+    monkeypatch.setattr(itemsets, "_expanded_pairs", lambda rows, items: expanded.append(rows) or expand(rows, items))
+    pairs = frequent_pairs(holdings_of(spark, baskets), 5, giant_basket=50)
+    found = pairs.select(F.sort_array(F.array("rarer.item", "commoner.item")), "together")
+    assert bag(found) == subsets_held(baskets, [2], 5) != {}
+    assert expanded[0].count() == 300
+
+
 def test_frequent_sets_equal_brute_force(spark):
     baskets = [*random_baskets(120, 12, 7), *[range(20, 28)] * 60, range(100)]
     holdings = holdings_of(spark, baskets)

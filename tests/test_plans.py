@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starhatch.functions.records import CREATURE_COLUMNS
+from starhatch.jobs import all_jobs
 from starhatch.operators.ranking import top_rows
-from starhatch.plans import audits, creature_types, fetch, marts, moves, ratings, staging, traffic
+from starhatch.plans import audits, creature_types, drift, fetch, marts, moves, ratings, staging, traffic
+from starhatch.session import scoped_settings
 from starhatch.sources.api import good_responses
 from starhatch.sources.staging import latest_creatures
 from starhatch.sources.star import profiles, read_fact
 from starhatch.sources.tables import read_table
+from tests.support import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture
@@ -22,6 +26,10 @@ def plan_of(capsys):
     return explain
 
 
+def typed_parses(plan):
+    return len(re.findall(r"from_json\(StructField\(members,(?:MapType\(StringType,)+StructType", plan))
+
+
 def scanned_columns(plan):
     return [set(re.findall(r"(\w+):", columns)) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
@@ -33,6 +41,7 @@ def scanned_columns(plan):
         audits.audit_fact_orphans,
         audits.audit_listing_completeness,
         creature_types.type_transitions,
+        drift.profile_response_schema,
         fetch.project_record_keys,
         marts.dated_creature_types,
         marts.type_generation_pivot,
@@ -62,12 +71,12 @@ def test_move_mart_reads_two_fact_columns_and_sorts_only_levels(spark, catalog_d
 def test_flatten_pushes_its_filter_parses_once_and_never_shuffles(spark, catalog_dir, plan_of):
     plan = plan_of(staging.flatten_past_types(spark, catalog_dir))
     assert "EqualTo(feed,creature)" in plan and "Exchange" not in plan
-    assert plan.count("from_json(") == 1
+    assert typed_parses(plan) == 1
 
 
 def test_good_responses_are_parsed_once(spark, catalog_dir, plan_of):
     plan = plan_of(good_responses(read_table(spark, catalog_dir, "api_responses"), *CREATURE_COLUMNS))
-    assert "EqualTo(status,200)" in plan and plan.count("from_json(") == 1
+    assert "EqualTo(status,200)" in plan and typed_parses(plan) == 1
 
 
 def test_latest_aggregates_before_the_shuffle(spark, catalog_dir, plan_of):
@@ -85,8 +94,25 @@ def test_top_rows_are_limited_before_the_shuffle(spark, catalog_dir, plan_of):
     assert "3, Partial" in plan_of(top_rows(fact, [fact.stat_value], 3, within=["type_id"]))
 
 
-def test_a_batch_reads_only_its_range_of_the_stored_keys(spark, lake, plan_of):
-    table = lake.keyed_table("state", "id bigint", ["id"])
-    table.upsert(spark.range(100), 0)
-    plan = plan_of(table.before(1, spark.range(90, 95)))
-    assert "GreaterThanOrEqual(id,90)" in plan and "LessThanOrEqual(id,94)" in plan
+@pytest.mark.parametrize(
+    "name",
+    [
+        "route_responses",
+        "project_record_keys",
+        "repair_landing_text",
+        "profile_response_schema",
+        "evolve_typed_staging",
+        "stage_landing_files",
+        "stream_stage_landing_files",
+    ],
+)
+def test_texts_are_shuffled_only_behind_the_filter_of_repeated_keys(spark, awkward_dir, plan_of, monkeypatch, name):
+    written, start = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: written.append(rows) or start(writer, rows))
+    with scoped_settings(spark, LARGE_DATA_SETTINGS):
+        written.append(all_jobs()[name](spark, awkward_dir))
+        plans = list(map(plan_of, written))
+    with_text = r"Exchange\nInput \[\d+\]: .*\b(?:body|content|first|record|json_text)#"
+    shuffles = [plan[: found.start()] for plan in plans for found in re.finditer(with_text, plan)]
+    assert len(shuffles) == 1
+    assert re.findall(r"Join type: (\w+)", shuffles[0])[-1] == "LeftSemi"

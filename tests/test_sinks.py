@@ -55,7 +55,7 @@ def test_the_declared_schema_is_enforced(spark, lake):
 
 @pytest.mark.parametrize("stop_at", ["ledgers/notes.log", "lake/notes.log"])
 def test_each_line_is_logged_once_despite_a_stop(spark, lake, stop_at):
-    log = lake.line_log("notes.log")
+    log = lake.line_log("notes.log", lake.text("notes.log"))
     lines = spark.range(4).withColumn("line", F.lit("the same text"))
     log.append_once(lines.limit(1), ["id"])
     with stopped_while_writing(stop_at):
@@ -65,8 +65,8 @@ def test_each_line_is_logged_once_despite_a_stop(spark, lake, stop_at):
 
 
 def test_upserts_survive_repeated_batches_and_compaction(spark, lake):
-    table = lake.keyed_table("state", "id bigint, batch bigint", ["id"])
-    table.compact_after = 3
+    table = lake.keyed_table("state", "id bigint, batch bigint", ["id"], indexed_by=["id"])
+    table.compact_after, table.bucket_rows = 3, 2
     expected = {}
     for batch in range(4):
         rows, removed = spark.range(batch, batch + 3).withColumn("batch", F.lit(batch)), spark.range(batch - 2)
@@ -77,7 +77,17 @@ def test_upserts_survive_repeated_batches_and_compaction(spark, lake):
         expected |= dict.fromkeys(range(batch, batch + 3), batch)
         assert bag(table.read()) == bag(expected.items())
     assert ids(table.before(4, spark.range(3))) == [1, 2]
-    assert len(table.changes.current_paths()) <= 3
+    assert [write.tag[0] for write in table.changes.current_writes()] == ["1", "1", "0", "0"]
+
+
+@pytest.mark.parametrize("stored_rows", [3_000, 30_000])
+def test_scattered_keys_read_the_same_few_rows_however_many_are_stored(spark, lake, stored_rows):
+    table = lake.keyed_table("state", "id bigint", ["id"], indexed_by=["id"])
+    table.bucket_rows = 500
+    table.upsert(spark.range(stored_rows), 0)
+    found = table.before(1, spark.range(0, stored_rows, stored_rows - 1))
+    assert ids(found) == [0, stored_rows - 1]
+    assert spark.read.parquet(*(path for path in found.inputFiles() if "/state/" in path)).count() <= 2 * 550
 
 
 def test_scratch_goes_to_the_shared_folder(spark):

@@ -17,6 +17,8 @@ STOPS = {
     "stream_creature_rating": "live/creature_rating",
     "stream_type_popularity": "live/type_counts",
     "stream_move_popularity": "live/creature_moves",
+    "stream_load_star": "live/facts",
+    "stream_type_generation_matrix": "live/matrix_cells",
     "stream_daily_generation_count": "monitors/generation_count",
     "stream_fetch_windows": "monitors/fetch_windows",
     "stream_log_sessions": "monitors/log_sessions",
@@ -41,6 +43,9 @@ def test_stream_resumes_in_the_middle_of_a_batch(spark, lake, tmp_path, name):
     result = job(spark, data_dir, lake.root, files_per_batch=1)
     assert bag(result) == stated_rows(name, data_dir)
     assert bag(job(spark, data_dir, lake.root)) == stated_rows(name, data_dir)
+    if name == "stream_merge_creatures":
+        bad_keys = [row[:2] for row in stated_rows("audit_staged_casts", data_dir) if row[2] == "key"]
+        assert bad_keys and bag(lake.quarantine("live_creatures").read().drop("reason")) == bag(bad_keys)
     if job is ingest.stream_distinct_responses:
         contents = lake.table("fetch/contents").read()
         assert contents.count() == contents.distinct().count() == result.count()

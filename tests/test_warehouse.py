@@ -2,18 +2,20 @@
 
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
-from starhatch.operators.shapes import MOST_FIELDS
-from starhatch.plans import dimensions, drift, facts, marts, repairs, warehouse
+from starhatch.plans import dimensions, drift, facts, fetch, logs, marts, publishing, repairs, warehouse
 from starhatch.plans.audits import BadValuesError
 from starhatch.plans.staging import Staging
 from starhatch.schemas import DIMENSIONS
+from starhatch.session import scoped_settings
 from starhatch.sources.tables import read_table
+from starhatch.streaming import changefeed, ingest, star
 from starhatch.views import create_lake_views
 from tests.awkward import API
-from tests.support import bag, stated_rows, stopped_while_writing, write_tables
+from tests.support import LARGE_DATA_SETTINGS, bag, stated_rows, stopped_while_writing, text_lines, write_tables
 
 
 def assert_unique_keys(lake, names):
@@ -69,6 +71,38 @@ def test_merging_into_the_merged_fact_changes_nothing(spark, lake, awkward_dir,
     assert bag(lake.star_table("fact_table").read()) == bag(merged)
 
 
+def test_a_second_merge_rewrites_only_the_bucket_that_changes(spark, lake, tmp_path):
+    def staged(number, creature_id, move_id):
+        text = json.dumps({creature_id: {"moves": [{"id": move_id}]}})
+        return [(number, "creature", text, datetime(2024, 1, number), "loader")]
+
+    def moves():
+        return dict(table.read().select("creature_id", "move_id").collect())
+
+    table = lake.star_table("fact_table")
+    fact = [(creature_id, None, None, 1, *[None] * 5) for creature_id in (None, 1, 5000, 5001)]
+    facts.merge_fact_table(spark, write_tables(tmp_path, fact_table=fact, staged_documents=staged(1, 1, 2)), lake.root)
+    before, data_dir = set(table.read().inputFiles()), write_tables(tmp_path, staged_documents=staged(2, 5000, 3))
+    with stopped_while_writing("fact_table"):
+        facts.merge_fact_table(spark, data_dir, lake.root)
+    assert moves() == {None: 1, 1: 2, 5000: 1, 5001: 1}
+    with scoped_settings(spark, LARGE_DATA_SETTINGS):
+        facts.merge_fact_table(spark, data_dir, lake.root)
+    assert moves() == {None: 1, 1: 2, 5000: 3, 5001: 1} and table.read().count() == 4
+    assert {path.split("/")[-2] for path in before ^ set(table.read().inputFiles())} == {"bucket=4"}
+
+
+def test_marts_after_a_merge_are_those_of_the_merged_tables(spark, lake, awkward_dir, tmp_path):
+    rows = publishing.publish_marts_after_merge(spark, awkward_dir, lake.root).collect()
+    names = ["fact_table", *(f"dim_{name}" for name in dimensions.MERGED_DIMENSIONS)]
+    merged = write_tables(tmp_path, **{name: lake.star_table(name).read().collect() for name in names})
+    expected = [("type", None, name, None, None, *rest) for name, *rest in stated_rows("type_popularity", merged)]
+    expected += [("move", *row[:2], None, None, *row[2:]) for row in stated_rows("move_popularity", merged)]
+    expected += [("rating", *row[:2], None, None, row[2], None, None) for row in stated_rows("creature_rating", merged)]
+    expected += [("matrix", None, *row, None, None) for row in stated_rows("type_generation_matrix", merged)]
+    assert bag(rows) == bag(expected)
+
+
 def test_deploy_resumes_after_stops_in_each_layer(spark, lake, awkward_dir):
     for table in ("staging", "storage/bridge_move", "marts/creature_rating"):
         with stopped_while_writing(table):
@@ -97,7 +131,7 @@ def rated(number, creature_id, name, value):
 
 def test_rating_refresh_resumes_and_takes_in_later_answers(spark, lake, tmp_path):
     data_dir = write_tables(tmp_path, api_responses=[rated(1, 1, "old", 10), rated(2, 2, "it's None", 20)])
-    for table in ("lake/landing/creature.json", "staging", "storage/bridge_stat"):
+    for table in ("landing_files/creature.json", "staging", "storage/bridge_stat"):
         with stopped_while_writing(table):
             warehouse.refresh_rating_from_responses(spark, data_dir, lake.root)
     write_tables(tmp_path, api_responses=[rated(3, 1, "new", 30)])
@@ -112,9 +146,9 @@ def test_typed_staging_widens_and_keeps_old_rows(spark, lake, tmp_path):
     second = answer(2, id=2, mass=2.5, tag={"a": 1}, moves=[{"level": 2, "note": "x"}])
     typed = drift.evolve_typed_staging(spark, write_tables(tmp_path, api_responses=[first, second]), lake.root)
     assert dict(typed.dtypes)["record"] == (
-        "struct<dropped:boolean,id:bigint,mass:double,moves:array<struct<level:bigint,note:string>>,tag:string>"
+        "struct<dropped:boolean,id:bigint,mass:decimal(38,1),moves:array<struct<level:bigint,note:string>>,tag:string>"
     )
-    expected = [(True, 1, 3.0, [(1, None)], "7"), (None, 2, 2.5, [(2, "x")], '{"a":1}')]
+    expected = [(True, 1, Decimal(3), [(1, None)], "7"), (None, 2, Decimal("2.5"), [(2, "x")], '{"a":1}')]
     assert bag(typed.select("record.*")) == bag(expected)
     assert lake.table("typed/shapes").read().count() == 2
 
@@ -124,10 +158,82 @@ def test_typed_staging_holds_every_good_answer(spark, data_dir):
     assert bag(typed) == bag((row[0], row[4]) for row in stated_rows("route_responses", data_dir) if row[3] == "ok")
 
 
-def test_typed_staging_keeps_an_object_of_countless_keys_as_text(spark, lake, tmp_path):
-    seen_by = [{"k0": 0}, {f"k{number}": number for number in range(MOST_FIELDS + 1)}]
-    for number, keys in enumerate(seen_by, 1):
-        data_dir = write_tables(tmp_path, api_responses=[answer(number, id=number, seen_by=keys)])
-        drift.evolve_typed_staging(spark, data_dir, lake.root)
-    typed = drift.evolve_typed_staging(spark, data_dir, lake.root).orderBy("response_id")
-    assert [json.loads(row.record.seen_by) for row in typed.collect()] == seen_by
+def test_keys_beyond_the_limit_leave_known_fields_typed_and_numbers_exact(spark, lake, tmp_path):
+    bodies = [{"mass": 123456789012345679, "by": [{"a": 0}]}, {"mass": 0.5, "by": [{"a": 1}, {"b": [2], "c": "3"}]}]
+    for number, body in enumerate(bodies, 1):
+        data_dir = write_tables(tmp_path, api_responses=[answer(number, id=number, **body)])
+        typed = drift.evolve_typed_staging(spark, data_dir, lake.root, most_paths=5)
+    assert [(*row.record, row.untyped) for row in typed.orderBy("response_id").collect()] == [
+        ([(0,)], 1, 123456789012345679, {}),
+        ([(1,), (None,)], 2, Decimal("0.5"), {'["by"][1]["b"]': "[2]", '["by"][1]["c"]': '"3"'}),
+    ]
+
+
+def test_the_profile_takes_any_depth_and_any_key(spark, tmp_path):
+    body = {"id": 1, "\ud800": None, "deep": json.loads("[" * 300 + "]" * 300)}
+    rows = drift.profile_response_schema(spark, write_tables(tmp_path, api_responses=[answer(1, **body)])).collect()
+    assert bag((row.kind,) for row in rows) == {("array",): 300, ("number",): 1, ("null",): 1}
+
+
+def listing(number, feed, *ids):
+    results = [{"name": f"{feed} {entry_id}", "url": f"{API}/{feed}/{entry_id}/"} for entry_id in ids]
+    body = json.dumps({"count": len(ids), "results": results})
+    return number, 1, f"{API}/{feed}/?limit=9", datetime(2024, 4, 1), 200, body
+
+
+def creature(number, creature_id, kind):
+    """An answer whose one type, move and stat value are all ``kind``."""
+    links = {f"{feed}s": [{feed: {"url": f"{API}/{feed}/{kind}/"}}] for feed in ("type", "move")}
+    stats = [{"base_stat": kind, "stat": {"url": f"{API}/stat/1/"}}]
+    return answer(number, id=creature_id, name="imp", species={"url": f"{API}/species/7/"}, stats=stats, **links)
+
+
+def small_source(folder, **tables):
+    page = json.dumps({"id": 1, "name": "first", "creature_species": [{"name": "s", "url": f"{API}/species/7/"}]})
+    listings = [listing(1, "creature", 1), listing(2, "generation", 1)]
+    listings += [listing(3, "type", 1, 2), listing(4, "move", 1, 2)]
+    responses = [creature(1, 1, 1), (2, 1, f"{API}/generation/1/", datetime(2024, 4, 2), 200, page)]
+    return write_tables(folder, api_listings=listings, api_responses=responses, **tables)
+
+
+def test_fetch_ingest_change_feed_and_marts_work_on_one_lake(spark, lake, tmp_path):
+    def marts_after_fetch(data_dir):
+        fetch.fetch_and_land_catalog(spark, data_dir, lake.root)
+        star.stream_load_star(spark, lake.root, lake.root)
+        rows = publishing.publish_marts(spark, lake.root, lake.root).where("value > 0").collect()
+        return {row.mart: (row.name, row.value) for row in rows}
+
+    def expected(kind):
+        of_type = (f"type {kind}", 1)
+        return {"type": of_type, "move": (f"move {kind}", 1), "rating": ("imp", kind), "matrix": of_type}
+
+    assert marts_after_fetch(small_source(tmp_path)) == expected(1)
+    assert marts_after_fetch(write_tables(tmp_path, api_responses=[creature(3, 1, 2)])) == expected(2)
+    assert changefeed.stream_creature_rating(spark, lake.root, lake.root).collect() == [(1, "imp", 2)]
+    assert facts.load_fact_table(spark, lake.root, lake.root).collect() == [(1, 7, 1, 2, 2, None, None, 1, 2)]
+    logs.append_run_log(spark, str(tmp_path), lake.root)
+    logs.daily_generation_count(spark, str(tmp_path), lake.root)
+    words = bag((line.split("] ")[1].split()[0],) for line in text_lines(lake.log()))
+    assert words == {("Listing",): 2, ("Landing",): 4, ("Fetch",): 2, ("Got",): 4, ("Current",): 1}
+
+
+def test_a_rerun_stages_nothing_and_only_a_new_file_is_parsed(spark, lake, tmp_path):
+    for data_dir in [small_source(tmp_path)] * 2:
+        warehouse.refresh_warehouse_from_answers(spark, data_dir, lake.root)
+        assert Staging(lake).documents().count() == 4
+    write_tables(tmp_path, api_responses=[creature(3, 1, 2)])
+    assert ("rating", 1, 2) in bag(warehouse.refresh_warehouse_from_answers(spark, data_dir, lake.root))
+    parsed = [lake.table(f"typed/{name}") for name in ("creature_members", "generation_members", "listing_entries")]
+    assert [table.load(table.current_paths()[1:]).count() for table in parsed] == [1, 0, 0]
+
+
+def test_deliveries_are_landed_staged_and_logged_once_despite_a_stop(spark, lake, tmp_path):
+    failed = (4, 1, f"{API}/creature/1/", datetime(2024, 4, 4), 500, "busy")
+    data_dir = small_source(tmp_path, later_responses=[creature(3, 1, 2), failed])
+    with stopped_while_writing("landing_files/generation.json"):
+        ingest.ingest_fetched_deliveries(spark, data_dir, lake.root)
+    staged = ingest.ingest_fetched_deliveries(spark, data_dir, lake.root)
+    assert bag(staged) == stated_rows("ingest_fetched_deliveries", data_dir) and staged.count() == 7
+    assert bag(lake.quarantine("delivery2_responses").read().select("response_id", "reason")) == {(4, "http_error"): 1}
+    finished = [line.split("] ")[1] for line in text_lines(lake.log()) if line.endswith("finished")]
+    assert len(finished) == len(set(finished)) == 5
