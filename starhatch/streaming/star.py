@@ -70,42 +70,8 @@ def _creatures_per_id(star: Star) -> DataFrame:
         rows.select(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("id"), "creature_id").dropna()
         for name, rows in members.items()
     )
-    per_id = stack([*named, stack(held).distinct()]).groupBy("dimension", "id")
-    return per_id.agg(F.min("name").alias("name"), F.count("creature_id").alias("creatures"))
-
-
-def stream_load_star(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Keep the star current from arriving files: stage them, and apply the new staging rows to dimensions and facts.
-
-    An id is named as in the latest document that has it, a creature counts by its latest record, and a species stays
-    linked to every generation that ever listed it. Broken files and members with bad keys go to the quarantine.
-    Returns every id of every ``dimension`` with its name and the number of ``creatures`` that have it.
-    """
-    lake = Lake(spark, out_dir)
-    staging = auto_ingest(feed_files(stream_table(spark, data_dir, "landing_files", files_per_batch)), lake)
-    star = LiveStar(lake)
-
-    def apply_batch(changes: DataFrame, batch: int) -> None:
-        changes = materialize(changes)
-
-        def sound_rows(target: str, dimension: str) -> DataFrame:
-            rows = changes.where((F.col("target") == target) & F.isnull("bad"))
-            return rows.withColumns({f"{dimension}_id": F.col("id"), f"{dimension}_name": F.col("name")})
-
-        bad = changes.where(F.isnotnull("bad")).select(F.col("target").alias("feed"), "bad.*")
-        together(
-            spark,
-            *(partial(table.upsert, sound_rows(name, name), batch) for name, table in star.dimensions.items()),
-            lambda: star.facts.upsert(sound_rows("creature", "creature"), batch),
-            lambda: star.links.upsert(sound_rows(_LINK, "species"), batch),
-            lambda: lake.quarantine("live_record_keys").append(bad, f"batch{batch}"),
-        )
-
-    documents = staging.change_feed().select("feed", "json_data", *STAGED_ORDER)
-    catch_up(_star_changes(documents), lake, "star", apply_batch, mode="update")
-    return _creatures_per_id(star.read())
+    counts = stack(held).distinct().groupBy("dimension", "id").agg(F.count("*").alias("creatures"))
+    return stack(named).join(counts, ["dimension", "id"], "left").fillna({"creatures": 0})
 
 
 class LiveMatrix:
