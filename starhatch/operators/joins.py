@@ -89,14 +89,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return Lookup.of(table, on).join(rows, how)
 
 
+def with_group_totals(
+    rows: DataFrame, on: Sequence[str], having: Column | None = None, how: str = "inner", **totals: Column
+) -> DataFrame:
+    """The rows joined to some aggregates over their own key, for the keys that meet the aggregate ``having``.
+
+    Unlike a window this splits hot keys. They show in the aggregate, so ``rows`` is read just twice.
+    """
+    wanted = (F.lit(True) if having is None else having).alias("_wanted")
+    groups = rows.groupBy(*on).agg(F.count("*").alias("_rows"), wanted, *(v.alias(k) for k, v in totals.items()))
+    groups = Lookup.of(groups.where("_wanted").drop("_wanted"), on)
+    if groups.is_small:
+        return groups.join(rows, how).drop("_rows")
+    return salted_join(rows, groups.table, on, _hottest(groups.table, on, ROWS_PER_SALT), how).drop("_rows")
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with too many rows for one task, each with the number of ``_salts`` to split it into.
 
     There are at most ``MOST_HOT_KEYS`` of them, so they can be broadcast. A key beyond these holds less
     than that fraction of the rows, and is joined unsplit.
     """
-    counts = rows.groupBy(*on).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MOST_SALTS)).alias("_salts"))
-    return counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(MOST_HOT_KEYS)
+    return _hottest(rows.groupBy(*on).agg(F.count("*").alias("_rows")), on, rows_per_salt)
+
+
+def _hottest(counts: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+    salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MOST_SALTS)).alias("_salts")
+    return counts.select(*on, salts).where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(MOST_HOT_KEYS)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame, how: str = "inner") -> DataFrame:

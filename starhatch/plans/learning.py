@@ -8,9 +8,10 @@ as an argument and know nothing of that rule.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhatch.functions.basics import fingerprint
 from starhatch.operators.frames import stack, with_computed
 from starhatch.operators.itemsets import frequent_pairs, item_holders, stored_holdings
-from starhatch.operators.joins import Lookup, lookup
+from starhatch.operators.joins import Lookup, lookup, with_group_totals
 from starhatch.operators.ranking import top_rows
 from starhatch.operators.sequences import numbered
 from starhatch.operators.vectors import fit_each_from_the_rest, k_means, matrix, nearest_centre, predict
@@ -112,20 +113,29 @@ def _move_rules(holdings: DataFrame, min_cases: int, min_confidence: float) -> D
     return frequent_pairs(holdings, min_cases).select(both_ways).where(F.col("confidence") >= min_confidence)
 
 
+def _first_with_same_moves(holdings: DataFrame) -> DataFrame:
+    """For each ``creature_id``, the smallest ``owner`` of exactly its moves."""
+    digest = fingerprint(F.sort_array(F.collect_list("item")).cast("string")).alias("digest")
+    baskets = materialize(holdings.groupBy(F.col("owner").alias("creature_id")).agg(digest))
+    return materialize(with_group_totals(baskets, ["digest"], owner=F.min("creature_id")).drop("digest"))
+
+
 def suggest_moves(holdings: DataFrame, size: int, min_cases: int, min_confidence: float) -> DataFrame:
     """The ``size`` best moves that each creature lacks, from distinct (creature, move) rows.
 
     A move's score is the summed confidence of the rules that lead to it from the creature's own moves, and
     popularity breaks ties. A move that no rule reaches can place only if it is among the most popular ones,
-    so these are the only further candidates needed for the exact best.
+    so these are the only further candidates needed for the exact best. Creatures with equal moves are scored once.
     """
     holdings = stored_holdings(holdings)
     moves = item_holders(holdings).withColumnRenamed("item", "move_id").withColumn("rarity", -F.col("holders"))
-    rules, charts = together(
+    alike, rules, charts = together(
         holdings.sparkSession,
+        lambda: _first_with_same_moves(holdings),
         lambda: Lookup.of(_move_rules(holdings, min_cases, min_confidence), ["item"]),
         lambda: Lookup.of(numbered(moves, ["rarity", "move_id"], "place"), ["place"]),
     )
+    holdings = holdings.join(alike.where(F.col("owner") == F.col("creature_id")), "owner", "left_semi")
     needed = F.sequence(F.lit(1), F.col("count") + size)
     places = holdings.groupBy("owner").count().select("owner", F.explode(needed).alias("place"))
     own = holdings.select("owner", F.col("item").alias("move_id"), F.lit(True).alias("own"))
@@ -134,7 +144,7 @@ def suggest_moves(holdings: DataFrame, size: int, min_cases: int, min_confidence
     candidates = candidates.agg(score, F.max("holders").alias("holders"), F.count("own").alias("own"))
     order = [F.desc("score"), F.desc("holders"), F.col("move_id")]
     best = top_rows(candidates.where(F.col("own") == 0), order, size, within=["owner"])
-    return best.select(F.col("owner").alias("creature_id"), "position", "move_id", "score")
+    return lookup(alike, best, ["owner"]).select("creature_id", "position", "move_id", "score")
 
 
 def recommend_moves(

@@ -1,17 +1,19 @@
 """Real folders of landed files and of log files, read into the columns of the tables that stand for them.
 
-The functions take a batch or a stream of Spark's ``binaryFile`` source. Paths come from the file metadata, so a
-filter on them skips the other files without opening them.
+Paths come from the file metadata, so a filter on them skips the other files without opening them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhatch.operators.joins import lookup
+from starhatch.scratch import materialize
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landing_writes(files: DataFrame) -> DataFrame:
-    """One row per file, shaped like ``landing_files``. A file that is written again gets a new ``file_id``."""
+    """Each row of a ``binaryFile`` source, shaped like ``landing_files``. A rewritten file gets a new ``file_id``."""
     path, micros = F.col("_metadata.file_path"), F.unix_micros("modificationTime")
     return files.select(
         F.xxhash64(path, micros, "length").alias("file_id"),
@@ -21,8 +23,22 @@ def landing_writes(files: DataFrame) -> DataFrame:
     )
 
 
-def log_lines(files: DataFrame) -> DataFrame:
-    """One row per line, shaped like ``run_log``. A file is one run, known by the hash of its path."""
+def log_lines(text: DataFrame) -> DataFrame:
+    """The rows of a text source, shaped like ``run_log``. A file is one run, known by the hash of its path.
+
+    A large file is read in splits, whose lines are numbered on from the splits before them.
+    """
+    place = {"run_id": F.xxhash64("_metadata.file_path"), "split": F.col("_metadata.file_block_start")}
+    lines = materialize(text.withColumns({**place, "id": F.monotonically_increasing_id()}))
+    splits = lines.groupBy(*place).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    shift = F.sum("lines").over(Window.partitionBy("run_id").orderBy("split")) - F.col("last_id")
+    shifted = lookup(lines, splits.select(*place, shift.alias("shift")), list(place))
+    line_no = (F.col("id") + F.col("shift")).cast("int")
+    return shifted.select("run_id", line_no.alias("line_no"), F.col("value").alias("line"))
+
+
+def arriving_log_lines(files: DataFrame) -> DataFrame:
+    """``log_lines`` for a stream of a ``binaryFile`` source, in which each file arrives whole."""
     lines = F.split(F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", ""), r"\r?\n")
     rows = files.select(F.xxhash64("_metadata.file_path").alias("run_id"), F.posexplode(lines).alias("index", "line"))
     return rows.select("run_id", (F.col("index") + 1).alias("line_no"), "line")

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starhatch import folders
 from starhatch.schemas import INPUT_TABLES, STAGING_SCHEMA
-from starhatch.sources.files import BINARY_FILE_SCHEMA, landing_writes, log_lines
+from starhatch.sources.files import BINARY_FILE_SCHEMA, arriving_log_lines, landing_writes, log_lines
 
 BYTES_PER_CORE_AND_BATCH = 256 << 20
 
-_FROM_FILES = {"landing_files": landing_writes, "run_log": log_lines}
+_FROM_FILES = {"landing_files": landing_writes, "run_log": arriving_log_lines}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,8 +52,10 @@ def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
     if name in _FROM_FILES and folders.matching(spark, f"{data_dir}/{name}"):
-        files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
-        return _FROM_FILES[name](files.load(f"{data_dir}/{name}"))
+        reader = reader.option("recursiveFileLookup", "true")
+        if name == "run_log" and isinstance(reader, DataFrameReader):
+            return log_lines(reader.text(f"{data_dir}/{name}"))
+        return _FROM_FILES[name](reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(f"{data_dir}/{name}"))
     if name == "staged_documents" and folders.matching(spark, f"{data_dir}/staging/[0-9]*"):
         return _as_staged_documents(staged_rows(reader, f"{data_dir}/staging"))
     # The braces make the path a pattern; a stream accepts a single file only that way.

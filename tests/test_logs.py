@@ -32,5 +32,6 @@ def test_compacted_files_are_in_time_order(spark, lake, catalog_dir):
 def test_real_log_files_are_parsed(spark, tmp_path):
     (tmp_path / "run_log").mkdir()
     (tmp_path / "run_log" / "fetch.log").write_bytes(b"\n[01-04-2024 16:50:06: ERROR] Status 500\r\n  at fetch\n")
-    parsed = logs.parse_run_log(spark, str(tmp_path)).drop("run_id", "logged_at")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "20"}):
+        parsed = logs.parse_run_log(spark, str(tmp_path)).drop("run_id", "logged_at")
     assert bag(parsed) == bag([(2, "ERROR", "Status 500", 500, 2), (3, None, "  at fetch", None, 2)])
