@@ -18,6 +18,9 @@ KEYS_ONLY = "map<string,struct<>>"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 STRING_TOKEN = rf'"{_STRING_BODY}"'
+_KEY = rf"{STRING_TOKEN}\s*+:"
+_NEXT_TO_TAG = rf'\G((?:[^"0-9-]++|{_KEY})*+)(?:"({_STRING_BODY})"|([0-9.eE+-]++))'
+_NEXT_TAGGED = rf'\G((?:[^"]++|{_KEY})*+)(?:(")\|({_STRING_BODY}")|"([^"|]++)\|")'
 _ZERO_FRACTION = r"\.0++(?![0-9eE])"
 _UP_TO_ZERO_FRACTION = rf'\G((?:[^".]++|{STRING_TOKEN}|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION})'
 
@@ -78,8 +81,8 @@ def object_keys(text: Column) -> Column:
 
 
 def tag(text: Column) -> Column:
-    """Valid JSON with its strings and numbers tagged."""
-    return F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)', '"$2|$1"')
+    """Valid JSON with its numbers and its strings, except the keys, tagged."""
+    return F.regexp_replace(text, _NEXT_TO_TAG, '$1"$3|$2"')
 
 
 def untag(part: Column) -> Column:
@@ -89,7 +92,7 @@ def untag(part: Column) -> Column:
         F.when(part.isNull(), "null")
         .when(part.startswith("|"), F.btrim(as_list, F.lit("[]")))
         .when(part.endswith("|"), F.btrim(part, F.lit("|")))
-        .otherwise(F.regexp_replace(part, rf'(")\|({_STRING_BODY}")|"([^"|]++)\|"', "$1$2$3"))
+        .otherwise(F.regexp_replace(part, _NEXT_TAGGED, "$1$2$3$4"))
     )
 
 
@@ -98,8 +101,8 @@ def _parts(text: Column, shape: str) -> Column:
 
 
 def tagged_members(tagged: Column) -> Column:
-    """The parts of a tagged object under their plain keys; null for any other value."""
-    return F.transform_keys(_parts(tagged, "map<string,string>"), lambda key, _: F.substr(key, F.lit(2)))
+    """The parts of a tagged object; null for any other value."""
+    return _parts(tagged, "map<string,string>")
 
 
 def tagged_elements(tagged: Column) -> Column:

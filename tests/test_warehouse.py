@@ -170,9 +170,9 @@ def test_keys_beyond_the_limit_leave_known_fields_typed_and_numbers_exact(spark,
 
 
 def test_the_profile_takes_any_depth_and_any_key(spark, tmp_path):
-    body = {"id": 1, "\ud800": None, "deep": json.loads("[" * 300 + "]" * 300)}
+    body = {"id": 1, "\ud800": None, "\ud801": True, "deep": json.loads("[" * 300 + "]" * 300)}
     rows = drift.profile_response_schema(spark, write_tables(tmp_path, api_responses=[answer(1, **body)])).collect()
-    assert bag((row.kind,) for row in rows) == {("array",): 300, ("number",): 1, ("null",): 1}
+    assert bag((row.kind,) for row in rows) == {("array",): 300, ("number",): 1, ("null",): 1, ("boolean",): 1}
 
 
 def listing(number, feed, *ids):
