@@ -24,6 +24,7 @@ FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo
     related replies share sidebar social sponsor sponsored subscribe""".split()
 )
+SITE_HEADER_NAMES = frozenset("header site-header top-bar topbar".split())
 
 # The open elements that a start tag ends, apart from a paragraph, which any block ends.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -143,8 +144,11 @@ class _Reader:
             label = _SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", ""))
             words = re.findall("[a-z]+", names)
             is_furniture |= _is_hidden(attributes) or not FURNITURE_WORDS.isdisjoint(words)
-        # An article within an article is a comment on it; a header outside one is the site's.
-        is_furniture |= name == ("article" if self._open_names["article"] else "header")
+        if self._open_names["article"] or self._open_names["main"]:
+            # An article within an article is a comment on it.
+            is_furniture |= name == "article" and self._open_names["article"] > 0
+        else:
+            is_furniture |= name == "header" or label in SITE_HEADER_NAMES
         # Nameless containers can be told apart only by their place among their siblings.
         number = min(len(parent.children), _NUMBERED_SIBLINGS) if name in ("div", "td", "tr") and not label else ""
         element = Element(name, _role(f"<{name} {label}{number}", parent), parent, not label, is_furniture)

@@ -56,6 +56,7 @@ def table_page(number):
         ('<p>seen<span style="display: none">unseen</span></p><div hidden>unseen</div>', "seen"),
         ('<form><div class="with-sidebar"><h1>Head</h1><p>body</p><aside>side</aside></div></form>', "Head\nbody"),
         ("<h1>Head</h1><div><p>one two</p><p>three four</p></div><div>x</div>", "Head\none two\nthree four"),
+        ("<div id=header><h1>Site</h1></div><main><header><h2>Head</h2></header><p>body</p></main>", "Head\nbody"),
         (
             "<header><h1>Site</h1><p>motto</p></header><div class='cookie-notice'>We use cookies</div>"
             "<article><header><h1>Head</h1></header><p>body</p><ul><li>one<li>two</ul><div class=ad>buy</div>"
