@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starhatch.functions.basics import bind, id_set
 from starhatch.functions.records import rating_of, stat_pairs
 from starhatch.functions.urls import query_number, url_id
+from starhatch.operators.frames import stack
 from starhatch.operators.joins import Lookup
 from starhatch.operators.keyed import latest
 from starhatch.operators.sequences import Ordered, first_after, last_before, sum_after, sum_so_far
@@ -13,7 +14,7 @@ from starhatch.scratch import materialize
 from starhatch.sinks.lake import Lake
 from starhatch.sources.api import LISTING_ORDER, good_listings
 from starhatch.sources.staging import DOCUMENT_ORDER, creature_records, latest_creatures
-from starhatch.sources.star import profiles, read_fact
+from starhatch.sources.star import attributes, read_fact
 from starhatch.sources.tables import read_table
 
 
@@ -24,25 +25,34 @@ def creature_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Creatures that are only in the warehouse have no row.
     """
     staged = latest_creatures(read_table(spark, data_dir, "staged_documents"), "move_ids", "type_ids", "stats")
-    new = F.struct(
-        id_set(F.col("move_ids")).alias("move_ids"),
-        id_set(F.col("type_ids")).alias("type_ids"),
-        rating_of(stat_pairs(F.col("stats"))).alias("rating"),
+    sets = [id_set(F.col(name)).alias(name) for name in ("move_ids", "type_ids")]
+    new_rating = rating_of(stat_pairs(F.col("stats"))).alias("new_rating")
+    staged = Lookup.of(staged.select("creature_id", *sets, new_rating), ["creature_id"])
+    fact = staged.prefilter(read_fact(spark, data_dir))
+
+    def differences(kind: str) -> DataFrame:
+        """The ids that only one side has. No creature's whole set is gathered from the fact."""
+        key, balance = f"{kind}_id", F.sum("side")
+        new = staged.table.select("creature_id", F.explode(f"{kind}_ids").alias(key), F.lit(1).alias("side"))
+        old = attributes(fact, key).dropna().join(staged.table, "creature_id", "left_semi")
+        ids = stack([new, old.withColumn("side", F.lit(-1))]).groupBy("creature_id", key)
+        added, removed = F.when(balance > 0, F.col(key)), F.when(balance < 0, F.col(key))
+        ids = ids.agg(added.alias(f"{kind}s_added"), removed.alias(f"{kind}s_removed"))
+        return ids.dropna(how="all", subset=ids.columns[2:])
+
+    stats = attributes(fact, "stat_id", "stat_value").withColumn("is_stored", F.lit(True))
+    rows = stack([staged.table.withColumn("is_staged", F.lit(True)), stats, differences("move"), differences("type")])
+    lists = ["moves_added", "moves_removed", "types_added", "types_removed"]
+    old_rating, new_rating = F.sum(F.when(F.isnotnull("stat_id"), F.col("stat_value"))), F.max("new_rating")
+    is_same = (F.count(F.coalesce(*lists)) == 0) & old_rating.eqNullSafe(new_rating)
+    creatures = rows.groupBy("creature_id").agg(
+        F.when(F.count("is_stored") == 0, "new").when(is_same, "same").otherwise("changed").alias("change"),
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in lists),
+        old_rating.alias("old_rating"),
+        new_rating.alias("new_rating"),
+        F.some("is_staged").alias("is_staged"),
     )
-    staged = Lookup.of(staged.select("creature_id", new.alias("new")), ["creature_id"])
-    stored = profiles(staged.prefilter(read_fact(spark, data_dir)), "move_ids", "type_ids", "stats")
-    known_stats = F.filter("stats", lambda pair: pair["stat_id"].isNotNull())
-    old = F.struct("move_ids", "type_ids", rating_of(known_stats).alias("rating"))
-    sides = staged.table.join(stored.select("creature_id", old.alias("old")), "creature_id", "left")
-
-    differences = []
-    for kind in ("move", "type"):
-        before, after = F.coalesce(f"old.{kind}_ids", F.array()), F.col(f"new.{kind}_ids")
-        differences.append(F.array_except(after, before).alias(f"{kind}s_added"))
-        differences.append(F.array_except(before, after).alias(f"{kind}s_removed"))
-    change = F.when(F.col("old").isNull(), "new").when(F.col("old") == F.col("new"), "same").otherwise("changed")
-    ratings = [F.col(f"{side}.rating").alias(f"{side}_rating") for side in ("old", "new")]
-    return sides.select("creature_id", change.alias("change"), *differences, *ratings)
+    return creatures.where("is_staged").drop("is_staged")
 
 
 def creature_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
