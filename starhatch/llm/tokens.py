@@ -2,22 +2,25 @@
 
 import json
 import os
+import string
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starhatch.llm.arrays import offsets_of
 from starhatch.llm.blocks import binaries, strings, utf8
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
-TOKEN_BLOCK_BYTES = 2 << 20
-MOST_CACHED_WORDS = 500_000
+TOKEN_BLOCK_BYTES = 512 << 10
+MOST_CACHE_BYTES = 80 << 20
 
-_WORDS_PER_CALL = 256
-_SPACE = ord(" ")
+_CACHE_ENTRY_BYTES = 120
+_WORDS_PER_CALL = 32
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class Vocabulary:
 
 
 def _encodes_by_word(definition: dict) -> bool:
-    """Whether a text may be cut before any space that follows a visible character, without changing its ids."""
+    """Whether a text may be cut wherever ``_cut_table`` says, without changing its ids."""
     splitter = definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens", [])
     return (
@@ -52,11 +55,25 @@ def _encodes_by_word(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(definition["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
         and all(token["content"].isascii() for token in added)
     )
 
 
+def _cut_table(added_tokens: list[str]) -> np.ndarray:
+    """For any two bytes, whether the byte-level pattern ends a word between them whatever stands around.
+
+    It does before white space that follows a visible character, and before punctuation that follows a letter or digit.
+    """
+    is_cut = np.zeros((256, 256), bool)
+    is_cut[ord("!") :, list(b" \n")] = True
+    is_cut[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
+    for token in added_tokens:
+        for pair in pairwise(token.encode()):
+            is_cut[pair] = False
+    return is_cut
+
+
 class Encoder:
     """Gives the tokenizer's own ids, but asks it only once for each word that a task meets."""
 
@@ -68,13 +85,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
+        self._cache_bytes = 0
         # A byte-level token has one character for each byte that it stands for.
         tokens = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(vocabulary.size, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
-        # The pairs of bytes in which white space can end. Unicode has none above U+3000.
+        self._cuts = _cut_table([token.content for token in self._tokenizer.get_added_tokens_decoder().values()])
+        # The pairs of bytes in which white space beyond ASCII can end. Unicode has none above U+3000.
         self._ends_blank = np.zeros((256, 256), bool)
-        self._ends_blank[:, : _SPACE + 1] = True
         for blank in filter(str.isspace, map(chr, range(0x80, 0x3001))):
             self._ends_blank[tuple(blank.encode()[-2:])] = True
 
@@ -85,37 +103,46 @@ class Encoder:
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings(texts))
-        ids = [np.array(encoding.ids, self._vocabulary.dtype) for encoding in encoded]
-        return np.concatenate(ids), offsets_of([len(part) for part in ids])
+        ids = [encoding.ids for encoding in encoded]
+        return np.fromiter(chain.from_iterable(ids), self._vocabulary.dtype), offsets_of(list(map(len, ids)))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8(pa.array(strings(texts), pa.large_string()))
-        spaces = np.flatnonzero(data == _SPACE)
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[spaces[self._is_cut(data, spaces)]] = is_bound[offsets] = True
+        is_bound = self._word_bounds(data)
+        is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = binaries(data, bounds).dictionary_encode()
         packed, word_offsets = utf8(self._cached(words.dictionary).take(words.indices))
         dtype = self._vocabulary.dtype
         return packed.view(dtype), word_offsets[np.searchsorted(bounds, offsets)] // dtype.itemsize
 
-    def _is_cut(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        before = (data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip"))
-        return (data[places] == _SPACE) & ~self._ends_blank[before]
+    def _word_bounds(self, data: np.ndarray) -> np.ndarray:
+        """For the places before, between and after some bytes, whether a cut there is safe."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_bound = np.ones(len(data) + 1, bool)
+        is_bound[1:-1] = self._cuts.ravel()[pairs]
+        doubtful = np.flatnonzero(is_bound[2:-1] & (data[1:-1] >= 0x80))
+        is_bound[doubtful + 2] = ~self._ends_blank.ravel()[pairs[doubtful]]
+        return is_bound
 
     def _cached(self, words: pa.Array) -> pa.Array:
-        if len(self._cache) > MOST_CACHED_WORDS:
-            self._cache.clear()
-        wanted = words.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in wanted if word not in self._cache]
-        if new:
-            self._cache.update(zip(new, self._encode_words(new).to_numpy(zero_copy_only=False)))
-        return pa.array([self._cache[word] for word in wanted], pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        if self._cache_bytes > MOST_CACHE_BYTES:
+            self._cache, self._cache_bytes = {}, 0
+        wanted = words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._cache.get, wanted)), pa.binary())
+        if not known.null_count:
+            return known
+        is_new = known.is_null()
+        new = words.filter(is_new)
+        encoded = self._encode_words(new)
+        self._cache_bytes += new.nbytes + encoded.nbytes + len(new) * _CACHE_ENTRY_BYTES
+        self._cache.update(zip(wanted[is_new.to_numpy(zero_copy_only=False)], encoded.to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(known, is_new, encoded)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words that are joined wherever the joint is a cut, and part the ids again by their bytes."""
-        data, offsets = utf8(pa.array(words, pa.large_binary()))
-        is_break = np.append(~self._is_cut(data, offsets[:-1]), True)
-        is_break[::_WORDS_PER_CALL] = True
+        data, offsets = utf8(words)
+        is_break = ~self._word_bounds(data)[offsets]
+        is_break[::_WORDS_PER_CALL] = is_break[-1] = True
         ids, _ = self._whole(binaries(data, offsets[is_break]))
         return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
