@@ -24,14 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): in each step every node moves to the neighbour with the smallest hash. The graph shrinks by a
     constant factor per step, on long chains as on hubs. Before each step, every task replaces the edges that
-    it holds with stars, which saves most of the steps.
+    it holds with stars. That saves the more steps the more a task holds, so each gets up to ``EDGES_IN_MEMORY``.
     """
-    edges, moves = edges.toDF("node", "other"), []
+    edges, moves = materialize(edges.toDF("node", "other")), []
+    most_edges = edges.count()
     for step in itertools.count():
-        edges = edges.where(F.col("node") != F.col("other")).distinct()
+        edges = edges.where(F.col("node") != F.col("other")).distinct().coalesce(1 + most_edges // EDGES_IN_MEMORY)
         hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(step), end) for end in edges.columns})
         stars = materialize(hashed.mapInArrow(_local_stars(EDGES_IN_MEMORY), "node bigint, other bigint"))
-        if stars.isEmpty():
+        if not (most_edges := stars.count()):
             return _follow(moves, stars.toDF("node", "component"))
         targets = Lookup.of(_smallest_neighbours(stars, step), ["node"])
         moves.append(targets.table)
