@@ -24,7 +24,7 @@ from starhatch.llm.frames import id_and_text, stored
 from starhatch.llm.shingles import exact_sets, hashed_sets, similarity_sketches, spanning_links
 from starhatch.operators.copies import KeyFilter, without_copies
 from starhatch.operators.graph import connected_components
-from starhatch.operators.joins import lookup
+from starhatch.operators.joins import lookup, with_group_totals
 
 _SKETCH_BLOCK_BYTES = 256 << 10
 _SKETCHED = "doc_id bigint, n_bytes bigint, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -56,14 +56,12 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     texts = id_and_text(docs)
     sketched = stored(texts.mapInArrow(lambda batches: _sketch(batches, likeness), _SKETCHED))
     linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("other"), F.count("*").alias("copies"))
-    collapsed = stored(lookup(linkable, firsts.where(F.col("copies") > 1), ["digest"], "left").drop("digest"))
-    originals = collapsed.where(F.col("other").isNull() | (F.col("other") == F.col("doc_id")))
+    linkable = linkable.withColumn("set", F.struct("doc_id", "n_bytes", "buckets"))
+    originals = stored(linkable.groupBy("digest").agg(F.min_by("set", "doc_id").alias("set")).select("set.*"))
     banded = originals.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
-    copies = collapsed.where(F.col("other") != F.col("doc_id")).select("doc_id", "other")
+    copies = with_group_totals(linkable, ["digest"], F.count("*") > 1, other=F.min("doc_id")).select("doc_id", "other")
     groups = _components(_links(banded, texts, likeness).union(copies))
-    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labelled = sketched.join(lookup(groups, smallest, ["component"]), "doc_id", "left")
+    labelled = sketched.join(with_group_totals(groups, ["component"], component_id=F.min("doc_id")), "doc_id", "left")
     component_id = F.coalesce("component_id", "doc_id")
     kept = component_id.eqNullSafe(F.col("doc_id"))
     return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
@@ -110,14 +108,13 @@ def _links(banded: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
 
 def _neighbourhoods(bucketed: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of the buckets that span several components, by ``pivot``, each in one of ``n_parts`` parts."""
-    buckets = bucketed.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), _is_mixed().alias("is_mixed"))
-    met = lookup(bucketed.drop("component"), buckets.where("is_mixed").drop("is_mixed"), ["bucket"])
-    return stored(_in_parts(stored(met.select("pivot", "doc_id", "n_bytes").distinct()), likeness))
+    met = with_group_totals(bucketed, ["bucket"], _is_mixed(), pivot=F.min("doc_id"))
+    return _in_parts(stored(met.select("pivot", "doc_id", "n_bytes").distinct()), likeness)
 
 
 def _in_parts(members: DataFrame, likeness: Likeness) -> DataFrame:
     n_parts = F.least(F.ceil(F.sum("n_bytes") / likeness.part_bytes), F.count("*"))
-    sized = lookup(members, members.groupBy("pivot").agg(n_parts.alias("n_parts")), ["pivot"])
+    sized = with_group_totals(members, ["pivot"], n_parts > 1, "left", n_parts=n_parts).fillna({"n_parts": 1})
     return sized.withColumn("part", F.pmod(F.xxhash64("pivot", "doc_id"), F.col("n_parts")))
 
 
@@ -134,8 +131,7 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame | None:
         return None
     labelled = divided.join(_components(links), "doc_id", "left")
     labelled = stored(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = labelled.groupBy("pivot").agg(_is_mixed().alias("is_mixed")).where("is_mixed")
-    crowds = stored(lookup(labelled, mixed, ["pivot"], "left_semi"))
+    crowds = stored(with_group_totals(labelled, ["pivot"], _is_mixed()))
     return None if crowds.isEmpty() else crowds
 
 
@@ -150,9 +146,9 @@ def _rare_shingles(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     shingles = text_function(shingle, "array<bigint>")("text")
     with_texts = _with_texts(crowds.select(*member).distinct(), texts)
     held = stored(with_texts.select(*member, F.xxhash64("text").alias("variant"), F.explode(shingles).alias("bucket")))
-    common = held.groupBy("bucket").count().where(F.col("count") > 1)
+    counted = with_group_totals(held, ["bucket"], F.count("*") > 1, "left", count=F.count("*"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("by_rarity")
-    sets = lookup(held, common, ["bucket"], "left").groupBy(*member, "variant").agg(by_rarity)
+    sets = counted.groupBy(*member, "variant").agg(by_rarity)
     prefix = F.expr(f"slice(by_rarity, 1, size(by_rarity) * {100 - likeness.percent}L div 100 + 1)")
     return stored(sets.select(*member, F.inline(prefix)).where(F.col("count").isNotNull()).drop("count"))
 
@@ -162,7 +158,7 @@ def _pairs_of_parts(crowds: DataFrame, likeness: Likeness) -> DataFrame:
     sizes = crowds.groupBy("pivot", "component").count()
     largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     outside = lookup(crowds, largest, ["pivot", "component"], "left_anti")
-    strays = stored(_in_parts(stored(outside.select("pivot", "doc_id", "n_bytes")), likeness))
+    strays = _in_parts(stored(outside.select("pivot", "doc_id", "n_bytes")), likeness)
 
     def against_every_part(side: DataFrame, other: DataFrame) -> DataFrame:
         widths = other.select("pivot", "n_parts").distinct()
