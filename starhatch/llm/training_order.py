@@ -7,10 +7,12 @@ needs neither a sort nor a table. Shard ``k`` holds a range of slots, and a sequ
 
 import hashlib
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhatch.folders import locate
 from starhatch.llm.arrays import mix, offsets_of, owners, random_keys, ranges
 from starhatch.llm.blocks import binaries, text_function, utf8
 from starhatch.llm.frames import RELEASE_SHUFFLES, id_and_text, stored
@@ -93,11 +96,15 @@ def write_training_order(
     the rows and the key, but not on how the input is ordered or partitioned.
 
     The shards are written in ``waves`` ranges, so the executors' disks hold only that share of the ids at a time.
+    A task builds one shard in memory; for a very large corpus, choose shards as large as a task can hold.
 
     A null or empty text gives just the end id, and a long one runs on through as many sequences as it needs.
     Repeated rows and rows without an id are written like any other, other columns are ignored, and an empty table
     gives a manifest and no shards.
     """
+    # A path without a scheme must mean the same to the tasks as it does to Spark.
+    hadoop_system, location = locate(docs.sparkSession, folder)
+    folder = hadoop_system.makeQualified(location).toString()
     system, root = _open_folder(folder)
     if system.get_file_info(fs.FileSelector(root, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
@@ -231,7 +238,9 @@ def _publish(folder: str, name: str, content: bytes | memoryview) -> None:
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    if not urlparse(folder).scheme:
+        return fs.LocalFileSystem(), os.path.abspath(folder)
+    return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _shard_name(shard: int) -> str:

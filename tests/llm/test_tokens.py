@@ -136,7 +136,7 @@ def test_the_permutation_mixes_and_follows_the_key():
 
 
 def test_shards_restore_odd_documents_and_can_be_read_from_any_slot(spark, tmp_path):
-    docs, folder = frame(spark, odd_rows()), str(tmp_path / "first")
+    docs, folder = frame(spark, odd_rows()), str(tmp_path / "first run")
     index = sorted(write_training_order(docs, folder, vocabulary(), "key", 128, 300, waves=2).collect())
     sequences = list(read_sequences(folder))
     assert [(row.slot, row.ids_crc32) for row in index] == list(enumerate(map(zlib.crc32, sequences)))
