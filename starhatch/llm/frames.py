@@ -9,10 +9,17 @@ from starhatch.session import scoped_settings
 # Once a result is on shared storage, nothing reads the shuffle files that led to it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_LARGE_STEP_SETTINGS = {
+    **RELEASE_SHUFFLES,
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A task holds several copies of an Arrow batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """``materialize`` for steps as large as the corpus: it compresses harder and frees the step's shuffle files."""
-    with scoped_settings(frame.sparkSession, {**RELEASE_SHUFFLES, "spark.sql.parquet.compression.codec": "zstd"}):
+    with scoped_settings(frame.sparkSession, _LARGE_STEP_SETTINGS):
         return materialize(frame)
 
 

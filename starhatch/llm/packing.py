@@ -19,7 +19,7 @@ from starhatch.llm.frames import id_and_text, stored
 from starhatch.llm.tokens import TOKEN_BLOCK_BYTES, Encoder, Vocabulary
 from starhatch.operators.joins import lookup
 
-PIECES_PER_SALT = 20_000
+PIECES_PER_SALT = 2048
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
