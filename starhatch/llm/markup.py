@@ -38,6 +38,8 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE) for name in UNSEEN}
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
+# Python refuses to read thousands of digits, and the first eight already lie beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -102,7 +104,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if not self._hidden_by:
-            self._parts.append(html.unescape(raw))
+            self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             if self._in_link:
                 self._link_chars += len(self._parts[-1])
 

@@ -69,6 +69,11 @@ def test_a_page_without_a_template_is_judged_by_its_markup(source, expected):
     assert main_text(tokens_of(source), {}) == expected
 
 
+def test_character_references_may_have_any_number_of_digits():
+    source = f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000} &#x{'0' * 5000}42;"
+    assert main_text(tokens_of(source), {}) == "\ufffd A \ufffd B"
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<h1>", "<article>", "<nav>", "<", '="', "x", "y"])),
