@@ -4,9 +4,12 @@ Sequence ``i`` of such an array is ``values[offsets[i]:offsets[i + 1]]``. Hashes
 """
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_LONGEST_POLYNOMIAL = 64
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where sequences of the given lengths start, and where the last one ends."""
@@ -69,12 +72,20 @@ def random_keys(count: int, seed: int) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each ``values[start:end]``, wherever it lies."""
+    """A 64-bit hash of each ``values[start:end]``, wherever it lies.
+
+    Short spans share one pass of a polynomial. Long ones are hashed one by one, because regular patterns such as
+    the Thue-Morse word cancel out in any polynomial modulo a power of two.
+    """
     powers = np.cumprod(np.full(len(values) + 1, ODD_MULTIPLIER))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:-1], out=sums[1:])
     inverse = np.uint64(pow(int(powers[-1]), -1, 1 << 64))
-    return mix((sums[ends] - sums[starts]) * powers[len(values) - starts] * inverse + (ends - starts).astype(np.uint64))
+    lengths = (ends - starts).astype(np.uint64)
+    hashes = mix((sums[ends] - sums[starts]) * powers[len(values) - starts] * inverse + lengths)
+    for span in np.flatnonzero(lengths > _LONGEST_POLYNOMIAL):
+        hashes[span] = xxh3_64_intdigest(values[starts[span] : ends[span]].tobytes())
+    return hashes
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by similarity sketches, banding and exact verification.
 
-Documents with equal shingle sets are collapsed first. The others meet in the buckets of their sketches' bands.
+Documents with the very same words are collapsed first. The others meet in the buckets of their sketches' bands.
 Buckets with the same smallest document, the pivot, make up one neighbourhood, so a text travels once to each of its
 neighbourhoods and not once for each pair. There it is compared on full sets, and only a spanning forest comes out.
 
@@ -14,15 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhatch.llm.arrays import mix, random_keys, runs
 from starhatch.llm.blocks import byte_lengths, lists, text_blocks, text_function, whole_groups
 from starhatch.llm.frames import id_and_text, stored
-from starhatch.llm.shingles import exact_sets, hashed_sets, similarity_sketches, spanning_links
-from starhatch.operators.copies import KeyFilter, without_copies
+from starhatch.llm.shingles import exact_sets, hashed_sets, similarity_sketches, spanning_links, word_digests
+from starhatch.operators.copies import KeyFilter, repeated_keys
 from starhatch.operators.graph import connected_components
 from starhatch.operators.joins import lookup, with_group_totals
 
@@ -68,10 +67,16 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One unchanged row of each group's smallest id, and all rows without an id."""
+    """One unchanged row of each group's smallest id, and all rows without an id.
+
+    Of rows that share an id, the one with the longest text stays; a hash of the row settles ties.
+    """
     losers = near_duplicate_groups(docs, likeness).where(~F.col("kept")).select("doc_id").distinct()
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    named = without_copies(rows.where(F.col("doc_id").isNotNull()), ["doc_id"])
+    named = rows.where(F.col("doc_id").isNotNull())
+    repeated, single = repeated_keys(named, ["doc_id"]).split(named)
+    merit = F.struct(F.length("row.text"), F.xxhash64(F.col("row").cast("string")))
+    named = single.unionByName(repeated.groupBy("doc_id").agg(F.max_by("row", merit).alias("row")))
     kept = lookup(named, losers, ["doc_id"], "left_anti").unionByName(rows.where(F.col("doc_id").isNull()))
     return kept.select("row.*")
 
@@ -87,7 +92,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[p
                 "doc_id": block["doc_id"],
                 "n_bytes": byte_lengths(block["text"]).astype(np.int64),
                 "n_shingles": np.diff(sets.offsets),
-                "digest": [xxhash.xxh3_128_digest(items) for items in np.split(sets.items, sets.offsets[1:-1])],
+                "digest": word_digests(block["text"]),
                 "buckets": lists(bands.view(np.int64), np.arange(len(block) + 1) * likeness.bands),
             }
         )

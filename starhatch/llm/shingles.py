@@ -4,6 +4,7 @@ Words are what lies between ASCII white space, with A to Z in lower case. A text
 has one shingle of them all, and a text without words has none.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -25,6 +26,12 @@ class Sets(NamedTuple):
     offsets: np.ndarray
 
 
+def word_digests(texts: pa.Array) -> list[bytes]:
+    """For each text, 128 bits of the SHA-256 of its words. Texts with equal digests have equal sets."""
+    words = ((raw or b"").lower().split() for raw in texts.cast(pa.large_binary()).to_pylist())
+    return [hashlib.sha256(b" ".join(each)).digest()[:16] for each in words]
+
+
 def hashed_sets(texts: pa.Array, width: int) -> Sets:
     """The shingles of at most 4096 texts as 52-bit hashes, which mean the same in every task."""
     data, starts, ends, offsets = _words(texts)

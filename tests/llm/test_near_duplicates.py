@@ -75,6 +75,14 @@ def test_odd_rows_chains_and_the_threshold_equal_brute_force(spark):
     assert bag(near_duplicate_groups(frame(spark, rows), Likeness(shingle_words=2))) == plain_groups(rows, 2)
 
 
+def test_texts_are_copies_by_their_words_and_not_by_a_weak_hash(spark):
+    thue_morse = "".join("ab"[place.bit_count() % 2] for place in range(2048))
+    mirrored = thue_morse.translate(str.maketrans("ab", "ba"))
+    texts = [thue_morse, mirrored, f"{thue_morse} x {mirrored} x", "a b a b", "b a b", " A\vb\fa\rb ", "a b a\xa0b"]
+    rows = list(enumerate(texts))
+    assert bag(near_duplicate_groups(frame(spark, rows), Likeness(shingle_words=2))) == plain_groups(rows, 2)
+
+
 def test_crowded_neighbourhoods_lose_no_link(spark):
     base, passage = prose("base", 100), prose("passage", 100)
     rows = [(number, edited(base, number, 1 + number % 7)) for number in range(150)]
@@ -88,7 +96,7 @@ def test_crowded_neighbourhoods_lose_no_link(spark):
 def test_one_unchanged_row_of_each_group_stays(spark):
     base = prose("base", 300)
     rows = [(3, base), (2, edited(base, 0, 2)), (4, edited(base, 1, 40)), (5, None), (6, None), (None, base)]
-    kept = drop_near_duplicates(frame(spark, rows + rows[1:2]))
+    kept = drop_near_duplicates(frame(spark, [(2, None), (4, "short"), *rows, rows[1], (2, "brief")]))
     assert bag(kept) == bag(frame(spark, rows[1:]))
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
