@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starhatch.llm.arrays import owners, runs
@@ -30,6 +30,7 @@ _MARK = 1 << 21
 _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _CALIBRATION_SHARE = 5
 _EXCERPT_LENGTHS = (20, 80)
+_DRAWS = np.iinfo(np.int64)
 
 
 @dataclass(frozen=True)
@@ -123,16 +124,18 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     Rows without a label or without a letter teach nothing, and if there are no others the model knows no language.
     Repeated rows count each time. More than ``MOST_LANGUAGES`` labels raise a ``ValueError``.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text")).select("doc_id", "text", "lang")
-    counts = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
-    if len(counts) > MOST_LANGUAGES:
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text"))
+    labelled = labelled.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("first_draw"))
+    totals = totals.take(MOST_LANGUAGES + 1)
+    if len(totals) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
-    languages = tuple(sorted(counts))
+    languages = tuple(sorted(total.lang for total in totals))
     weights = np.zeros((len(languages), _FEATURES), np.float32)
     if not languages:
         return LanguageModel(languages, np.ones(_FEATURES, np.float32), weights, 1.0)
-    idf = _inverse_document_frequencies(labelled, sum(counts.values()))
-    fitted = _lessons(labelled, counts, training).mapInArrow(
+    idf = _inverse_document_frequencies(labelled, sum(total.documents for total in totals))
+    fitted = _lessons(labelled, totals, training).mapInArrow(
         lambda batches: _fit(batches, languages, idf, training), "places binary, weights binary, temperature double"
     )
     places, nonzero, temperature = fitted.collect()[0]
@@ -219,14 +222,18 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
     return (1 + np.log((1 + n_documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _lessons(labelled: DataFrame, counts: dict[str, int], training: Training) -> DataFrame:
+def _lessons(labelled: DataFrame, totals: list[Row], training: Training) -> DataFrame:
     """The sample in the order of learning: each epoch shuffled anew, and last the rows for calibration."""
     most = training.rows_per_language
-    # Thinning by hash leaves about twice the sample, so that no task has to rank a whole language.
-    thinning = F.create_map(*(F.lit(item) for lang, n in counts.items() for item in (lang, max(1, n // (2 * most)))))
-    drawn = labelled.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+
+    def last_draw(total: Row) -> int:
+        """Leaves about twice the sample, so that no task ranks a whole language, and one row even if all are copies."""
+        share = (_DRAWS.max - _DRAWS.min) * min(2 * most, total.documents) // total.documents
+        return max(total.first_draw, _DRAWS.min + share)
+
+    last_draws = F.create_map(*(F.lit(item) for total in totals for item in (total.lang, last_draw(total))))
     sample = (
-        drawn.where(F.pmod("draw", thinning[F.col("lang")]) == 0)
+        labelled.where(F.col("draw") <= last_draws[F.col("lang")])
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= most)
     )

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starhatch.llm import jobs
 from starhatch.llm.language import (
@@ -52,6 +53,13 @@ def test_without_labelled_words_no_language_is_known(spark, rows):
     assert [row.doc_id for row in keep_languages(docs, model).collect()] == [1] * bool(rows)
 
 
+def test_a_language_whose_rows_are_all_copies_is_learned(spark):
+    originals = frame(spark, [(1, prose(1, 30), "xx", ""), (2, prose(2, 30).translate(TO_GREEK), "el", "")], LABELLED)
+    copies = originals.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    model = train_language_model(copies, Training(rows_per_language=4))
+    assert [row.lang_pred for row in identify_languages(originals, model).collect()] == ["xx", "el"]
+
+
 def test_the_l1_penalty_keeps_useless_features_at_zero():
     learner = FollowTheRegularisedLeader(2, Training(l1=1.0))
     for turn in range(200):
