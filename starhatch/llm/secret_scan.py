@@ -6,7 +6,7 @@ trigrams runs on every text. Nothing is shuffled, and a further rule costs littl
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from starhatch.llm.trigrams import SEGMENT_ROWS, TrigramIndex, trigram_query
 
 SEGMENT_BYTES = 512 << 10
 
+_Span = tuple[str, int, int]
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -59,18 +60,10 @@ def secret_spans(text: Column | str, rules: Sequence[Rule] = DEFAULT_RULES) -> C
     Places count code points from 0, and the end is exclusive. Spans of different kinds may overlap. A null or empty
     text gives an empty array. Classes such as ``\\w`` and the folding of case are those of ASCII.
     """
-    patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
-    queries = [trigram_query(pattern) for pattern in patterns]
+    search = _searcher(rules)
 
     def scan(segments: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for segment in segments:
-            index, texts = TrigramIndex(segment), strings(segment)
-            found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-            for rule, pattern, query in zip(rules, patterns, queries):
-                for row in index.candidates(query):
-                    spans = (match.span(rule.group) for match in pattern.finditer(texts[row]))
-                    found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
-            yield pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
+        return (pa.array(search(segment), _SPANS) for segment in segments)
 
     return text_function(scan, "array<struct<kind: string, start: int, end: int>>", SEGMENT_BYTES, SEGMENT_ROWS)(text)
 
@@ -87,14 +80,37 @@ def drop_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
 
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = "<SECRET>") -> DataFrame:
     """All rows, with each secret in ``text`` replaced by ``mask``. Overlapping secrets get one, and a null stays."""
-    rows = docs.select(F.struct("*").alias("row"), secret_spans("text", rules).alias("spans"))
-    text = F.col("row.text")
+    search = _searcher(rules)
+
+    def masked(text: str, spans: list[_Span]) -> str:
+        between, done = [], 0
+        for _, start, end in spans:
+            if start >= done:
+                between.append(text[done:start])
+            done = max(done, end)
+        return mask.join([*between, text[done:]])
+
+    def changed_texts(segments: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for segment in segments:
+            found = zip(strings(segment), search(segment))
+            yield pa.array([masked(text, spans) if spans else None for text, spans in found], pa.string())
+
+    changed = text_function(changed_texts, "string", SEGMENT_BYTES, SEGMENT_ROWS)("text")
+    return docs.withColumn("text", F.coalesce(changed, "text"))
+
+
+def _searcher(rules: Sequence[Rule]) -> Callable[[pa.Array], list[list[_Span]]]:
+    """A function that indexes a segment and gives the secrets of each of its texts, by start and then by rule."""
+    patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
+    queries = [trigram_query(pattern) for pattern in patterns]
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.concat(F.substring(text, done["end"] + 1, span["start"] - done["end"]), F.lit(mask))
-        head = F.when(span["start"] >= done["end"], F.concat(done["head"], gap)).otherwise(done["head"])
-        return F.struct(head.alias("head"), F.greatest(done["end"], span["end"]).alias("end"))
+    def search(segment: pa.Array) -> list[list[_Span]]:
+        index, texts = TrigramIndex(segment), strings(segment)
+        found: list[list[_Span]] = [[] for _ in texts]
+        for rule, pattern, query in zip(rules, patterns, queries):
+            for row in index.candidates(query):
+                spans = (match.span(rule.group) for match in pattern.finditer(texts[row]))
+                found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
+        return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
-    nothing = F.struct(F.lit("").alias("head"), F.lit(0).alias("end"))
-    masked = F.aggregate("spans", nothing, step, lambda done: F.concat(done["head"], F.substr(text, done["end"] + 1)))
-    return rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    return search

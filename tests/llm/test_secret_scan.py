@@ -70,6 +70,11 @@ def test_secrets_are_found_dropped_and_masked(spark):
     assert find_secrets(frame(spark, [])).collect() == []
 
 
+def test_a_long_dump_of_secrets_is_masked_whole(spark):
+    (row,) = mask_secrets(frame(spark, [(1, "é token=not-a-real-one\n" * 100_000)]), mask="*").collect()
+    assert row.text.splitlines() == ["é token=*"] * 100_000
+
+
 def test_the_job_equals_a_full_scan_of_the_sample(spark, catalog_dir):
     expected = []
     for doc in jobs.read_corpus_table(spark, catalog_dir).collect():
