@@ -41,12 +41,15 @@ def document_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Each document's ``shard``, balanced by bytes, and its ``slot`` among that shard's documents.
 
     ``out_dir`` keeps the versions of the slot map, so a later run with it moves as few documents as it can.
+    A document is placed by its id, or by its text if it has none.
     """
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     docs = read_corpus_table(spark, data_dir)
     records = materialize(docs.select("doc_id", record_size("text").alias("size"), checksum))
-    slot_map = rebalance(records, SlotMapStore(spark, out_dir or fresh_folder(spark, "slot-map")), n_shards, "size")
-    return with_positions(assign_shards(records, slot_map), slot_map).select(
+    keyed = records.withColumn("key", F.coalesce("doc_id", "text_crc32"))
+    store = SlotMapStore(spark, out_dir or fresh_folder(spark, "slot-map"))
+    slot_map = rebalance(keyed, store, n_shards, "size", "key")
+    return with_positions(assign_shards(keyed, slot_map, "key"), slot_map, records.columns).select(
         *records.columns,
         F.lit("bytes").alias("law"),
         "shard",

@@ -9,6 +9,7 @@ import bisect
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -148,20 +149,31 @@ def assign_shards(records: DataFrame, slot_map: SlotMap, key: str = "doc_id") ->
     return records.withColumns({"virtual_slot": slot, "shard": _numbers(slot_map.shards)[slot].cast("int")})
 
 
-def with_positions(assigned: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataFrame:
-    """Add or replace ``position``: from 0 in each shard, by virtual slot and key. Repeated rows each get their own.
+def with_positions(assigned: DataFrame, slot_map: SlotMap, identity: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Add or replace ``position``, gapless from 0 in each shard. Repeated rows each get their own.
 
-    Rows are numbered slot by slot and shifted by the rows of the shard's earlier slots, so no task sorts a shard.
+    Rows are numbered part by part, in the order of their ``identity``, and shifted by the rows of the shard's earlier
+    parts, so no task sorts a shard. A part is a virtual slot, or a share of one that has over twice the average
+    rows, as the slot of a hot key does.
     """
-    counts = dict(assigned.groupBy("virtual_slot").count().collect())
+    slot, n_slots = F.col("virtual_slot"), len(slot_map.shards)
+    slot_rows = dict(assigned.groupBy(slot).count().collect())
+    part_rows = 2 * sum(slot_rows.values()) // n_slots + 1
+    salts = [1 + slot_rows.get(each, 0) // part_rows for each in range(n_slots)]
+    first_parts = list(accumulate(salts, initial=0))
+    part = _numbers(first_parts)[slot] + F.pmod(F.hash(*identity), _numbers(salts)[slot])
+    # There are at most one and a half times as many parts as slots.
+    counts = dict(assigned.groupBy(part.alias("part")).count().collect())
     filled, starts = [0] * slot_map.n_shards, []
-    for slot, shard in enumerate(slot_map.shards):
-        starts.append(filled[shard])
-        filled[shard] += counts.get(slot, 0)
-    within_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(key)) - 1
-    return assigned.withColumn("position", within_slot).withColumn(
-        "position", F.col("position") + _numbers(starts)[F.col("virtual_slot")]
-    )
+    for shard, (first, end) in zip(slot_map.shards, pairwise(first_parts)):
+        for each in range(first, end):
+            starts.append(filled[shard])
+            filled[shard] += counts.get(each, 0)
+    rows = assigned.select(part.cast("int").alias("part"), F.struct("*").alias("row"))
+    in_order = Window.partitionBy("part").orderBy(*(F.col("row")[name] for name in identity))
+    position = _numbers(starts)[F.col("part")] + F.col("turn") - 1
+    rows = rows.withColumn("turn", F.row_number().over(in_order))
+    return rows.select(F.col("row").withField("position", position).alias("row")).select("row.*")
 
 
 def moved_records(records: DataFrame, old: SlotMap, new: SlotMap, key: str = "doc_id") -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from starhatch.llm import jobs
 from starhatch.llm.sharding import (
     SlotMapStore,
@@ -14,7 +16,9 @@ from starhatch.llm.sharding import (
     record_size,
     with_positions,
 )
+from starhatch.session import scoped_settings
 from tests.llm.corpus import frame, odd_rows
+from tests.support import LARGE_DATA_SETTINGS
 
 
 def loads_of(sizes, shards):
@@ -53,6 +57,23 @@ def test_a_slot_with_a_third_of_the_bytes_gets_a_shard_of_its_own():
     assert sorted(loads_of(sizes, shards).values()) == [25_000] * 4 + [50_000]
 
 
+def test_the_slot_of_a_hot_key_is_numbered_by_many_tasks(spark, tmp_path):
+    docs = spark.range(3000).toDF("doc_id").withColumn("source", F.greatest(F.col("doc_id") - 2000, F.lit(0)))
+    slot_map = rebalance(docs, SlotMapStore(spark, str(tmp_path)), 3, F.lit(1), "source", n_slots=512)
+    with scoped_settings(spark, LARGE_DATA_SETTINGS):
+        placed = with_positions(assign_shards(docs, slot_map, "source"), slot_map)
+        rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    counts = Counter(row.shard for row in rows)
+    assert {(row.shard, row.position) for row in rows} == {(shard, n) for shard in counts for n in range(counts[shard])}
+    assert len(rows) == 3000 and max(Counter(row.task for row in rows).values()) < 1000
+
+
+def test_documents_without_ids_are_spread_evenly(spark, tmp_path):
+    frame(spark, [(None, f"text {number:04}") for number in range(2000)]).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = Counter(row.shard for row in jobs.document_shards(spark, str(tmp_path)).collect())
+    assert counts == dict.fromkeys(range(40), 50)
+
+
 def test_every_edit_is_a_new_version(spark, tmp_path):
     store, size = SlotMapStore(spark, str(tmp_path)), record_size("text")
     docs = frame(spark, [(number, "x" * (number % 50)) for number in range(2000)])
