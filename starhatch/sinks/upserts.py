@@ -1,6 +1,6 @@
 """The sink for streams that change rows which they have written before."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -66,6 +66,12 @@ class KeyedTable:
             rows = rows.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         self._store(rows.withColumn("_batch", F.lit(batch)), level=0, replacing=[])
 
+    def accumulate(self, rows: DataFrame, batch: int, add_up: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a batch's rows to the stored totals. ``add_up`` gives one row per key, and accepts its own results."""
+        arrived = materialize(add_up(rows))
+        stored = self.before(batch, arrived if self.indexed_by else None)
+        self.upsert(add_up(stored.unionByName(arrived)), batch)
+
     def _matching(self, touched: DataFrame) -> DataFrame:
         keys = Lookup.of(touched.select(*self.indexed_by).distinct(), self.indexed_by)
         bits = {write.path: _Piece.of(write).bits for write in self.changes.current_writes()}

@@ -136,5 +136,5 @@ def stream_distinct_responses(
     responses = responses.withColumn("digest", fingerprint(F.col("body")))
     # The bodies go around the stateful step, so that they are shuffled only once, and each distinct one per task.
     rows = stack([_single_sightings(responses), responses.select(*CONTENT_KEY, "body")])
-    catch_up(rows, lake, "distinct_responses", apply_batch)
+    catch_up(rows, lake, "distinct_responses", apply_batch, mode="update")
     return sightings.read().drop("digest")

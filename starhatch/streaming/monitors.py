@@ -1,6 +1,7 @@
 """Watching the fetcher and its source as answers and log lines arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,11 @@ from starhatch.streaming.runner import catch_up, first_deliveries
 
 SESSION_GAP = timedelta(minutes=5)
 
-DAY_SCHEMA = "day date, readings bigint, min_count bigint, max_count bigint, last_count bigint, unstable boolean"
+DAY_SCHEMA = (
+    "day date, readings bigint, min_count bigint, max_count bigint, last_count bigint, unstable boolean, "
+    "last_reading struct<fetched_at: timestamp_ntz, listing_id: bigint>"
+)
+WINDOW_KEY = ("window_start", "route")
 WINDOW_SCHEMA = (
     "window_start timestamp_ntz, route string, requests bigint, errors bigint, error_share double, body_bytes bigint"
 )
@@ -28,6 +33,17 @@ SESSION_SCHEMA = (
 )
 
 
+def _add_up_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("day").agg(
+        F.sum("readings").alias("readings"),
+        F.min("min_count").alias("min_count"),
+        F.max("max_count").alias("max_count"),
+        F.max_by("last_count", "last_reading").alias("last_count"),
+        (F.min("min_count") != F.max("max_count")).alias("unstable"),
+        F.max("last_reading").alias("last_reading"),
+    )
+
+
 def stream_daily_generation_count(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -37,17 +53,24 @@ def stream_daily_generation_count(
     """
     lake = Lake(spark, out_dir)
     readings = generation_readings(stream_table(spark, data_dir, "api_listings", files_per_batch))
-    days = first_deliveries(readings, ["listing_id"]).groupBy(F.to_date("fetched_at").alias("day"))
-    days = days.agg(
-        F.count("*").alias("readings"),
-        F.min("announced").alias("min_count"),
-        F.max("announced").alias("max_count"),
-        F.max_by("announced", F.struct(*LISTING_ORDER)).alias("last_count"),
-        (F.min("announced") != F.max("announced")).alias("unstable"),
+    days = first_deliveries(readings, ["listing_id"]).select(
+        F.to_date("fetched_at").alias("day"),
+        F.lit(1).alias("readings"),
+        *(F.col("announced").alias(name) for name in ("min_count", "max_count", "last_count")),
+        F.struct(*LISTING_ORDER).alias("last_reading"),
     )
     table = lake.keyed_table("monitors/generation_count", DAY_SCHEMA, ["day"])
-    catch_up(days, lake, "generation_count", table.upsert, mode="update")
-    return table.read()
+    catch_up(days, lake, "generation_count", partial(table.accumulate, add_up=_add_up_days), mode="update")
+    return table.read().drop("last_reading")
+
+
+def _add_up_windows(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*WINDOW_KEY).agg(
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+        (F.sum("errors") / F.sum("requests")).alias("error_share"),
+        F.sum("body_bytes").alias("body_bytes"),
+    )
 
 
 def stream_fetch_windows(
@@ -65,16 +88,15 @@ def stream_fetch_windows(
         (~F.col("status").eqNullSafe(200)).alias("failed"),
         F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"),
     )
-    window = F.window("fetched_at", "10 minutes", "5 minutes")
-    windows = first_deliveries(requests, ["response_id"]).groupBy(window["start"].alias("window_start"), "route")
-    windows = windows.agg(
-        F.count("*").alias("requests"),
-        F.count_if("failed").alias("errors"),
-        (F.count_if("failed") / F.count("*")).alias("error_share"),
-        F.sum("body_bytes").alias("body_bytes"),
+    windows = first_deliveries(requests, ["response_id"]).select(
+        F.window("fetched_at", "10 minutes", "5 minutes")["start"].alias("window_start"),
+        "route",
+        F.lit(1).alias("requests"),
+        F.col("failed").cast("int").alias("errors"),
+        "body_bytes",
     )
-    table = lake.keyed_table("monitors/fetch_windows", WINDOW_SCHEMA, ["window_start", "route"])
-    catch_up(windows, lake, "fetch_windows", table.upsert, mode="update")
+    table = lake.keyed_table("monitors/fetch_windows", WINDOW_SCHEMA, WINDOW_KEY, indexed_by=["window_start"])
+    catch_up(windows, lake, "fetch_windows", partial(table.accumulate, add_up=_add_up_windows), mode="update")
     return table.read()
 
 
@@ -129,5 +151,5 @@ def stream_log_sessions(
         at_least(F.col("level"), "ERROR").cast("int").alias("errors"),
         ends_fetch().alias("finished"),
     )
-    catch_up(first_deliveries(entries, ["run_id", "line_no"]), lake, "log_sessions", apply_batch)
+    catch_up(first_deliveries(entries, ["run_id", "line_no"]), lake, "log_sessions", apply_batch, mode="update")
     return sessions.read()

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starhatch.scratch import short_lived_scratch
 from starhatch.session import scoped_settings
@@ -22,14 +22,14 @@ def first_deliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A stream of slim rows without those whose key was delivered before, in this batch or an earlier one.
 
     On a stream, ``dropDuplicates`` has no step ahead of its shuffle, so a flood of copies of one row would all go
-    to one task. Each task therefore drops the copies within its own Arrow batches first.
+    to one task. An aggregate has such a step. In the output mode ``update``, which this stream needs, it gives the
+    keys that a batch touches, and those are new whose first and last batch are the same. A batch is known by its
+    time, which Spark logs and uses again when it repeats the batch.
     """
-
-    def thin_out(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates(list(key))
+    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    values = [F.first(name).alias(name) for name in rows.columns if name not in key]
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return timed.groupBy(*key).agg(is_new.alias("_is_new"), *values).where("_is_new").select(rows.columns)
 
 
 def catch_up(

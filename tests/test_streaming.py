@@ -1,5 +1,8 @@
 """The streams must end in the same result whatever the batches, the order of arrival and the stops."""
 
+import re
+from datetime import datetime
+
 import pytest
 
 from starhatch.jobs import all_jobs
@@ -59,10 +62,24 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     data_dir = write_tables(tmp_path, run_log=[(1, 1, "again")] * 30_000 + [(1, 2, None)])
     lines = first_deliveries(stream_table(spark, data_dir, "run_log"), ["run_id", "line_no"])
     writer = lines.writeStream.format("memory").queryName("delivered").trigger(availableNow=True)
-    stream = writer.option("checkpointLocation", str(tmp_path / "position")).start()
+    stream = writer.outputMode("update").option("checkpointLocation", str(tmp_path / "position")).start()
     stream.awaitTermination()
     assert bag(spark.table("delivered")) == bag([(1, 1, "again"), (1, 2, None)])
-    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    step = stream._jsq.streamingQuery().lastExecution().executedPlan()
+    assert not re.search("Arrow|Pandas|Python", step.toString())
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("shuffleRecordsWritten").value() < 10
+
+
+def test_a_redelivery_in_a_later_batch_counts_once(spark, lake, tmp_path):
+    def windows_after(*ids):
+        answers = [(each, 1, f"{awkward.API}/creature/1/", datetime(2024, 4, 1, 10, each), 500, "é") for each in ids]
+        windows = monitors.stream_fetch_windows(spark, write_tables(tmp_path, api_responses=answers), lake.root)
+        return sorted((row.window_start.minute, row.requests, row.errors, row.body_bytes) for row in windows.collect())
+
+    assert windows_after(6, 6) == [(0, 1, 1, 2), (5, 1, 1, 2)]
+    assert windows_after(6, 11) == [(0, 1, 1, 2), (5, 2, 2, 4), (10, 1, 1, 2)]
 
 
 def test_a_late_entry_joins_two_sessions(spark, lake, tmp_path):
