@@ -69,7 +69,7 @@ def _pairs_sparing_giants(holdings: DataFrame, items: DataFrame, giants: Lookup,
     """
     in_giants = materialize(giants.join(holdings))
     spared = materialize(top_rows(in_giants, [F.desc("count"), F.col("owner")], min_count - 1, within=["item"]))
-    pairs = _expanded_pairs(holdings.join(spared, ["owner", "item"], "left_anti"), items)
+    pairs = materialize(_expanded_pairs(holdings.join(spared, ["owner", "item"], "left_anti"), items))
     pair = pairs.columns[:-1]
     sparing = spared.groupBy("item").agg(F.collect_list("owner").alias("spared"))
     for side in ("", "other_"):

@@ -54,10 +54,15 @@ class Lookup:
         # Different keys take a byte each even when compressed, so the smallest tables need no count.
         return cls(stored, list(on), size <= limit and (size <= most_rows or stored.count() <= most_rows))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined to the table: inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
+        """``rows`` joined to the table: inner, left, left_semi or left_anti.
+
+        The shuffle join reads the rows twice, first only their keys. Rows that are ``costly`` to compute, such as an
+        aggregate or a parse, are stored for that.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
+        rows = materialize(rows) if costly else rows
         return salted_join(rows, self.table, self.on, hot_keys(rows, self.on), how)
 
     @contextmanager
@@ -84,9 +89,9 @@ class Lookup:
         return self.join(rows, "left_semi") if self.is_small else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False) -> DataFrame:
     """A ``Lookup`` that is joined once."""
-    return Lookup.of(table, on).join(rows, how)
+    return Lookup.of(table, on).join(rows, how, costly)
 
 
 def with_group_totals(

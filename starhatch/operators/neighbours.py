@@ -38,6 +38,30 @@ def nearest_neighbours(points: DataFrame, k: int, block_points: int = BLOCK_POIN
     )
 
 
+def measured_recall(points: DataFrame, found: DataFrame, k: int, probes: int) -> float:
+    """The share of the neighbours ``found`` that fewer than ``k`` points beat, or 1 if none was found.
+
+    It is measured on at most ``probes`` points, drawn by hash. Every task compares these with all its own points.
+    """
+    drawn = points.select("id", "vector").orderBy(F.xxhash64("id")).limit(probes)
+    asked = drawn.join(found, "id").groupBy("id", "vector").agg(F.collect_list("distance")).collect()
+    if not asked:
+        return 1.0
+
+    def count_closer(batches):
+        for batch in batches:
+            ids, vectors = batch["id"].to_numpy(), batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            closer = []
+            for probe, vector, distances in asked:
+                apart = np.linalg.norm(vectors[ids != probe] - vector, axis=1)
+                closer.extend((apart[:, None] < distances).sum(axis=0))
+            yield pa.record_batch({"neighbour": np.arange(len(closer)), "closer": closer})
+
+    counts = points.mapInArrow(count_closer, "neighbour bigint, closer bigint")
+    hits = counts.groupBy("neighbour").agg((F.sum("closer") < k).cast("int").alias("hit"))
+    return hits.agg(F.avg("hit")).first()[0]
+
+
 def _curve_blocks(points: DataFrame, block_points: int, curves: int) -> DataFrame:
     """Each point once per curve, with its ``block``. Blocks are equal in size and never span two curves."""
     schema = "id bigint, vector array<double>, curve int, code binary"

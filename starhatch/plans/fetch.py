@@ -70,7 +70,8 @@ def resume_fetch_worklist(spark: SparkSession, data_dir: str, out_dir: str | Non
     tried = materialize(tried.drop(*RESPONSE_ORDER))
     remaining = work.join(tried, ["run_id", "url"], "left").where(~F.col("done").eqNullSafe(True))
     fetched = tried.where("done").select("url", F.col("done").alias("fetched_elsewhere")).distinct()
-    remaining = lookup(remaining, fetched, ["url"], "left").fillna({"attempts": 0, "fetched_elsewhere": False})
+    remaining = lookup(remaining, fetched, ["url"], "left", costly=True)
+    remaining = remaining.fillna({"attempts": 0, "fetched_elsewhere": False})
     remaining = remaining.select("run_id", "url", "attempts", F.col("status").alias("last_status"), "fetched_elsewhere")
     return Lake(spark, out_dir).table("fetch/remaining_worklists").replace(remaining)
 

@@ -1,5 +1,6 @@
 """Which creatures are alike: by equal or similar moves, by close stats, or through chains of links."""
 
+import logging
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from starhatch.functions.basics import fingerprint
 from starhatch.operators.graph import connected_components
 from starhatch.operators.itemsets import stored_holdings
 from starhatch.operators.joins import lookup
-from starhatch.operators.neighbours import BLOCK_POINTS, CURVES, nearest_neighbours
+from starhatch.operators.neighbours import BLOCK_POINTS, CURVES, measured_recall, nearest_neighbours
 from starhatch.operators.similarity import similar_pairs
 from starhatch.scratch import materialize
 from starhatch.sources.star import attributes, complete_stat_vectors, held_moves, profiles, read_fact, read_stat_ids
 
+logger = logging.getLogger(__name__)
+
 
 def identical_movesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the creatures that have exactly the same moves, which finds variants and records entered twice.
@@ -48,15 +51,25 @@ def similar_movesets(spark: SparkSession, data_dir: str, min_percent: int = 80)
 
 
 def nearest_stat_profiles(
-    spark: SparkSession, data_dir: str, neighbours: int = 5, block_points: int = BLOCK_POINTS, curves: int = CURVES
+    spark: SparkSession,
+    data_dir: str,
+    neighbours: int = 5,
+    block_points: int = BLOCK_POINTS,
+    curves: int = CURVES,
+    recall_probes: int = 0,
 ) -> DataFrame:
     """Find, for every creature that has all stats, the creatures whose stats lie closest to its own.
 
     The search is approximate, but each Euclidean ``distance`` is exact. ``position`` orders a creature's neighbours.
     A creature is compared with ``block_points`` others along each of ``curves`` orders; more of either finds more.
+    To tune them, give ``recall_probes``: that many creatures are also searched exactly, and the recall is logged.
     """
     vectors = complete_stat_vectors(read_fact(spark, data_dir), read_stat_ids(spark, data_dir))
-    nearest = nearest_neighbours(materialize(vectors.toDF("id", "vector")), neighbours, block_points, curves)
+    points = materialize(vectors.toDF("id", "vector"))
+    nearest = nearest_neighbours(points, neighbours, block_points, curves)
+    if recall_probes:
+        nearest = materialize(nearest)
+        logger.info("Recall of the neighbours: %.3f", measured_recall(points, nearest, neighbours, recall_probes))
     return nearest.withColumnRenamed("id", "creature_id")
 
 
@@ -85,10 +98,11 @@ def creature_families(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(species_links.unionByName(_rare_move_links(fact)))
 
     members = memberships.join(components.withColumnRenamed("node", "creature_id"), "creature_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "creature_id"))
+    members = materialize(members.withColumn("component", F.coalesce("component", "creature_id")))
     families = members.groupBy("component").agg(
         F.min("creature_id").alias("family_id"),
         F.count_distinct("creature_id").alias("family_size"),
         F.count_distinct("species_id").alias("family_species"),
     )
-    return lookup(members.select("creature_id", "component").distinct(), families, ["component"]).drop("component")
+    creatures = members.select("creature_id", "component").distinct()
+    return lookup(creatures, families, ["component"], costly=True).drop("component")

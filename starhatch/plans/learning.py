@@ -70,7 +70,8 @@ def classify_types(labels: DataFrame, training: DataFrame, evidence: DataFrame)
     examples = labels.agg(F.count("*")).scalar()
     priors = labels.groupBy("label").count().select("label", (F.col("count") / examples).alias("prior"))
     weight = F.log1p(F.col("count") / (TYPE_SMOOTHING * F.col("prior")))
-    model = lookup(training.groupBy("feature", "label").count(), priors, ["label"]).withColumn("weight", weight)
+    counts = training.groupBy("feature", "label").count()
+    model = lookup(counts, priors, ["label"], costly=True).withColumn("weight", weight)
 
     scores = lookup(evidence, model.drop("count"), ["feature"]).groupBy("creature_id", "label")
     scores = scores.agg((F.log(F.max("prior")) + F.sum("weight")).alias("score"))
@@ -93,7 +94,7 @@ def predict_creature_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A feature that all share makes every label a candidate, also for a creature without moves and stats.
     shared = creatures.table.withColumn("feature", F.xxhash64(F.lit("any")))
-    features = materialize(stack([creatures.join(type_evidence(fact)), shared]))
+    features = materialize(stack([creatures.join(type_evidence(fact), costly=True), shared]))
     trains = F.col("split") == "training"
     evidence = features.where(~trains).select("creature_id", "feature")
     predicted = classify_types(creatures.table.where(trains), features.where(trains), evidence)

@@ -27,7 +27,7 @@ def top_moves_per_type(spark: SparkSession, data_dir: str, size: int = 10) -> Da
     fact = read_fact(spark, data_dir)
     types = Lookup.of(profiles(fact, "type_ids"), ["creature_id"])
     # A null id stands for "any", so one aggregate gives the cells and all their totals.
-    cells = stack([types.join(held_moves(fact)), types.table])
+    cells = stack([types.join(held_moves(fact), costly=True), types.table])
     cells = cells.withColumn("type_id", F.explode(F.array_append("type_ids", None)))
     counts = materialize(cells.groupBy("type_id", "move_id").agg(F.count("*").alias("creature_count")))
 
@@ -56,7 +56,7 @@ def move_spread_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fact = read_fact(spark, data_dir)
     origins = fact.groupBy("creature_id").agg(F.min("generation_id").alias("generation_id")).dropna()
-    holdings = lookup(held_moves(fact), origins, ["creature_id"])
+    holdings = lookup(held_moves(fact), origins, ["creature_id"], costly=True)
     counts = holdings.groupBy("move_id", "generation_id").agg(F.count("*").alias("new_holders"))
     # One row per generation.
     so_far = Window.partitionBy("move_id").orderBy("generation_id")

@@ -125,7 +125,8 @@ def species_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fact = read_fact(spark, data_dir)
     members = Lookup.of(_rated_attributes(fact, "species_id").where(F.col("species_id").isNotNull()), ["creature_id"])
-    moves = members.join(held_moves(fact)).groupBy("species_id").agg(F.count_distinct("move_id").alias("moves"))
+    holdings = members.join(held_moves(fact), costly=True)
+    moves = holdings.groupBy("species_id").agg(F.count_distinct("move_id").alias("moves"))
 
     histogram = members.table.groupBy("species_id", "rating").agg(
         F.count("*").alias("creatures"), F.count("rating").alias("count"), F.min("creature_id").alias("first_id")
@@ -155,7 +156,7 @@ def stat_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     standing = F.col("below") / (F.col("below") + F.col("count") + F.col("above"))
     standings = histogram.select("stat_id", "value", standing.alias("standing"))
     placed = lookup(values, standings, ["stat_id", "value"], "left")
-    placed = lookup(placed, read_names(spark, data_dir, "stat"), ["stat_id"], "left")
+    placed = lookup(placed, read_names(spark, data_dir, "stat"), ["stat_id"], "left", costly=True)
     merit = F.when(F.col("standing").isNotNull(), F.struct("standing", F.bitwise_not("stat_id")))
     return placed.groupBy("creature_id").agg(
         *(F.max(F.when(F.col("stat_name") == name, F.col("value"))).alias(name) for name in SHEET_STATS),

@@ -163,7 +163,7 @@ class LiveMatrix:
     def _dated(profiles: DataFrame, links: DataFrame) -> DataFrame:
         """Each profile's ``delta`` once for every cell in which it counts."""
         profiles = profiles.groupBy(*profiles.drop("delta").columns).agg(F.sum("delta").alias("delta"))
-        rows = lookup(profiles.withColumn("creature_id", F.struct("*")), links, ["species_id"], "left")
+        rows = lookup(profiles.withColumn("creature_id", F.struct("*")), links, ["species_id"], "left", costly=True)
         rows = rows.withColumn("type_id", F.explode_outer("type_ids"))
         history = rows.select("*", F.inline_outer("past_types").alias(*BRIDGES["past_type"][1:]))
         return marts.dated_types(history).select("type_id", "generation_id", "creature_id.delta").dropna()

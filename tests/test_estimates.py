@@ -120,6 +120,13 @@ def test_neighbours_are_nearly_the_nearest(spark, any_dir):
     assert near_enough >= 0.95 * 5 * len(found)
 
 
+def test_the_recall_of_the_neighbours_is_logged_on_request(spark, large_catalog_dir, caplog):
+    with caplog.at_level("INFO", "starhatch"):
+        kinship.nearest_stat_profiles(spark, large_catalog_dir, recall_probes=200)
+    (recall,) = next(record.args for record in caplog.records if record.name == kinship.__name__)
+    assert 0.9 <= recall <= 1
+
+
 def test_archetypes_are_tighter_than_grouping_by_best_stat(spark, any_dir):
     vectors = stat_vectors(any_dir)
     rows = learning.stat_archetypes(spark, any_dir).collect()

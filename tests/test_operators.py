@@ -17,7 +17,7 @@ from starhatch.operators.graph import connected_components, item_page_rank
 from starhatch.operators.itemsets import baskets_by_rarity, frequent_pairs, frequent_sets, item_holders, stored_holdings
 from starhatch.operators.joins import Lookup, hot_keys, salted_join
 from starhatch.operators.keyed import latest, upsert
-from starhatch.operators.neighbours import nearest_neighbours
+from starhatch.operators.neighbours import measured_recall, nearest_neighbours
 from starhatch.operators.pivot import collect_columns
 from starhatch.operators.ranking import with_level_gaps, with_row_gaps
 from starhatch.operators.sequences import (
@@ -33,6 +33,7 @@ from starhatch.operators.sequences import (
 from starhatch.operators.shapes import stored_type, widened_shape
 from starhatch.operators.similarity import similar_pairs
 from starhatch.operators.vectors import fit_each_from_the_rest, k_means
+from starhatch.scratch import materialize
 from starhatch.session import scoped_settings
 from tests.support import LARGE_DATA_SETTINGS, bag
 
@@ -79,6 +80,19 @@ def test_lookup_broadcasts_only_within_the_limit(spark, skewed, limit, broadcast
     assert table.join(skewed).count() == skewed.where("key < 3").count()
 
 
+def test_a_shuffled_lookup_computes_costly_rows_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(number):
+        calls.add(1)
+        return number % 5
+
+    rows = spark.range(100, numPartitions=2).select(counted("id").alias("key"))
+    assert Lookup.of(spark.range(3).toDF("key"), ["key"]).join(rows, costly=True).count() == 60
+    assert calls.value == 100
+
+
 @pytest.mark.parametrize("key", [[], ["key"]])
 @pytest.mark.parametrize("cut", ["by_range", "by_counter"])
 def test_blockwise_scan_equals_plain_windows(skewed, key, cut):
@@ -249,6 +263,17 @@ def test_few_points_get_all_others_as_neighbours(spark, count):
     assert bag(nearest_neighbours(points, 5).drop("position")) == bag(expected)
 
 
+def test_the_measured_recall_is_that_of_brute_force(spark):
+    vectors = np.random.default_rng(0).integers(0, 9, (300, 5)).astype(float)
+    points = materialize(spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>"))
+    found = materialize(nearest_neighbours(points, 3, block_points=16, curves=1))
+    third = np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))[:, 3]
+    recall = np.mean([row.distance <= third[row.id] for row in found.collect()])
+    assert 0 < recall < 0.9
+    assert measured_recall(points, found, 3, probes=300) == pytest.approx(recall)
+    assert measured_recall(points.limit(0), found.limit(0), 3, probes=300) == 1
+
+
 def test_regression_recovers_an_exact_relation(spark):
     features = [[2.0 * x + 3 if x % 10 else None, float(x), 1.0] for x in range(100)]
     rows = spark.createDataFrame(pd.DataFrame({"features": features}), "features array<double>")

@@ -4,9 +4,10 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhatch.jobs import all_jobs
-from starhatch.plans import fetch, landing
+from starhatch.plans import fetch, kinship, landing
 from tests.awkward import API
 from tests.support import bag, text_lines, write_tables
 
@@ -127,3 +128,20 @@ def test_extreme_numbers_are_carried_over_unchanged(spark, lake, tmp_path):
     assert landing.pack_keyed_documents(spark, data_dir).first().document == document
     landing.upsert_landed_creatures(spark, data_dir, lake.root)
     assert document in text_lines(lake.feed("creature"))
+
+
+def test_movesets_whose_hashes_cancel_out_are_not_identical(spark, tmp_path):
+    # Gaussian elimination finds moves whose hashes have an exclusive-or of 0; the extra bit makes their number even.
+    basis = {}
+    for move, code in spark.range(66).select("id", F.xxhash64("id")).collect():
+        code, moves = code % (1 << 64) | 1 << 64, {move}
+        while code.bit_length() in basis:
+            other_code, other_moves = basis[code.bit_length()]
+            code, moves = code ^ other_code, moves ^ other_moves
+        if not code:
+            break
+        basis[code.bit_length()] = code, moves
+    halves = {1: sorted(moves)[::2], 2: sorted(moves)[1::2], 3: sorted(moves)[1::2]}
+    fact = [(creature, 1, 1, move, 1, None, None, 1, 5) for creature, half in halves.items() for move in half]
+    groups = kinship.identical_movesets(spark, write_tables(tmp_path, fact_table=fact))
+    assert bag(groups) == bag([(creature, 2, 2, len(moves) // 2, 1) for creature in (2, 3)])
