@@ -4,10 +4,11 @@ A token's occurrence vector says how often each page of a host has it. Tokens wi
 same part of the site's template, and form a class (Arasu and Garcia-Molina, "Extracting structured data from web
 pages", 2003). A vector is summed up as a hash, so Spark builds it by partial aggregation and no task ever holds the
 pages of a host. The pages themselves are not shuffled as long as the templates are small enough to broadcast.
+Beyond that each page is joined to just the members that it has, so no row grows with the layouts of its host.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,23 +20,19 @@ from starhatch.llm.blocks import strings, text_blocks, text_function
 from starhatch.llm.frames import stored
 from starhatch.llm.markup import Text, tokens_of
 from starhatch.llm.templates import Member, main_text
-from starhatch.operators.joins import lookup
+from starhatch.operators.joins import Lookup, hot_keys, salted_join
 
 _PAGE_BLOCK_BYTES = 1 << 20
 _OCCURRENCE = ("site", "page", "role", "times", "first_place", "holder", "chars", "link_chars")
 _NO_HOLDER = -1
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.01) -> DataFrame:
-    """One row per ``site`` (the hash of a host) with the ``members`` of its template's classes.
+def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """One row per ``site`` (the hash of a host) and ``Member`` of its template's classes.
 
-    A class needs an element among its tokens, and must occur on ``min_pages`` pages and on ``min_share`` of the
-    site's pages. A template therefore has at most ``1 / min_share`` times the tokens of an average page.
+    A class needs an element among its tokens, and must occur on ``min_pages`` pages, however many the site has.
     """
-    identified = pages.select(_site(), F.xxhash64("url", "html").alias("page"), F.col("html").alias("text"))
-    occurrences = identified.where(F.col("site").isNotNull()).mapInArrow(
-        _occurrences, ", ".join(f"{name} bigint" for name in _OCCURRENCE)
-    )
+    occurrences = _page_tokens(pages)
     tokens = stored(
         occurrences.groupBy("site", "role", "holder", "chars").agg(
             F.count("*").alias("pages"),
@@ -45,11 +42,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
             F.max("link_chars").alias("link_chars"),
         )
     )
-    frequent = tokens.where(F.col("pages") >= min_pages)
-    sizes = frequent.groupBy("site").agg(F.max("pages").alias("site_pages"))
     supported = stored(
-        lookup(frequent, sizes, ["site"])
-        .where(F.col("pages") >= min_share * F.col("site_pages"))
+        tokens.where(F.col("pages") >= min_pages)
         .withColumns({"group": F.xxhash64("pages", "times", "vector"), "repeats": F.col("times") > F.col("pages")})
         .select("site", "role", "holder", "group", "rank", "repeats")
     )
@@ -64,7 +58,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
         *(F.sum(total).alias(name) for name, total in totals.items())
     )
     members = supported.join(with_element, ["site", "group"], "left_semi").join(slots, ["site", "role"], "left")
-    return members.fillna(0).groupBy("site").agg(F.collect_list(F.struct(*Member._fields)).alias("members"))
+    return members.fillna(0).select("site", *Member._fields)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -74,14 +68,52 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     breaks. Every row stays, repeated or not. A page that is null, empty or without an article gives an empty text.
     A page whose ``url`` has no host, or whose site has no template, is judged by its own markup.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    rows = pages.select(_site(), F.struct("*").alias("row"))
-    rows = lookup(rows, templates.select("site", F.to_json("members").alias("template")), ["site"], "left")
-    extract = text_function(lambda blocks: map(_extract, blocks), "string", _PAGE_BLOCK_BYTES)
-    rows = rows.select("row", extract(F.struct(F.col("row.html").alias("text"), "template")).alias("text"))
+    members = Lookup.of(deduce_templates(pages) if templates is None else templates, ["site", "role"])
+    rows = _read_with_all_members(pages, members.table) if members.is_small else _read_with_own_members(pages, members)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _read_with_all_members(pages: DataFrame, members: DataFrame) -> DataFrame:
+    """Each page as a ``row`` with its ``text``, for templates so small that every task can hold them all."""
+    table = members.select("site", *Member._fields).toArrow()
+
+    def extract(blocks: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+        templates = defaultdict(dict)
+        for site, role, *rest in zip(*(column.to_pylist() for column in table.columns)):
+            templates[site][role] = Member(role, *rest)
+        for block in blocks:
+            yield _main_texts(block, (templates.get(site, {}) for site in block.field("site").to_pylist()))
+
+    text = text_function(extract, "string", _PAGE_BLOCK_BYTES)(F.struct(F.col("html").alias("text"), _site()))
+    return pages.select(F.struct("*").alias("row"), text.alias("text"))
+
+
+def _read_with_own_members(pages: DataFrame, members: Lookup) -> DataFrame:
+    """The same for templates of any size: a page gets at most one member for each of its own tokens."""
+
+    def extract(blocks: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+        for block in blocks:
+            templates = (own.as_py() or () for own in block.field("members"))
+            yield _main_texts(block, ({member["role"]: Member(**member) for member in own} for own in templates))
+
+    on = ["site", "page"]
+    held = members.join(stored(_page_tokens(pages).select(*on, "role")))
+    by_page = stored(held.groupBy(*on).agg(F.collect_set(F.struct(*Member._fields)).alias("members")))
+    rows = pages.select(_site(), _page(), F.struct("*").alias("row"))
+    rows = salted_join(rows, by_page, on, hot_keys(rows, on), "left")
+    text = text_function(extract, "string", _PAGE_BLOCK_BYTES)(F.struct(F.col("row.html").alias("text"), "members"))
+    return rows.select("row", text.alias("text"))
+
+
+def _page_tokens(pages: DataFrame) -> DataFrame:
+    identified = pages.select(_site(), _page(), F.col("html").alias("text")).where(F.col("site").isNotNull())
+    return identified.mapInArrow(_occurrences, ", ".join(f"{name} bigint" for name in _OCCURRENCE))
+
+
+def _page() -> Column:
+    return F.xxhash64("url", "html").alias("page")
+
+
 def _site() -> Column:
     host = F.lower(F.regexp_extract("url", r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     return F.when(host != "", F.xxhash64(host)).alias("site")
@@ -101,11 +133,6 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.array(rows, np.int64).T), _OCCURRENCE)
 
 
-def _extract(pages: pa.StructArray) -> pa.Array:
-    encoded = pages.field("template").fill_null("[]").dictionary_encode()
-    templates = [
-        {member["role"]: Member(**member) for member in json.loads(members)}
-        for members in encoded.dictionary.to_pylist()
-    ]
-    texts = zip(strings(pages.field("text")), encoded.indices.to_pylist())
-    return pa.array([main_text(tokens_of(source), templates[index]) for source, index in texts], pa.string())
+def _main_texts(pages: pa.StructArray, templates: Iterable[dict[int, Member]]) -> pa.Array:
+    texts = zip(strings(pages.field("text")), templates)
+    return pa.array([main_text(tokens_of(source), template) for source, template in texts], pa.string())

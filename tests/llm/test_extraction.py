@@ -98,6 +98,17 @@ def test_templates_set_articles_apart_on_sites_without_telling_markup(spark, ses
     assert Counter(row[:4] for row in extracted) == Counter(expected)
 
 
+@pytest.mark.parametrize("session_settings", [{}, LARGE_DATA_SETTINGS])
+def test_a_rare_layout_keeps_its_template_on_a_large_site(spark, session_settings):
+    pages = [(unmarked_page(n), "\n".join(article(n))) for n in range(20)]
+    pages += [(f"<article><h1>Item {n}</h1><p>On {n}</p></article>", f"Item {n}\nOn {n}") for n in range(3000)]
+    rows = [(n, f"https://one.example/{n}", source, "old") for n, (source, _) in enumerate(pages)]
+    with scoped_settings(spark, session_settings):
+        extracted = extract_main_text(frame(spark, rows, PAGES)).collect()
+    assert sorted(row.page_id for row in extracted) == list(range(len(pages)))
+    assert sum(row.text != pages[row.page_id][1] for row in extracted) == 0
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 
