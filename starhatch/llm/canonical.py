@@ -9,6 +9,7 @@ from starhatch.llm.arrays import changes, find, offsets_of, owners, random_keys,
 from starhatch.llm.blocks import CharacterTable, code_points
 
 LITERAL, NUMBER, UNIT, NAME, _FUNCTION_WORD = range(5)
+WORDED, BARE, VERBATIM = range(3)
 
 # English numerals, units that may follow a number, and words that are no names even with a capital.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -34,19 +35,22 @@ class Tokens(NamedTuple):
     kind: np.ndarray
     value: np.ndarray
 
-    def window_keys(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each window of ``size`` tokens within one text starts, and the hash of its template.
+    def window_keys(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each window of ``size`` tokens within one text starts, its key, and the form of that key.
 
-        A window that is mostly placeholders would match any table of figures, so its values count too.
+        A ``WORDED`` window is keyed by its template. One that is mostly placeholders comes twice: ``VERBATIM`` by its
+        values, and ``BARE`` by its template, which is no evidence alone because it would match any table of figures.
         """
         is_slot = self.kind != LITERAL
         keys = window_hashes(np.where(is_slot, _PLACEHOLDERS[self.kind], self.value), size)
-        slots = offsets_of(is_slot)
-        is_bare = 2 * (slots[size:] - slots[: len(keys)]) > size + 2
-        if is_bare.any():
-            keys[is_bare] = window_hashes(self.value, size)[is_bare]
         starts = np.flatnonzero(self.row[: len(keys)] == self.row[size - 1 :])
-        return starts, keys[starts]
+        slots = offsets_of(is_slot)
+        is_bare = (2 * (slots[size:] - slots[: len(keys)]) > size + 2)[starts]
+        keys, forms, bare = keys[starts], np.where(is_bare, BARE, WORDED), starts[is_bare]
+        if len(bare):
+            starts, keys = np.append(starts, bare), np.append(keys, window_hashes(self.value, size)[bare])
+            forms = np.append(forms, np.full(len(bare), VERBATIM))
+        return starts, keys, forms
 
     def slot_values(self, starts: np.ndarray, size: int) -> np.ndarray:
         """For each window a row with the value of each placeholder, and 0 for each literal word."""

@@ -4,6 +4,9 @@ Both sides become templates, whose windows are joined by hash. Windows that matc
 alignment. It counts only if its placeholders are filled consistently: what is one value in the item must be one
 value in the document, and the other way about. A Bloom filter of the benchmark's windows keeps all but the matching
 windows of the corpus from leaving the task that reads them.
+
+A window that is mostly placeholders starts an alignment only with the item's own values. With other values it extends
+an alignment that has a worded window.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,14 +19,16 @@ from pyspark.sql import functions as F
 
 from starhatch.llm.arrays import offsets_of
 from starhatch.llm.blocks import lists, strings, text_blocks
-from starhatch.llm.canonical import Canonicaliser
+from starhatch.llm.canonical import BARE, WORDED, Canonicaliser
 from starhatch.llm.frames import id_and_text, stored
 from starhatch.operators.joins import lookup
 
 MOST_FILTER_WORDS = 1 << 22
 
 _PROBE_SHIFTS = (40, 46, 52)
-_WINDOWS = "id bigint, variant bigint, reading int, n_tokens bigint, place bigint, key bigint, slots array<bigint>"
+_WINDOWS = (
+    "id bigint, variant bigint, reading int, n_tokens bigint, place bigint, key bigint, form int, slots array<bigint>"
+)
 
 # Which windows to keep, given their size, their keys and the token counts of their texts.
 _Choice = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -59,16 +64,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     wanted = stored(_windows(items, range(overlap.shortest_item, overlap.window + 1), is_widest).distinct())
     counts = dict(wanted.groupBy(F.size("slots")).count().collect())
     found = stored(_windows(docs, sorted(counts), _bloom_filter(wanted, sum(counts.values()))))
-    wanted = wanted.toDF("item_id", "item_variant", "reading", "item_tokens", "item_place", "key", "item_slots")
-    matches = lookup(found.withColumnRenamed("id", "doc_id"), wanted, ["reading", "key"])
+    wanted = wanted.toDF("item_id", "item_variant", "reading", "item_tokens", "item_place", "key", "form", "item_slots")
 
     pair = ["doc_id", "variant", "item_id"]
     reading = [*pair, "item_variant", "reading", "item_tokens"]
-    tokens = F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)
-    fillings = F.filter(F.arrays_zip("item_slots", "slots"), lambda slot: slot["item_slots"] != 0)
-    alignments = matches.groupBy(*reading, F.col("place") - F.col("item_place")).agg(
-        _union(tokens).alias("tokens"), _union(fillings).alias("fillings")
-    )
+    alignments = _alignments(found.withColumnRenamed("id", "doc_id"), wanted, reading)
     one_to_one = F.least(*(F.size(F.array_distinct(f"fillings.{side}")) for side in ("item_slots", "slots")))
     is_changed = F.exists("fillings", lambda slot: slot["item_slots"] != slot["slots"])
     covered = (
@@ -106,6 +106,36 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return lookup(rows, contaminated, ["identity"], "left_anti").select("row.*")
 
 
+def _alignments(found: DataFrame, wanted: DataFrame, reading: list[str]) -> DataFrame:
+    """The item's ``tokens`` that each alignment covers, and the ``fillings`` of its placeholders.
+
+    A worded alignment comes both with and without its bare windows, so that figures which are filled inconsistently
+    cannot hide the wording beside them.
+    """
+    alignment, is_bare = [*reading, "shift"], F.col("form") == BARE
+    evidence = {
+        "tokens": F.sequence("item_place", F.col("item_place") + F.size("slots") - 1),
+        "fillings": F.filter(F.arrays_zip("item_slots", "slots"), lambda slot: slot["item_slots"] != 0),
+    }
+    united = [_union(F.col(name)).alias(name) for name in evidence]
+    matches = lookup(found.where(~is_bare), wanted.where(~is_bare).drop("form"), ["reading", "key"])
+    started = stored(
+        matches.withColumns({"shift": F.col("place") - F.col("item_place"), **evidence})
+        .groupBy(*alignment)
+        .agg(*united, F.max(F.col("form") == WORDED).alias("is_worded"))
+    )
+    worded = started.where("is_worded").drop("is_worded")
+
+    # A bare window is sought only at the place that the shift gives it, so tables of figures are never paired up.
+    in_item, in_text = ["item_variant", "reading"], ["variant", "reading", "place", "key"]
+    bare_wanted = wanted.where(is_bare).select(*in_item, "item_place", "key", "item_slots").distinct()
+    bare_found = found.where(is_bare).select(*in_text, "slots").distinct()
+    sought = lookup(worded.select(*alignment), bare_wanted, in_item)
+    extensions = lookup(sought.withColumn("place", F.col("item_place") + F.col("shift")), bare_found, in_text)
+    extended = worded.union(extensions.withColumns(evidence).select(*worded.columns)).groupBy(*alignment).agg(*united)
+    return started.drop("is_worded").unionByName(extended)
+
+
 def _windows(docs: DataFrame, sizes: Iterable[int], choose: _Choice) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         canonicaliser = Canonicaliser()
@@ -113,8 +143,11 @@ def _windows(docs: DataFrame, sizes: Iterable[int], choose: _Choice) -> DataFram
             for reading, tokens in enumerate(canonicaliser.readings(strings(block["text"]))):
                 n_tokens = np.bincount(tokens.row, minlength=len(block))
                 for size in sizes:
-                    starts, keys = tokens.window_keys(size)
-                    chosen = choose(size, keys, n_tokens[tokens.row[starts]])
+                    starts, keys, forms = tokens.window_keys(size)
+                    chosen = np.flatnonzero(choose(size, keys, n_tokens[tokens.row[starts]]))
+                    rows = tokens.row[starts[chosen]]
+                    # In a text without a worded window, the bare ones have nothing to extend.
+                    chosen = chosen[(forms[chosen] != BARE) | np.isin(rows, rows[forms[chosen] == WORDED])]
                     starts, rows = starts[chosen], tokens.row[starts[chosen]]
                     slots = tokens.slot_values(starts, size).ravel().view(np.int64)
                     yield pa.record_batch(
@@ -125,6 +158,7 @@ def _windows(docs: DataFrame, sizes: Iterable[int], choose: _Choice) -> DataFram
                             "n_tokens": n_tokens[rows],
                             "place": starts - offsets_of(n_tokens)[rows],
                             "key": keys[chosen].view(np.int64),
+                            "form": forms[chosen].astype(np.int32),
                             "slots": lists(slots, np.arange(len(rows) + 1) * size),
                         }
                     )

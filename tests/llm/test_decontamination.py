@@ -48,6 +48,34 @@ def test_items_are_found_whatever_their_parameters_but_only_if_consistent(spark)
     assert found == {doc_id: matches for doc_id, (_, matches) in cases.items() if matches}
 
 
+@pytest.mark.parametrize("session_settings", [{}, LARGE_DATA_SETTINGS])
+def test_other_figures_count_where_they_line_up_with_the_wording_of_an_item(spark, session_settings):
+    mean = "What is the mean of {} kg, {} kg, {} kg, {} kg and {} kg?"
+    wording = prose("series", 14)
+    items = [(1, mean.format(12, 15, 18, 21, 24)), (2, wording + " 7" * 12), (3, "1 2 3 4 5 6 7 8 20 30 40 50 60")]
+    items += [(4, "11 12 13 14 15 16 17 18 19 is the start of which series")]
+    items += [(5, f"{prose('list', 14)} 1 2 3 4 5" + " 1" * 8)]
+    cases = {
+        101: (within(mean.format(3, 5, 7, 9, 11)), [(1, 16, True)]),
+        None: (within(mean.format(3, 5, 7, 9, 11)), [(1, 16, True)]),
+        102: (within(items[0][1]), [(1, 16, False)]),
+        103: (within("31 32 33 34 35 36 37 38 39 is the start of which series"), [(4, 15, True)]),
+        104: (within(wording + " 9" * 12), [(2, 26, True)]),
+        105: (within(items[2][1]), [(3, 13, False)]),
+        # Inconsistent figures add nothing, and take nothing from the wording before them.
+        106: (within(mean.format(3, 5, 7, 3, 3)), []),
+        107: (within(f"{prose('list', 14)} 1 2 3 4 5 6 7 8 9 10 11 12 13"), [(5, 19, False)]),
+        # Figures away from the wording, or without any.
+        108: (within("What is the mean of 3 kg, 5 kg, 7 apples? Take 3 kg, 5 kg, 7 kg, 9 kg and 11 kg"), []),
+        109: (within(" ".join(map(str, range(200)))), []),
+    }
+    docs = frame(spark, [(doc_id, text) for doc_id, (text, _) in cases.items()])
+    with scoped_settings(spark, session_settings):
+        flagged = flag_contamination(docs, benchmark(spark, items)).collect()
+    found = {row.doc_id: list(map(tuple, row.matches)) for row in flagged}
+    assert found == {doc_id: matches for doc_id, (_, matches) in cases.items()}
+
+
 def test_only_the_contaminated_rows_go_even_if_ids_repeat_or_lack(spark):
     docs = frame(spark, odd_rows() + [(10, within(QUESTION)), (None, QUESTION), (None, QUESTION)])
     assert bag(drop_contaminated(docs, benchmark(spark, ITEMS))) == bag(frame(spark, odd_rows()))
