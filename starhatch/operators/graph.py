@@ -24,12 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): in each step every node moves to the neighbour with the smallest hash. The graph shrinks by a
     constant factor per step, on long chains as on hubs. Before each step, every task replaces the edges that
-    it holds with stars. That saves the more steps the more a task holds, so each gets up to ``EDGES_IN_MEMORY``.
+    it holds with stars. The edges are spread over at least the session's parallelism, up to ``EDGES_IN_MEMORY`` to
+    a task. One task finishes the graph only once it has shrunk to what a task held in the first step.
     """
     edges, moves = materialize(edges.toDF("node", "other")), []
-    most_edges = edges.count()
+    most_edges, parallelism = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    first_share = min(most_edges // parallelism, EDGES_IN_MEMORY)
     for step in itertools.count():
-        edges = edges.where(F.col("node") != F.col("other")).distinct().coalesce(1 + most_edges // EDGES_IN_MEMORY)
+        tasks = 1 if most_edges <= first_share else max(parallelism, 1 + most_edges // EDGES_IN_MEMORY)
+        edges = edges.where(F.col("node") != F.col("other")).distinct().repartition(tasks)
         hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(step), end) for end in edges.columns})
         stars = materialize(hashed.mapInArrow(_local_stars(EDGES_IN_MEMORY), "node bigint, other bigint"))
         if not (most_edges := stars.count()):

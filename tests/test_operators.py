@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starhatch.operators import copies, itemsets, similarity
+from starhatch.operators import copies, graph, itemsets, similarity
 from starhatch.operators.graph import connected_components, item_page_rank
 from starhatch.operators.itemsets import baskets_by_rarity, frequent_pairs, frequent_sets, item_holders, stored_holdings
 from starhatch.operators.joins import Lookup, hot_keys, salted_join
@@ -243,6 +243,24 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert bag(sizes) == bag([(0, 3001), (-7, 3001), (9000, 2)])
 
 
+@pytest.mark.parametrize("edges_per_task", [graph.EDGES_IN_MEMORY, 100])
+def test_components_are_contracted_across_tasks(spark, monkeypatch, edges_per_task):
+    smallest_neighbours, tasks = graph._smallest_neighbours, []
+
+    def counting_tasks(stars, step):
+        # Each task that held edges has written one file.
+        tasks.append(len(stars.inputFiles()))
+        return smallest_neighbours(stars, step)
+
+    monkeypatch.setattr(graph, "_smallest_neighbours", counting_tasks)
+    monkeypatch.setattr(graph, "EDGES_IN_MEMORY", edges_per_task)
+    chain = spark.range(600).select("id", F.col("id") + 1)
+    hub = spark.range(5000, 5600).select("id", F.lit(-7))
+    sizes = connected_components(chain.union(hub)).groupBy("component").agg(F.min("node"), F.count("*"))
+    assert bag(sizes.drop("component")) == bag([(0, 601), (-7, 601)])
+    assert tasks[0] >= max(spark.sparkContext.defaultParallelism, 1200 // edges_per_task)
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 2])
 def test_page_rank_equals_brute_force(spark, iterations):
     baskets = random_baskets(20, 8, 5)
