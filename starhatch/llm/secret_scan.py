@@ -7,7 +7,7 @@ trigrams runs on every text. Nothing is shuffled, and a further rule costs littl
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,17 +24,27 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters."""
+    """A kind of secret: ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
+
+    With ``whole_match`` its span is that of the match, such as a name with its value. A mask covers only the group.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assignments to telling names, cloud access key ids, and long hexadecimal keys.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+        whole_match=True,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -80,7 +90,7 @@ def drop_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
 
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = "<SECRET>") -> DataFrame:
     """All rows, with each secret in ``text`` replaced by ``mask``. Overlapping secrets get one, and a null stays."""
-    search = _searcher(rules)
+    search = _searcher([replace(rule, whole_match=False) for rule in rules])
 
     def masked(text: str, spans: list[_Span]) -> str:
         between, done = [], 0
@@ -109,8 +119,11 @@ def _searcher(rules: Sequence[Rule]) -> Callable[[pa.Array], list[list[_Span]]]:
         found: list[list[_Span]] = [[] for _ in texts]
         for rule, pattern, query in zip(rules, patterns, queries):
             for row in index.candidates(query):
-                spans = (match.span(rule.group) for match in pattern.finditer(texts[row]))
-                found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
+                found[row] += [
+                    (rule.kind, *match.span(0 if rule.whole_match else rule.group))
+                    for match in pattern.finditer(texts[row])
+                    if match.end(rule.group) - match.start(rule.group) >= rule.min_length
+                ]
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
     return search

@@ -27,7 +27,7 @@ NEAR_MISSES = [(201, "password: short"), (202, HEX[1:]), (203, "paſſword=abcde
 
 def plain_spans(text):
     spans = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.kind == "assign" else rule.group))
         for rule in DEFAULT_RULES
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -59,7 +59,7 @@ def test_secrets_are_found_dropped_and_masked(spark):
     docs = frame(spark, clean + LEAKS)
     found = {row.doc_id: list(map(tuple, row.secrets)) for row in find_secrets(docs).collect() if row.secrets}
     assert found == {
-        101: [("assign", 14, 46), ("hex", 14, 46)],
+        101: [("assign", 2, 46), ("hex", 14, 46)],
         102: [("access", 0, 16)],
         103: [("url_password", 17, 25), ("github_token", 44, 84)],
         104: [("private_key", 0, 74)],
@@ -75,6 +75,16 @@ def test_a_long_dump_of_secrets_is_masked_whole(spark):
     assert row.text.splitlines() == ["é token=*"] * 100_000
 
 
+def test_the_job_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, f"😀 Token = '{HEX}' password=7_chars passwd:AKIA{'X' * 12} ftp://a:b@c"), (2, None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:43,hex:11:43,assign:62:85,access:69:85"
+    assert sorted(jobs.document_secrets(spark, str(tmp_path)).collect()) == [
+        (1, 2, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:94:95"),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_the_job_equals_a_full_scan_of_the_sample(spark, catalog_dir):
     expected = []
     for doc in jobs.read_corpus_table(spark, catalog_dir).collect():
