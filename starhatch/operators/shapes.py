@@ -63,14 +63,20 @@ def widened_shape(known: Shape, objects: DataFrame, text: Column, most_paths: in
     kind, part = F.col("kind"), F.when(F.col("kind") == "number", F.col("part"))
     whole, fraction, exponent = (F.regexp_extract(part, _NUMBER, group) for group in (1, 2, 3))
     shift = F.when(exponent == "", 0).otherwise(F.coalesce(exponent.try_cast("smallint"), F.lit(_DECIMAL_DIGITS + 1)))
-    kinds = F.nullif(kind, F.lit("null"))
-    paths = values.withColumn("kind", kind_of(F.col("part"))).groupBy("path")
-    paths = paths.agg(
-        F.when(F.min(kinds) != F.max(kinds), "string").otherwise(F.coalesce(F.min(kinds), F.lit("null"))).alias("kind"),
+    # The kind is a key here, since an aggregate over text would make each task sort all its values.
+    tallies = values.withColumn("kind", kind_of(F.col("part"))).groupBy("path", "kind")
+    tallies = tallies.agg(
         F.greatest(F.max(F.length(whole) + shift), F.lit(0)).alias("digits"),
         F.greatest(F.max(F.length(fraction) - shift), F.lit(0)).alias("scale"),
         F.count("*").alias("values"),
     )
+    kinds = F.nullif(kind, F.lit("null"))
+    paths = tallies.groupBy("path").agg(
+        F.when(F.min(kinds) != F.max(kinds), "string").otherwise(F.coalesce(F.min(kinds), F.lit("null"))).alias("kind"),
+        F.max("digits").alias("digits"),
+        F.max("scale").alias("scale"),
+        F.sum("values").alias("values"),
+    )
     order = [F.col("path").isin(*known).desc(), F.regexp_count("path", F.lit(_STEP.pattern)), F.desc("values"), "path"]
     shape = dict(known)
     for path, *seen, _ in paths.orderBy(*order).limit(max(most_paths, len(known))).collect():

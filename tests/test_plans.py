@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from starhatch.functions.records import CREATURE_COLUMNS
 from starhatch.jobs import all_jobs
 from starhatch.operators.ranking import top_rows
+from starhatch.operators.shapes import Seen, widened_shape
 from starhatch.plans import audits, creature_types, drift, fetch, marts, moves, ratings, staging, traffic
 from starhatch.session import scoped_settings
 from starhatch.sources.api import good_responses
@@ -89,6 +90,18 @@ def test_sets_are_collected_only_after_the_fan_out_is_undone(spark, catalog_dir,
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("ObjectHashAggregate")
 
 
+def test_a_shape_is_tallied_without_sorting_the_values(spark, plan_of, monkeypatch):
+    bodies = spark.createDataFrame([('{"a": [10, null, 0.5], "b": 1}',), ('{"b": true}',)], "body string")
+    collected, collect = [], type(bodies).collect
+    monkeypatch.setattr(type(bodies), "collect", lambda rows: collected.append(rows) or collect(rows))
+    shape = widened_shape({}, bodies, bodies.body, 10)
+    assert shape == {'["a"]': Seen("array"), '["a"][]': Seen("number", 2, 1), '["b"]': Seen("string", 1)}
+    (paths,) = collected
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(paths), re.MULTILINE)
+    before_the_shuffle = steps[: steps.index("Exchange")]
+    assert before_the_shuffle[-1] == "HashAggregate" and "Sort" not in before_the_shuffle
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, catalog_dir, plan_of):
     fact = read_fact(spark, catalog_dir)
     assert "3, Partial" in plan_of(top_rows(fact, [fact.stat_value], 3, within=["type_id"]))
