@@ -5,7 +5,7 @@ stats. The bridges hold the same information in one narrow table each, so their
 fact's is a product. Both are exploded from one row per creature; only the generations need a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -21,7 +21,7 @@ from starhatch.operators.keyed import latest_and_rejects
 from starhatch.plans.audits import audit_staged_casts
 from starhatch.schemas import BRIDGES, FACT_COLUMNS
 from starhatch.scratch import materialize
-from starhatch.session import together
+from starhatch.session import scoped_settings, together
 from starhatch.sinks.lake import Lake
 from starhatch.sources.staging import (
     DOCUMENT_ORDER,
@@ -40,6 +40,10 @@ FACT_SOURCES = ("species_id", "move_ids", "type_ids", "stats", "past_types")
 IDS_PER_RUN = 1024
 FACT_BUCKETS = 4096
 
+# A fact row takes under a byte in Parquet and about a hundred in memory, so a merge sizes its tasks by rows.
+ROWS_PER_TASK = 1_000_000
+SMALLEST_SPLIT = "64k"
+
 
 def _member_sets() -> dict[str, Column]:
     """For each bridge that comes from a list, the distinct members in a typed creature record."""
@@ -78,13 +82,13 @@ def stack_bridges(tables: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def creature_facts(creatures: DataFrame, links: Lookup) -> DataFrame:
+def creature_facts(creatures: DataFrame, links: Lookup, least_tasks: int = 1) -> DataFrame:
     """The wide fact rows of stored, typed creature records. What a creature lacks is null, so none is lost.
 
     A record grows over a hundredfold here, so the records are dealt out evenly first, whatever their species.
     """
     sets = _member_sets()
-    tasks = max(creatures.sparkSession.sparkContext.defaultParallelism, len(creatures.inputFiles()))
+    tasks = max(creatures.sparkSession.sparkContext.defaultParallelism, len(creatures.inputFiles()), least_tasks)
     rows = links.join(creatures, "left").repartition(tasks, "creature_id", "generation_id").withColumns(sets)
     for bridge in sets:
         rows = rows.select("*", F.inline_outer(bridge).alias(*BRIDGES[bridge][1:]))
@@ -161,12 +165,18 @@ def _fact_bucket() -> Column:
 
 
 def _without_creatures(fact: DataFrame, creatures: DataFrame) -> DataFrame:
-    """The rows of all other creatures. Even if the ids are too many to broadcast, these rows are hardly shuffled."""
+    """The rows of all other creatures. Even if the ids are too many to broadcast, hardly any row is shuffled.
+
+    One filter keeps the rows that surely stay. A second, of the ids that the first mistook, drops those that surely go.
+    """
     ids = Lookup.of(creatures.select("creature_id"), ["creature_id"])
     if ids.is_small:
         return ids.join(fact, "left_anti")
     suspects, others = KeyFilter.of(ids.table, ids.on).split(fact)
-    return others.unionByName(ids.join(suspects, "left_anti"))
+    # Unless the distinct ids are stored, Catalyst moves the join below the aggregate, where it sorts every row.
+    mistaken = materialize(suspects.select("creature_id").distinct()).join(ids.table, "creature_id", "left_anti")
+    undecided, _ = KeyFilter.of(mistaken, ids.on).split(suspects)
+    return others.unionByName(ids.join(undecided, "left_anti", costly=True))
 
 
 def _changed_creatures(creatures: DataFrame, links: Lookup, fact: DataFrame) -> DataFrame:
@@ -179,6 +189,22 @@ def _changed_creatures(creatures: DataFrame, links: Lookup, fact: DataFrame) ->
     return materialize(creatures.join(differing, "creature_id", "left_semi"))
 
 
+def _write_merged(write: Callable[[DataFrame], object], old: DataFrame, records: DataFrame, links: Lookup) -> None:
+    """Write the rows of some records, and the old rows of all other creatures, with their ``bucket``.
+
+    Reading, fanning out and writing each take enough tasks to stay near ``ROWS_PER_TASK``. A writing task sorts its
+    rows and opens a file per bucket, so it gets a range of buckets, or a part of one that is crowded.
+    """
+    spark = old.sparkSession
+    most_rows = old.count() + creature_facts(records, links).count()
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + most_rows // ROWS_PER_TASK)
+    rows = _without_creatures(old, records).unionByName(creature_facts(records, links, tasks))
+    rows = rows.withColumn("bucket", _fact_bucket())
+    splits = {"spark.sql.files.minPartitionNum": str(tasks), "spark.sql.files.openCostInBytes": SMALLEST_SPLIT}
+    with scoped_settings(spark, splits):
+        write(rows.repartitionByRange(tasks, "bucket", *FACT_COLUMNS, F.spark_partition_id()))
+
+
 def merge_staged_creatures(lake: Lake, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Do the work of ``merge_fact_table``. Returns the fact before and after, and the staged records."""
     table = replace(lake.star_table("fact_table"), split_by="bucket")
@@ -191,16 +217,13 @@ def merge_staged_creatures(lake: Lake, data_dir: str) -> tuple[DataFrame, DataFr
         lambda: materialize(latest_creatures(documents, *FACT_SOURCES)),
         lambda: Lookup.of(all_links, ["species_id"]),
     )
-
-    def merged(rows: DataFrame, records: DataFrame) -> DataFrame:
-        rows = _without_creatures(rows, records).unionByName(creature_facts(records, links))
-        return rows.withColumn("bucket", _fact_bucket())
-
     if not (buckets := table.current_splits()):
-        return fact, table.replace(merged(fact, creatures)), creatures
+        _write_merged(table.replace, fact, creatures, links)
+        return fact, table.read(), creatures
     changed = _changed_creatures(creatures, links, fact)
     if touched := changed.select(_fact_bucket().cast("string")).distinct().collect():
-        table.swap(merged(table.load([path for (bucket,) in touched for path in buckets.get(bucket, [])]), changed))
+        old = table.load([path for (bucket,) in touched for path in buckets.get(bucket, [])])
+        _write_merged(table.swap, old, changed, links)
     return fact, table.read(), creatures
 
 

@@ -1,11 +1,13 @@
 """What the loading jobs store, and that they can be stopped and run again."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
+from starhatch.operators import copies
 from starhatch.plans import dimensions, drift, facts, fetch, logs, marts, publishing, repairs, warehouse
 from starhatch.plans.audits import BadValuesError
 from starhatch.plans.staging import Staging
@@ -92,6 +94,33 @@ def test_a_second_merge_rewrites_only_the_bucket_that_changes(spark, lake, tmp_p
     assert {path.split("/")[-2] for path in before ^ set(table.read().inputFiles())} == {"bucket=4"}
 
 
+def rows_by_writing_task(lake):
+    files = lake.star_table("fact_table").read().select("_metadata.file_name").collect()
+    return Counter(name.split("-")[1] for (name,) in files)
+
+
+def staged_with_moves(creature_ids, moves):
+    record = {"moves": [{"id": move_id} for move_id in range(moves)]}
+    return [(1, "creature", json.dumps(dict.fromkeys(creature_ids, record)), datetime(2024, 1, 1), "loader")]
+
+
+@pytest.mark.parametrize("settings", [{}, LARGE_DATA_SETTINGS])
+def test_a_merge_bounds_the_rows_of_each_writing_task(spark, lake, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 200)
+    # A filter of one word mistakes nearly every id, null included.
+    monkeypatch.setattr(copies, "FILTER_WORDS", 1)
+
+    def rows(creature_ids, moves):
+        return [(owner, None, None, move_id, *[None] * 5) for owner in creature_ids for move_id in range(moves)]
+
+    kept, staged = rows([None, 7], 1000) + rows([7, 9000], 3), range(1000, 1400)
+    write_tables(tmp_path, fact_table=kept + rows(staged, 1), staged_documents=staged_with_moves(staged, 10))
+    with scoped_settings(spark, settings):
+        facts.merge_fact_table(spark, str(tmp_path), lake.root)
+    assert bag(lake.star_table("fact_table").read()) == bag(kept + rows(staged, 10))
+    assert max(rows_by_writing_task(lake).values()) <= 300
+
+
 def test_marts_after_a_merge_are_those_of_the_merged_tables(spark, lake, awkward_dir, tmp_path):
     rows = publishing.publish_marts_after_merge(spark, awkward_dir, lake.root).collect()
     names = ["fact_table", *(f"dim_{name}" for name in dimensions.MERGED_DIMENSIONS)]
