@@ -137,7 +137,7 @@ def publish_marts_after_merge(spark: SparkSession, data_dir: str, out_dir: str |
     Creatures without a staged record still count by their old rows. Returns the rows of ``publish_marts``.
     """
     lake = Lake(spark, out_dir)
-    together(
-        spark, lambda: merge_dimensions(spark, data_dir, lake.root), lambda: merge_staged_creatures(lake, data_dir)
-    )
+    # In turn, because the fact's merge has the session read files in small splits, which the dimensions do not need.
+    merge_dimensions(spark, data_dir, lake.root)
+    merge_staged_creatures(lake, data_dir)
     return publish_marts(spark, data_dir, lake.root)

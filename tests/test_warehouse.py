@@ -132,6 +132,18 @@ def test_marts_after_a_merge_are_those_of_the_merged_tables(spark, lake, awkward
     assert bag(rows) == bag(expected)
 
 
+def test_marts_follow_a_merge_in_bounded_tasks_that_leaves_the_session_as_it_was(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 200)
+    fact = [(1, None, None, 0, *[None] * 5), (2, None, None, 1, *[None] * 5)]
+    staged, names = staged_with_moves([2], 3000), [(0, "first"), (1, "second")]
+    data_dir = write_tables(tmp_path, fact_table=fact, staged_documents=staged, dim_move=names)
+    settings = spark.conf.getAll
+    rows = publishing.publish_marts_after_merge(spark, data_dir, lake.root).collect()
+    assert {row.name: row.value for row in rows if row.mart == "move" and row.name} == {"first": 2, "second": 1}
+    assert max(rows_by_writing_task(lake).values()) <= 300
+    assert spark.conf.getAll == settings
+
+
 def test_deploy_resumes_after_stops_in_each_layer(spark, lake, awkward_dir):
     for table in ("staging", "storage/bridge_move", "marts/creature_rating"):
         with stopped_while_writing(table):
